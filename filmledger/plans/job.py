@@ -72,7 +72,8 @@ class CatalogJob:
             films = shared(self.clean(records), self._settings.run.store_cleaned)
             boards, results = self.rank(films), self.analyse(films)
             self.chart(films)
-        return digest_of_boards(boards.all()).union(digest_of_analyses(results))
+        digest = digest_of_boards(boards.all()).union(digest_of_analyses(results))
+        return digest.orderBy("section", "position")
 
     def ingest(self, responses: DataFrame) -> DataFrame:
         """Make one raw record per film of the responses, and set unreadable ones aside."""

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from filmledger import schemas
+from filmledger.sources.files import Folder
+from filmledger.sources.tables import MissingTableError
 
 
 @dataclass(frozen=True)
@@ -17,11 +19,22 @@ class InputTable:
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The whole table, with the fixed schema."""
-        return spark.read.schema(self.schema).parquet(f"{data_dir}/{self.name}.parquet")
+        return spark.read.schema(self.schema).parquet(self._existing_path(spark, data_dir))
+
+    def read_or_empty(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """The whole table, or no rows if nothing has been written to it yet."""
+        try:
+            return self.read(spark, data_dir)
+        except MissingTableError:
+            return spark.createDataFrame([], self.schema)
 
     def read_as_stored(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The whole table with the columns that its files have, for jobs that check those."""
-        return spark.read.parquet(f"{data_dir}/{self.name}.parquet")
+        return spark.read.parquet(self._existing_path(spark, data_dir))
+
+    def append(self, rows: DataFrame, data_dir: str) -> None:
+        """Add rows to a table that is a folder, or that does not exist yet."""
+        rows.to(self.schema).write.mode("append").parquet(self._path(data_dir))
 
     def stream(
         self, spark: SparkSession, data_dir: str, files_per_batch: int | None = None
@@ -33,6 +46,14 @@ class InputTable:
         # A plain path must be a folder, whereas a pattern matches a single file as well.
         return reader.parquet(f"{data_dir}/{{{self.name}.parquet}}")
 
+    def _path(self, data_dir: str) -> str:
+        return f"{data_dir}/{self.name}.parquet"
+
+    def _existing_path(self, spark: SparkSession, data_dir: str) -> str:
+        if not Folder(spark, self._path(data_dir)).exists():
+            raise MissingTableError(f"there is no table {self._path(data_dir)}")
+        return self._path(data_dir)
+
 
 REQUESTS = InputTable("fetch_requests", schemas.REQUEST)
 RESPONSES = InputTable("fetch_responses", schemas.RESPONSE)

@@ -21,7 +21,7 @@ _PART = "part"
 
 
 class MissingTableError(FileNotFoundError):
-    """A table was read before any write to it was complete."""
+    """A table is not there, or no write to it was completed."""
 
 
 @dataclass(frozen=True)
