@@ -31,7 +31,7 @@ def roi_by_genre(films: DataFrame) -> DataFrame:
 
 def yearly_trends(films: DataFrame) -> DataFrame:
     """The mean budget, revenue and profit of each year, over the films that have both amounts."""
-    budget, revenue = exact.money("budget_musd"), exact.money("revenue_musd")
+    budget, revenue = exact.hundredths("budget_musd"), exact.hundredths("revenue_musd")
     return (
         films.where(has_money_and_date())
         .groupBy(F.year("release_date").alias("release_year"))

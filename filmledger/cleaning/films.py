@@ -76,7 +76,7 @@ def _unless_zero(amount: Column) -> Column:
 
 
 def _millions(dollars: Column) -> Column:
-    return exact.millions(_unless_zero(dollars))
+    return exact.dollars_in_millions(_unless_zero(dollars).try_cast("long"))
 
 
 def _rating(average: Column, votes: Column) -> Column:

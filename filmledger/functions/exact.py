@@ -2,48 +2,62 @@
 
 Binary arithmetic puts 12.35 / 40 just below 0.30875 and makes a sum depend on the order of its
 terms. Published figures are therefore computed on the decimals that the doubles print as, with
-halves rounded away from zero, and only the result is a double again.
+halves rounded away from zero, and only the result is a double again. Money has two places, so it
+is carried as a whole number of hundredths, which is several times faster than a decimal type.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Holds, in millions, any amount that fits the service's 64-bit dollars. A quotient of two keeps
-# 20 places, which is enough to tell an exact half from its nearest neighbours.
-_MONEY = "decimal(18,2)"
+_DOLLARS_PER_HUNDREDTH = 10_000
 _SCORE = "decimal(38,18)"
 
 
-def money(column: str) -> Column:
-    """An amount in millions with at most two places, as a decimal."""
-    return F.col(column).cast(_MONEY)
+def hundredths(millions: str) -> Column:
+    """An amount in millions, which has at most two places, as a whole number of hundredths."""
+    return F.rint(F.col(millions) * 100).cast("long")
 
 
-def score(column: str) -> Column:
-    """A rating or a popularity, as a decimal."""
-    return F.col(column).cast(_SCORE)
+def in_millions(amount: Column) -> Column:
+    """An amount in hundredths as millions again."""
+    return amount / 100
 
 
-def rounded(decimal: Column, places: int) -> Column:
-    """The decimal rounded half away from zero, as a double."""
-    return F.round(decimal, places).cast("double")
+def dollars_in_millions(dollars: Column) -> Column:
+    """Whole dollars as millions with two places."""
+    return in_millions(quotient(dollars, F.lit(_DOLLARS_PER_HUNDREDTH)))
 
 
-def total(decimal: Column | str) -> Column:
-    """Aggregate: the exact sum as a double; null without values."""
-    return F.sum(decimal).cast("double")
+def quotient(dividend: Column, divisor: Column, places: int = 0) -> Column:
+    """A whole number over a positive one, rounded half away from zero, as a double."""
+    scale, size = 10**places, F.abs(dividend)
+    whole = _div(size, divisor)
+    fraction = _div(size % divisor * scale + _div(divisor, F.lit(2)), divisor)
+    rounded = (whole * float(scale) + fraction) / scale
+    # Subtracting from 0 gives 0.0 where a minus sign would give -0.0.
+    return F.when(dividend < 0, 0 - rounded).otherwise(rounded)
 
 
-def mean(decimal: Column | str) -> Column:
-    """Aggregate: the unrounded mean as a double, the same in any row order; null without values."""
-    return F.try_divide(total(decimal), F.count(decimal))
+def total(amount: Column | str) -> Column:
+    """Aggregate: the sum of amounts in hundredths, in millions; null without values."""
+    return in_millions(F.sum(amount))
 
 
-def rounded_mean(decimal: Column | str, places: int) -> Column:
-    """Aggregate: the mean, rounded once. ``avg`` would first round it to a few more places."""
-    return rounded(F.sum(decimal).cast(_SCORE) / F.nullif(F.count(decimal), F.lit(0)), places)
+def mean(amount: Column | str) -> Column:
+    """Aggregate: the unrounded mean of amounts in hundredths, in millions; null without values."""
+    return F.try_divide(total(amount), F.count(amount))
 
 
-def millions(dollars: Column) -> Column:
-    """Whole dollars as millions with two places."""
-    return rounded(dollars.try_cast("decimal(19,0)") / 1_000_000, 2)
+def rounded_mean(amount: Column | str) -> Column:
+    """Aggregate: the mean of amounts in hundredths, in millions with two places."""
+    return in_millions(quotient(F.sum(amount), F.nullifzero(F.count(amount))))
+
+
+def mean_score(column: str, places: int) -> Column:
+    """Aggregate: a mean rating or popularity, rounded once, where ``avg`` would round it twice."""
+    summed = F.sum(F.col(column).cast(_SCORE))
+    return F.round(summed / F.nullifzero(F.count(column)), places).cast("double")
+
+
+def _div(dividend: Column, divisor: Column) -> Column:
+    return F.call_function("div", dividend, divisor)

@@ -10,14 +10,14 @@ FRANCHISE = "Franchise"
 STANDALONE = "Standalone"
 
 
-def exact_profit() -> Column:
-    """Revenue minus budget in millions, as a decimal; null if either is unknown."""
-    return exact.money("revenue_musd") - exact.money("budget_musd")
+def profit_in_hundredths() -> Column:
+    """Revenue minus budget, exactly; null if either is unknown."""
+    return exact.hundredths("revenue_musd") - exact.hundredths("budget_musd")
 
 
 def profit() -> Column:
     """Revenue minus budget in millions, with two places; null if either is unknown."""
-    return exact_profit().cast("double")
+    return exact.in_millions(profit_in_hundredths())
 
 
 def has_return() -> Column:
@@ -27,8 +27,8 @@ def has_return() -> Column:
 
 def roi() -> Column:
     """Revenue over budget with four places, as it is published; null where it is not defined."""
-    ratio = exact.money("revenue_musd") / exact.money("budget_musd")
-    return F.when(has_return(), exact.rounded(ratio, 4))
+    revenue, budget = exact.hundredths("revenue_musd"), exact.hundredths("budget_musd")
+    return exact.quotient(revenue, F.when(budget > 0, budget), places=4)
 
 
 def unrounded_roi() -> Column:

@@ -49,7 +49,7 @@ def career_totals(films: DataFrame, resolved: DataFrame) -> DataFrame:
             F.count("*").alias("films"),
             F.count_if("as_cast").alias("acted_in"),
             F.count_if("as_director").alias("directed"),
-            exact.total(exact.money("revenue_musd")).alias("total_revenue_musd"),
+            exact.total(exact.hundredths("revenue_musd")).alias("total_revenue_musd"),
             F.year(F.min("release_date")).alias("first_year"),
             F.year(F.max("release_date")).alias("last_year"),
         )

@@ -29,8 +29,10 @@ def connected_components(memberships: DataFrame) -> DataFrame:
             break
         merged_into = led.groupBy("member").agg(F.min("leader")["member"].alias("parent"))
         merges.append((merged_into, remaining))
+        # Groups with the same leader are connected, so they become one group too.
+        by_leader = led.select("member", F.col("leader.member").alias("group"))
         links = (
-            salted_join(led.select("member", "group"), merged_into, ["member"], at_most=remaining)
+            salted_join(by_leader, merged_into, ["member"], at_most=remaining)
             .select(F.col("parent").alias("member"), "group")
             .distinct()
         )

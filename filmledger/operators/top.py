@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from filmledger.operators.skew import shuffle_partitions
 
 _EARLY_CUT_LIMIT = "spark.sql.optimizer.windowGroupLimitThreshold"
+_LANES_PER_PLACE = 4
+# Only this many groups, the largest, get a bar, which bounds the broadcast. Others lose no rows.
+_MOST_BARS = 10_000
 
 
 def first_rows(rows: DataFrame, order: Sequence[Column | str], length: int) -> DataFrame:
@@ -33,3 +36,29 @@ def first_rows_per_group(
         shard = F.pmod(F.xxhash64(*rows.columns), F.lit(shuffle_partitions(rows)))
         rows = cut(rows, [*keys, shard])
     return cut(rows, keys)
+
+
+def contenders(
+    rows: DataFrame, keys: Sequence[str], standing: str, identity: str, length: int
+) -> DataFrame:
+    """The rows that may be among the ``length`` of their group with the lowest ``standing``.
+
+    A first pass deals each group out to a few lanes by ``identity`` and finds the best of each
+    lane. So many of those bests set a bar that every leader reaches. That pass reads numbers only
+    and sorts nothing, and it leaves a handful of rows per group for the sort that follows.
+    """
+    lane = F.pmod(F.xxhash64(identity), F.lit(_LANES_PER_PLACE * length))
+    bars = (
+        rows.groupBy(*keys, lane)
+        .agg(F.min(standing).alias("best"), F.count("*").alias("size"))
+        .groupBy(*keys)
+        .agg(
+            F.get(F.sort_array(F.collect_list("best")), length - 1).alias("_bar"),
+            F.sum("size").alias("size"),
+        )
+        .orderBy(F.desc("size"))
+        .limit(_MOST_BARS)
+        .select(*keys, "_bar")
+    )
+    reaches_bar = F.col("_bar").isNull() | (F.col(standing) <= F.col("_bar"))
+    return rows.join(F.broadcast(bars), list(keys), "left").where(reaches_bar).drop("_bar")

@@ -1,6 +1,7 @@
 """Profiles of raw records, taken before cleaning hides what is wrong with them."""
 
 import logging
+from enum import Enum, auto
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +25,12 @@ _PROFILED = {
 }
 
 
+class _Finding(Enum):
+    NULL = auto()
+    EMPTY = auto()
+    ODD = auto()
+
+
 def commonest_values(records: DataFrame, length: int = 20) -> DataFrame:
     """The commonest values of the five flattened fields, null included, from a single scan."""
     cells = []
@@ -53,19 +60,19 @@ def log_commonest_values(records: DataFrame) -> None:
 def anomaly_counts(records: DataFrame) -> DataFrame:
     """For each film field, in how many rows it is null, else empty, else implausible."""
     fields = [field for field in records.schema if field.name not in RECORD_ORDER]
-    findings = [
-        F.struct(F.lit(field.name).alias("field"), _finding(field).alias("finding"))
+    summaries = (
+        F.struct(
+            F.lit(field.name).alias("field"),
+            F.count("*").alias("total_rows"),
+            *(
+                F.count_if(F.col(field.name) == finding.value).alias(f"{finding.name.lower()}_rows")
+                for finding in _Finding
+            ),
+        )
         for field in fields
-    ]
-    counts = [
-        F.count_if(F.col("finding") == finding).alias(f"{finding}_rows")
-        for finding in ("null", "empty", "odd")
-    ]
-    return (
-        records.select(F.inline(F.array(*findings)))
-        .groupBy("field")
-        .agg(F.count("*").alias("total_rows"), *counts)
     )
+    findings = records.select(*(_finding(field).alias(field.name) for field in fields))
+    return findings.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
 
 
 def _finding(field: StructField) -> Column:
@@ -73,9 +80,9 @@ def _finding(field: StructField) -> Column:
     if isinstance(kind, ArrayType) and isinstance(kind.elementType, StructType):
         value = value["name"]
     return (
-        F.when(value.isNull(), "null")
-        .when(_is_empty(value, field), "empty")
-        .when(_is_odd(value, field), "odd")
+        F.when(value.isNull(), _Finding.NULL.value)
+        .when(_is_empty(value, field), _Finding.EMPTY.value)
+        .when(_is_odd(value, field), _Finding.ODD.value)
     )
 
 

@@ -69,35 +69,26 @@ def rank_on_boards(
     within: Sequence[str] = (),
 ) -> DataFrame:
     """Several boards as one table, named in ``kpi``; one set of boards per group of ``within``."""
-    contests = [
-        F.struct(
-            F.lit(board.name).alias("kpi"),
-            F.when(F.expr(board.condition), F.col(board.measure).cast("double")).alias("value"),
-        )
-        for board in boards
-    ]
-    entries = with_returns(films).select(
-        *within, "id", "title", "release_date", F.inline(F.array(*contests))
+    entries = (
+        with_returns(films)
+        .select(*within, "id", "title", "release_date", F.inline(F.array(*map(_entry, boards))))
+        .dropna(subset="value")
     )
-    return keep_leaders(entries.dropna(subset="value"), boards, length, within)
+    close = contenders(entries, [*within, "kpi"], "standing", "id", length)
+    return keep_leaders(close, length, within)
 
 
 def keep_leaders(
-    entries: DataFrame,
-    boards: Sequence[Board] = KPI_BOARDS,
-    length: int = BOARD_LENGTH,
-    within: Sequence[str] = (),
+    entries: DataFrame, length: int = BOARD_LENGTH, within: Sequence[str] = ()
 ) -> DataFrame:
-    """Cut rows of ``kpi``, film and ``value`` down to boards. This also merges earlier boards.
+    """Cut entries down to boards, the lowest ``standing`` first. This also merges earlier boards.
 
     Ranks are given after the cut: everyone ahead of a kept film has been kept too.
     """
-    lowest_first = F.col("kpi").isin([board.name for board in boards if board.ascending])
-    standing = F.when(lowest_first, F.col("value")).otherwise(-F.col("value"))
     keys = [*within, "kpi"]
-    leaders = first_rows_per_group(entries, keys, [standing, "id"], length)
-    rank = F.rank().over(Window.partitionBy(*keys).orderBy(standing))
-    return leaders.withColumn("rank", rank).select(*within, *BOARD_COLUMNS, "position")
+    leaders = first_rows_per_group(entries, keys, ["standing", "id"], length)
+    rank = F.rank().over(Window.partitionBy(*keys).orderBy("standing"))
+    return leaders.withColumn("rank", rank).select(*within, *BOARD_COLUMNS, "position", "standing")
 
 
 def rank_within_genres(
@@ -105,4 +96,10 @@ def rank_within_genres(
 ) -> DataFrame:
     """The boards of every genre. A film competes in each of its genres."""
     by_genre = films.withColumn("genre", F.explode(distinct_names("genres")))
-    return rank_on_boards(by_genre, boards, length, within=["genre"])
+    return rank_on_boards(by_genre, boards, length, ["genre"]).select("genre", *BOARD_COLUMNS)
+
+
+def _entry(board: Board) -> Column:
+    value = F.when(F.expr(board.condition), F.col(board.measure).cast("double"))
+    standing = value if board.ascending else -value
+    return F.struct(F.lit(board.name).alias("kpi"), value.alias("value"), standing.alias("standing"))

@@ -28,7 +28,7 @@ def film_listing_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_rankings_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten top-five and bottom-five boards within every genre."""
-    return rank_within_genres(CATALOG.read(spark, data_dir)).drop("position")
+    return rank_within_genres(CATALOG.read(spark, data_dir))
 
 
 def monthly_popularity_board(spark: SparkSession, data_dir: str) -> DataFrame:

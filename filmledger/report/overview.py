@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from filmledger.functions import exact
-from filmledger.functions.films import exact_profit, id_with_highest, in_franchise, unrounded_roi
+from filmledger.functions.films import profit_in_hundredths, id_with_highest, in_franchise, unrounded_roi
 from filmledger.functions.statistics import correlation
 from filmledger.functions.text import distinct_names
 from filmledger.operators.quantiles import exact_median
@@ -23,11 +23,11 @@ def headline_figures(films: DataFrame) -> DataFrame:
         "film_count": count,
         "first_year": F.year(F.min("release_date")),
         "last_year": F.year(F.max("release_date")),
-        "total_revenue_musd": exact.total(exact.money("revenue_musd")),
-        "total_budget_musd": exact.total(exact.money("budget_musd")),
-        "mean_revenue_musd": exact.mean(exact.money("revenue_musd")),
-        "mean_budget_musd": exact.mean(exact.money("budget_musd")),
-        "mean_profit_musd": exact.mean(exact_profit()),
+        "total_revenue_musd": exact.total(exact.hundredths("revenue_musd")),
+        "total_budget_musd": exact.total(exact.hundredths("budget_musd")),
+        "mean_revenue_musd": exact.mean(exact.hundredths("revenue_musd")),
+        "mean_budget_musd": exact.mean(exact.hundredths("budget_musd")),
+        "mean_profit_musd": exact.mean(profit_in_hundredths()),
         "mean_roi": F.avg(unrounded_roi()),
         "mean_rating": F.avg(rating),
         "median_rating": median,
@@ -48,8 +48,8 @@ def yearly_releases(films: DataFrame) -> DataFrame:
         .groupBy(F.year("release_date").alias("release_year"))
         .agg(
             F.count("*").alias("films"),
-            exact.mean(exact_profit()).alias("mean_profit_musd"),
-            id_with_highest(exact_profit()).alias("top_profit_id"),
+            exact.mean(profit_in_hundredths()).alias("mean_profit_musd"),
+            id_with_highest(profit_in_hundredths()).alias("top_profit_id"),
         )
     )
     span = F.sequence(F.year(F.min("release_date")), F.year(F.max("release_date")))

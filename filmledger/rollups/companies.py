@@ -15,7 +15,7 @@ def yearly_leaders(films: DataFrame, length: int = 5) -> DataFrame:
     """
     earners = films.where(F.col("release_date").isNotNull() & (F.col("revenue_musd") > 0)).select(
         F.year("release_date").alias("release_year"),
-        exact.money("revenue_musd").alias("revenue"),
+        exact.hundredths("revenue_musd").alias("revenue"),
         "production_companies",
     )
     years = earners.groupBy("release_year").agg(exact.total("revenue").alias("box_office"))

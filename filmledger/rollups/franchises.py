@@ -17,11 +17,11 @@ def franchise_vs_standalone(films: DataFrame) -> DataFrame:
         films.groupBy(franchise_type().alias("type"))
         .agg(
             F.count("*").alias("movie_count"),
-            exact.rounded_mean(exact.money("revenue_musd"), 2).alias("mean_revenue_musd"),
+            exact.rounded_mean(exact.hundredths("revenue_musd")).alias("mean_revenue_musd"),
             F.percentile_approx(roi(), 0.5, _MEDIAN_ACCURACY).alias("median_roi"),
-            exact.rounded_mean(exact.money("budget_musd"), 2).alias("mean_budget_musd"),
-            exact.rounded_mean(exact.score("popularity"), 4).alias("mean_popularity"),
-            exact.rounded_mean(exact.score("vote_average"), 3).alias("mean_rating"),
+            exact.rounded_mean(exact.hundredths("budget_musd")).alias("mean_budget_musd"),
+            exact.mean_score("popularity", 4).alias("mean_popularity"),
+            exact.mean_score("vote_average", 3).alias("mean_rating"),
         )
         .orderBy("type")
     )
@@ -29,17 +29,17 @@ def franchise_vs_standalone(films: DataFrame) -> DataFrame:
 
 def top_franchises(films: DataFrame) -> DataFrame:
     """All franchises, by their names as written, in order of total revenue."""
-    budget, revenue = exact.money("budget_musd"), exact.money("revenue_musd")
+    budget, revenue = exact.hundredths("budget_musd"), exact.hundredths("revenue_musd")
     return (
         films.where(in_franchise())
         .groupBy("belongs_to_collection")
         .agg(
             F.count("*").alias("movie_count"),
             exact.total(budget).alias("total_budget_musd"),
-            exact.rounded_mean(budget, 2).alias("mean_budget_musd"),
+            exact.rounded_mean(budget).alias("mean_budget_musd"),
             exact.total(revenue).alias("total_revenue_musd"),
-            exact.rounded_mean(revenue, 2).alias("mean_revenue_musd"),
-            exact.rounded_mean(exact.score("vote_average"), 3).alias("mean_rating"),
+            exact.rounded_mean(revenue).alias("mean_revenue_musd"),
+            exact.mean_score("vote_average", 3).alias("mean_rating"),
         )
         .orderBy(F.desc_nulls_last("total_revenue_musd"), "belongs_to_collection")
     )
@@ -48,8 +48,10 @@ def top_franchises(films: DataFrame) -> DataFrame:
 def sequel_trend(films: DataFrame) -> DataFrame:
     """Each dated franchise film against the entry before it, and the franchise's revenue so far."""
     released, revenue, rating = map(F.col, ("release_date", "revenue", "vote_average"))
-    entries = films.where(in_franchise() & released.isNotNull()).select(
-        "id", "belongs_to_collection", released, exact.money("revenue_musd").alias("revenue"), rating
+    entries = (
+        films.where(in_franchise() & released.isNotNull())
+        .withColumn("revenue", exact.hundredths("revenue_musd"))
+        .select("id", "belongs_to_collection", released, revenue, rating)
     )
     in_sequence = with_window_columns(
         entries,
@@ -64,7 +66,7 @@ def sequel_trend(films: DataFrame) -> DataFrame:
         "belongs_to_collection",
         "entry_number",
         F.datediff(released, "before.release_date").alias("days_since_previous"),
-        (revenue - F.col("before.revenue")).cast("double").alias("revenue_change_musd"),
+        exact.in_millions(revenue - F.col("before.revenue")).alias("revenue_change_musd"),
         (rating - F.col("before.vote_average")).alias("rating_change"),
-        F.col("revenue_to_date").cast("double").alias("revenue_to_date_musd"),
+        exact.in_millions(F.col("revenue_to_date")).alias("revenue_to_date_musd"),
     )

@@ -19,7 +19,7 @@ def actor_director_pairs(films: DataFrame, min_films: int = 2) -> DataFrame:
         "id",
         "cast_names",
         "vote_average",
-        exact.money("revenue_musd").alias("revenue"),
+        exact.hundredths("revenue_musd").alias("revenue"),
         F.explode(distinct_names("director")).alias("director_name"),
     )
     prolific = (
@@ -55,7 +55,7 @@ def costar_pairs(films: DataFrame, min_films: int = 3) -> DataFrame:
         .groupBy(F.col("member_a").alias("actor_a"), F.col("member_b").alias("actor_b"))
         .agg(
             F.count("*").alias("films"),
-            exact.total(exact.money("revenue_musd")).alias("total_revenue_musd"),
+            exact.total(exact.hundredths("revenue_musd")).alias("total_revenue_musd"),
             F.min("release_date").alias("first_release"),
             F.max("release_date").alias("last_release"),
         )

@@ -17,8 +17,8 @@ def top_directors(films: DataFrame) -> DataFrame:
         .groupBy("director_name")
         .agg(
             F.count("*").alias("total_movies"),
-            exact.total(exact.money("revenue_musd")).alias("total_revenue_musd"),
-            exact.rounded_mean(exact.score("vote_average"), 3).alias("mean_rating"),
+            exact.total(exact.hundredths("revenue_musd")).alias("total_revenue_musd"),
+            exact.mean_score("vote_average", 3).alias("mean_rating"),
         )
         .orderBy(F.desc_nulls_last("total_revenue_musd"), "director_name")
     )
@@ -26,7 +26,7 @@ def top_directors(films: DataFrame) -> DataFrame:
 
 def director_teams(films: DataFrame, length: int = 10) -> DataFrame:
     """The leading directors by revenue, where the co-directors of a film count as one team."""
-    revenue = exact.money("revenue_musd")
+    revenue = exact.hundredths("revenue_musd")
     teams = (
         films.where(has_text(F.replace("director", F.lit(SEPARATOR))))
         .groupBy(F.col("director").alias("team"))
@@ -42,7 +42,7 @@ def director_teams(films: DataFrame, length: int = 10) -> DataFrame:
 
 def actor_careers(films: DataFrame) -> DataFrame:
     """Every actor's films, top-billed roles, revenue, rating, active years and biggest film."""
-    roles = films.withColumn("revenue", exact.money("revenue_musd")).select(
+    roles = films.withColumn("revenue", exact.hundredths("revenue_musd")).select(
         "*", F.posexplode(distinct_names("cast_names")).alias("billing", "actor")
     )
     return roles.groupBy("actor").agg(

@@ -1,8 +1,8 @@
 """All saved searches at once.
 
 Terms match anywhere in a text, so there is no name to join on. But a film that holds a term also
-holds every short fragment of it. Each search is therefore filed under one fragment of one of its
-terms, films are joined to searches by their fragments, and only those pairs are checked in full.
+holds its first few bytes. Each search is therefore filed under that fragment of one of its terms,
+films are joined to searches by their fragments, and only those pairs are checked in full.
 """
 
 from functools import reduce
@@ -26,8 +26,7 @@ _TERM_COLUMNS = {
     "genre_b": "genres",
 }
 # A search is filed under the longest of these that its term fills; 0 serves searches without one.
-_FRAGMENT_LENGTHS = (4, 2, 1, 0)
-_BYTES_PER_ROW = 100
+_FRAGMENT_BYTES = (8, 4, 2, 1, 0)
 
 
 def first_results(
@@ -72,29 +71,51 @@ def _matches(searches: DataFrame, films: DataFrame, broadcast_bytes: int) -> Dat
 
     Searches that fit ``broadcast_bytes`` are sent to the films, which then are not shuffled.
     """
-    terms = F.struct(*_TERM_COLUMNS).alias("terms")
-    filed = searches.select("search_id", "sort_by", terms, _fragment_of_search().alias("fragment"))
-    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _BYTES_PER_ROW
-    lengths, size = filed.agg(F.collect_set(F.length("fragment")), F.sum(row_bytes)).first()
-    fragment = F.explode(_fragments_of_film(lengths)).alias("fragment")
+    filed = _filed(searches)
+    row_bytes = F.octet_length(F.to_json(F.struct("*")))
+    lengths, size = filed.agg(F.collect_set("length"), F.sum(row_bytes)).first()
+
+    texts = films.withColumn("text", F.concat_ws(SEPARATOR, *dict.fromkeys(_TERM_COLUMNS.values())))
+    fragments = _fragments(texts, sorted(lengths))
     if (size or 0) <= broadcast_bytes:
-        candidates = films.select("*", fragment).join(F.broadcast(filed), "fragment")
+        candidates = fragments.join(F.broadcast(filed), "fragment")
     else:
-        candidates = salted_join(films.select("id", fragment), filed, ["fragment"]).join(films, "id")
-    return candidates.where(_holds_all_terms(whole_names=False))
+        places = fragments.select("id", "place", "fragment")
+        candidates = salted_join(places, filed, ["fragment"]).join(texts, "id")
+    return candidates.where(_is_first_mention() & _holds_all_terms(whole_names=False))
+
+
+def _filed(searches: DataFrame) -> DataFrame:
+    """Each search with its most selective term as ``anchor``, and the hash of how that begins."""
+    anchor = F.coalesce(*(F.nullif(term, F.lit("")) for term in _TERM_COLUMNS), F.lit(""))
+    length = F.coalesce(*(F.when(F.octet_length(anchor) >= n, n) for n in _FRAGMENT_BYTES))
+    return searches.select(
+        "search_id",
+        "sort_by",
+        F.struct(*_TERM_COLUMNS).alias("terms"),
+        anchor.alias("anchor"),
+        length.alias("length"),
+        F.xxhash64(F.substring(anchor.cast("binary"), 1, length)).alias("fragment"),
+    )
 
 
-def _fragment_of_search() -> Column:
-    term = F.coalesce(*(F.nullif(name, F.lit("")) for name in _TERM_COLUMNS), F.lit(""))
-    length = F.coalesce(*(F.when(F.length(term) >= n, n) for n in _FRAGMENT_LENGTHS))
-    # The middle of a name spans its parts and is rarer than its start, which many names share.
-    return F.substring(term, ((F.length(term) - length) / 2).cast("int") + 1, length)
+def _fragments(texts: DataFrame, lengths: list[int]) -> DataFrame:
+    """The hash of the bytes at each ``place`` of a text, for each length that some search uses."""
+    length, size = F.col("fragment_bytes"), F.length("bytes")
+    last_place = F.when(length == 0, 1).otherwise(size - length + 1)
+    return (
+        texts.withColumn("bytes", F.col("text").cast("binary"))
+        .withColumn("fragment_bytes", F.explode(F.lit(lengths).cast("array<int>")))
+        .where(length <= size)
+        .withColumn("place", F.explode(F.sequence(F.lit(1), last_place)))
+        .withColumn("fragment", F.xxhash64(F.substring("bytes", F.col("place"), length)))
+    )
 
 
-def _fragments_of_film(lengths: list[int]) -> Column:
-    text = F.concat_ws(SEPARATOR, *dict.fromkeys(_TERM_COLUMNS.values()))
-    overlapping = [F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{n}}}))")) for n in lengths if n]
-    return F.array_distinct(F.concat(F.array(F.lit("")), *overlapping))
+def _is_first_mention() -> Column:
+    """Whether the anchor first appears at this place, which is true once per film that holds it."""
+    before = F.call_function("substring_index", F.col("text"), F.col("anchor"), F.lit(1))
+    return F.octet_length(before) + 1 == F.col("place")
 
 
 def _holds_all_terms(whole_names: bool) -> Column:
