@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from filmledger.functions.films import profit, roi
 from filmledger.functions.text import distinct_names
-from filmledger.operators.top import first_rows, first_rows_per_group
+from filmledger.operators.top import contenders, first_rows, first_rows_per_group
 
 BOARD_LENGTH = 5
 BOARD_COLUMNS = ("kpi", "rank", "id", "title", "release_date", "value")
