@@ -165,9 +165,17 @@ def publishable(assessed: DataFrame) -> DataFrame:
     return assessed.where(F.col("flaw").isNull()).select(*_present(assessed, CATALOG.fieldNames()))
 
 
-def clean(records: DataFrame, min_known_values: int = MIN_KNOWN_VALUES) -> DataFrame:
-    """The catalogue: every film whose latest record is released, titled and not too sparse."""
-    films = publishable(assess_latest(records, min_known_values))
+def clean(
+    records: DataFrame, min_known_values: int = MIN_KNOWN_VALUES, ids_are_unique: bool = False
+) -> DataFrame:
+    """The catalogue: every film whose latest record is released, titled and not too sparse.
+
+    Records that are known to be one per film, as after ingestion, are cleaned without a shuffle.
+    """
+    if ids_are_unique:
+        films = publishable(assess(records, min_known_values).where(F.col("id").isNotNull()))
+    else:
+        films = publishable(assess_latest(records, min_known_values))
     for name in CATALOG.fieldNames():
         if name not in films.columns:
             log.warning("the cleaned table lacks %s, which the records do not provide", name)

@@ -30,9 +30,9 @@ def dollars_in_millions(dollars: Column) -> Column:
 
 def quotient(dividend: Column, divisor: Column, places: int = 0) -> Column:
     """A whole number over a positive one, rounded half away from zero, as a double."""
-    scale, size = 10**places, F.abs(dividend)
-    whole = _div(size, divisor)
-    fraction = _div(size % divisor * scale + _div(divisor, F.lit(2)), divisor)
+    scale = 10**places
+    whole, remainder = F.abs(_div(dividend, divisor)), F.abs(dividend % divisor)
+    fraction = _div(remainder * scale + _div(divisor, F.lit(2)), divisor)
     rounded = (whole * float(scale) + fraction) / scale
     # Subtracting from 0 gives 0.0 where a minus sign would give -0.0.
     return F.when(dividend < 0, 0 - rounded).otherwise(rounded)

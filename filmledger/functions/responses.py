@@ -40,16 +40,32 @@ def downloaded() -> Column:
 
 
 def is_json_object(text: Column | str) -> Column:
-    """Whether the whole text is one well-formed JSON object; never null.
+    """Whether the whole text is one well-formed JSON object; never null."""
+    return _whole_object(text).isNotNull()
+
+
+def document_id(text: Column | str) -> Column:
+    """The integer ``id`` of a text that is one well-formed JSON object; null for any other text."""
+    return _whole_object(text, "id:bigint")["id"]
+
+
+def _whole_object(text: Column | str, *fields: str) -> Column:
+    """These fields of the JSON object that fills the text, or null if there is no such object.
 
     Spark's parsers stop after the first value and overlook what follows it. So the text is read as
     the first of two list entries: the parser reaches the second only if nothing stands between.
-    Values are checked and skipped rather than built, which is much cheaper than parsing a film.
+    Other fields are checked and skipped rather than built, which is cheaper than parsing a film.
     """
     framed = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":true}}]'))
-    entries = F.from_json(framed, f"array<struct<{_END_MARK}:boolean>>", _STRICT_JSON)
-    marks = [F.struct(F.lit(mark).cast("boolean").alias(_END_MARK)) for mark in (None, True)]
-    return entries.eqNullSafe(F.array(*marks))
+    entry = ",".join([*fields, f"{_END_MARK}:boolean"])
+    parsed = F.from_json(framed, f"array<struct<{entry}>>", _STRICT_JSON)
+
+    def first_of_two(entries: Column) -> Column:
+        is_whole = (F.array_size(entries) == 2) & F.get(entries, 1)[_END_MARK]
+        return F.when(is_whole, F.get(entries, 0))
+
+    # As the argument of a lambda the text is parsed once, however often the entries are used.
+    return F.transform(F.array(parsed), first_of_two)[0]
 
 
 def parse_film(text: Column | str) -> Column:

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmledger.functions.responses import succeeded
-from filmledger.ingestion.records import latest_records, to_records
-from filmledger.schemas import FILM, RAW_RECORD, RECORD_ORDER
+from filmledger.ingestion.records import latest_records, readable_documents, with_film_fields
+from filmledger.schemas import RAW_RECORD, RECORD_ORDER
 from filmledger.sources.scratch import materialize
 from filmledger.sources.tables import StoredTable
 
@@ -17,10 +17,15 @@ log = logging.getLogger(__name__)
 
 
 def compact(checkpoint: StoredTable) -> DataFrame:
-    """Replace the checkpoint by each film's latest record, and return it as stored."""
+    """Replace the checkpoint by each film's latest record, and return it as stored.
+
+    Versions that this run wrote are cleared afterwards. What other runs left is only reported: it
+    may belong to a reader or writer that is still at work.
+    """
     compacted = checkpoint.replace(latest_records(checkpoint.read()))
+    checkpoint.remove_own_unused_folders()
     for folder in checkpoint.unused_folders():
-        log.info("%s is no longer part of the checkpoint", folder)
+        log.warning("%s is no part of the checkpoint and can be cleared", folder)
     return compacted
 
 
@@ -78,10 +83,10 @@ class DailyCheckpoints:
 
     def _load(self, responses: DataFrame, calls_per_day: dict[str, str]) -> None:
         days = list(calls_per_day)
-        records = _last_records_per_day(to_records(_fetched_on(responses, days)))
         # Gathers each day in few files, while a very large day is still written by many tasks.
-        by_day = records.hint("rebalance", "fetch_day")
-        self.table.replace_parts(by_day, F.col("fetch_day"), days, notes=calls_per_day)
+        by_day = _last_documents(_fetched_on(responses, days)).hint("rebalance", "fetch_day")
+        records = with_film_fields(by_day).select("fetch_day", "fetches", *RAW_RECORD.fieldNames())
+        self.table.replace_parts(records, F.col("fetch_day"), days, notes=calls_per_day)
         log.info("loaded %d fetch days into %s", len(days), self.table.path)
 
 
@@ -99,14 +104,15 @@ def _fetched_on(responses: DataFrame, days: Sequence[str]) -> DataFrame:
     return responses.where(in_range & F.to_date("fetched_at").cast("string").isin(*days))
 
 
-def _last_records_per_day(records: DataFrame) -> DataFrame:
-    fields = [name for name in FILM.fieldNames() if name != "id"]
-    days = (
-        records.where(F.col("id").isNotNull())
+def _last_documents(responses: DataFrame) -> DataFrame:
+    """Each film's last document of every fetch day, and the number of its ``fetches`` that day."""
+    return (
+        readable_documents(responses)
+        .where(F.col("id").isNotNull())
         .groupBy(F.to_date("fetched_at").alias("fetch_day"), "id")
         .agg(
-            F.max(F.struct(*RECORD_ORDER, *fields)).alias("last"),
+            F.max(F.struct(*RECORD_ORDER, "body")).alias("last"),
             F.count_distinct("record_id").alias("fetches"),
         )
+        .select("fetch_day", "fetches", "last.*")
     )
-    return days.select("*", "last.*").select("fetch_day", "fetches", *RAW_RECORD.fieldNames())

@@ -3,28 +3,39 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filmledger.functions.responses import downloaded, is_json_object, parse_film, succeeded
+from filmledger.functions.responses import document_id, is_json_object, parse_film, succeeded
 from filmledger.operators.latest import latest_per_key
 from filmledger.schemas import RECORD_ORDER
 
 
+def readable_documents(responses: DataFrame) -> DataFrame:
+    """The ``body`` of each row that brought a JSON object, with the film ``id`` that it states.
+
+    The response's id becomes the ``record_id``. The bodies stay text, so that callers can choose
+    among them first and pay for parsing only those they keep.
+    """
+    # Behind a generator an expression is evaluated once; a later filter would otherwise repeat it.
+    stated_id = F.explode(F.array(document_id("body"))).alias("id")
+    return (
+        responses.where(succeeded())
+        .select(F.col("response_id").alias("record_id"), "fetched_at", stated_id, "body")
+        .where(F.col("id").isNotNull() | is_json_object("body"))
+    )
+
+
 def with_film_fields(documents: DataFrame) -> DataFrame:
     """Replace the column ``body``, a JSON object, by the 28 film fields.
 
     A credit list that is missing or null becomes an empty list.
     """
-    # Behind a generator the body is parsed once; later filters would otherwise each parse it again.
-    parsed = documents.select("*", F.inline(F.array(parse_film("body"))))
+    parsed = documents.drop("id").select("*", F.inline(F.array(parse_film("body"))))
     credits = {f"{kind}_raw": F.coalesce(f"credits.{kind}", F.array()) for kind in ("cast", "crew")}
     return parsed.withColumns(credits).drop("body", "credits")
 
 
 def to_records(responses: DataFrame) -> DataFrame:
-    """One raw record per row that brought a readable document. Its id is the response's."""
-    documents = responses.where(downloaded())
-    return with_film_fields(
-        documents.select(F.col("response_id").alias("record_id"), "fetched_at", "body")
-    )
+    """One raw record per film, from its latest document. Those without an id count as one film."""
+    return with_film_fields(latest_records(readable_documents(responses)))
 
 
 def unreadable_responses(responses: DataFrame) -> DataFrame:

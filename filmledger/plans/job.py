@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from filmledger.charts.tables import chart_tables
 from filmledger.cleaning.films import clean
-from filmledger.ingestion.records import latest_records, to_records, unreadable_responses
+from filmledger.ingestion.records import to_records, unreadable_responses
 from filmledger.plans.analyses import DIGEST_SCHEMA, analyses, digest_of_analyses, digest_of_boards
 from filmledger.quality.profile import log_commonest_values
 from filmledger.rankings.boards import KPI_BOARDS, Board, rank_on_boards
@@ -21,6 +21,16 @@ from filmledger.sources.tables import MissingTableError, StoredTable
 
 log = logging.getLogger(__name__)
 
+# No stage after cleaning reads these columns, which hold most of the catalogue's bytes.
+_UNREAD = (
+    "overview",
+    "tagline",
+    "poster_path",
+    "production_companies",
+    "production_countries",
+    "spoken_languages",
+)
+
 
 @dataclass(frozen=True)
 class StoredBoards:
@@ -69,7 +79,8 @@ class CatalogJob:
             records = shared(self.ingest(responses), self._settings.run.store_raw)
             if records.isEmpty():
                 return self._spark.createDataFrame([], DIGEST_SCHEMA)
-            films = shared(self.clean(records), self._settings.run.store_cleaned)
+            cleaned = self.clean(records, ids_are_unique=True)
+            films = shared(cleaned.drop(*_UNREAD), self._settings.run.store_cleaned)
             boards, results = self.rank(films), self.analyse(films)
             self.chart(films)
         digest = digest_of_boards(boards.all()).union(digest_of_analyses(results))
@@ -80,17 +91,17 @@ class CatalogJob:
         with _stage("ingest"):
             records, _ = side_by_side(
                 self._spark,
-                lambda: self._checkpoint(latest_records(to_records(responses))),
+                lambda: self._checkpoint(to_records(responses)),
                 lambda: self._set_aside(unreadable_responses(responses)),
             )
             return records
 
-    def clean(self, records: DataFrame | None = None) -> DataFrame:
+    def clean(self, records: DataFrame | None = None, ids_are_unique: bool = False) -> DataFrame:
         """Log the commonest raw values, then make the catalogue, storing it if the settings ask."""
         with _stage("clean"):
             records = _stored(self.raw, "the ingest stage") if records is None else records
             log_commonest_values(records)
-            films = clean(records)
+            films = clean(records, ids_are_unique=ids_are_unique)
             return self.cleaned.replace(films) if self._settings.run.store_cleaned else films
 
     def rank(

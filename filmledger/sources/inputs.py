@@ -60,3 +60,4 @@ RESPONSES = InputTable("fetch_responses", schemas.RESPONSE)
 RAW_MOVIES = InputTable("raw_movies", schemas.RAW_RECORD)
 CATALOG = InputTable("movie_catalog", schemas.CATALOG)
 SAVED_SEARCHES = InputTable("saved_searches", schemas.SAVED_SEARCH)
+TABLES = (REQUESTS, RESPONSES, RAW_MOVIES, CATALOG, SAVED_SEARCHES)
