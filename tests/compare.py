@@ -1,29 +1,39 @@
 """Comparing Spark's results with those of DuckDB."""
 
 import math
+from importlib.resources import files
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from filmledger.sources import inputs
+from filmledger.registry import named_queries
+from filmledger.sources.inputs import TABLES
+from filmledger.sqltext import load_sql
 
-_TABLES = (inputs.REQUESTS, inputs.RESPONSES, inputs.RAW_MOVIES, inputs.CATALOG, inputs.SAVED_SEARCHES)
+QUERIES = named_queries()
+STATEMENTS = {
+    name: load_sql(f"{package}/{name}")
+    for name, query in QUERIES.items()
+    for package in [query.__module__.split(".")[1]]
+    if files("filmledger").joinpath(f"{package}/{name}.sql").is_file()
+}
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The statement's result over the input tables of a data folder."""
     with duckdb.connect() as database:
-        for table in _TABLES:
+        for table in TABLES:
             path = Path(data_dir, f"{table.name}.parquet")
             if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                database.execute(f"CREATE VIEW {table.name} AS FROM read_parquet('{files}')")
+                pattern = path / "*.parquet" if path.is_dir() else path
+                database.execute(f"CREATE VIEW {table.name} AS FROM read_parquet('{pattern}')")
         return database.sql(sql).to_arrow_table()
 
 
 def sql_rows(sql: str, data_dir: str) -> list[tuple]:
+    """The rows of ``run_sql`` as tuples."""
     return _tuples(run_sql(sql, data_dir))
 
 

@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 from filmledger.operators.skew import HOT_KEY_ROWS
 from filmledger.session import start_session
 from filmledger.settings import SparkSettings
+from filmledger.sources.inputs import TABLES
+from tests.odd_tables import odd_tables, write_tables
 
 pytest.register_assert_rewrite("tests.compare")
 
@@ -16,6 +18,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     options = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "4g",
+        # The tests' many tiny jobs end before the optimising compiler could pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        # Its clocks change within the tests' dates, which no result may notice.
+        "spark.sql.session.timeZone": "America/Havana",
     }
     return start_session(
         SparkSettings(master="local[*]", shuffle_partitions=8, log_level="OFF"), options
@@ -32,6 +38,18 @@ def data_dir(data_root: str) -> str:
     return f"{data_root}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A data folder of small tables full of ties, nulls, copies and hot keys."""
+    return write_tables(tmp_path_factory.mktemp("odd"), odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A data folder whose tables have no rows."""
+    return write_tables(tmp_path_factory.mktemp("empty"), {table: [] for table in TABLES}, files=1)
+
+
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator:
     """A function that sets session properties for the length of one test."""

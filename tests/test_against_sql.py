@@ -1,20 +1,9 @@
 """Every query with an ``.sql`` file of its name must return what DuckDB makes of that file."""
 
-from importlib.resources import files
-
 import pytest
 
-from filmledger.registry import named_queries
-from filmledger.sqltext import load_sql
-from tests.compare import assert_matches_sql
+from tests.compare import QUERIES, STATEMENTS, assert_matches_sql
 
-QUERIES = named_queries()
-STATEMENTS = {
-    name: f"{package}/{name}"
-    for name, query in QUERIES.items()
-    for package in [query.__module__.split(".")[1]]
-    if files("filmledger").joinpath(f"{package}/{name}.sql").is_file()
-}
 ORDERED = {
     "chart_yearly_trends",
     "film_listing_by_revenue",
@@ -25,7 +14,23 @@ ORDERED = {
 }
 
 
+def check(spark, name, folder):
+    assert_matches_sql(QUERIES[name](spark, folder), STATEMENTS[name], folder, name in ORDERED)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_sql(spark, data_dir, name):
-    result = QUERIES[name](spark, data_dir)
-    assert_matches_sql(result, load_sql(STATEMENTS[name]), data_dir, in_order=name in ORDERED)
+def test_on_sample_tables(spark, data_dir, name):
+    check(spark, name, data_dir)
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_on_odd_tables_with_the_plans_of_large_ones(spark, odd_dir, as_if_large, name):
+    check(spark, name, odd_dir)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_on_empty_tables(spark, empty_dir, name):
+    if name in STATEMENTS:
+        check(spark, name, empty_dir)
+    else:
+        assert QUERIES[name](spark, empty_dir).collect() == []
