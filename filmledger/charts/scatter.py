@@ -56,7 +56,7 @@ def regression_line(films: DataFrame, steps: int = 200) -> DataFrame:
 
 
 def popularity_vs_rating(films: DataFrame, labels: int = 6) -> DataFrame:
-    """One bubble per rated film, sized by votes and shaded by budget; the most popular are labelled."""
+    """Rated films as bubbles, sized by votes and shaded by budget; the most popular get labels."""
     bubbles = films.where(F.isnotnull("vote_average") & F.isnotnull("popularity"))
     most_votes = F.col("most_votes")
 

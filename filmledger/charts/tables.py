@@ -53,7 +53,8 @@ def chart_tables(films: DataFrame) -> dict[str, DataFrame]:
 
 def marks(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Every point and bar of the ``chart_tables`` as a row of chart, series, label, x and y."""
-    return reduce(DataFrame.union, (_marks_of(rows, _LAYERS[name]) for name, rows in tables.items()))
+    layers = (_marks_of(rows, _LAYERS[name]) for name, rows in tables.items())
+    return reduce(DataFrame.union, layers)
 
 
 def _marks_of(rows: DataFrame, layer: _Layer) -> DataFrame:

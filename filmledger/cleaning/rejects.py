@@ -20,14 +20,14 @@ def rejected_records(records: DataFrame) -> DataFrame:
     ``not_released``. All joins are on ``record_id``, so a film with many records is no burden.
     """
     verdicts = assess(records).select("record_id", "id", "non_null_values", "flaw").distinct()
-    latest = latest_records(records.select("id", *RECORD_ORDER))
+    latest = latest_records(records.select("id", *RECORD_ORDER, F.lit(True).alias("is_latest")))
     reason = (
         F.when(F.col("id").isNull(), "null_id")
         .when(F.col("is_latest").isNull(), "superseded")
         .otherwise(F.col("flaw"))
     )
     reasons = (
-        verdicts.join(latest.select("record_id", F.lit(True).alias("is_latest")), "record_id", "left")
+        verdicts.join(latest.select("record_id", "is_latest"), "record_id", "left")
         .select("record_id", reason.alias("reason"), "non_null_values")
         .where(F.col("reason").isNotNull())
     )

@@ -4,19 +4,21 @@ import argparse
 import sys
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from filmledger.ingestion import fetching
+from filmledger.ingestion.audit import batch_yield
 from filmledger.logs import configure_logging
 from filmledger.plans.job import CatalogJob
 from filmledger.rankings.boards import KPI_BOARDS
 from filmledger.registry import named_queries
 from filmledger.session import start_session
 from filmledger.settings import Settings, SettingsError, load_settings
-from filmledger.sources.inputs import RESPONSES
-from filmledger.sources.service import http_transport
-from filmledger.sources.tables import MissingTableError
+from filmledger.sources.inputs import REQUESTS, RESPONSES
+from filmledger.sources.service import fetch_films, http_transport
+from filmledger.sources.tables import MissingTableError, StoredTable
 
 _SHOWN_WIDTH = 40
 
@@ -50,8 +52,10 @@ def _fetch(spark: SparkSession, settings: Settings, arguments: argparse.Namespac
     if arguments.ids:
         fetching.request_films(spark, arguments.data, arguments.ids)
     transport = http_transport(settings.service)
-    calls = fetching.fetch_open_requests(spark, arguments.data, transport, settings.service)
-    return {"calls": calls.groupBy("http_status", "error_kind").count().orderBy("http_status")}
+    fetch = partial(fetch_films, transport=transport, service=settings.service)
+    fetching.fetch_open_requests(spark, arguments.data, fetch)
+    logged = (table.read_or_empty(spark, arguments.data) for table in (REQUESTS, RESPONSES))
+    return {"batch_yield": batch_yield(*logged).orderBy("batch_id", ascending=False)}
 
 
 def _run(spark: SparkSession, settings: Settings, arguments: argparse.Namespace) -> Tables:
@@ -96,6 +100,15 @@ def _query(spark: SparkSession, _: Settings, arguments: argparse.Namespace) -> T
     return {arguments.name: result}
 
 
+def _folders(spark: SparkSession, _: Settings, arguments: argparse.Namespace) -> Tables:
+    """Name the Parquet folders that make up a stored table, and those that can be cleared."""
+    table = StoredTable(spark, arguments.table)
+    for state, folders in (("current", table.parts().values()), ("unused", table.unused_folders())):
+        for folder in folders:
+            print(state, folder)
+    return {}
+
+
 def _storing(settings: Settings) -> Settings:
     """A stage that runs alone has to store its result, or its work would be lost."""
     return replace(settings, run=replace(settings.run, store_raw=True, store_cleaned=True))
@@ -105,7 +118,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="filmledger", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="Name all queries and say what they do.")
-    for action in (_fetch, _run, _ingest, _clean, _rank, _analyse, _chart, _query):
+    for action in (_fetch, _run, _ingest, _clean, _rank, _analyse, _chart, _query, _folders):
         command = commands.add_parser(action.__name__.lstrip("_"), help=action.__doc__)
         command.set_defaults(action=action)
         command.add_argument("--settings", metavar="FILE", help="a TOML file with settings")
@@ -116,4 +129,5 @@ def _parser() -> argparse.ArgumentParser:
     fetch.add_argument("--ids", type=int, nargs="+", help="films to add to the requests first")
     query.add_argument("name", choices=named_queries(), metavar="NAME")
     query.add_argument("--output", help="a new folder to write the result to as Parquet")
+    commands.choices["folders"].add_argument("table", help="the folder of a stored table")
     return parser

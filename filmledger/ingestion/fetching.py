@@ -1,6 +1,8 @@
 """Growing a data folder: listing films to be fetched, and fetching those that are still open."""
 
-from collections.abc import Sequence
+import logging
+import math
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,10 +10,10 @@ from pyspark.sql import functions as F
 
 from filmledger.ingestion.audit import films_still_to_fetch
 from filmledger.operators.latest import latest_per_key
-from filmledger.settings import ServiceSettings
-from filmledger.sources.client import Transport
 from filmledger.sources.inputs import REQUESTS, RESPONSES
-from filmledger.sources.service import fetch_films
+from filmledger.sources.scratch import materialize
+
+log = logging.getLogger(__name__)
 
 
 def request_films(spark: SparkSession, data_dir: str, movie_ids: Sequence[int]) -> None:
@@ -27,15 +29,25 @@ def request_films(spark: SparkSession, data_dir: str, movie_ids: Sequence[int])
 
 
 def fetch_open_requests(
-    spark: SparkSession, data_dir: str, transport: Transport, service: ServiceSettings
-) -> DataFrame:
-    """Fetch each film with an open request once, add the calls to the log, and return them.
-
-    After a stop, calling this again asks only for what the log does not settle.
+    spark: SparkSession,
+    data_dir: str,
+    fetch: Callable[[DataFrame], DataFrame],
+    films_per_step: int = 5_000,
+) -> int:
+    """Fetch each film with an open request once, and return the number of these films.
+
+    ``fetch`` turns requests into calls, as ``fetch_films`` does. The calls are added to the log
+    step by step, so a lost executor or a stop repeats the rate-limited calls of one step at most:
+    the next run asks only for what the log does not settle.
     """
     requests = REQUESTS.read(spark, data_dir)
     open_films = films_still_to_fetch(requests, RESPONSES.read_or_empty(spark, data_dir))
     newest = latest_per_key(requests, ["movie_id"], ["requested_at", "request_id"])
-    calls = fetch_films(newest.join(open_films, "movie_id", "left_semi"), transport, service)
-    RESPONSES.append(calls, data_dir)
-    return calls
+    due = materialize(newest.join(open_films, "movie_id", "left_semi"))
+    films = due.count()
+    steps = math.ceil(films / films_per_step)
+    for step in range(steps):
+        in_step = F.pmod(F.xxhash64("movie_id"), F.lit(steps)) == step
+        RESPONSES.append(fetch(due.where(in_step)), data_dir)
+        log.info("fetched step %d of %d for %d films", step + 1, steps, films)
+    return films

@@ -2,7 +2,7 @@
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,9 +10,9 @@ from filmledger.functions.text import distinct_names
 from filmledger.models.holdout import Evaluated, evaluate, with_held_out
 from filmledger.rollups.genres import films_per_genre
 
-# The model has one weight per genre and word, so at most 16 MB however large the catalogue is.
+# Words are hashed, so no vocabulary is gathered, and the model has at most 16 MB of weights.
 _GENRES = 64
-_WORDS = 32_768
+_WORD_HASHES = 32_768
 # Rarer tags than this share of the commonest are mostly misspellings, and too few to learn from.
 _MIN_SHARE_OF_COMMONEST = 0.01
 _WORD = r"[\p{L}\p{M}\p{N}]+"
@@ -38,7 +38,7 @@ def suggest_genres(films: DataFrame) -> Evaluated:
             .withColumn("label", F.array_position(choices, F.col("genre")) - 1)
             .where(F.col("label") >= 0)
         )
-        counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=_WORDS)
+        counter = HashingTF(inputCol="words", outputCol="features", numFeatures=_WORD_HASHES)
         scored = Pipeline(stages=[counter, NaiveBayes()]).fit(labelled).transform(described)
     else:
         scored = described.withColumn("prediction", F.lit(0))

@@ -20,7 +20,7 @@ _LOGARITHMIC = ("budget_musd", "revenue_musd", "popularity")
 
 @dataclass(frozen=True)
 class Segment:
-    """A segment's size, and its mean standardised log budget, revenue and popularity, and rating."""
+    """A segment's size, and its centre in standard scores: log money, log popularity, rating."""
 
     number: int
     films: int
@@ -37,13 +37,7 @@ class Segmentation:
 
 def segment_films(films: DataFrame, count: int = 5, seed: int = 0) -> Segmentation:
     """Group the films with plausible money, popularity and rating by k-means."""
-    points = materialize(_standardised_points(films))
-    if points.isEmpty():
-        nobody = points.select("id", F.lit(0).alias("segment"), F.lit(0.0).alias("distance"))
-        return Segmentation(nobody, [])
-    points = points.withColumn("features", array_to_vector("point"))
-    learner = KMeans(k=count, seed=seed, tol=0.01, maxIter=100, predictionCol="segment")
-    assigned = learner.fit(points).transform(points)
+    assigned = _with_segment(materialize(_standardised_points(films)), count, seed)
 
     # The model's centres are those of the step before the last assignment, so take the means anew.
     mean = F.array(*(F.avg(F.col("point")[axis]) for axis in range(len(_LOGARITHMIC) + 1)))
@@ -55,6 +49,16 @@ def segment_films(films: DataFrame, count: int = 5, seed: int = 0) -> Segmentati
     return Segmentation(assigned.select("id", "segment", distance), segments)
 
 
+def _with_segment(points: DataFrame, count: int, seed: int) -> DataFrame:
+    # Spark's k-means fails if it finds fewer than k different points to start from.
+    k = points.select("point").distinct().limit(count).count()
+    if k < 2:
+        return points.withColumn("segment", F.lit(0))
+    vectors = points.withColumn("features", array_to_vector("point"))
+    learner = KMeans(k=k, initSteps=k, seed=seed, tol=0.01, maxIter=100, predictionCol="segment")
+    return learner.fit(vectors).transform(vectors)
+
+
 def _standardised_points(films: DataFrame) -> DataFrame:
     axes = [*_LOGARITHMIC, "vote_average"]
     plausible = (
@@ -70,8 +74,8 @@ def _standardised_points(films: DataFrame) -> DataFrame:
 
 
 def _distance_from_centre(segments: list[Segment]) -> Column:
-    centre = F.coalesce(
-        *(F.when(F.col("segment") == segment.number, F.lit(segment.centre)) for segment in segments)
-    )
+    centre = F.lit(None).cast("array<double>")
+    for segment in segments:
+        centre = F.when(F.col("segment") == segment.number, F.lit(segment.centre)).otherwise(centre)
     squares = F.zip_with("point", centre, lambda own, mean: (own - mean) ** 2)
     return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))

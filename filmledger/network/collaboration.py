@@ -16,7 +16,9 @@ def collaboration_groups(records: DataFrame) -> DataFrame:
     people = connected_components(credits)
     # All of a film's people are in one group, so the film is counted through just one of them.
     films = credits.groupBy("group").agg(F.min("member").alias("member")).groupBy("member").count()
-    film_counts = people.join(films, "member").groupBy("component").agg(F.sum("count").alias("films"))
+    film_counts = (
+        people.join(films, "member").groupBy("component").agg(F.sum("count").alias("films"))
+    )
     return salted_join(people, film_counts, ["component"]).select(
         F.col("member").alias("person_id"),
         F.col("component").alias("component_id"),
@@ -28,7 +30,7 @@ def collaboration_groups(records: DataFrame) -> DataFrame:
 def influence_scores(records: DataFrame, steps: int = 20, damping: float = 0.85) -> DataFrame:
     """How central each person is: their PageRank on the graph of people and films."""
     scores = walks.influence(_credited_people(records, "cast_raw", "crew_raw"), steps, damping)
-    return scores.select(F.col("member").alias("person_id"), F.col("groups").alias("films"), "score")
+    return scores.withColumnsRenamed({"member": "person_id", "groups": "films"})
 
 
 def degrees_of_separation(records: DataFrame) -> DataFrame:
@@ -41,7 +43,8 @@ def degrees_of_separation(records: DataFrame) -> DataFrame:
 
 
 def _credited_people(records: DataFrame, *lists: str) -> DataFrame:
-    """Each person (``member``) and film (``group``) in these lists of the latest records, stored."""
+    """Each person (``member``) and film (``group``) in these lists of the latest records."""
     people = F.array_distinct(F.array_compact(credit_values("id", lists)))
     films = current_films(records, people.alias("people"))
-    return materialize(films.select(F.explode("people").alias("member"), F.col("id").alias("group")))
+    credits = films.select(F.explode("people").alias("member"), F.col("id").alias("group"))
+    return materialize(credits)

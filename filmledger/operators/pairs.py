@@ -36,7 +36,7 @@ def recurring_meetings(memberships: DataFrame, min_shared: int) -> DataFrame:
 
 
 def _open_memberships(memberships: DataFrame, min_shared: int) -> DataFrame:
-    """The memberships that are not held back, with the member's ``held`` and ``last_open`` groups."""
+    """The memberships not held back, with the member's ``held`` and ``last_open`` groups."""
     sized = memberships.select("member", F.struct("group_size", "group").alias("rank"))
     position = F.col("position")
     members = (

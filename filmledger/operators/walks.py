@@ -37,16 +37,16 @@ def influence(memberships: DataFrame, steps: int, damping: float) -> DataFrame:
     Everyone starts with 1. In a step, members divide their score among their groups and groups
     divide what they got among their members, so the scores keep adding up to the members' number.
     """
-    scores = memberships.groupBy("member").agg(
-        F.count("*").alias("groups"), F.lit(1.0).alias("score")
-    )
+    groups, share = F.count("*").alias("groups"), F.col("score") / F.col("groups")
+    score = (1 - damping) + damping * F.sum("share")
+    scores = memberships.groupBy("member").agg(groups, F.lit(1.0).alias("score"))
     with _joiner(memberships, "member") as by_member, _joiner(memberships, "group") as by_group:
         for step in range(1, steps + 1):
-            given = scores.select("member", (F.col("score") / F.col("groups")).alias("share"))
-            returned = by_member(given).groupBy("group").agg(F.avg("share").alias("share"))
-            score = (1 - damping) + damping * F.sum("share")
-            scores = by_group(returned).groupBy("member")
-            scores = scores.agg(F.count("*").alias("groups"), score.alias("score"))
+            # The memberships are sorted already, so a merge join is cheaper than any broadcast.
+            given = by_member(scores.select("member", share.alias("share")).hint("merge"))
+            returned = given.groupBy("group").agg(F.avg("share").alias("share"))
+            received = by_group(returned.hint("merge"))
+            scores = received.groupBy("member").agg(groups, score.alias("score"))
             if step % _STEPS_BETWEEN_WRITES == 0 or step == steps:
                 scores = materialize(scores)
     return scores

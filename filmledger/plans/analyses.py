@@ -40,14 +40,14 @@ def analyses(films: DataFrame, terms: SearchSettings = SearchSettings()) -> dict
 
 def digest_of_analyses(results: Mapping[str, DataFrame], length: int = 20) -> DataFrame:
     """The first rows of each of the ``analyses`` as section, position, label and value."""
-    richest = F.desc("total_revenue_musd")
-    franchise = "belongs_to_collection"
+    best, richest = F.desc("vote_average"), F.desc("total_revenue_musd")
+    franchise, director = "belongs_to_collection", "director_name"
     sections = {
-        "search_genres_and_actor": _Section("title", "vote_average", [F.desc("vote_average"), "id"]),
+        "search_genres_and_actor": _Section("title", "vote_average", [best, "id"]),
         "search_actor_and_director": _Section("title", "runtime", ["runtime", "id"]),
         "franchise_vs_standalone": _Section("type", "mean_revenue_musd", ["type"]),
         "top_franchises": _Section(franchise, "total_revenue_musd", [richest, franchise]),
-        "top_directors": _Section("director_name", "total_revenue_musd", [richest, "director_name"]),
+        "top_directors": _Section(director, "total_revenue_musd", [richest, director]),
     }
     shown = (
         _digest(first_rows(results[name], order, length), F.lit(name), label, value)

@@ -40,10 +40,10 @@ def name_conflicts(records: DataFrame) -> DataFrame:
 
     All records count, older ones too, since a spelling may have been published and corrected.
     """
-    credit = F.arrays_zip(credit_values("id").alias("person_id"), credit_values("name").alias("name"))
+    credits = F.arrays_zip(credit_values("id"), credit_values("name"))
     pairs = materialize(
         records.where(F.col("id").isNotNull())
-        .select("id", F.inline(credit))
+        .select("id", F.inline(credits).alias("person_id", "name"))
         .where(F.col("person_id").isNotNull() & has_text("name"))
         .groupBy("person_id", "name")
         .agg(F.count_distinct("id").alias("films"))

@@ -101,5 +101,5 @@ def rank_within_genres(
 
 def _entry(board: Board) -> Column:
     value = F.when(F.expr(board.condition), F.col(board.measure).cast("double"))
-    standing = value if board.ascending else -value
-    return F.struct(F.lit(board.name).alias("kpi"), value.alias("value"), standing.alias("standing"))
+    standing = (value if board.ascending else -value).alias("standing")
+    return F.struct(F.lit(board.name).alias("kpi"), value.alias("value"), standing)

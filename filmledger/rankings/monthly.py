@@ -43,13 +43,15 @@ def monthly_popularity(records: DataFrame, length: int = BOARD_LENGTH) -> DataFr
 
 def _standing_records(records: DataFrame) -> DataFrame:
     """Each film's last record of a month, if eligible, with the months in which it is current."""
+    since = month_start("fetched_at").alias("since")
     fetches = records.where(F.col("id").isNotNull()).select(
-        "id", month_start("fetched_at").alias("since"), *RECORD_ORDER, "title", "status", "popularity"
+        "id", since, *RECORD_ORDER, "title", "status", "popularity"
     )
     # However often a film was fetched, the window sees one row of it per month.
     month_ends = latest_per_key(fetches, ["id", "since"], RECORD_ORDER)
+    until = F.lead("since").over(Window.partitionBy("id").orderBy("since"))
     return (
-        month_ends.withColumn("until", F.lead("since").over(Window.partitionBy("id").orderBy("since")))
+        month_ends.withColumn("until", until)
         .where(is_released_with_title() & F.col("popularity").isNotNull())
         .select("id", "since", "until", "title", "popularity")
     )

@@ -17,7 +17,7 @@ _MERGE_LANES = 256
 
 
 def distinct_actors_by_decade(films: DataFrame) -> DataFrame:
-    """Each decade's exact films and credits, and its estimated actors, alone and with all before."""
+    """Each decade's exact films and credits, and the estimated actors in it and up to its end."""
     roles = films.where(F.col("release_date").isNotNull()).select(
         decade("release_date").alias("decade"),
         F.posexplode_outer(distinct_names("cast_names")).alias("billing", "actor"),

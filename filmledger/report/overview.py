@@ -4,9 +4,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from filmledger.functions import exact
-from filmledger.functions.films import profit_in_hundredths, id_with_highest, in_franchise, unrounded_roi
+from filmledger.functions.films import (
+    id_with_highest,
+    in_franchise,
+    profit_in_hundredths,
+    unrounded_roi,
+)
 from filmledger.functions.statistics import correlation
-from filmledger.functions.text import distinct_names
 from filmledger.operators.quantiles import exact_median
 from filmledger.rollups.genres import films_per_genre
 
@@ -19,6 +23,7 @@ def headline_figures(films: DataFrame) -> DataFrame:
     )
     count, rating, popularity = F.count("*"), F.col("vote_average"), F.col("popularity")
     has_both = rating.isNotNull() & popularity.isNotNull()
+    paired = F.when(has_both, popularity), F.when(has_both, rating)
     figures = {
         "film_count": count,
         "first_year": F.year(F.min("release_date")),
@@ -36,7 +41,7 @@ def headline_figures(films: DataFrame) -> DataFrame:
         "franchise_share": F.try_divide(F.count_if(in_franchise()), count),
         "mean_genre_tags": F.try_divide(tags.scalar()["given"], count),
         "distinct_genres": tags.scalar()["distinct"],
-        "popularity_rating_corr": correlation(F.when(has_both, popularity), F.when(has_both, rating)),
+        "popularity_rating_corr": correlation(*paired),
     }
     return films.agg(*(figure.alias(name) for name, figure in figures.items()))
 

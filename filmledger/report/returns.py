@@ -54,7 +54,8 @@ def band_returns(films: DataFrame, bands: Sequence[int] = BUDGET_BANDS) -> DataF
     """The pooled return and the losses in each band of budgets, named by its lower limit."""
     reached = F.array(*(F.when(F.col("budget_musd") >= band, band) for band in bands))
     banded = films.where(has_return()).withColumn("band_from", F.array_max(reached))
-    revenue, budget = (exact.total(exact.hundredths(name)) for name in ("revenue_musd", "budget_musd"))
+    revenue = exact.total(exact.hundredths("revenue_musd"))
+    budget = exact.total(exact.hundredths("budget_musd"))
     totals = banded.groupBy("band_from").agg(
         F.count("*").alias("films"),
         F.count_if(is_loss_making()).alias("loss_making"),

@@ -56,7 +56,7 @@ def genre_decade_type_totals(films: DataFrame) -> DataFrame:
     """
     tagged = (
         films.where(F.col("release_date").isNotNull())
-        .withColumns({"budget": exact.hundredths("budget_musd"), "revenue": exact.hundredths("revenue_musd")})
+        .withColumns({name: exact.hundredths(f"{name}_musd") for name in ("budget", "revenue")})
         .withColumns({"decade": decade("release_date"), "type": franchise_type()})
         .withColumn("genre", F.explode(F.concat(distinct_names("genres"), F.array(F.lit(None)))))
     )

@@ -26,7 +26,7 @@ def find_films(
 
     A term matches inside a name, so "Action" finds "Live Action", unless ``whole_names`` is set.
     """
-    terms = [*(("genres", genre) for genre in genres), ("cast_names", actor), ("director", director)]
+    terms = [("cast_names", actor), ("director", director), *(("genres", name) for name in genres)]
     found = (
         mentions(column, F.lit(term), whole_names) for column, term in terms if term is not None
     )

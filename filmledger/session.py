@@ -12,6 +12,8 @@ _DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording the Python call site of every expression triples the time to build wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # With a class loader per session, every stream compiles all its generated code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

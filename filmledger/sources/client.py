@@ -17,7 +17,11 @@ from urllib.request import HTTPRedirectHandler, build_opener
 
 _FIRST_WAIT_SECONDS = 1.0
 _LONGEST_WAIT_SECONDS = 10.0
-_ERROR_KINDS = {TimeoutError: "timeout", gaierror: "name_lookup", ConnectionError: "connection_reset"}
+_ERROR_KINDS = {
+    TimeoutError: "timeout",
+    gaierror: "name_lookup",
+    ConnectionError: "connection_reset",
+}
 
 
 class Answer(NamedTuple):

@@ -51,10 +51,6 @@ def fetch_films(
 
     cloudpickle.register_pickle_by_value(client)
     log = requests.repartition(lanes, "request_id").mapInArrow(fetch_lane, _CALL)
-    identified = log.withColumns(
-        {
-            "response_id": F.shiftrightunsigned(F.xxhash64("request_id", "attempt", "fetched_at"), 1),
-            "landed_at": F.col("fetched_at"),
-        }
-    )
+    call_id = F.shiftrightunsigned(F.xxhash64("request_id", "attempt", "fetched_at"), 1)
+    identified = log.withColumns({"response_id": call_id, "landed_at": F.col("fetched_at")})
     return materialize(identified.select(*RESPONSE.fieldNames()))

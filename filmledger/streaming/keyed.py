@@ -35,7 +35,8 @@ class KeyedTable:
     def read(self) -> DataFrame:
         """The current row of every key."""
         rows = self.stored.read()
-        return self._merged(rows)
+        folders = {file.rpartition("/")[0] for file in rows.inputFiles()}
+        return self._merged(rows) if len(folders) > 1 else rows
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The current rows of these keys; the other rows are neither merged nor shuffled."""

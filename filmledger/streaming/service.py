@@ -91,9 +91,8 @@ class RequestLatencyStream(StreamJob):
 
     def _slots(self, requests: DataFrame, responses: DataFrame) -> DataFrame:
         width = F.lit(self._timeout * MICROS_PER_SECOND)
-        asked_in, answered_in = (
-            micros - F.pmod(micros, width) for micros in map(epoch_micros, ("requested_at", "fetched_at"))
-        )
+        asked, answered = epoch_micros("requested_at"), epoch_micros("fetched_at")
+        asked_in, answered_in = (micros - F.pmod(micros, width) for micros in (asked, answered))
         waiting = requests.withColumn("slot", F.explode(F.array(asked_in, asked_in + width)))
         successes = responses.where(call.succeeded()).select(
             "request_id", answered_in.alias("slot"), "fetched_at"
