@@ -20,6 +20,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.driver.memory": "4g",
         # The tests' many tiny jobs end before the optimising compiler could pay off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.buffer.pageSize": "1m",
+        "spark.sql.codegen.cache.maxEntries": "5000",
         # Its clocks change within the tests' dates, which no result may notice.
         "spark.sql.session.timeZone": "America/Havana",
     }

@@ -100,7 +100,9 @@ def deliver(data_dir: Path | str, table: InputTable, rows: Iterable[dict]) -> No
     """Add the rows to a table of the data folder, as one more file."""
     folder = Path(data_dir, f"{table.name}.parquet")
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(_arrow(table.schema, rows), folder / f"{uuid4().hex}.parquet")
+    # Spark overlooks hidden files, so a running stream cannot read this one before it is whole.
+    pq.write_table(_arrow(table.schema, rows), folder / ".arriving")
+    (folder / ".arriving").rename(folder / f"{uuid4().hex}.parquet")
 
 
 def stored_rows(data_dir: str, table: InputTable) -> list[dict]:
