@@ -1,4 +1,4 @@
-"""Figures about a whole table, made available in each of its rows."""
+"""Totals of a whole table, and of each key."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,3 +13,8 @@ def with_totals(rows: DataFrame, **aggregates: Column) -> DataFrame:
     figures = F.struct(*(value.alias(name) for name, value in aggregates.items()))
     totals = rows.agg(figures).scalar()
     return rows.withColumn("_totals", totals).select(*rows.columns, "_totals.*")
+
+
+def sums_per_key(rows: DataFrame, key: str) -> DataFrame:
+    """One row per key, in which every other column holds its sum."""
+    return rows.groupBy(key).agg(*(F.sum(name).alias(name) for name in rows.columns if name != key))

@@ -44,7 +44,7 @@ class StoredBoards:
 
     def board(self, name: str) -> DataFrame:
         """One board, from its first place to its last."""
-        return self.table.read(part=name).orderBy("position")
+        return self.table.read([name]).orderBy("position")
 
 
 class CatalogJob:
@@ -111,7 +111,7 @@ class CatalogJob:
         with _stage("rank"):
             ranked = rank_on_boards(self._films(films), boards, self._settings.run.board_length)
             table = StoredTable(self._spark, f"{self._output}/rankings")
-            table.replace_parts(ranked, F.col("kpi"), names=list(table.parts()), order=["position"])
+            table.replace_parts(ranked, F.col("kpi"), names=table.parts(), order=["position"])
             return StoredBoards(table)
 
     def analyse(self, films: DataFrame | None = None) -> dict[str, DataFrame]:

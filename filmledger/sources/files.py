@@ -34,6 +34,10 @@ class Folder:
         """Whether there is such an entry."""
         return self._storage.exists(self._entry(name))
 
+    def bytes_in(self, name: str) -> int:
+        """The size of all files in a subfolder."""
+        return self._storage.getContentSummary(self._entry(name)).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._storage.open(self._entry(name))

@@ -37,12 +37,10 @@ class InputTable:
         rows.to(self.schema).write.mode("append").parquet(self._path(data_dir))
 
     def stream(
-        self, spark: SparkSession, data_dir: str, files_per_batch: int | None = None
+        self, spark: SparkSession, data_dir: str, files_per_batch: int = 10_000
     ) -> DataFrame:
-        """The table as a stream that also delivers files added later."""
-        reader = spark.readStream.schema(self.schema)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        """The table and all files added later as a stream; a large backlog takes many batches."""
+        reader = spark.readStream.schema(self.schema).option("maxFilesPerTrigger", files_per_batch)
         # A plain path must be a folder, whereas a pattern matches a single file as well.
         return reader.parquet(f"{data_dir}/{{{self.name}.parquet}}")
 

@@ -6,7 +6,7 @@ a small numbered file under ``_versions`` name the subfolders that now make up t
 """
 
 import json
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 
@@ -18,6 +18,7 @@ from filmledger.sources.files import Folder
 _VERSIONS = "_versions"
 _DATA = "data"
 _PART = "part"
+_WHOLE = "all"
 
 
 class MissingTableError(FileNotFoundError):
@@ -57,20 +58,22 @@ class StoredTable:
         """The name and the Parquet folder of each part of the current version."""
         return {name: self._folder.path_of(part) for name, part in self._current().parts.items()}
 
-    def read(self, part: str | None = None) -> DataFrame:
-        """The current version, or one named part of it."""
+    def part_bytes(self, name: str) -> int:
+        """The size of a part's files."""
+        return self._folder.bytes_in(self._current().parts[name])
+
+    def read(self, parts: Collection[str] | None = None) -> DataFrame:
+        """The current version, or just the parts of it that have these names."""
         version = self._current()
         if not version.number:
             raise MissingTableError(f"no complete table is stored in {self.path}")
         schema = StructType.fromJson(json.loads(version.schema))
-        wanted = [folder for name, folder in version.parts.items() if part in (None, name)]
+        wanted = [data for name, data in version.parts.items() if parts is None or name in parts]
         return self._spark.read.schema(schema).parquet(*map(self._folder.path_of, wanted))
 
-    def replace(self, rows: DataFrame, notes: Mapping[str, str] | None = None) -> DataFrame:
+    def replace(self, rows: DataFrame) -> DataFrame:
         """Make the rows the whole table, and return them as stored."""
-        with self._new_data() as data:
-            rows.write.parquet(self._folder.path_of(data))
-            self._commit(rows.schema, {data: data}, notes)
+        self.put_part(_WHOLE, rows, instead_of=self.parts())
         return self.read()
 
     def replace_unless_empty(self, rows: DataFrame) -> bool:
@@ -80,20 +83,20 @@ class StoredTable:
             rows.write.parquet(path)
             if self._spark.read.schema(rows.schema).parquet(path).isEmpty():
                 return False
-            self._commit(rows.schema, {data: data}, None)
+            self._commit(rows.schema, {_WHOLE: data})
         return True
 
-    def append(self, rows: DataFrame, notes: Mapping[str, str] | None = None) -> None:
-        """Add the rows as one more part."""
+    def put_part(self, name: str, rows: DataFrame, instead_of: Collection[str] = ()) -> None:
+        """Add or replace the part with this name; those in ``instead_of`` go in the same step."""
         with self._new_data() as data:
             rows.write.parquet(self._folder.path_of(data))
-            self._commit(rows.schema, {**self._current().parts, data: data}, notes)
+            self._commit(rows.schema, {**self._parts_except(instead_of), name: data})
 
     def replace_parts(
         self,
         rows: DataFrame,
         part: Column,
-        names: Sequence[str],
+        names: Collection[str],
         notes: Mapping[str, str] | None = None,
         order: Sequence[str] = (),
     ) -> None:
@@ -105,7 +108,7 @@ class StoredTable:
         with self._new_data() as data:
             arranged = rows.withColumn(_PART, part).sortWithinPartitions(_PART, *order)
             arranged.write.partitionBy(_PART).parquet(self._folder.path_of(data))
-            parts = {name: old for name, old in self._current().parts.items() if name not in names}
+            parts = self._parts_except(names)
             for folder in self._folder.names(data):
                 if folder.startswith(f"{_PART}="):
                     parts[folder.removeprefix(f"{_PART}=")] = f"{data}/{folder}"
@@ -131,11 +134,14 @@ class StoredTable:
             if data not in self._data_in_use():
                 self._folder.remove_own(data)
 
+    def _parts_except(self, names: Collection[str]) -> dict[str, str]:
+        return {name: data for name, data in self._current().parts.items() if name not in names}
+
     def _data_in_use(self) -> set[str]:
         return {part.partition("/")[0] for part in self._current().parts.values()}
 
     def _commit(
-        self, schema: StructType, parts: dict[str, str], notes: Mapping[str, str] | None
+        self, schema: StructType, parts: dict[str, str], notes: Mapping[str, str] | None = None
     ) -> None:
         last = self._current()
         version = _Version(last.number + 1, schema.json(), parts, {**last.notes, **(notes or {})})

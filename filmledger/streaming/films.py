@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from filmledger.cleaning.films import assess, publishable
 from filmledger.functions.responses import succeeded
-from filmledger.ingestion.records import to_records, unreadable_responses
+from filmledger.ingestion.records import latest_records, to_records, unreadable_responses
 from filmledger.rankings.boards import BOARD_COLUMNS, keep_leaders, rank_on_boards
-from filmledger.schemas import RECORD_ORDER
 from filmledger.streaming.job import StreamJob
 from filmledger.streaming.keyed import KeyedTable
 
@@ -17,16 +16,16 @@ class IngestStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._records = KeyedTable(self._table("records"), ["id"], RECORD_ORDER)
-        self.unreadable = KeyedTable(self._table("unreadable"), ["response_id"], [])
+        self._records = KeyedTable(self._table("records"), latest_records)
+        self.unreadable = KeyedTable(self._table("unreadable"), lambda rows: rows.distinct())
 
     def changes(self, responses: DataFrame) -> DataFrame:
         needed = ["response_id", "movie_id", "fetched_at", "http_status", "body"]
         return responses.where(succeeded()).select(*needed)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._records.upsert(to_records(batch).where(F.col("id").isNotNull()))
-        self.unreadable.upsert(unreadable_responses(batch))
+        self._records.update(to_records(batch).where(F.col("id").isNotNull()), batch_id)
+        self.unreadable.update(unreadable_responses(batch), batch_id)
 
     def result(self) -> DataFrame:
         return self._records.read()
@@ -41,13 +40,13 @@ class CatalogStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._films = KeyedTable(self._table("films"), ["id"], RECORD_ORDER)
+        self._films = KeyedTable(self._table("films"), latest_records)
 
     def changes(self, records: DataFrame) -> DataFrame:
         return assess(records).where(F.col("id").isNotNull())
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._films.upsert(batch)
+        self._films.update(batch, batch_id)
 
     def result(self) -> DataFrame:
         return publishable(self._films.read())

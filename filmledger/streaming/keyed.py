@@ -1,47 +1,65 @@
-"""A stored table that a stream can upsert into at the cost of the changes alone."""
+"""A stored table that a stream can update at the cost of the changes alone."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from filmledger.operators.latest import latest_per_key
 from filmledger.sources.tables import StoredTable
 
+Merge = Callable[[DataFrame], DataFrame]
+"""Reduces rows to one per key, with the same columns, such as each key's latest row or its sums.
+
+Merging in stages, in any order, must give the same rows as merging all at once.
+"""
+
 
 class KeyedTable:
-    """One row per key: of all rows ever upserted for it, the greatest by ``order``.
+    """One row per key, made by ``merge`` of the changes that all batches brought for it.
 
-    Changes are appended, and merged when the table is read. Since the greatest row wins whenever
-    it came, a batch may be late or be applied twice. Once there are more than ``max_parts`` parts,
-    they are merged on storage.
+    Each batch is stored as a part with its number, so a batch that is repeated replaces itself.
+    Readers merge the parts, of which there are at most ``max_parts``.
     """
 
-    def __init__(
-        self, stored: StoredTable, keys: Sequence[str], order: Sequence[str], max_parts: int = 16
-    ) -> None:
+    def __init__(self, stored: StoredTable, merge: Merge, max_parts: int = 16) -> None:
         self.stored = stored
-        self._keys = list(keys)
-        self._order = list(order)
+        self._merge = merge
         self._max_parts = max_parts
 
-    def upsert(self, changes: DataFrame, notes: Mapping[str, str] | None = None) -> None:
-        """Apply all the changes, or none if the write fails."""
-        self.stored.append(self._merged(changes), notes)
-        if len(self.stored.parts()) > self._max_parts:
-            # What the last merge replaced goes only now, so that readers had time to finish.
-            self.stored.remove_own_unused_folders()
-            self.stored.replace(self.read())
+    def update(self, changes: DataFrame, batch_id: int) -> None:
+        """Apply all the changes of a batch, or none if the write fails."""
+        earlier = self._parts_before(batch_id)
+        if len(earlier) >= self._max_parts:
+            self._merge_small_parts(earlier, f"before-{batch_id}")
+        self.stored.put_part(_part_of(batch_id), self._merge(changes))
 
     def read(self) -> DataFrame:
         """The current row of every key."""
         rows = self.stored.read()
         folders = {file.rpartition("/")[0] for file in rows.inputFiles()}
-        return self._merged(rows) if len(folders) > 1 else rows
+        return self._merge(rows) if len(folders) > 1 else rows
+
+    def changes_of(self, batch_id: int) -> DataFrame:
+        """The merged changes that the running batch has stored."""
+        return self.stored.read([_part_of(batch_id)])
+
+    def lookup_before(self, keys: DataFrame, batch_id: int) -> DataFrame:
+        """The rows that these keys had before the running batch; other rows are not merged."""
+        rows = self.stored.read(self._parts_before(batch_id))
+        return self._merge(rows.join(keys.distinct(), keys.columns, "left_semi"))
+
+    def _parts_before(self, batch_id: int) -> list[str]:
+        return [name for name in self.stored.parts() if name != _part_of(batch_id)]
+
+    def _merge_small_parts(self, parts: list[str], new_name: str) -> None:
+        """Leaves out parts that outweigh all smaller ones, so that a row is seldom rewritten."""
+        sizes = {name: self.stored.part_bytes(name) for name in parts}
+        small = sorted(parts, key=sizes.get)
+        while len(small) > 2 and sizes[small[-1]] > sum(map(sizes.get, small[:-1])):
+            small.pop()
+        # What the last merge replaced goes only now, so that readers had time to finish.
+        self.stored.remove_own_unused_folders()
+        self.stored.put_part(new_name, self._merge(self.stored.read(small)), instead_of=small)
 
-    def lookup(self, keys: DataFrame) -> DataFrame:
-        """The current rows of these keys; the other rows are neither merged nor shuffled."""
-        wanted = keys.select(*self._keys).distinct()
-        return self._merged(self.stored.read().join(wanted, self._keys, "left_semi"))
 
-    def _merged(self, rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, self._keys, self._order)
+def _part_of(batch_id: int) -> str:
+    return f"batch-{batch_id}"

@@ -1,11 +1,16 @@
 """Streams that watch the film service."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmledger.functions import responses as call
 from filmledger.functions.dates import MICROS_PER_SECOND, epoch_micros, hour_start
+from filmledger.operators.latest import latest_per_key
+from filmledger.operators.totals import sums_per_key
 from filmledger.settings import ServiceSettings
+from filmledger.streaming.arrivals import first_arrivals
 from filmledger.streaming.job import StreamJob
 from filmledger.streaming.keyed import KeyedTable
 
@@ -19,31 +24,29 @@ class FetchHealthStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        # An hour's count of calls only grows, so the row with the most is the newest.
-        self._hours = KeyedTable(self._table("hours"), ["hour_start"], ["calls"])
+        self._hours = KeyedTable(self._table("hours"), partial(sums_per_key, key="hour_start"))
 
     def changes(self, responses: DataFrame) -> DataFrame:
-        delay = epoch_micros("landed_at") - epoch_micros("fetched_at")
-        return (
-            responses.select("response_id", "fetched_at", "landed_at", "http_status", "elapsed_ms")
-            .dropDuplicates(["response_id"])
-            .groupBy(hour_start("fetched_at").alias("hour_start"))
-            .agg(
-                F.count("*").alias("calls"),
-                F.count_if(call.succeeded()).alias("succeeded"),
-                F.count_if(call.retryable()).alias("retryable"),
-                F.count_if(~call.succeeded() & ~call.retryable()).alias("skipped"),
-                F.count_if(call.rate_limited()).alias("rate_limited"),
-                F.count_if(delay > LATE_AFTER_SECONDS * MICROS_PER_SECOND).alias("late"),
-                F.avg("elapsed_ms").alias("mean_elapsed_ms"),
-            )
-        )
+        needed = ["response_id", "fetched_at", "landed_at", "http_status", "elapsed_ms"]
+        return first_arrivals(responses.select(*needed))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._hours.upsert(batch)
+        delay = epoch_micros("landed_at") - epoch_micros("fetched_at")
+        added = batch.groupBy(hour_start("fetched_at").alias("hour_start")).agg(
+            F.count("*").alias("calls"),
+            F.count_if(call.succeeded()).alias("succeeded"),
+            F.count_if(call.retryable()).alias("retryable"),
+            F.count_if(~call.succeeded() & ~call.retryable()).alias("skipped"),
+            F.count_if(call.rate_limited()).alias("rate_limited"),
+            F.count_if(delay > LATE_AFTER_SECONDS * MICROS_PER_SECOND).alias("late"),
+            F.sum("elapsed_ms").alias("elapsed_ms"),
+            F.count("elapsed_ms").alias("timed"),
+        )
+        self._hours.update(added, batch_id)
 
     def result(self) -> DataFrame:
-        return self._hours.read()
+        mean = F.try_divide("elapsed_ms", "timed")
+        return self._hours.read().withColumn("mean_elapsed_ms", mean).drop("elapsed_ms", "timed")
 
 
 class RequestLatencyStream(StreamJob):
@@ -61,7 +64,8 @@ class RequestLatencyStream(StreamJob):
     ) -> None:
         super().__init__(spark, folder)
         self._timeout = service.timeout_seconds
-        self._requests = KeyedTable(self._table("requests"), ["request_id"], ["seconds_to_spare"])
+        quickest = partial(latest_per_key, keys=["request_id"], order=["seconds_to_spare"])
+        self._requests = KeyedTable(self._table("requests"), quickest)
 
     def changes(self, requests: DataFrame, responses: DataFrame) -> DataFrame:
         asked = F.col("requested_at")
@@ -84,7 +88,7 @@ class RequestLatencyStream(StreamJob):
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._requests.upsert(batch)
+        self._requests.update(batch, batch_id)
 
     def result(self) -> DataFrame:
         return self._requests.read().drop("seconds_to_spare")

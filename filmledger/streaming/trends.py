@@ -1,5 +1,7 @@
 """Streams that keep figures over the raw records current."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +9,9 @@ from filmledger.cleaning.films import is_released_with_title
 from filmledger.functions.dates import week_start
 from filmledger.functions.text import has_text
 from filmledger.ingestion.records import latest_records
+from filmledger.operators.totals import sums_per_key
 from filmledger.schemas import RECORD_ORDER
+from filmledger.streaming.arrivals import first_arrivals
 from filmledger.streaming.job import StreamJob
 from filmledger.streaming.keyed import KeyedTable
 
@@ -17,14 +21,14 @@ _MONEY = ("budget", "revenue")
 class FranchiseTotalsStream(StreamJob):
     """Raw records in; each franchise's released films and their money out.
 
-    The job remembers what each film counts for. A batch takes that back for the films it touches,
-    adds what they count for now, and rewrites only the franchises concerned.
+    The job remembers what each film counts for. A batch takes that back for the films it touches
+    and adds what they count for now, so it writes only the franchises concerned.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._films = KeyedTable(self._table("films"), ["id"], RECORD_ORDER)
-        self._totals = KeyedTable(self._table("totals"), ["franchise"], ["batch_id"])
+        self._films = KeyedTable(self._table("films"), latest_records)
+        self._totals = KeyedTable(self._table("totals"), partial(sums_per_key, key="franchise"))
 
     def changes(self, records: DataFrame) -> DataFrame:
         name = F.col("belongs_to_collection.name")
@@ -35,12 +39,12 @@ class FranchiseTotalsStream(StreamJob):
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        # The totals go first, since they need the films as they were before the batch. Adding is
-        # not safe to repeat, so they note the batch; storing the films again does no harm.
-        if self._totals.stored.notes().get("batch_id") != str(batch_id):
-            totals = self._totals_after(batch).withColumn("batch_id", F.lit(batch_id).cast("long"))
-            self._totals.upsert(totals, notes={"batch_id": str(batch_id)})
-        self._films.upsert(batch)
+        self._films.update(batch, batch_id)
+        arrived = self._films.changes_of(batch_id)
+        before = self._films.lookup_before(arrived.select("id"), batch_id)
+        after = latest_records(arrived.unionByName(before))
+        change = _contributions(after, sign=1).union(_contributions(before, sign=-1))
+        self._totals.update(change, batch_id)
 
     def result(self) -> DataFrame:
         money = (
@@ -50,15 +54,6 @@ class FranchiseTotalsStream(StreamJob):
         franchises = self._totals.read().where(F.col("movie_count") > 0)
         return franchises.select("franchise", "movie_count", *money)
 
-    def _totals_after(self, batch: DataFrame) -> DataFrame:
-        """The new totals of the franchises that the batch's films are in, or were in."""
-        if not self._films.stored.exists():
-            return _summed(_contributions(latest_records(batch), sign=1))
-        before = self._films.lookup(batch)
-        after = latest_records(batch.unionByName(before))
-        change = _summed(_contributions(after, sign=1).union(_contributions(before, sign=-1)))
-        return _summed(change.unionByName(self._totals.lookup(change).drop("batch_id")))
-
 
 def _contributions(films: DataFrame, sign: int) -> DataFrame:
     amounts: dict[str, Column] = {"movie_count": F.lit(1)}
@@ -69,11 +64,6 @@ def _contributions(films: DataFrame, sign: int) -> DataFrame:
     return films.dropna(subset="franchise").select("franchise", *signed)
 
 
-def _summed(contributions: DataFrame) -> DataFrame:
-    sums = (F.sum(name).alias(name) for name in contributions.columns if name != "franchise")
-    return contributions.groupBy("franchise").agg(*sums)
-
-
 class WeeklyVotesStream(StreamJob):
     """Raw records in; each film's gain in votes and peak popularity per week out."""
 
@@ -81,28 +71,41 @@ class WeeklyVotesStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        # A week's count of fetches only grows, so the row with the most is the newest.
-        self._weeks = KeyedTable(self._table("weeks"), ["id", "week_start"], ["fetches"])
+        self._weeks = KeyedTable(self._table("weeks"), _merged_weeks)
 
     def changes(self, records: DataFrame) -> DataFrame:
-        first = F.min_by("vote_count", F.struct(*RECORD_ORDER))
-        last = F.max_by("vote_count", F.struct(*RECORD_ORDER))
-        return (
-            records.select("id", *RECORD_ORDER, "vote_count", "popularity")
-            .where(F.isnotnull("id") & F.isnotnull("vote_count"))
-            .dropDuplicates(["record_id"])
-            .groupBy("id", week_start("fetched_at").alias("week_start"))
-            .agg(
-                F.count("*").alias("fetches"),
-                first.alias("first_votes"),
-                last.alias("last_votes"),
-                (last - first).alias("vote_gain"),
-                F.max("popularity").alias("peak_popularity"),
-            )
-        )
+        counted = records.where(F.isnotnull("id") & F.isnotnull("vote_count"))
+        return first_arrivals(counted.select("id", *RECORD_ORDER, "vote_count", "popularity"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._weeks.upsert(batch)
+        reading = F.struct(*RECORD_ORDER, "vote_count")
+        added = batch.select(
+            "id",
+            week_start("fetched_at").alias("week_start"),
+            F.lit(1).alias("fetches"),
+            reading.alias("first"),
+            reading.alias("last"),
+            F.col("popularity").alias("peak_popularity"),
+        )
+        self._weeks.update(added, batch_id)
 
     def result(self) -> DataFrame:
-        return self._weeks.read()
+        first, last = F.col("first.vote_count"), F.col("last.vote_count")
+        return self._weeks.read().select(
+            "id",
+            "week_start",
+            "fetches",
+            first.alias("first_votes"),
+            last.alias("last_votes"),
+            (last - first).alias("vote_gain"),
+            "peak_popularity",
+        )
+
+
+def _merged_weeks(weeks: DataFrame) -> DataFrame:
+    return weeks.groupBy("id", "week_start").agg(
+        F.sum("fetches").alias("fetches"),
+        F.min("first").alias("first"),
+        F.max("last").alias("last"),
+        F.max("peak_popularity").alias("peak_popularity"),
+    )

@@ -1,5 +1,6 @@
 """Stored tables and working space: atomic replacement, and what may be removed."""
 
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -7,6 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from filmledger.operators.totals import sums_per_key
 from filmledger.sources import scratch
 from filmledger.sources.files import Folder
 from filmledger.sources.inputs import CATALOG
@@ -56,12 +58,16 @@ def test_a_folder_neither_removes_nor_overwrites_what_others_made(spark, tmp_pat
     assert (folder.names(), folder.read_text("theirs")) == (["theirs"], "kept")
 
 
-def test_upserts_may_be_late_or_repeated_and_survive_compaction(spark, tmp_path):
-    table = KeyedTable(StoredTable(spark, tmp_path), ["key"], ["version"], max_parts=2)
-    for changes in ([("a", 2), ("b", 1)], [("a", 1)], [("b", 3), ("b", 2)], [("a", 2), ("c", 1)]):
-        table.upsert(table_of(spark, "key string, version int", changes))
-    assert tuples(table.read()) == [("a", 2), ("b", 3), ("c", 1)]
-    assert len(table.stored.parts()) == 2
+def test_a_repeated_batch_counts_once_and_merging_spares_a_large_part(spark, tmp_path):
+    stored = StoredTable(spark, tmp_path)
+    table = KeyedTable(stored, partial(sums_per_key, key="key"), max_parts=3)
+    table.update(spark.range(9_000).selectExpr("id AS key", "1 AS calls"), batch_id=0)
+    large_part = stored.parts()["batch-0"]
+    for batch_id in (1, 2, 3, 3, 4):
+        table.update(table_of(spark, "key long, calls int", [(0, 10), (-1, 1)]), batch_id)
+    assert tuples(table.read().where("key < 2")) == [(-1, 4), (0, 41), (1, 1)]
+    assert tuples(table.lookup_before(table_of(spark, "key long", [(0,)]), 4)) == [(0, 31)]
+    assert len(stored.parts()) == 3 and stored.parts()["batch-0"] == large_part
 
 
 def test_working_tables_lie_in_the_sessions_shared_folder(spark):

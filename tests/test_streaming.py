@@ -6,6 +6,7 @@ from pyspark.errors import StreamingQueryException
 from filmledger.sources.inputs import RAW_MOVIES
 from filmledger.sources.tables import StoredTable
 from filmledger.streaming.films import CatalogStream
+from filmledger.streaming.job import StreamJob
 from filmledger.streaming.queries import stream_franchise_totals
 from tests.compare import QUERIES, STATEMENTS, assert_matches_sql
 from tests.odd_tables import odd_tables
@@ -14,16 +15,16 @@ from tests.rows import deliver, record, tuples, values
 STREAMS = [name for name in QUERIES if name.startswith("stream_")]
 
 
-def stop_after(write):
-    def write_and_stop(*arguments, **options):
-        write(*arguments, **options)
+def stop_after(step):
+    def run_and_stop(*arguments, **options):
+        step(*arguments, **options)
         raise InterruptedError("stopped between a write and the end of its batch")
 
-    return write_and_stop
+    return run_and_stop
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_unordered_deliveries_and_a_stop_within_a_batch_change_nothing(spark, tmp_path, name):
+def test_unordered_deliveries_and_stops_within_a_batch_change_nothing(spark, tmp_path, name):
     data, tables = str(tmp_path / "data"), odd_tables(seed=1)
 
     def deliver_third(number):
@@ -36,11 +37,14 @@ def test_unordered_deliveries_and_a_stop_within_a_batch_change_nothing(spark, tm
     deliver_third(0)
     catch_up()
     deliver_third(1)
-    with pytest.MonkeyPatch.context() as patch:
-        for write in ("append", "replace"):
-            patch.setattr(StoredTable, write, stop_after(getattr(StoredTable, write)))
-        with pytest.raises(StreamingQueryException, match="stopped between"):
-            catch_up()
+    first_write = [(StoredTable, "put_part")]
+    all_writes = [(job, "store") for job in StreamJob.__subclasses__()]
+    for steps in (first_write, all_writes):
+        with pytest.MonkeyPatch.context() as patch:
+            for owner, step in steps:
+                patch.setattr(owner, step, stop_after(getattr(owner, step)))
+            with pytest.raises(StreamingQueryException, match="stopped between"):
+                catch_up()
     deliver_third(2)
     assert_matches_sql(catch_up(), STATEMENTS[name], data)
 
