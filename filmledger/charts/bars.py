@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from filmledger.functions import exact
 from filmledger.functions.films import FRANCHISE, STANDALONE, has_money_and_date, has_return, roi
-from filmledger.functions.text import pieces, strip_white_space
+from filmledger.functions.text import has_visible_text, pieces, strip_white_space
 
 # Each bar of the franchise chart and the column that it averages.
 FRANCHISE_BARS = {
@@ -50,7 +50,6 @@ def franchise_means(films: DataFrame) -> DataFrame:
 
     The chart always has both groups of bars, so a type without films gets a row of zeros.
     """
-    in_franchise = strip_white_space(F.coalesce("belongs_to_collection", F.lit(""))) != ""
     groups = [
         F.struct(
             F.lit(kind).alias("type"),
@@ -62,5 +61,5 @@ def franchise_means(films: DataFrame) -> DataFrame:
         )
         for kind, belongs in ((FRANCHISE, F.col("named")), (STANDALONE, ~F.col("named")))
     ]
-    both = films.withColumn("named", in_franchise).agg(F.array(*groups).alias("groups"))
-    return both.select(F.inline("groups"))
+    classed = films.withColumn("named", has_visible_text("belongs_to_collection"))
+    return classed.agg(F.array(*groups).alias("groups")).select(F.inline("groups"))

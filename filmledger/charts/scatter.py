@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from filmledger.functions import exact
 from filmledger.functions.dates import decade
 from filmledger.functions.films import has_money_and_date, id_with_highest, is_loss_making
 from filmledger.operators.regression import least_squares
@@ -87,7 +88,7 @@ def density_grid(films: DataFrame, budget_step: int = 5, revenue_step: int = 10)
             F.count("*").alias("films"),
             F.count_if(is_loss_making()).alias("loss_making"),
             F.avg(F.year("release_date")).alias("mean_year"),
-            id_with_highest(F.col("revenue_musd")).alias("top_film_id"),
+            id_with_highest(exact.hundredths("revenue_musd")).alias("top_film_id"),
         )
     )
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from filmledger.cleaning.films import assess
 from filmledger.ingestion.records import latest_records
+from filmledger.operators.latest import latest_per_key
 from filmledger.schemas import RECORD_ORDER
 from filmledger.sources.tables import StoredTable
 
@@ -31,7 +32,7 @@ def rejected_records(records: DataFrame) -> DataFrame:
         .select("record_id", reason.alias("reason"), "non_null_values")
         .where(F.col("reason").isNotNull())
     )
-    return records.dropDuplicates(["record_id"]).join(reasons, "record_id")
+    return latest_per_key(records, ["record_id"], []).join(reasons, "record_id")
 
 
 def quarantine_rejects(records: DataFrame, quarantine: StoredTable) -> dict[str, int]:

@@ -1,5 +1,7 @@
 """Measures and classes of a film, as expressions over the columns of the catalogue."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -56,6 +58,11 @@ def franchise_type() -> Column:
     return F.when(in_franchise(), FRANCHISE).otherwise(STANDALONE)
 
 
-def id_with_highest(value: Column) -> Column:
-    """Aggregate: the film with the highest non-null value, ties going to the lower id."""
-    return F.min_by("id", F.when(value.isNotNull(), F.struct(-value, "id")))
+def id_with_highest(amount: Column) -> Column:
+    """Aggregate: the film with the highest known amount in hundredths; ties go to the lower id.
+
+    Amount and id are packed into one decimal, for which Spark aggregates by hashing. For a struct
+    it would sort all rows first, which takes about twice as long.
+    """
+    span = F.lit(Decimal(2**64))
+    return (F.max(amount) * span - F.max(amount * span - F.col("id"))).cast("long")

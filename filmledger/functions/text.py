@@ -4,7 +4,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SEPARATOR = "|"
-_PADDED_SEPARATOR = r"(?:(?<! ) ++)?\| *+"
 
 # What contributors type into a text field when they have nothing to say.
 PLACEHOLDERS = ("No Data", "N/A", "n/a", "NA", "None", "none")
@@ -18,6 +17,11 @@ def has_text(text: Column | str) -> Column:
     return F.isnotnull(text) & (F.trim(text) != "")
 
 
+def has_visible_text(text: Column | str) -> Column:
+    """Whether the text holds anything but white space of any kind; false for null."""
+    return F.isnotnull(text) & ~F.rlike(text, F.lit(rf"\A{_WHITE_SPACE}*+\z"))
+
+
 def is_placeholder(text: Column | str) -> Column:
     """Whether the text, apart from surrounding spaces, is one of the ``PLACEHOLDERS``."""
     return F.trim(text).isin(*PLACEHOLDERS)
@@ -46,8 +50,5 @@ def pieces(joined: Column | str) -> Column:
 
 def distinct_names(joined: Column | str) -> Column:
     """The trimmed, non-empty names in order of first mention; an empty list for null."""
-    # Trimming each piece in a lambda would take the whole step out of Spark's generated code.
-    text = F.trim(F.coalesce(joined, F.lit("")))
-    is_padded = text.contains(f" {SEPARATOR}") | text.contains(f"{SEPARATOR} ")
-    tight = F.when(is_padded, F.regexp_replace(text, _PADDED_SEPARATOR, SEPARATOR)).otherwise(text)
-    return F.array_distinct(F.array_remove(pieces(tight), ""))
+    trimmed = F.transform(pieces(F.coalesce(joined, F.lit(""))), lambda piece: F.trim(piece))
+    return F.array_distinct(F.array_remove(trimmed, ""))

@@ -34,6 +34,6 @@ def load_landed(spark: SparkSession, folder: str, quarantine: StoredTable) -> La
     landed = spark.read.schema(_ENVELOPE).json(folder)
     readable = is_json_object("body")
     return LandedDocuments(
-        films=with_film_fields(landed.where(readable)).dropDuplicates(["response_id"]),
+        films=with_film_fields(landed.where(readable).dropDuplicates(["response_id"])),
         unreadable=quarantine.replace(landed.where(~readable).distinct()),
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from filmledger.functions.responses import document_id, is_json_object, parse_film, succeeded
 from filmledger.operators.latest import latest_per_key
-from filmledger.schemas import RECORD_ORDER
+from filmledger.schemas import FILM, RECORD_ORDER
 
 
 def readable_documents(responses: DataFrame) -> DataFrame:
@@ -14,8 +14,7 @@ def readable_documents(responses: DataFrame) -> DataFrame:
     The response's id becomes the ``record_id``. The bodies stay text, so that callers can choose
     among them first and pay for parsing only those they keep.
     """
-    # Behind a generator an expression is evaluated once; a later filter would otherwise repeat it.
-    stated_id = F.explode(F.array(document_id("body"))).alias("id")
+    stated_id = _once(document_id("body")).alias("id")
     return (
         responses.where(succeeded())
         .select(F.col("response_id").alias("record_id"), "fetched_at", stated_id, "body")
@@ -26,11 +25,17 @@ def readable_documents(responses: DataFrame) -> DataFrame:
 def with_film_fields(documents: DataFrame) -> DataFrame:
     """Replace the column ``body``, a JSON object, by the 28 film fields.
 
-    A credit list that is missing or null becomes an empty list.
+    A credit list that is missing or null becomes an empty list. An ``id`` that was read before is
+    kept, so that rows which are partitioned by it need no second shuffle.
     """
-    parsed = documents.drop("id").select("*", F.inline(F.array(parse_film("body"))))
-    credits = {f"{kind}_raw": F.coalesce(f"credits.{kind}", F.array()) for kind in ("cast", "crew")}
-    return parsed.withColumns(credits).drop("body", "credits")
+    fields = {name: F.col(f"film.{name}") for name in FILM.fieldNames()}
+    for kind in ("cast", "crew"):
+        fields[f"{kind}_raw"] = F.coalesce(f"film.credits.{kind}", F.array())
+    if "id" in documents.columns:
+        fields["id"] = F.col("id")
+    others = [name for name in documents.columns if name not in ("id", "body")]
+    parsed = documents.withColumn("film", _once(parse_film("body")))
+    return parsed.select(*others, *(field.alias(name) for name, field in fields.items()))
 
 
 def to_records(responses: DataFrame) -> DataFrame:
@@ -73,3 +78,8 @@ def with_outline(records: DataFrame) -> DataFrame:
 def credit_values(field: str, lists: tuple[str, ...] = ("cast_raw", "crew_raw")) -> Column:
     """One field of every entry in a record's credit lists, as one list that is never null."""
     return F.concat(*(F.coalesce(f"{credits}.{field}", F.array()) for credits in lists))
+
+
+def _once(costly: Column) -> Column:
+    """The value behind a generator, where Spark cannot copy its expression into later steps."""
+    return F.explode(F.array(costly))

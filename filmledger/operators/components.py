@@ -5,7 +5,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmledger.operators.skew import salted_join
+from filmledger.operators.skew import Salting, salted_join
 from filmledger.sources.scratch import materialize
 
 
@@ -21,9 +21,9 @@ def connected_components(memberships: DataFrame) -> DataFrame:
     members, most_members = links.select("member").distinct(), links.count()
 
     merges: list[tuple[DataFrame, int]] = []
-    remaining = most_members
+    large_groups = Salting.measure(links, ["group"], most_members)
     for step in count():
-        led = materialize(_with_group_leaders(links, step, remaining))
+        led = materialize(_with_group_leaders(links, step, large_groups))
         remaining = led.count()
         if not remaining:
             break
@@ -31,9 +31,10 @@ def connected_components(memberships: DataFrame) -> DataFrame:
         merges.append((merged_into, remaining))
         # Groups with the same leader are connected, so they become one group too.
         by_leader = led.select("member", F.col("leader.member").alias("group"))
+        large_groups = Salting.measure(by_leader, ["group"], remaining)
         links = (
-            salted_join(by_leader, merged_into, ["member"], at_most=remaining)
-            .select(F.col("parent").alias("member"), "group")
+            salted_join(led, merged_into, ["member"], at_most=remaining)
+            .select(F.col("parent").alias("member"), F.col("leader.member").alias("group"))
             .distinct()
         )
 
@@ -45,16 +46,17 @@ def connected_components(memberships: DataFrame) -> DataFrame:
     return salted_join(roots, components, ["root"], at_most=most_members).drop("root")
 
 
-def _with_group_leaders(links: DataFrame, step: int, at_most: int) -> DataFrame:
+def _with_group_leaders(links: DataFrame, step: int, large_groups: Salting) -> DataFrame:
     """The links of groups that still join different members, with the group's lowest lot."""
-    lot = F.struct(F.xxhash64("member", F.lit(step)).alias("lot"), "member")
+    # A draw holds for two steps: the low lot that a hub takes on then gathers all its neighbours.
+    lot = F.struct(F.xxhash64("member", F.lit(step // 2)).alias("lot"), "member")
     leaders = (
         links.groupBy("group")
         .agg(F.min(lot).alias("leader"), F.count("*").alias("members"))
         .where(F.col("members") > 1)
         .drop("members")
     )
-    return salted_join(links, leaders, ["group"], at_most=at_most)
+    return large_groups.join(large_groups.scatter(links), leaders)
 
 
 def _follow_to_roots(merges: list[tuple[DataFrame, int]]) -> DataFrame:

@@ -5,7 +5,7 @@ WITH counted AS (
         coalesce(len([1 FOR entry IN cast_raw IF trim(entry.name, ' ') <> '']), 0) AS actors,
         coalesce(len([1 FOR entry IN crew_raw IF trim(entry.name, ' ') <> '']), 0) AS crew,
         coalesce(
-            len([1 FOR entry IN crew_raw IF trim(entry.name, ' ') <> '' AND entry.job = 'Director']),
+            len([1 FOR one IN crew_raw IF trim(one.name, ' ') <> '' AND one.job = 'Director']),
             0
         ) AS directors
     FROM (${ingestion/current_films})

@@ -23,12 +23,15 @@ WITH cells AS (
             WHEN kind <> 'VARCHAR' THEN try_cast(text AS DOUBLE) < 0
         END AS is_odd
     FROM cells
+), fields AS (
+    SELECT column_name AS field
+    FROM (DESCRIBE SELECT * EXCLUDE (record_id, fetched_at) FROM raw_movies)
 )
 SELECT
     field,
-    count(*) AS total_rows,
+    count(is_null) AS total_rows,
     count(*) FILTER (is_null) AS null_rows,
     count(*) FILTER (is_empty) AS empty_rows,
     count(*) FILTER (is_odd AND is_empty IS NOT true) AS odd_rows
-FROM judged
+FROM fields LEFT JOIN judged USING (field)
 GROUP BY field

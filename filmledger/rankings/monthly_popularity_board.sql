@@ -5,7 +5,9 @@ WITH months AS (
     FROM months JOIN raw_movies ON fetched_at < month_start + INTERVAL 1 MONTH
     WHERE id IS NOT NULL
     QUALIFY
-        row_number() OVER (PARTITION BY month_start, id ORDER BY fetched_at DESC, record_id DESC) = 1
+        row_number() OVER (
+            PARTITION BY month_start, id ORDER BY fetched_at DESC, record_id DESC
+        ) = 1
 ), boards AS (
     SELECT
         month_start,

@@ -82,6 +82,17 @@ def test_means_are_rounded_once_and_null_without_values(spark):
     assert evaluate(spark, "x double", [6.001, 6.002], means[0]) == [6.002]
 
 
+def test_the_highest_amount_wins_whatever_the_ids(spark):
+    def winner(*rows):
+        highest = films.id_with_highest(F.col("amount"))
+        return evaluate(spark, "id long, amount long", rows, highest)[0]
+
+    lowest_id, highest_id = -(2**63), 2**63 - 1
+    assert winner((lowest_id, 10**17), (highest_id, 10**17 + 1)) == highest_id
+    assert winner((3, -5), (-2, -5), (lowest_id, -6), (-9, None)) == -2
+    assert winner((1, None)) is None
+
+
 def test_statistics_of_a_constant_column_are_exact(spark):
     figures = statistics.correlation("x", "y"), statistics.sample_variance("x")
     rows = [(0.1, float(number)) for number in range(37)]

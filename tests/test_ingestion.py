@@ -33,6 +33,17 @@ def test_records_have_the_declared_types_whatever_the_documents_hold(spark):
     ]
 
 
+def test_text_in_a_nested_number_spoils_only_that_number(spark):
+    cast = [{"id": "x", "name": "Ada"}, {"gender": 2**40, "name": "Ben", "popularity": "1.5"}]
+    text = body(1, genres=[{"id": "", "name": "Drama"}], credits={"cast": cast}, tagline="Last")
+    (row,) = to_records(frame(spark, RESPONSES, [response(1, text)])).collect()
+    assert (row.genres, row.tagline) == ([(None, "Drama")], "Last")
+    assert [(credit.name, credit.id, credit.popularity) for credit in row.cast_raw] == [
+        ("Ada", None, None),
+        ("Ben", None, None),
+    ]
+
+
 def test_the_latest_readable_document_of_each_body_id_wins(spark):
     responses = [
         response(1, body(7), fetched_at=at(50)),
