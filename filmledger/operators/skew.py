@@ -25,6 +25,11 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def hot_key_rows(rows: DataFrame) -> int:
+    """The number of rows above which the session takes a key for hot."""
+    return int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
+
+
 @dataclass(frozen=True)
 class Salting:
     """How to spread the hot keys of a table: their hashes, and the number of shards for each."""
@@ -36,7 +41,7 @@ class Salting:
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str], at_most: int | None = None) -> "Salting":
         """Find the hot keys. ``at_most`` bounds the number of rows, and saves looking if small."""
-        threshold = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
+        threshold = hot_key_rows(rows)
         if at_most is not None and at_most <= threshold:
             return cls(tuple(keys))
         sizes = rows.groupBy(F.xxhash64(*keys).alias("key")).agg(F.count("*").alias("size"))

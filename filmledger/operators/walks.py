@@ -5,13 +5,13 @@ is the number of memberships and not the number of pairs.
 """
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmledger.operators.skew import Salting, shuffle_partitions
+from filmledger.operators.skew import Salting, hot_key_rows, shuffle_partitions
 from filmledger.sources.scratch import materialize
 
 _STEPS_BETWEEN_WRITES = 5
@@ -20,7 +20,7 @@ _STEPS_BETWEEN_WRITES = 5
 def distances(memberships: DataFrame, origins: DataFrame) -> DataFrame:
     """The least number of shared groups that lead from any origin to each reachable ``member``."""
     levels = [materialize(origins.select("member", F.lit(0).alias("distance")))]
-    with _joiner(memberships, "member") as by_member, _joiner(memberships, "group") as by_group:
+    with _joiners(memberships) as (by_member, by_group):
         while not levels[-1].isEmpty():
             groups = by_member(levels[-1], "left_semi").select("group").distinct()
             neighbours = by_group(groups, "left_semi").select("member").distinct()
@@ -40,29 +40,32 @@ def influence(memberships: DataFrame, steps: int, damping: float) -> DataFrame:
     groups, share = F.count("*").alias("groups"), F.col("score") / F.col("groups")
     score = (1 - damping) + damping * F.sum("share")
     scores = memberships.groupBy("member").agg(groups, F.lit(1.0).alias("score"))
-    with _joiner(memberships, "member") as by_member, _joiner(memberships, "group") as by_group:
+    with _joiners(memberships) as (by_member, by_group):
         for step in range(1, steps + 1):
-            # The memberships are sorted already, so a merge join is cheaper than any broadcast.
-            given = by_member(scores.select("member", share.alias("share")).hint("merge"))
+            given = by_member(scores.select("member", share.alias("share")))
             returned = given.groupBy("group").agg(F.avg("share").alias("share"))
-            received = by_group(returned.hint("merge"))
-            scores = received.groupBy("member").agg(groups, score.alias("score"))
+            scores = by_group(returned).groupBy("member").agg(groups, score.alias("score"))
             if step % _STEPS_BETWEEN_WRITES == 0 or step == steps:
                 scores = materialize(scores)
     return scores
 
 
 @contextmanager
-def _joiner(memberships: DataFrame, key: str) -> Iterator[Callable[..., DataFrame]]:
-    """A function that joins the memberships to a table by ``key``, shuffling them only once."""
-    salting = Salting.measure(memberships, [key])
-    arranged = (
-        salting.scatter(memberships)
-        .repartition(shuffle_partitions(memberships), *salting.columns)
-        .sortWithinPartitions(*salting.columns)
-        .persist()
-    )
-    try:
-        yield partial(salting.join, arranged)
-    finally:
-        arranged.unpersist()
+def _joiners(memberships: DataFrame) -> Iterator[list[Callable[..., DataFrame]]]:
+    """Two functions that join the memberships to a table: by ``member``, and by ``group``.
+
+    Memberships that fill the session's partitions are shuffled and sorted once for all steps. A
+    cache would pin fewer to as many near-empty partitions, so these are left to adaptive execution.
+    """
+    size, partitions = memberships.count(), shuffle_partitions(memberships)
+    with ExitStack() as cached:
+        joiners = []
+        for key in ("member", "group"):
+            salting = Salting.measure(memberships, [key], size)
+            rows = salting.scatter(memberships)
+            if size > partitions * hot_key_rows(memberships):
+                arranged = rows.repartition(partitions, *salting.columns)
+                rows = arranged.sortWithinPartitions(*salting.columns).persist()
+                cached.callback(rows.unpersist)
+            joiners.append(partial(salting.join, rows))
+        yield joiners

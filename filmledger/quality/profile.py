@@ -2,6 +2,7 @@
 
 import logging
 from enum import Enum, auto
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,9 +53,11 @@ def commonest_values(records: DataFrame, length: int = 20) -> DataFrame:
 
 
 def log_commonest_values(records: DataFrame) -> None:
-    """Write the commonest values, a hundred at most, to the log."""
-    for field, position, value, row_count in sorted(commonest_values(records).collect()):
-        log.info("%s, value %d: %r in %d records", field, position, value, row_count)
+    """Write the commonest values and their counts to the log, in one line per field."""
+    commonest = sorted(commonest_values(records).collect())
+    for field, rows in groupby(commonest, key=lambda row: row.field):
+        counts = ", ".join(f"{row.value!r} ({row.row_count})" for row in rows)
+        log.info("commonest %s: %s", field, counts)
 
 
 def anomaly_counts(records: DataFrame) -> DataFrame:

@@ -41,7 +41,7 @@ def test_a_failed_stage_stops_the_run_and_frees_its_caches(spark, tmp_path, monk
         job.run(frame(spark, RESPONSES, [response(1, body(1))]))
     ((films, was_cached),) = seen
     assert was_cached and not films.storageLevel.useMemory
-    assert "genres, value 1: 'Drama' in 1 records" in caplog.text
+    assert "commonest genres: 'Drama' (1)" in caplog.text
     assert not (job.raw.exists() or job.cleaned.exists() or (tmp_path / "output").exists())
 
 
