@@ -10,28 +10,21 @@ from filmledger.schemas import FILM_DOCUMENT
 def schema_drift(responses: DataFrame) -> DataFrame:
     """For each top-level key and JSON kind, how many documents have it, and from when to when.
 
-    An expected key that a document lacks has the kind ``missing``. Documents come in few shapes,
-    so they are counted by shape before each shape is taken apart into its keys.
+    An expected key that a document lacks has the kind ``missing``; of a repeated key the last
+    counts. Documents come in few shapes, so they are counted by shape before each shape is taken
+    apart into its keys.
     """
-    shapes = (
-        responses.where(downloaded())
-        .select("response_id", "fetched_at", top_level_kinds("body").alias("entries"))
-        .distinct()
-        .groupBy("entries")
-        .agg(
-            F.count("*").alias("responses"),
-            F.min("fetched_at").alias("first_seen"),
-            F.max("fetched_at").alias("last_seen"),
-        )
-    )
     expected = F.lit(FILM_DOCUMENT.fieldNames())
+    # Every expected key starts as missing, which any mention of it then overrules.
     missing = F.transform(
-        F.array_except(expected, "entries.field"),
-        lambda field: F.struct(field.alias("field"), F.lit("missing").alias("kind")),
+        expected, lambda field: F.struct(field.alias("field"), F.lit("missing").alias("kind"))
     )
+    about_shape = ["shape", "responses", "first_seen", "last_seen"]
     return (
-        _keep_last_of_repeated_keys(shapes)
-        .select("responses", "first_seen", "last_seen", F.inline(F.concat("entries", missing)))
+        _shapes(responses)
+        .select(*about_shape, F.posexplode(F.concat(missing, "entries")).alias("place", "entry"))
+        .groupBy(*about_shape, "entry.field")
+        .agg(F.max_by("entry.kind", "place").alias("kind"))
         .groupBy("field", "kind", F.array_contains(expected, F.col("field")).alias("expected"))
         .agg(
             F.sum("responses").alias("responses"),
@@ -41,14 +34,17 @@ def schema_drift(responses: DataFrame) -> DataFrame:
     )
 
 
-def _keep_last_of_repeated_keys(shapes: DataFrame) -> DataFrame:
-    fields = F.col("entries.field")
-    last_mentions = F.filter(
-        "entries",
-        lambda entry, index: F.array_position(F.reverse(fields), entry["field"])
-        == F.size(fields) - index,
-    )
-    has_repeats = F.size(F.array_distinct(fields)) < F.size(fields)
-    return shapes.withColumn(
-        "entries", F.when(has_repeats, last_mentions).otherwise(F.col("entries"))
+def _shapes(responses: DataFrame) -> DataFrame:
+    """Each distinct list of top-level ``entries``, named in ``shape`` after its first response."""
+    return (
+        responses.where(downloaded())
+        .select("response_id", "fetched_at", top_level_kinds("body").alias("entries"))
+        .distinct()
+        .groupBy("entries")
+        .agg(
+            F.min("response_id").alias("shape"),
+            F.count("*").alias("responses"),
+            F.min("fetched_at").alias("first_seen"),
+            F.max("fetched_at").alias("last_seen"),
+        )
     )

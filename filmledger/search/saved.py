@@ -11,7 +11,6 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filmledger.functions.text import SEPARATOR
 from filmledger.operators.skew import salted_join
 from filmledger.operators.top import first_rows_per_group
 from filmledger.search.films import mentions
@@ -25,6 +24,7 @@ _TERM_COLUMNS = {
     "genre_a": "genres",
     "genre_b": "genres",
 }
+_COLUMNS = tuple(dict.fromkeys(_TERM_COLUMNS.values()))
 # A search is filed under the longest of these that its term fills; 0 serves searches without one.
 _FRAGMENT_BYTES = (8, 4, 2, 1, 0)
 
@@ -73,49 +73,69 @@ def _matches(searches: DataFrame, films: DataFrame, broadcast_bytes: int) -> Dat
     """
     filed = _filed(searches)
     row_bytes = F.octet_length(F.to_json(F.struct("*")))
-    lengths, size = filed.agg(F.collect_set("length"), F.sum(row_bytes)).first()
+    scans, size = filed.agg(F.collect_set(F.struct("column", "length")), F.sum(row_bytes)).first()
 
-    texts = films.withColumn("text", F.concat_ws(SEPARATOR, *dict.fromkeys(_TERM_COLUMNS.values())))
-    fragments = _fragments(texts, sorted(lengths))
+    texts = _texts(films, sorted(scans))
+    filed = filed.drop("column", "length")
     if (size or 0) <= broadcast_bytes:
-        candidates = fragments.join(F.broadcast(filed), "fragment")
+        candidates = _fragments(texts).join(F.broadcast(filed), "fragment")
     else:
-        places = fragments.select("id", "place", "fragment")
-        candidates = salted_join(places, filed, ["fragment"]).join(texts, "id")
-    return candidates.where(_is_first_mention() & _holds_all_terms(whole_names=False))
+        text_key = ["id", "column", "length"]
+        places = _fragments(texts).select(*text_key, "place", "fragment")
+        candidates = salted_join(places, filed, ["fragment"]).join(texts, text_key)
+    # Unlike "and", "when" fixes the order: whole texts are searched for the first mention only.
+    return candidates.where(F.when(_is_first_mention(), _holds_all_terms(whole_names=False)))
 
 
 def _filed(searches: DataFrame) -> DataFrame:
-    """Each search with its most selective term as ``anchor``, and the hash of how that begins."""
-    anchor = F.coalesce(*(F.nullif(term, F.lit("")) for term in _TERM_COLUMNS), F.lit(""))
-    length = F.coalesce(*(F.when(F.octet_length(anchor) >= n, n) for n in _FRAGMENT_BYTES))
-    return searches.select(
-        "search_id",
-        "sort_by",
-        F.struct(*_TERM_COLUMNS).alias("terms"),
-        anchor.alias("anchor"),
-        length.alias("length"),
-        F.xxhash64(F.substring(anchor.cast("binary"), 1, length)).alias("fragment"),
+    """Each search with its most selective term as ``anchor``, and the fragment that begins it."""
+
+    def anchored(term: Column, column: str) -> Column:
+        return F.struct(term.alias("anchor"), F.lit(_COLUMNS.index(column)).alias("column"))
+
+    choices = (
+        F.when(F.col(term) != "", anchored(F.col(term), column))
+        for term, column in _TERM_COLUMNS.items()
+    )
+    length = F.coalesce(*(F.when(F.octet_length("anchor") >= n, n) for n in _FRAGMENT_BYTES))
+    return (
+        searches.withColumn("chosen", F.coalesce(*choices, anchored(F.lit(""), "genres")))
+        .select("search_id", "sort_by", F.struct(*_TERM_COLUMNS).alias("terms"), "chosen.*")
+        .withColumn("length", length)
+        .withColumn("fragment", _fragment(F.col("anchor").cast("binary"), F.lit(1)))
     )
 
 
-def _fragments(texts: DataFrame, lengths: list[int]) -> DataFrame:
-    """The hash of the bytes at each ``place`` of a text, for each length that some search uses."""
-    length, size = F.col("fragment_bytes"), F.length("bytes")
-    last_place = F.when(length == 0, 1).otherwise(size - length + 1)
+def _texts(films: DataFrame, scans: list[tuple[int, int]]) -> DataFrame:
+    """Each film once per ``column`` and ``length`` that a search is filed under, with that text."""
+    wanted = F.array(*(F.struct(F.lit(column), F.lit(length)) for column, length in scans))
     return (
-        texts.withColumn("bytes", F.col("text").cast("binary"))
-        .withColumn("fragment_bytes", F.explode(F.lit(lengths).cast("array<int>")))
-        .where(length <= size)
-        .withColumn("place", F.explode(F.sequence(F.lit(1), last_place)))
-        .withColumn("fragment", F.xxhash64(F.substring("bytes", F.col("place"), length)))
+        films.select("*", F.inline(wanted.cast("array<struct<column:int,length:int>>")))
+        .withColumn("text", F.coalesce(F.elt(F.col("column") + 1, *_COLUMNS), F.lit("")))
+        .withColumn("bytes", F.col("text").cast("binary"))
+        .where(F.col("length") <= F.length("bytes"))
     )
 
 
+def _fragments(texts: DataFrame) -> DataFrame:
+    """The ``fragment`` at each ``place`` of each text."""
+    length = F.col("length")
+    last_place = F.when(length == 0, 1).otherwise(F.length("bytes") - length + 1)
+    places = texts.withColumn("place", F.explode(F.sequence(F.lit(1), last_place)))
+    return places.withColumn("fragment", _fragment(F.col("bytes"), F.col("place")))
+
+
+def _fragment(text_bytes: Column, place: Column) -> Column:
+    return F.xxhash64("column", F.substring(text_bytes, place, F.col("length")))
+
+
 def _is_first_mention() -> Column:
     """Whether the anchor first appears at this place, which is true once per film that holds it."""
-    before = F.call_function("substring_index", F.col("text"), F.col("anchor"), F.lit(1))
-    return F.octet_length(before) + 1 == F.col("place")
+    anchor, place = F.col("anchor"), F.col("place")
+    # This look at the place spares a long text from being searched for every stray fragment.
+    is_here = F.substring("bytes", place, F.octet_length(anchor)) == anchor.cast("binary")
+    before = F.call_function("substring_index", F.col("text"), anchor, F.lit(1))
+    return F.when(is_here, F.octet_length(before) + 1 == place)
 
 
 def _holds_all_terms(whole_names: bool) -> Column:

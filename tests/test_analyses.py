@@ -34,6 +34,16 @@ def test_saved_searches_too_large_to_broadcast_give_the_same_results(spark, odd_
     assert_matches_sql(results, STATEMENTS["saved_search_results"], odd_dir)
 
 
+def test_a_very_long_cast_is_searched_to_its_end_and_found_once(spark):
+    cast = "|".join(f"Étoile Extra {number}" for number in range(60_000))
+    terms = ["Étoile Extra 59999", "Étoile Extra 60000", "Étoile", "9|É"]
+    searches = [{"search_id": number, "actor": term} for number, term in enumerate(terms)]
+    hits = saved.hit_counts(
+        frame(spark, SAVED_SEARCHES, searches), frame(spark, CATALOG, [film(1, cast_names=cast)])
+    )
+    assert tuples(hits) == [(0, 1, 1), (1, 0, 0), (2, 1, 0), (3, 1, 0)]
+
+
 def test_a_film_counts_in_full_for_each_director_as_written(spark):
     directors = {"A|B": 0.1, "A| ": 0.2, "A ": None, "": 5.0, None: 5.0}
     rows = [film(1, director=joined, revenue_musd=money) for joined, money in directors.items()]

@@ -83,10 +83,13 @@ def test_load_looks_back_across_a_minute_and_leaves_out_the_start_of_the_period(
     assert tuples(audited, "calls", "peak_load", "over_limit") == [(5, 4, 2)]
 
 
-def test_of_a_repeated_key_the_last_counts_as_drift(spark):
-    report = schema_drift(frame(spark, RESPONSES, [response(1, '{"id": 1, "ID": [], "id": "1"}')]))
+def test_of_a_repeated_key_the_last_counts_as_drift_even_among_very_many(spark):
+    many = "".join(f'"key{number}": 0,' for number in range(20_000))
+    text = '{"id": 1, "ID": [],' + many + '"id": "1"}'
+    report = schema_drift(frame(spark, RESPONSES, [response(1, text)]))
     found = tuples(report.where("kind != 'missing'"), "field", "kind", "expected")
-    assert found == [("ID", "array", False), ("id", "string", True)]
+    assert found[:2] == [("ID", "array", False), ("id", "string", True)]
+    assert len(found) == 20_002
 
 
 def test_landing_keeps_unreadable_documents_with_their_text(spark, tmp_path):
