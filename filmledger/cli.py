@@ -1,29 +1,19 @@
 """Ingest, clean and analyse a film catalogue with Spark."""
 
-import argparse
 import sys
-from collections.abc import Mapping, Sequence
-from dataclasses import replace
-from functools import partial
+from argparse import ArgumentParser
+from collections.abc import Callable, Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
-
-from filmledger.ingestion import fetching
-from filmledger.ingestion.audit import batch_yield
+from filmledger import commands
 from filmledger.logs import configure_logging
-from filmledger.plans.job import CatalogJob
-from filmledger.rankings.boards import KPI_BOARDS
 from filmledger.registry import named_queries
 from filmledger.session import start_session
-from filmledger.settings import Settings, SettingsError, load_settings
-from filmledger.sources.inputs import REQUESTS, RESPONSES
-from filmledger.sources.service import fetch_films, http_transport
-from filmledger.sources.tables import MissingTableError, StoredTable
+from filmledger.settings import SettingsError, load_settings
+from filmledger.sources.tables import MissingTableError
 
 _SHOWN_WIDTH = 40
 
-Tables = Mapping[str, DataFrame]
-
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
@@ -47,87 +37,36 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _fetch(spark: SparkSession, settings: Settings, arguments: argparse.Namespace) -> Tables:
-    """Fetch the requested films that no answer has settled yet, and add the calls to the log."""
-    if arguments.ids:
-        fetching.request_films(spark, arguments.data, arguments.ids)
-    transport = http_transport(settings.service)
-    fetch = partial(fetch_films, transport=transport, service=settings.service)
-    fetching.fetch_open_requests(spark, arguments.data, fetch)
-    logged = (table.read_or_empty(spark, arguments.data) for table in (REQUESTS, RESPONSES))
-    return {"batch_yield": batch_yield(*logged).orderBy("batch_id", ascending=False)}
-
-
-def _run(spark: SparkSession, settings: Settings, arguments: argparse.Namespace) -> Tables:
-    """Run all five stages on the log of responses."""
-    return {"digest": CatalogJob(spark, settings).run(RESPONSES.read(spark, arguments.data))}
-
-
-def _ingest(spark: SparkSession, settings: Settings, arguments: argparse.Namespace) -> Tables:
-    """Store the raw checkpoint from the log of responses."""
-    CatalogJob(spark, _storing(settings)).ingest(RESPONSES.read(spark, arguments.data))
-    return {}
-
-
-def _clean(spark: SparkSession, settings: Settings, _: argparse.Namespace) -> Tables:
-    """Store the cleaned table from the raw checkpoint."""
-    CatalogJob(spark, _storing(settings)).clean()
-    return {}
-
-
-def _rank(spark: SparkSession, settings: Settings, _: argparse.Namespace) -> Tables:
-    """Store the ten boards from the cleaned table."""
-    boards = CatalogJob(spark, settings).rank()
-    return {board.name: boards.board(board.name) for board in KPI_BOARDS}
-
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="filmledger", description=__doc__)
+    subparsers = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
-def _analyse(spark: SparkSession, settings: Settings, _: argparse.Namespace) -> Tables:
-    """Store the searches and rollups from the cleaned table."""
-    return CatalogJob(spark, settings).analyse()
-
-
-def _chart(spark: SparkSession, settings: Settings, _: argparse.Namespace) -> Tables:
-    """Store the chart data from the cleaned table."""
-    return CatalogJob(spark, settings).chart()
-
-
-def _query(spark: SparkSession, _: Settings, arguments: argparse.Namespace) -> Tables:
-    """Run one of the queries that the list command names."""
-    result = named_queries()[arguments.name](spark, arguments.data)
-    if arguments.output:
-        result.write.parquet(arguments.output)
-        return {}
-    return {arguments.name: result}
-
-
-def _folders(spark: SparkSession, _: Settings, arguments: argparse.Namespace) -> Tables:
-    """Name the Parquet folders that make up a stored table, and those that can be cleared."""
-    table = StoredTable(spark, arguments.table)
-    for state, folders in (("current", table.parts().values()), ("unused", table.unused_folders())):
-        for folder in folders:
-            print(state, folder)
-    return {}
-
-
-def _storing(settings: Settings) -> Settings:
-    """A stage that runs alone has to store its result, or its work would be lost."""
-    return replace(settings, run=replace(settings.run, store_raw=True, store_cleaned=True))
-
-
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="filmledger", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="Name all queries and say what they do.")
-    for action in (_fetch, _run, _ingest, _clean, _rank, _analyse, _chart, _query, _folders):
-        command = commands.add_parser(action.__name__.lstrip("_"), help=action.__doc__)
+    def add(action: Callable, reads_data: bool = False, rows: int = 20) -> ArgumentParser:
+        command = subparsers.add_parser(action.__name__, help=action.__doc__)
         command.set_defaults(action=action)
         command.add_argument("--settings", metavar="FILE", help="a TOML file with settings")
-        command.add_argument("--rows", type=int, default=20, help="rows to show of each result")
-        if action in (_fetch, _run, _ingest, _query):
+        command.add_argument("--rows", type=int, default=rows, help="rows to show of each result")
+        if reads_data:
             command.add_argument("--data", required=True, help="the folder of the input tables")
-    fetch, query = commands.choices["fetch"], commands.choices["query"]
+        return command
+
+    fetch = add(commands.fetch, reads_data=True)
     fetch.add_argument("--ids", type=int, nargs="+", help="films to add to the requests first")
+    add(commands.run, reads_data=True, rows=200)
+    add(commands.ingest, reads_data=True)
+    for stage in (commands.clean, commands.rank, commands.analyse, commands.chart):
+        add(stage)
+
+    add(commands.refresh, reads_data=True)
+    add(commands.compact)
+    backfill = add(commands.backfill, reads_data=True)
+    backfill.add_argument("--days", type=date.fromisoformat, nargs="+", help="reload just these")
+    add(commands.folders).add_argument("table", help="the folder of a stored table")
+
+    subparsers.add_parser("list", help="Name all queries and say what they do.")
+    query = add(commands.query, reads_data=True)
     query.add_argument("name", choices=named_queries(), metavar="NAME")
     query.add_argument("--output", help="a new folder to write the result to as Parquet")
-    commands.choices["folders"].add_argument("table", help="the folder of a stored table")
+    streams = [name for name in named_queries() if name.startswith("stream_")]
+    add(commands.stream, reads_data=True).add_argument("name", choices=streams, metavar="NAME")
     return parser

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from filmledger.charts.tables import chart_tables
 from filmledger.cleaning.films import clean
+from filmledger.cleaning.refresh import merge_records
+from filmledger.ingestion.checkpoints import upsert
 from filmledger.ingestion.records import to_records, unreadable_responses
 from filmledger.plans.analyses import DIGEST_SCHEMA, analyses, digest_of_analyses, digest_of_boards
 from filmledger.quality.profile import log_commonest_values
@@ -125,6 +127,18 @@ class CatalogJob:
         with _stage("chart"):
             return publish(chart_tables(self._films(films)), f"{self._output}/charts")
 
+    def refresh(self, responses: DataFrame) -> dict[str, DataFrame]:
+        """Merge new responses into the stored ``raw`` and ``cleaned`` tables, instead of replacing
+        them. Returns the films of each with the ``action`` taken.
+        """
+        with _stage("refresh"):
+            _stored(self.raw, "the ingest stage")
+            _stored(self.cleaned, "the clean stage")
+            raw = upsert(self.raw, to_records(responses))
+            # A stale response must not reach the catalogue, which cannot tell that it is older.
+            fresh = raw.where(F.col("action").isin("inserted", "updated"))
+            return {"raw": raw, "cleaned": merge_records(self.cleaned, fresh)}
+
     def _checkpoint(self, records: DataFrame) -> DataFrame:
         if not self._settings.run.store_raw:
             return records

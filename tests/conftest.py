@@ -70,13 +70,17 @@ def configure(spark: SparkSession) -> Iterator:
             spark.conf.set(key, value)
 
 
+@pytest.fixture(scope="session")
+def properties_of_large_tables() -> dict[str, str]:
+    """These give small tables the plans of large ones: many slices, salted keys, shuffled joins."""
+    return {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        HOT_KEY_ROWS: "10",
+    }
+
+
 @pytest.fixture
-def as_if_large(configure) -> None:
-    """Make small tables take the paths of large ones: many slices, salted keys, shuffled joins."""
-    configure(
-        {
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            HOT_KEY_ROWS: "10",
-        }
-    )
+def as_if_large(configure, properties_of_large_tables) -> None:
+    """Run one test with the ``properties_of_large_tables``."""
+    configure(properties_of_large_tables)

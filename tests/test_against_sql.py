@@ -1,5 +1,7 @@
 """Every query with an ``.sql`` file of its name must return what DuckDB makes of that file."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.compare import QUERIES, STATEMENTS, assert_matches_sql
@@ -12,25 +14,36 @@ ORDERED = {
     "top_directors",
     "top_franchises",
 }
+CASES = [
+    *((tables, name) for tables in ("sample", "odd") for name in STATEMENTS),
+    *(("empty", name) for name in QUERIES),
+]
 
 
-def check(spark, name, folder):
-    assert_matches_sql(QUERIES[name](spark, folder), STATEMENTS[name], folder, name in ORDERED)
-
-
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_sample_tables(spark, data_dir, name):
-    check(spark, name, data_dir)
-
-
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_odd_tables_with_the_plans_of_large_ones(spark, odd_dir, as_if_large, name):
-    check(spark, name, odd_dir)
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_dir, name):
+def check(spark, folder, name):
+    result = QUERIES[name](spark, folder)
     if name in STATEMENTS:
-        check(spark, name, empty_dir)
+        assert_matches_sql(result, STATEMENTS[name], folder, in_order=name in ORDERED)
     else:
-        assert QUERIES[name](spark, empty_dir).collect() == []
+        assert result.collect() == [], "a query without SQL is run on the empty tables only"
+
+
+@pytest.fixture(scope="module")
+def running(request, spark, data_dir, odd_dir, empty_dir, properties_of_large_tables):
+    """The selected cases, running side by side: one alone would leave most cores idle."""
+    as_if_large = spark.newSession()
+    for key, value in properties_of_large_tables.items():
+        as_if_large.conf.set(key, value)
+    on = {"sample": (spark, data_dir), "odd": (as_if_large, odd_dir), "empty": (spark, empty_dir)}
+    tests = [test for test in request.session.items if test.module is request.module]
+    with ThreadPoolExecutor(6) as pool:
+        yield {
+            (tables, name): pool.submit(check, *on[tables], name)
+            for tables, name in (test.callspec.params["case"] for test in tests)
+        }
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_query_matches_its_sql(running, case):
+    running[case].result()

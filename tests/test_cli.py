@@ -9,7 +9,8 @@ import pytest
 from filmledger.cli import main
 from filmledger.registry import named_queries
 from filmledger.sources.inputs import RESPONSES
-from tests.rows import body, deliver, named, response
+from filmledger.sources.tables import StoredTable
+from tests.rows import at, body, deliver, named, response, tuples
 
 SETTINGS = """
 run.log_format = "json"
@@ -52,6 +53,28 @@ def test_the_stages_run_one_by_one_and_leave_plain_parquet(command, tmp_path):
     assert stored("charts/roi_by_genre", "mean_roi") == [2.5]
 
 
+def test_a_refresh_adds_and_withdraws_films_but_ignores_stale_responses(spark, command, tmp_path):
+    deliver(tmp_path / "first", RESPONSES, [response(5, body(1)), response(6, body(2))])
+    later = [body(1, title="Stale"), body(2, status="Canceled"), body(3)]
+    deliver(tmp_path / "later", RESPONSES, map(response, (4, 7, 8), later))
+    command("ingest", "--data", tmp_path / "first")
+    assert command("refresh", "--data", tmp_path / "later")[0] == 2
+    for step in (["clean"], ["refresh", "--data", tmp_path / "later"], ["compact"]):
+        assert command(*step)[0] == 0
+    raw, cleaned = (StoredTable(spark, tmp_path / name / "movies") for name in ("raw", "cleaned"))
+    assert tuples(raw.read(), "record_id") == [(5,), (7,), (8,)]
+    assert tuples(cleaned.read(), "title") == [("Film 1",), ("Film 3",)]
+
+
+def test_backfills_and_streams_keep_their_progress_in_the_configured_folders(command, tmp_path):
+    for day in (0, 1):
+        deliver(tmp_path, RESPONSES, [response(day, body(1), fetched_at=at(days=day))])
+        assert "loaded 1 fetch days" in command("backfill", "--data", tmp_path)[2]
+        assert command("stream", "stream_fetch_health", "--data", tmp_path)[0] == 0
+    for table in ("raw/by_day", "output/streams/stream_fetch_health/hours"):
+        assert command("folders", tmp_path / table)[1].count("current") == 2
+
+
 def test_a_query_can_be_written_to_a_folder(command, odd_dir, tmp_path):
     output = tmp_path / "result"
     assert command("query", "chart_franchise_means", "--data", odd_dir, "--output", output)[0] == 0
