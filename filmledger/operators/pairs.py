@@ -1,10 +1,9 @@
 """Pairs of members who meet in several groups, without pairing off every group."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from filmledger.operators.skew import salted_join
-from filmledger.operators.top import first_rows_per_group
+from filmledger.operators.skew import Salting
 from filmledger.sources.scratch import materialize
 
 # A large group is paired in tiles of about this many members, which can go to different tasks.
@@ -24,35 +23,37 @@ def recurring_meetings(memberships: DataFrame, min_shared: int) -> DataFrame:
     members hold back, yields next to no pairs. The held groups are then looked up pair by pair.
     """
     facts = [name for name in memberships.columns if name not in ("member", "group_size")]
-    met = _pair_off(materialize(_open_memberships(memberships, min_shared)), facts)
+    regulars = materialize(_with_held_groups(memberships, min_shared))
+    met = _pair_off(regulars.where("is_open"), facts)
     met_in_held_groups = (
         met.select("member_a", "member_b", "lookup.*")
         .distinct()
         .withColumn("group", F.explode("held"))
-        .join(memberships, ["member", "group"])
+        .join(regulars.select("member", *facts), ["member", "group"])
     )
     columns = ["member_a", "member_b", *facts]
     return met.select(*columns).unionByName(met_in_held_groups.select(*columns))
 
 
-def _open_memberships(memberships: DataFrame, min_shared: int) -> DataFrame:
-    """The memberships not held back, with the member's ``held`` and ``last_open`` groups."""
-    sized = memberships.select("member", F.struct("group_size", "group").alias("rank"))
-    position = F.col("position")
-    members = (
-        first_rows_per_group(sized, ["member"], [F.desc("rank")], min_shared)
-        .groupBy("member")
-        .agg(
-            F.sort_array(F.collect_list(F.when(position < min_shared, F.col("rank.group")))).alias(
-                "held"
-            ),
-            F.max(F.when(position == min_shared, F.col("rank"))).alias("last_open"),
-        )
-        .dropna(subset="last_open")
-    )
-    return salted_join(memberships, members, ["member"]).where(
-        F.struct("group_size", "group") <= F.col("last_open")
+def _with_held_groups(memberships: DataFrame, min_shared: int) -> DataFrame:
+    """The memberships of those who have enough, and whether each ``is_open`` or held back.
+
+    The open ones name the member's ``held`` groups and their largest open one, ``last_open``. The
+    few members with too many groups for one task are dealt out to several and hold back nothing.
+    """
+    salting = Salting.measure(memberships, ["member"])
+    holds_back = ~salting.is_hot()
+    largest = Window.partitionBy(*salting.columns).orderBy(F.desc("group_size"), F.desc("group"))
+    whole = largest.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    held = F.array(*(F.nth_value("group", n).over(whole) for n in range(1, min_shared + 1)))
+    last_open = F.nth_value(F.struct("group_size", "group"), min_shared).over(whole)
+    marked = salting.scatter(memberships).select(
+        *memberships.columns,
+        (~holds_back | (F.row_number().over(largest) >= min_shared)).alias("is_open"),
+        F.when(holds_back, F.slice(held, 1, min_shared - 1)).alias("held"),
+        F.when(holds_back, last_open).alias("last_open"),
     )
+    return marked.where(~holds_back | F.col("last_open").isNotNull())
 
 
 def _pair_off(memberships: DataFrame, facts: list[str]) -> DataFrame:
@@ -67,9 +68,10 @@ def _pair_off(memberships: DataFrame, facts: list[str]) -> DataFrame:
     right = memberships.select(
         "group", F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile"), person.alias("b")
     )
-    lookup = F.when(
-        F.col("a.last_open") <= F.col("b.last_open"), F.struct("b.member", "a.held")
-    ).otherwise(F.struct("a.member", "b.held"))
+    a_holds_first = F.isnull("b.last_open") | (F.col("a.last_open") <= F.col("b.last_open"))
+    lookup = F.when(a_holds_first, F.struct("b.member", "a.held")).otherwise(
+        F.struct("a.member", "b.held")
+    )
     return (
         left.join(right, ["group", "tile"])
         .where(F.col("a.member") < F.col("b.member"))

@@ -55,8 +55,12 @@ def _candidates(sets: DataFrame, threshold: Fraction, min_size: int) -> DataFram
 
 
 def _numbered_items(sets: DataFrame) -> DataFrame:
-    """Each set's items numbered from the commonest, less those that no other set has."""
-    items = sets.select("id", F.size("items").alias("size"), F.explode("items").alias("item"))
+    """Each set's items numbered from the commonest, less those that no other set has.
+
+    Items travel as hashes. A clash can only add a candidate, which the final check then drops.
+    """
+    listed = sets.select("id", F.size("items").alias("size"), F.explode("items").alias("item"))
+    items = listed.withColumn("item", F.xxhash64("item"))
     repeated = items.groupBy("item").count().where(F.col("count") > 1)
     number = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("count"), "item"))
     return salted_join(items, repeated, ["item"]).select(*items.columns, number.alias("number"))

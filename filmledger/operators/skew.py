@@ -63,18 +63,19 @@ class Salting:
         if not self.hot:
             return rows
         shard = F.pmod(F.xxhash64(*rows.columns), F.lit(self.shards)).cast("int")
-        return rows.withColumn(_SALT, F.when(self._is_hot(), shard).otherwise(0))
+        return rows.withColumn(_SALT, F.when(self.is_hot(), shard).otherwise(0))
 
     def join(self, scattered: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """Join scattered rows to a lookup table, whose hot keys are copied to every shard."""
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"a {how} join would return the copies of unmatched lookup rows")
         if self.hot:
-            last_shard = F.when(self._is_hot(), self.shards - 1).otherwise(0)
+            last_shard = F.when(self.is_hot(), self.shards - 1).otherwise(0)
             lookup = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_shard)))
         return scattered.join(lookup, self.columns, how).drop(_SALT)
 
-    def _is_hot(self) -> Column:
+    def is_hot(self) -> Column:
+        """Whether a row has one of the hot keys; never null."""
         return F.xxhash64(*self.keys).isin(*self.hot)
 
 

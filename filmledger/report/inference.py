@@ -1,7 +1,6 @@
 """Statistical checks of two claims: popularity hardly follows rating, and franchises do better."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -61,22 +60,23 @@ def franchise_significance(
     """For each metric: Welch's t of franchise against standalone films, and the share of the
     variance among franchise films that lies between franchises rather than within them.
     """
-    return reduce(DataFrame.union, (_significance_of(films, metric) for metric in metrics))
-
-
-def _significance_of(films: DataFrame, metric: str) -> DataFrame:
-    known = films.where(F.isnotnull(metric))
-    franchise = F.when(in_franchise(), F.col(metric))
-    standalone = F.when(~in_franchise(), F.col(metric))
     within = (
-        known.where(in_franchise())
+        films.where(in_franchise())
         .groupBy("belongs_to_collection")
-        .agg(_squared_deviations(F.col(metric)).alias("squares"))
-        .agg(F.zeroifnull(F.sum("squares")))
+        .agg(*(_squared_deviations(F.col(metric)).alias(metric) for metric in metrics))
+        .agg(F.struct(*(F.zeroifnull(F.sum(metric)).alias(metric) for metric in metrics)))
         .scalar()
     )
+    rows = F.array(*(_significance_of(metric, within[metric]) for metric in metrics))
+    return films.agg(rows.alias("rows")).select(F.inline("rows"))
+
+
+def _significance_of(metric: str, within: Column) -> Column:
+    """Aggregate: a metric's figures, given its squared deviations ``within`` franchises."""
+    franchise = F.when(in_franchise(), F.col(metric))
+    standalone = F.when(~in_franchise(), F.col(metric))
     error = F.sqrt(_variance_of_mean(franchise) + _variance_of_mean(standalone))
-    return known.agg(
+    return F.struct(
         F.lit(metric).alias("metric"),
         F.count(franchise).alias("franchise_films"),
         F.count(standalone).alias("standalone_films"),

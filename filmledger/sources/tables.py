@@ -149,10 +149,15 @@ class StoredTable:
         self._known = version
 
     def _current(self) -> _Version:
-        """The newest version. They are numbered without gaps, so one probe shows any change."""
-        if self._folder.contains(_version_file(self._known.number + 1)):
-            newest = max(name for name in self._folder.names(_VERSIONS) if name.endswith(".json"))
-            self._known = _Version(**json.loads(self._folder.read_text(f"{_VERSIONS}/{newest}")))
+        """The newest version. They are numbered without gaps, so a few probes find it."""
+        newest, leap = self._known.number, 1
+        while leap:
+            if self._folder.contains(_version_file(newest + leap)):
+                newest, leap = newest + leap, leap * 2
+            else:
+                leap //= 2
+        if newest > self._known.number:
+            self._known = _Version(**json.loads(self._folder.read_text(_version_file(newest))))
         return self._known
 
 
