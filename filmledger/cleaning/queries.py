@@ -1,13 +1,14 @@
-"""Cleaning queries over a data folder. Each stores its table in a new work folder."""
+"""Cleaning queries over a data folder. Those that store tables do so in a new work folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from filmledger.cleaning.credits import credits
+from filmledger.cleaning.fates import film_fates
 from filmledger.cleaning.history import change_history
 from filmledger.cleaning.refresh import merge_records
 from filmledger.cleaning.rejects import quarantine_rejects
 from filmledger.ingestion.records import to_records
-from filmledger.sources.inputs import CATALOG, RAW_MOVIES, RESPONSES
+from filmledger.sources.inputs import CATALOG, RAW_MOVIES, REQUESTS, RESPONSES
 from filmledger.sources.scratch import new_work_table
 
 
@@ -19,6 +20,11 @@ def cleaning_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine.read().select(*shown)
 
 
+def requested_film_fates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every requested film, whether it reaches the catalogue, and if not, what stops it."""
+    return film_fates(REQUESTS.read(spark, data_dir), RESPONSES.read(spark, data_dir))
+
+
 def refresh_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge newly fetched films into a stored copy of the catalogue, and list what was done."""
     catalog = new_work_table(spark, "catalog")

@@ -4,15 +4,16 @@ from datetime import date
 
 import pytest
 
+from filmledger.cleaning.fates import film_fates
 from filmledger.cleaning.films import clean
 from filmledger.cleaning.history import change_history
 from filmledger.cleaning.refresh import merge_records
 from filmledger.cleaning.rejects import quarantine_rejects
 from filmledger.quality.profile import commonest_values
 from filmledger.quality.validation import InvalidCatalogError, check_structure
-from filmledger.sources.inputs import CATALOG, RAW_MOVIES
+from filmledger.sources.inputs import CATALOG, RAW_MOVIES, REQUESTS, RESPONSES
 from filmledger.sources.tables import StoredTable
-from tests.rows import at, film, frame, named, record, tuples, values
+from tests.rows import at, body, film, frame, named, record, request, response, tuples, values
 
 
 def crew(*jobs):
@@ -66,6 +67,25 @@ def test_every_record_is_either_published_or_quarantined_with_its_first_reason(s
     assert values(clean(records), "id") == [13]
 
 
+def test_every_requested_film_has_the_fate_of_its_furthest_step(spark):
+    answers = {
+        "published": (200, body(0)),
+        "not_released": (200, body(1, status="Canceled")),
+        "other_film": (200, body(99)),
+        "bad_body": (200, "[]"),
+        "not_found": (404, None),
+        "failed": (401, None),
+    }
+    responses = [
+        response(film_id + earlier, text, movie_id=film_id, http_status=503 if earlier else status)
+        for film_id, (status, text) in enumerate(answers.values())
+        for earlier in (-10, 0)
+    ]
+    requests = [request(film_id, film_id) for film_id in range(len(answers) + 1)]
+    fates = film_fates(frame(spark, REQUESTS, requests), frame(spark, RESPONSES, responses))
+    assert tuples(fates, "movie_id", "fate") == list(enumerate([*answers, "unanswered"]))
+
+
 def test_missing_columns_are_warned_about_and_count_as_unknown(spark, caplog):
     records = frame(spark, RAW_MOVIES, [record(1, 1), record(2, 1), record(3, 2, **TEN_VALUES)])
     records = records.drop("genres", "crew_raw", "homepage", "record_id", "fetched_at")
