@@ -33,9 +33,8 @@ def quotient(dividend: Column, divisor: Column, places: int = 0) -> Column:
     scale = 10**places
     whole, remainder = F.abs(_div(dividend, divisor)), F.abs(dividend % divisor)
     fraction = _div(remainder * scale + _div(divisor, F.lit(2)), divisor)
-    rounded = (whole * float(scale) + fraction) / scale
-    # Subtracting from 0 gives 0.0 where a minus sign would give -0.0.
-    return F.when(dividend < 0, 0 - rounded).otherwise(rounded)
+    # Adding 0.0 turns -0.0 into 0.0.
+    return F.signum(dividend) * (whole * float(scale) + fraction) / scale + 0.0
 
 
 def total(amount: Column | str) -> Column:

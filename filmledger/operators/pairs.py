@@ -38,19 +38,19 @@ def recurring_meetings(memberships: DataFrame, min_shared: int) -> DataFrame:
 def _with_held_groups(memberships: DataFrame, min_shared: int) -> DataFrame:
     """The memberships of those who have enough, and whether each ``is_open`` or held back.
 
-    The open ones name the member's ``held`` groups and their largest open one, ``last_open``. The
+    Each also names the member's ``held`` groups and their largest open one, ``last_open``. The
     few members with too many groups for one task are dealt out to several and hold back nothing.
     """
     salting = Salting.measure(memberships, ["member"])
     holds_back = ~salting.is_hot()
     largest = Window.partitionBy(*salting.columns).orderBy(F.desc("group_size"), F.desc("group"))
     whole = largest.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    held = F.array(*(F.nth_value("group", n).over(whole) for n in range(1, min_shared + 1)))
+    first = F.array(*(F.nth_value("group", n).over(whole) for n in range(1, min_shared + 1)))
     last_open = F.nth_value(F.struct("group_size", "group"), min_shared).over(whole)
     marked = salting.scatter(memberships).select(
         *memberships.columns,
         (~holds_back | (F.row_number().over(largest) >= min_shared)).alias("is_open"),
-        F.when(holds_back, F.slice(held, 1, min_shared - 1)).alias("held"),
+        F.when(holds_back, F.slice(first, 1, min_shared - 1)).alias("held"),
         F.when(holds_back, last_open).alias("last_open"),
     )
     return marked.where(~holds_back | F.col("last_open").isNotNull())

@@ -2,7 +2,7 @@
 
 import logging
 import time
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
@@ -71,22 +71,26 @@ class CatalogJob:
         If the responses hold no record, the run ends there with an empty digest: it neither
         analyses the older checkpoint nor replaces the earlier results.
         """
-        with ExitStack() as held:
+        with ExitStack() as caches:
 
-            def shared(rows: DataFrame, is_stored: bool) -> DataFrame:
-                if not is_stored:
-                    held.callback(rows.persist().unpersist)
+            def cached(rows: DataFrame) -> DataFrame:
+                caches.callback(rows.persist().unpersist)
+                rows.count()
                 return rows
 
-            records = shared(self.ingest(responses), self._settings.run.store_raw)
+            records = self.ingest(responses)
+            if not self._settings.run.store_raw:
+                records = cached(records)
             if records.isEmpty():
                 return self._spark.createDataFrame([], DIGEST_SCHEMA)
-            cleaned = self.clean(records, ids_are_unique=True)
-            films = shared(cleaned.drop(*_UNREAD), self._settings.run.store_cleaned)
+            films = self._clean(
+                records, ids_are_unique=True, unless_stored=lambda rows: cached(rows.drop(*_UNREAD))
+            )
             boards, results = self.rank(films), self.analyse(films)
             self.chart(films)
+        # The digest has a few rows per section, however large the catalogue is.
         digest = digest_of_boards(boards.all()).union(digest_of_analyses(results))
-        return digest.orderBy("section", "position")
+        return digest.coalesce(1).sortWithinPartitions("section", "position")
 
     def ingest(self, responses: DataFrame) -> DataFrame:
         """Make one raw record per film of the responses, and set unreadable ones aside."""
@@ -98,13 +102,10 @@ class CatalogJob:
             )
             return records
 
-    def clean(self, records: DataFrame | None = None, ids_are_unique: bool = False) -> DataFrame:
-        """Log the commonest raw values, then make the catalogue, storing it if the settings ask."""
-        with _stage("clean"):
-            records = _stored(self.raw, "the ingest stage") if records is None else records
-            log_commonest_values(records)
-            films = clean(records, ids_are_unique=ids_are_unique)
-            return self.cleaned.replace(films) if self._settings.run.store_cleaned else films
+    def clean(self, records: DataFrame | None = None) -> DataFrame:
+        """Log the commonest raw values and make the catalogue, storing it if the settings ask."""
+        records = _stored(self.raw, "the ingest stage") if records is None else records
+        return self._clean(records, ids_are_unique=False, unless_stored=lambda rows: rows)
 
     def rank(
         self, films: DataFrame | None = None, boards: Sequence[Board] = KPI_BOARDS
@@ -139,6 +140,21 @@ class CatalogJob:
             fresh = raw.where(F.col("action").isin("inserted", "updated"))
             return {"raw": raw, "cleaned": merge_records(self.cleaned, fresh)}
 
+    def _clean(
+        self,
+        records: DataFrame,
+        ids_are_unique: bool,
+        unless_stored: Callable[[DataFrame], DataFrame],
+    ) -> DataFrame:
+        keep = self.cleaned.replace if self._settings.run.store_cleaned else unless_stored
+        with _stage("clean"):
+            films, _ = side_by_side(
+                self._spark,
+                lambda: keep(clean(records, ids_are_unique=ids_are_unique)),
+                lambda: log_commonest_values(records),
+            )
+            return films
+
     def _checkpoint(self, records: DataFrame) -> DataFrame:
         if not self._settings.run.store_raw:
             return records

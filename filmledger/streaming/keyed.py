@@ -35,8 +35,7 @@ class KeyedTable:
     def read(self) -> DataFrame:
         """The current row of every key."""
         rows = self.stored.read()
-        folders = {file.rpartition("/")[0] for file in rows.inputFiles()}
-        return self._merge(rows) if len(folders) > 1 else rows
+        return rows if list(self.stored.parts()) == [_part_of(0)] else self._merge(rows)
 
     def changes_of(self, batch_id: int) -> DataFrame:
         """The merged changes that the running batch has stored."""

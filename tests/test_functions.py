@@ -133,19 +133,32 @@ def test_white_space_is_stripped_as_python_does(spark):
     assert stripped == [one.strip() for one in texts]
 
 
+def damaged_bodies(count=5000):
+    """A made-up document with one or two characters inserted, replaced or removed at random."""
+    random = Random(7)
+    whole = '{"id": 70, "title": "a\\"\\u00e9", "genres": [{"id": -1.5e3}, null], "video": true}'
+    for _ in range(count):
+        letters = list(whole)
+        for place in random.sample(range(len(whole) + 1), random.randint(1, 2)):
+            stray = random.choice(["", *'{}[]",:\\/ \n\0\u00a0-+.0et'])
+            letters[place : place + random.randint(0, 1)] = stray
+        yield "".join(letters)
+
+
 def test_only_a_whole_json_object_is_readable(spark):
     def by_python(body):
         try:
             document = json.loads(body)
         except (TypeError, ValueError):
-            return False, None
+            document = None
         if not isinstance(document, dict):
-            return False, None
-        return True, document["id"] if isinstance(document.get("id"), int) else None
+            return body, False, None
+        return body, True, document["id"] if isinstance(document.get("id"), int) else None
 
-    checks = responses.is_json_object("body"), responses.document_id("body")
-    assert evaluate(spark, "body string", BODIES, *checks) == list(map(by_python, BODIES))
-    assert evaluate(spark, "body string", ['{"popularity": NaN}'], checks[0]) == [False]
+    bodies = [*BODIES, *damaged_bodies()]
+    checks = "body", responses.is_json_object("body"), responses.document_id("body")
+    assert set(evaluate(spark, "body string", bodies, *checks)) == set(map(by_python, bodies))
+    assert evaluate(spark, "body string", ['{"popularity": NaN}'], checks[1]) == [False]
 
 
 def test_kinds_tell_strings_from_what_they_spell(spark):
