@@ -18,17 +18,23 @@ _STEPS_BETWEEN_WRITES = 5
 
 
 def distances(memberships: DataFrame, origins: DataFrame) -> DataFrame:
-    """The least number of shared groups that lead from any origin to each reachable ``member``."""
+    """The least number of shared groups that lead from any origin to each reachable ``member``.
+
+    Most members are reached in a few steps. Their memberships are dropped now and then, so that a
+    long chain at the fringe does not cost a pass over the whole graph for each of its links.
+    """
     levels = [materialize(origins.select("member", F.lit(0).alias("distance")))]
-    with _joiners(memberships) as (by_member, by_group):
-        while not levels[-1].isEmpty():
-            groups = by_member(levels[-1], "left_semi").select("group").distinct()
-            neighbours = by_group(groups, "left_semi").select("member").distinct()
-            # Links go both ways, so a neighbour who was seen before is in the last two levels.
-            recent = reduce(DataFrame.union, levels[-2:])
-            new = neighbours.join(recent, "member", "left_anti")
-            levels.append(materialize(new.withColumn("distance", F.lit(len(levels)))))
-    return reduce(DataFrame.union, levels)
+    while True:
+        with _joiners(memberships) as (by_member, by_group):
+            for _ in range(max(_STEPS_BETWEEN_WRITES, len(levels))):
+                groups = by_member(levels[-1], "left_semi").select("group").distinct()
+                neighbours = by_group(groups, "left_semi").select("member").distinct()
+                # Links go both ways, so a neighbour who was seen before is in the last two levels.
+                new = neighbours.join(reduce(DataFrame.union, levels[-2:]), "member", "left_anti")
+                levels.append(materialize(new.withColumn("distance", F.lit(len(levels)))))
+                if levels[-1].isEmpty():
+                    return reduce(DataFrame.union, levels)
+            memberships = materialize(by_member(reduce(DataFrame.union, levels[:-1]), "left_anti"))
 
 
 def influence(memberships: DataFrame, steps: int, damping: float) -> DataFrame:

@@ -1,5 +1,6 @@
 """Fetching films from the service, from the executors."""
 
+import math
 import time
 from collections.abc import Callable, Iterator
 from itertools import batched
@@ -34,12 +35,14 @@ def fetch_films(
 ) -> DataFrame:
     """Fetch every requested film, and return the log of all calls as ingestion reads it.
 
-    The requests are dealt out to ``max_concurrent`` tasks, each of which makes one call at a time
-    at its share of the rate limit. So both limits hold on a cluster of any size without the tasks
-    talking to each other. The log is stored before it is returned: reading it calls nobody.
+    The requests are dealt out to at most ``max_concurrent`` tasks, each of which makes one call at
+    a time and a whole number of calls per period. So both limits hold on a cluster of any size
+    without the tasks talking to each other, provided that Spark's speculation is off. The log is
+    stored before it is returned: reading it calls nobody.
     """
-    lanes = min(service.max_concurrent, service.rate_limit)
-    pause = service.rate_period_seconds / (service.rate_limit // lanes)
+    calls_per_period = math.ceil(service.rate_limit / service.max_concurrent)
+    lanes = service.rate_limit // calls_per_period
+    pause = service.rate_period_seconds / calls_per_period
     caller = client.Caller(transport, service.max_attempts, pause, sleep)
     arrow_schema, batch_size = to_arrow_schema(_CALL), _CALLS_PER_BATCH
 

@@ -2,6 +2,7 @@
 
 import json
 import logging
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -89,8 +90,10 @@ def test_mistakes_end_with_a_message_instead_of_a_trace(command, tmp_path):
     assert not (tmp_path / "fetch_requests.parquet").exists()
 
 
-def test_every_query_is_listed_with_what_it_does(capsys):
+def test_every_query_is_listed_with_what_it_does_and_is_in_the_readme(capsys):
     assert main(["list"]) == 0
     listed = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())
     assert listed.keys() == named_queries().keys()
     assert all(purpose.endswith(".") for purpose in listed.values())
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in listed if f"`{name}`" not in readme] == []

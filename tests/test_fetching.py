@@ -1,6 +1,7 @@
 """Calling the film service. The service, its address and its key are made up for the tests."""
 
 import io
+import json
 from collections import Counter
 from functools import partial
 from types import SimpleNamespace
@@ -74,18 +75,17 @@ def test_the_transport_turns_every_outcome_into_an_answer(monkeypatch, outcome,
     assert "made-up" not in repr(transport)
 
 
-def test_fifteen_tasks_share_the_rate_limit_and_reading_the_log_calls_nobody(spark):
-    def name_the_task(listed, attempt):
-        return Answer(200, str(TaskContext.get().partitionId()))
+def test_the_tasks_nearly_fill_both_limits_and_reading_the_log_calls_nobody(spark):
+    pauses = [0.0]
 
-    def check_pause(seconds):
-        if 15 * 10 / seconds > 40:
-            raise ValueError("15 tasks at this pace would exceed 40 calls in 10 seconds")
+    def name_the_task_and_its_last_pause(listed, attempt):
+        return Answer(200, json.dumps([TaskContext.get().partitionId(), pauses[-1]]))
 
     requests = frame(spark, REQUESTS, [request(number, 7) for number in range(300)])
-    calls = fetch_films(requests, name_the_task, sleep=check_pause)
-    calls_per_task = Counter(values(calls, "body"))
-    assert len(calls_per_task) == 15 and max(calls_per_task.values()) < 40
+    calls = fetch_films(requests, name_the_task_and_its_last_pause, sleep=pauses.append)
+    tasks, waited = zip(*map(json.loads, values(calls, "body")))
+    assert len(set(tasks)) <= 15 and max(Counter(tasks).values()) < 40
+    assert 38 <= len(set(tasks)) * round(10 / max(waited), 1) <= 40
     assert len(set(values(calls, "response_id"))) == 300
     assert tuples(calls) == tuples(calls)
 

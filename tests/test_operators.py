@@ -166,10 +166,11 @@ def test_components_of_a_long_chain_a_crowd_and_loners(spark):
     )
 
 
-def test_walks_through_hot_members_and_hot_groups(spark):
+def test_walks_through_a_hot_member_a_hot_group_and_a_chain(spark):
     star = [(member, group) for group in range(1, 30) for member in (0, group)]
     crowd = [(member, 100) for member in range(29, 70)]
-    memberships = [*star, *crowd, (69, 101), (70, 101), (500, 102)]
+    chain = [(member + step, 100 + member) for member in range(69, 74) for step in (0, 1)]
+    memberships = [*star, *crowd, *chain, (500, 500)]
     rows = table_of(spark, MEMBERSHIPS, memberships)
 
     reached = walks.distances(rows, table_of(spark, "member long", [(0,)]))
