@@ -4,7 +4,7 @@ from collections.abc import Mapping
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmledger.charts import bars, scatter
@@ -51,6 +51,11 @@ def chart_tables(films: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def bar_orders() -> dict[str, list[Column | str]]:
+    """The order of the bars in those of the ``chart_tables`` that have any number of them."""
+    return {"roi_by_genre": [F.desc("mean_roi"), "genre"], "yearly_trends": ["release_year"]}
+
+
 def marks(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Every point and bar of the ``chart_tables`` as a row of chart, series, label, x and y."""
     layers = (_marks_of(rows, _LAYERS[name]) for name, rows in tables.items())

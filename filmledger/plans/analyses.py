@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping
 from functools import reduce
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,13 +14,14 @@ from filmledger.settings import SearchSettings
 
 DIGEST_SCHEMA = "section string, position int, label string, value double"
 
-
-class _Section(NamedTuple):
-    """Which two columns of a result the digest shows, and in which order."""
-
-    label: str
-    value: str
-    order: list[Column | str]
+# The columns of each result that the digest shows as label and value.
+_SHOWN = {
+    "search_genres_and_actor": ("title", "vote_average"),
+    "search_actor_and_director": ("title", "runtime"),
+    "franchise_vs_standalone": ("type", "mean_revenue_musd"),
+    "top_franchises": ("belongs_to_collection", "total_revenue_musd"),
+    "top_directors": ("director_name", "total_revenue_musd"),
+}
 
 
 def analyses(films: DataFrame, terms: SearchSettings = SearchSettings()) -> dict[str, DataFrame]:
@@ -38,22 +38,25 @@ def analyses(films: DataFrame, terms: SearchSettings = SearchSettings()) -> dict
     }
 
 
+def analysis_orders() -> dict[str, list[Column | str]]:
+    """The order of the rows in each of the ``analyses``."""
+    richest = F.desc_nulls_last("total_revenue_musd")
+    return {
+        "search_genres_and_actor": [F.desc_nulls_last("vote_average"), "id"],
+        "search_actor_and_director": [F.asc_nulls_first("runtime"), "id"],
+        "franchise_vs_standalone": ["type"],
+        "top_franchises": [richest, "belongs_to_collection"],
+        "top_directors": [richest, "director_name"],
+    }
+
+
 def digest_of_analyses(results: Mapping[str, DataFrame], length: int = 20) -> DataFrame:
     """The first rows of each of the ``analyses`` as section, position, label and value."""
-    best, richest = F.desc("vote_average"), F.desc("total_revenue_musd")
-    franchise, director = "belongs_to_collection", "director_name"
-    sections = {
-        "search_genres_and_actor": _Section("title", "vote_average", [best, "id"]),
-        "search_actor_and_director": _Section("title", "runtime", ["runtime", "id"]),
-        "franchise_vs_standalone": _Section("type", "mean_revenue_musd", ["type"]),
-        "top_franchises": _Section(franchise, "total_revenue_musd", [richest, franchise]),
-        "top_directors": _Section(director, "total_revenue_musd", [richest, director]),
-    }
-    shown = (
-        _digest(first_rows(results[name], order, length), F.lit(name), label, value)
-        for name, (label, value, order) in sections.items()
+    sections = (
+        _digest(first_rows(results[name], order, length), F.lit(name), *_SHOWN[name])
+        for name, order in analysis_orders().items()
     )
-    return reduce(DataFrame.union, shown)
+    return reduce(DataFrame.union, sections)
 
 
 def digest_of_boards(boards: DataFrame) -> DataFrame:

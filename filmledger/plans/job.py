@@ -9,12 +9,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmledger.charts.tables import chart_tables
+from filmledger.charts.tables import bar_orders, chart_tables
 from filmledger.cleaning.films import clean
 from filmledger.cleaning.refresh import merge_records
 from filmledger.ingestion.checkpoints import upsert
 from filmledger.ingestion.records import to_records, unreadable_responses
-from filmledger.plans.analyses import DIGEST_SCHEMA, analyses, digest_of_analyses, digest_of_boards
+from filmledger.plans.analyses import (
+    DIGEST_SCHEMA,
+    analyses,
+    analysis_orders,
+    digest_of_analyses,
+    digest_of_boards,
+)
 from filmledger.quality.profile import log_commonest_values
 from filmledger.rankings.boards import KPI_BOARDS, Board, rank_on_boards
 from filmledger.settings import Settings
@@ -121,12 +127,13 @@ class CatalogJob:
         """Store the two searches and the three rollups, each in full."""
         with _stage("analyse"):
             results = analyses(self._films(films), self._settings.search)
-            return publish(results, f"{self._output}/analyses")
+            return publish(results, f"{self._output}/analyses", analysis_orders())
 
     def chart(self, films: DataFrame | None = None) -> dict[str, DataFrame]:
         """Store the data of the five charts. A chart without data gets an empty table."""
         with _stage("chart"):
-            return publish(chart_tables(self._films(films)), f"{self._output}/charts")
+            tables = chart_tables(self._films(films))
+            return publish(tables, f"{self._output}/charts", bar_orders())
 
     def refresh(self, responses: DataFrame) -> dict[str, DataFrame]:
         """Merge new responses into the stored ``raw`` and ``cleaned`` tables, instead of replacing

@@ -1,11 +1,11 @@
 """Storing the several results of one stage."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from filmledger.sources.tables import StoredTable
 
@@ -20,11 +20,17 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
     return [step.result() for step in running]
 
 
-def publish(results: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
-    """Replace the table ``<folder>/<name>`` by each result, and return the results as stored."""
+def publish(
+    results: Mapping[str, DataFrame], folder: str, orders: Mapping[str, Sequence[Column | str]]
+) -> dict[str, DataFrame]:
+    """Replace the table ``<folder>/<name>`` by each result, and return the results as stored.
+
+    Spark reads a table's files in no fixed order, so results named in ``orders`` get theirs back.
+    """
     spark = next(iter(results.values())).sparkSession
-    writes = [
-        partial(StoredTable(spark, f"{folder}/{name}").replace, rows)
-        for name, rows in results.items()
-    ]
-    return dict(zip(results, side_by_side(spark, *writes)))
+
+    def store(name: str) -> DataFrame:
+        stored = StoredTable(spark, f"{folder}/{name}").replace(results[name])
+        return stored.orderBy(*orders[name]) if name in orders else stored
+
+    return dict(zip(results, side_by_side(spark, *(partial(store, name) for name in results))))

@@ -1,6 +1,7 @@
 """The batch job: what its stages store, and how it stops and starts again."""
 
 import logging
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -65,3 +66,17 @@ def test_boards_are_parameters_and_a_rerun_replaces_the_earlier_ones(spark, tmp_
     places = [(row.rank, row.id, row.value) for row in boards.board("shortest").collect()]
     assert places == [(1, 2, 90.0), (1, 3, 90.0), (3, 1, 95.0)]
     assert boards.board("longest").collect() == []
+
+
+def test_results_come_in_order_even_if_stored_in_many_files(spark, tmp_path, as_if_large):
+    def entry(number):
+        name, released = "N" * (1 + number * 7 % 40), date(1950 + number, 1, 1)
+        money = {"budget_musd": 1.0, "revenue_musd": float(number)}
+        return film(number, director=name, genres=name, release_date=released, **money)
+
+    films, job = frame(spark, CATALOG, map(entry, range(40))), job_in(spark, tmp_path)
+    directors, charts = job.analyse(films)["top_directors"], job.chart(films)
+    assert len(directors.inputFiles()) > 1
+    assert values(directors, "total_revenue_musd") == list(range(39, -1, -1))
+    assert values(charts["roi_by_genre"], "mean_roi") == list(range(39, -1, -1))
+    assert values(charts["yearly_trends"], "release_year") == list(range(1950, 1990))
