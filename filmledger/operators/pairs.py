@@ -11,16 +11,18 @@ _TILE_SIZE = 128
 
 
 def recurring_meetings(memberships: DataFrame, min_shared: int) -> DataFrame:
-    """Every meeting of the pairs who may share ``min_shared`` groups, for the caller to count.
+    """Every meeting of the pairs whose shared groups may weigh ``min_shared``, to be added up.
 
-    ``memberships`` has one row per ``member`` and ``group``, with the ``group_size`` and any other
-    facts about the group. The result has ``member_a`` < ``member_b``, ``group`` and those facts. A
-    pair is either there with all its groups, or shares too few.
+    ``memberships`` has one row per ``member`` and ``group``, with the ``group_size``, the group's
+    whole, positive ``weight`` and any other facts about it. The result has ``member_a`` <
+    ``member_b``, ``group``, ``weight`` and those facts. A pair is either there with all its groups,
+    or shares too little.
 
     This is prefix filtering (Chaudhuri, Ganti and Kaushik, 2006). Each member holds back their
-    ``min_shared - 1`` largest groups. The smallest group of a qualifying pair is held back by
-    neither, so only the remaining memberships are paired, and a huge group, which nearly all its
-    members hold back, yields next to no pairs. The held groups are then looked up pair by pair.
+    largest groups, as long as these weigh less than ``min_shared``. The smallest group of a
+    qualifying pair is held back by neither, so only the remaining memberships are paired, and a
+    huge group, which nearly all its members hold back, yields next to no pairs. The held groups are
+    then looked up pair by pair.
     """
     facts = [name for name in memberships.columns if name not in ("member", "group_size")]
     regulars = materialize(_with_held_groups(memberships, min_shared))
@@ -42,18 +44,21 @@ def _with_held_groups(memberships: DataFrame, min_shared: int) -> DataFrame:
     few members with too many groups for one task are dealt out to several and hold back nothing.
     """
     salting = Salting.measure(memberships, ["member"])
-    holds_back = ~salting.is_hot()
-    largest = Window.partitionBy(*salting.columns).orderBy(F.desc("group_size"), F.desc("group"))
-    whole = largest.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    first = F.array(*(F.nth_value("group", n).over(whole) for n in range(1, min_shared + 1)))
-    last_open = F.nth_value(F.struct("group_size", "group"), min_shared).over(whole)
-    marked = salting.scatter(memberships).select(
-        *memberships.columns,
-        (~holds_back | (F.row_number().over(largest) >= min_shared)).alias("is_open"),
-        F.when(holds_back, F.slice(first, 1, min_shared - 1)).alias("held"),
-        F.when(holds_back, last_open).alias("last_open"),
+    holds_back, is_open = ~salting.is_hot(), F.col("is_open")
+    of_member = Window.partitionBy(*salting.columns)
+    weight_so_far = F.sum("weight").over(of_member.orderBy(F.desc("group_size"), F.desc("group")))
+    open_rank = F.when(holds_back & is_open, F.struct("group_size", "group"))
+    return (
+        salting.scatter(memberships)
+        .withColumn("is_open", ~holds_back | (weight_so_far >= min_shared))
+        .select(
+            *memberships.columns,
+            is_open,
+            F.collect_list(F.when(~is_open, F.col("group"))).over(of_member).alias("held"),
+            F.max(open_rank).over(of_member).alias("last_open"),
+        )
+        .where(is_open | F.col("last_open").isNotNull())
     )
-    return marked.where(~holds_back | F.col("last_open").isNotNull())
 
 
 def _pair_off(memberships: DataFrame, facts: list[str]) -> DataFrame:

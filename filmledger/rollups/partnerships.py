@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmledger.functions import exact
-from filmledger.functions.text import distinct_names
+from filmledger.functions.text import distinct_names, pieces
 from filmledger.operators.pairs import recurring_meetings
 from filmledger.operators.skew import salted_join
+from filmledger.sources.scratch import materialize
 
 
 def actor_director_pairs(films: DataFrame, min_films: int = 2) -> DataFrame:
@@ -42,22 +43,30 @@ def actor_director_pairs(films: DataFrame, min_films: int = 2) -> DataFrame:
 
 
 def costar_pairs(films: DataFrame, min_films: int = 3) -> DataFrame:
-    """Each two actors with enough shared films, with the revenue and the dates of those films."""
-    roles = films.withColumn("actors", distinct_names("cast_names")).select(
-        F.explode("actors").alias("member"),
-        F.col("id").alias("group"),
-        F.size("actors").alias("group_size"),
-        "revenue_musd",
-        "release_date",
+    """Each two actors with enough shared films, with the revenue and the dates of those films.
+
+    Films with the very same cast, such as the parts of a serial, are summed first and paired once.
+    """
+    casts = films.groupBy("cast_names").agg(
+        F.min("id").alias("group"),
+        F.count("*").alias("weight"),
+        F.sum(exact.hundredths("revenue_musd")).alias("revenue"),
+        F.min("release_date").alias("first_release"),
+        F.max("release_date").alias("last_release"),
+    )
+    roles = (
+        materialize(casts).withColumn("group_size", F.size(pieces("cast_names")))
+        .withColumn("member", F.explode(distinct_names("cast_names")))
+        .drop("cast_names")
     )
     return (
         recurring_meetings(roles, min_films)
         .groupBy(F.col("member_a").alias("actor_a"), F.col("member_b").alias("actor_b"))
         .agg(
-            F.count("*").alias("films"),
-            exact.total(exact.hundredths("revenue_musd")).alias("total_revenue_musd"),
-            F.min("release_date").alias("first_release"),
-            F.max("release_date").alias("last_release"),
+            F.sum("weight").alias("films"),
+            exact.total("revenue").alias("total_revenue_musd"),
+            F.min("first_release").alias("first_release"),
+            F.max("last_release").alias("last_release"),
         )
         .where(F.col("films") >= min_films)
     )

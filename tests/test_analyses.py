@@ -4,6 +4,7 @@ import pytest
 
 from filmledger.charts import bars, scatter
 from filmledger.report.returns import trend_outliers
+from filmledger.rollups.partnerships import costar_pairs
 from filmledger.rollups.people import top_directors
 from filmledger.search import saved
 from filmledger.search.films import find_films
@@ -54,6 +55,14 @@ def test_a_film_counts_in_full_for_each_director_as_written(spark):
     ]
 
 
+def test_thousands_of_films_with_one_large_cast_count_for_each_of_its_pairs(spark):
+    cast = "|".join(f"Actor {number}" for number in range(200))
+    rows = [film(number, cast_names=cast, revenue_musd=0.01) for number in range(5_000)]
+    pairs = costar_pairs(frame(spark, CATALOG, [*rows, film(-1, cast_names="Actor 1|Actor 0")]))
+    counts = pairs.groupBy("films", "total_revenue_musd").count()
+    assert tuples(counts) == [(5_000, 50.0, 200 * 199 // 2 - 1), (5_001, 50.0, 1)]
+
+
 def test_a_perfect_trend_spans_the_budgets_and_has_no_outliers(spark):
     films = with_money(spark, *((n / 10, round(3 * n / 10 + 0.7, 2)) for n in range(1, 100)))
     line = scatter.regression_line(films, steps=3)

@@ -129,14 +129,15 @@ def test_recurring_pairs_come_with_all_their_meetings(spark, min_shared):
     random = Random(4)
     groups = [{0, *random.sample(range(25), random.randint(0, 6))} for _ in range(60)]
     groups += [set(range(300)), set(range(5, 160))]
-    rows = [(member, n, len(group)) for n, group in enumerate(groups) for member in group]
-    memberships = table_of(spark, f"{MEMBERSHIPS}, group_size int", rows)
+    weights = [*random.choices([1, 1, 1, 2, 5], k=60), 1, 1]
+    rows = [(one, n, len(group), weights[n]) for n, group in enumerate(groups) for one in group]
+    memberships = table_of(spark, f"{MEMBERSHIPS}, group_size int, weight int", rows)
 
     def recurring(meetings):
-        counts = Counter(meeting[:2] for meeting in meetings)
-        return sorted(meeting for meeting in meetings if counts[meeting[:2]] >= min_shared)
+        shared = Counter((a, b) for a, b, group in meetings for _ in range(weights[group]))
+        return sorted(meeting for meeting in meetings if shared[meeting[:2]] >= min_shared)
 
-    found = tuples(recurring_meetings(memberships, min_shared))
+    found = tuples(recurring_meetings(memberships, min_shared), "member_a", "member_b", "group")
     every = [(*two, n) for n, group in enumerate(groups) for two in combinations(sorted(group), 2)]
     assert recurring(found) == recurring(every)
     assert min_shared == 1 or len(found) < len(every) / 20
