@@ -1,12 +1,13 @@
 """Connected components of members who are linked by sharing a group."""
 
+from collections.abc import Iterator
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmledger.operators.skew import Salting, salted_join
-from filmledger.sources.scratch import materialize
+from filmledger.sources.scratch import Workspace, materialize
 
 
 def connected_components(memberships: DataFrame) -> DataFrame:
@@ -17,18 +18,28 @@ def connected_components(memberships: DataFrame) -> DataFrame:
     every member merges into the one who draws the lowest lot among those they share a group with.
     That shrinks any graph by a constant factor, so even a long chain takes few steps.
     """
-    links = materialize(memberships.select("member", "group"))
-    members, most_members = links.select("member").distinct(), links.count()
+    with Workspace(memberships.sparkSession) as work:
+        links = work.store(memberships.select("member", "group"))
+        most_members = links.count()
+        everyone = links.select("member", F.col("member").alias("parent")).distinct()
+        merges = [(everyone, most_members), *_contract(links, most_members, work)]
+        roots = materialize(_follow_to_roots(merges))
+    components = roots.groupBy("root").agg(
+        F.min("member").alias("component"), F.count("*").alias("size")
+    )
+    return salted_join(roots, components, ["root"], at_most=most_members).drop("root")
+
 
-    merges: list[tuple[DataFrame, int]] = []
-    large_groups = Salting.measure(links, ["group"], most_members)
+def _contract(links: DataFrame, size: int, work: Workspace) -> Iterator[tuple[DataFrame, int]]:
+    """Step by step, the ``parent`` that each ``member`` merges into, and a bound on their number."""
+    large_groups = Salting.measure(links, ["group"], size)
     for step in count():
-        led = materialize(_with_group_leaders(links, step, large_groups))
+        led = work.store(_with_group_leaders(links, step, large_groups))
         remaining = led.count()
         if not remaining:
-            break
+            return
         merged_into = led.groupBy("member").agg(F.min("leader")["member"].alias("parent"))
-        merges.append((merged_into, remaining))
+        yield merged_into, remaining
         # Groups with the same leader are connected, so they become one group too.
         by_leader = led.select("member", F.col("leader.member").alias("group"))
         large_groups = Salting.measure(by_leader, ["group"], remaining)
@@ -38,13 +49,6 @@ def connected_components(memberships: DataFrame) -> DataFrame:
             .distinct()
         )
 
-    everyone = (members.withColumn("parent", F.col("member")), most_members)
-    roots = materialize(_follow_to_roots([everyone, *merges]))
-    components = roots.groupBy("root").agg(
-        F.min("member").alias("component"), F.count("*").alias("size")
-    )
-    return salted_join(roots, components, ["root"], at_most=most_members).drop("root")
-
 
 def _with_group_leaders(links: DataFrame, step: int, large_groups: Salting) -> DataFrame:
     """The links of groups that still join different members, with the group's lowest lot."""

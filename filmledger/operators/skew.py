@@ -15,8 +15,9 @@ HOT_KEY_ROWS = "spark.filmledger.hotKeyRows"
 """Session property: a key with more rows than this is spread over several tasks."""
 
 _DEFAULT_HOT_KEY_ROWS = 20_000
-# Any key beyond the largest 2,000 holds less than 1/2,000 of the rows and is joined unsalted.
-_MOST_HOT_KEYS = 2_000
+# Any key beyond these holds less than a quarter of one task's share, and is joined unsalted.
+_HOT_KEYS_PER_PARTITION = 4
+_MOST_BROADCAST_ROWS = 1_000_000
 _SALT = "_salt"
 
 
@@ -41,14 +42,25 @@ class Salting:
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str], at_most: int | None = None) -> "Salting":
         """Find the hot keys. ``at_most`` bounds the number of rows, and saves looking if small."""
-        threshold = hot_key_rows(rows)
-        if at_most is not None and at_most <= threshold:
+        if at_most is not None and at_most <= hot_key_rows(rows):
             return cls(tuple(keys))
         sizes = rows.groupBy(F.xxhash64(*keys).alias("key")).agg(F.count("*").alias("size"))
-        hot = sizes.where(F.col("size") > threshold).orderBy(F.desc("size")).take(_MOST_HOT_KEYS)
+        return cls._of_hashed_sizes(sizes, keys)
+
+    @classmethod
+    def of_sizes(cls, sizes: DataFrame, keys: Sequence[str], size: str) -> "Salting":
+        """Take the hot keys from a table that already has each key's number of rows."""
+        hashed = sizes.select(F.xxhash64(*keys).alias("key"), F.col(size).alias("size"))
+        return cls._of_hashed_sizes(hashed, keys)
+
+    @classmethod
+    def _of_hashed_sizes(cls, sizes: DataFrame, keys: Sequence[str]) -> "Salting":
+        threshold, partitions = hot_key_rows(sizes), shuffle_partitions(sizes)
+        largest_first = sizes.where(F.col("size") > threshold).orderBy(F.desc("size"))
+        hot = largest_first.take(_HOT_KEYS_PER_PARTITION * partitions)
         if not hot:
             return cls(tuple(keys))
-        shards = min(math.ceil(hot[0]["size"] / threshold), 4 * shuffle_partitions(rows))
+        shards = min(math.ceil(hot[0]["size"] / threshold), 4 * partitions)
         return cls(tuple(keys), tuple(row["key"] for row in hot), shards)
 
     @property
@@ -76,7 +88,9 @@ class Salting:
 
     def is_hot(self) -> Column:
         """Whether a row has one of the hot keys; never null."""
-        return F.xxhash64(*self.keys).isin(*self.hot)
+        keys = ", ".join(f"`{key}`" for key in self.keys)
+        # As one text, a long list costs one call to the JVM instead of one per value.
+        return F.expr(f"xxhash64({keys}) IN ({', '.join(f'{key}L' for key in self.hot)})")
 
 
 def salted_join(
@@ -93,3 +107,8 @@ def salted_join(
     """
     salting = Salting.measure(rows, keys, at_most)
     return salting.join(salting.scatter(rows), lookup, how)
+
+
+def broadcast_if_few(lookup: DataFrame) -> DataFrame:
+    """Broadcast a stored table of narrow, fixed-width rows if a count shows it to be small."""
+    return F.broadcast(lookup) if lookup.count() <= _MOST_BROADCAST_ROWS else lookup

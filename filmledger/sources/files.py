@@ -1,9 +1,13 @@
 """Small file operations on any storage that Spark can write to."""
 
+from collections import defaultdict
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# Per folder, the entries that this process created. Nothing else is ever moved or removed.
+_MADE_IN_THIS_RUN: dict[str, set[str]] = defaultdict(set)
+
 
 class Folder:
     """A folder on a local disk, HDFS or an object store. It need not exist yet."""
@@ -12,8 +16,9 @@ class Folder:
         self.path = str(path).rstrip("/")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         hadoop_options = spark._jsparkSession.sessionState().newHadoopConf()
-        self._storage = self._hadoop_path(self.path).getFileSystem(hadoop_options)
-        self._own_names: set[str] = set()
+        self._storage = self._entry(".").getFileSystem(hadoop_options)
+        self.url = self._storage.makeQualified(self._entry(".")).toString()
+        self._own_names = _MADE_IN_THIS_RUN[self.url]
 
     def path_of(self, name: str) -> str:
         """The full path of an entry."""
@@ -21,7 +26,7 @@ class Folder:
 
     def exists(self) -> bool:
         """Whether the folder is there."""
-        return self._storage.exists(self._hadoop_path(self.path))
+        return self.contains(".")
 
     def names(self, subfolder: str = ".") -> list[str]:
         """The sorted names in the folder or in one of its subfolders; none if it is missing."""
@@ -46,42 +51,53 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
+    def create_file(self, name: str, content: bytes) -> None:
         """Create a small file that appears whole or not at all, and never replaces another."""
-        draft, target = self.new_name(f"{name}.draft"), self._entry(name)
+        draft = self.new_name(f"{name}.draft")
         stream = self._storage.create(self._entry(draft), False)
         try:
-            stream.write(text.encode("utf-8"))
+            stream.write(content)
         finally:
             stream.close()
-        if self._storage.exists(target) or not self._storage.rename(self._entry(draft), target):
+        try:
+            self.rename_own(draft, name)
+        except FileExistsError:
             self.remove_own(draft)
-            raise FileExistsError(f"{self.path_of(name)} was created by another writer")
-        self._own_names.discard(draft)
+            raise
 
     def new_name(self, prefix: str) -> str:
-        """A name that nothing has yet. Only entries named this way can be removed again."""
+        """A name that nothing has yet. Only entries named this way can be moved or removed."""
         name = f"{prefix}-{uuid4().hex}"
         self._own_names.add(name)
         return name
 
     def own_names(self) -> set[str]:
-        """The names that this object gave out and has not removed."""
+        """The entries that this run has made in the folder and not removed."""
         return set(self._own_names)
 
+    def rename_own(self, name: str, new_name: str) -> None:
+        """Give an entry that this run made a name that is still free."""
+        self._require_own(name)
+        target = self._entry(new_name)
+        if self._storage.exists(target) or not self._storage.rename(self._entry(name), target):
+            raise FileExistsError(f"{self.path_of(new_name)} was created by another writer")
+        self._own_names.remove(name)
+        self._own_names.add(new_name)
+
     def remove_own(self, name: str) -> None:
-        """Remove an entry whose name came from ``new_name``."""
-        self._storage.delete(self._give_up(name), True)
+        """Remove an entry that this run made."""
+        self._require_own(name)
+        self._storage.delete(self._entry(name), True)
+        self._own_names.remove(name)
 
     def remove_own_at_exit(self, name: str) -> None:
-        """Remove an entry whose name came from ``new_name`` when the application ends."""
-        self._storage.deleteOnExit(self._give_up(name))
+        """Remove an entry that this run made when the application ends, if it is still there."""
+        self._require_own(name)
+        self._storage.deleteOnExit(self._entry(name))
 
-    def _give_up(self, name: str):
+    def _require_own(self, name: str) -> None:
         if name not in self._own_names:
             raise PermissionError(f"{self.path_of(name)} was not made by this run")
-        self._own_names.remove(name)
-        return self._entry(name)
 
     def _entry(self, name: str):
         return self._hadoop_path(self.path_of(name))

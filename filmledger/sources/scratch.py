@@ -3,8 +3,13 @@
 Whatever a job must not recompute is written there, so that it outlives any executor.
 """
 
-import tempfile
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
+from threading import Lock
+from typing import Self
 
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
 from filmledger.sources.files import Folder
@@ -12,17 +17,28 @@ from filmledger.sources.tables import StoredTable
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_running_writes: Counter[SparkSession] = Counter()
+_running_writes_lock = Lock()
+
+
+def runs_on_one_machine(spark: SparkSession) -> bool:
+    """Whether the session has no executors apart from its own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a local session without one gets a temporary one."""
-    context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
+    """The session's checkpoint folder, which a cluster must name.
+
+    A single-process session that names none works in the folder that Spark keeps for the
+    application and removes with it.
+    """
+    folder = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if context.master != "local" and not context.master.startswith("local["):
+    if not runs_on_one_machine(spark):
         raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="filmledger-"))
-    return context.getCheckpointDir()
+    return f"file:{SparkFiles.getRootDirectory()}/checkpoints"
 
 
 def new_work_folder(spark: SparkSession, purpose: str) -> str:
@@ -36,17 +52,44 @@ def new_work_table(spark: SparkSession, purpose: str) -> StoredTable:
     return StoredTable(spark, new_work_folder(spark, purpose))
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and return them from storage, where they stay until the session ends.
+class Workspace:
+    """The intermediate tables of one computation; leaving the ``with`` block removes them all."""
 
-    Unlike ``checkpoint()``, a Parquet table gives later steps column pruning and its true size.
-    """
-    spark = rows.sparkSession
-    parent = Folder(spark, shared_folder(spark))
-    name = parent.new_name("scratch")
-    rows.write.parquet(parent.path_of(name))
-    parent.remove_own_at_exit(name)
-    return spark.read.schema(rows.schema).parquet(parent.path_of(name))
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._folder = Folder(spark, shared_folder(spark))
+        self._names: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.release(*self._names)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Compute the rows once and return them from storage.
+
+        Unlike ``checkpoint()``, a Parquet table gives later steps column pruning and its true size.
+        """
+        name = self._folder.new_name("scratch")
+        try:
+            with _freeing_shuffles(self._spark):
+                rows.write.parquet(self._folder.path_of(name))
+        finally:
+            self._folder.remove_own_at_exit(name)
+        table = self._spark.read.schema(rows.schema).parquet(self._folder.path_of(name))
+        self._names[table] = name
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables that ``store`` returned and that nothing will read again."""
+        for table in tables:
+            self._folder.remove_own(self._names.pop(table))
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Store rows that a query's result reads. They stay until the application ends."""
+    return Workspace(rows.sparkSession).store(rows)
 
 
 def freeze_partitions(rows: DataFrame) -> DataFrame:
@@ -56,3 +99,25 @@ def freeze_partitions(rows: DataFrame) -> DataFrame:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(folder)
     return rows.checkpoint()
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a write's shuffle files when it ends, not at some later garbage collection.
+
+    A session that has made its own choice on this keeps it.
+    """
+    with _running_writes_lock:
+        is_ours = spark in _running_writes or spark.conf.get(_FREE_SHUFFLES, None) is None
+        if is_ours:
+            _running_writes[spark] += 1
+            spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        if is_ours:
+            with _running_writes_lock:
+                _running_writes[spark] -= 1
+                if not _running_writes[spark]:
+                    del _running_writes[spark]
+                    spark.conf.unset(_FREE_SHUFFLES)

@@ -145,7 +145,8 @@ class StoredTable:
     ) -> None:
         last = self._current()
         version = _Version(last.number + 1, schema.json(), parts, {**last.notes, **(notes or {})})
-        self._folder.create_text(_version_file(version.number), json.dumps(asdict(version)))
+        content = json.dumps(asdict(version)).encode()
+        self._folder.create_file(_version_file(version.number), content)
         self._known = version
 
     def _current(self) -> _Version:

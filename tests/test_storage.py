@@ -54,7 +54,7 @@ def test_a_folder_neither_removes_nor_overwrites_what_others_made(spark, tmp_pat
     with pytest.raises(PermissionError):
         folder.remove_own("theirs")
     with pytest.raises(FileExistsError):
-        folder.create_text("theirs", "lost")
+        folder.create_file("theirs", b"lost")
     assert (folder.names(), folder.read_text("theirs")) == (["theirs"], "kept")
 
 
