@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmledger.operators.skew import Salting, salted_join
-from filmledger.sources.scratch import Workspace, materialize
+from filmledger.sources.scratch import Workspace
 
 
 def connected_components(memberships: DataFrame) -> DataFrame:
@@ -23,7 +23,7 @@ def connected_components(memberships: DataFrame) -> DataFrame:
         most_members = links.count()
         everyone = links.select("member", F.col("member").alias("parent")).distinct()
         merges = [(everyone, most_members), *_contract(links, most_members, work)]
-        roots = materialize(_follow_to_roots(merges))
+        roots = work.keep(_follow_to_roots(merges))
     components = roots.groupBy("root").agg(
         F.min("member").alias("component"), F.count("*").alias("size")
     )

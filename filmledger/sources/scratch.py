@@ -4,8 +4,10 @@ Whatever a job must not recompute is written there, so that it outlives any exec
 """
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
 from threading import Lock
 from typing import Self
 
@@ -20,6 +22,7 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _running_writes: Counter[SparkSession] = Counter()
 _running_writes_lock = Lock()
+_innermost: ContextVar["Workspace | None"] = ContextVar("workspace", default=None)
 
 
 def runs_on_one_machine(spark: SparkSession) -> bool:
@@ -53,17 +56,24 @@ def new_work_table(spark: SparkSession, purpose: str) -> StoredTable:
 
 
 class Workspace:
-    """The intermediate tables of one computation; leaving the ``with`` block removes them all."""
+    """The intermediate tables of one computation; leaving the ``with`` block removes them all.
+
+    That includes whatever other operators ``materialize`` within the block, so the computation's own
+    result must leave it through ``keep``.
+    """
 
     def __init__(self, spark: SparkSession) -> None:
         self._spark = spark
         self._folder = Folder(spark, shared_folder(spark))
         self._names: dict[DataFrame, str] = {}
+        self._outer = _innermost.get()
 
     def __enter__(self) -> Self:
+        _innermost.set(self)
         return self
 
     def __exit__(self, *error: object) -> None:
+        _innermost.set(self._outer)
         self.release(*self._names)
 
     def store(self, rows: DataFrame) -> DataFrame:
@@ -81,6 +91,10 @@ class Workspace:
         self._names[table] = name
         return table
 
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Store rows that outlast this workspace, as ``materialize`` does outside of it."""
+        return (self._outer or Workspace(self._spark)).store(rows)
+
     def release(self, *tables: DataFrame) -> None:
         """Remove tables that ``store`` returned and that nothing will read again."""
         for table in tables:
@@ -88,8 +102,19 @@ class Workspace:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Store rows that a query's result reads. They stay until the application ends."""
-    return Workspace(rows.sparkSession).store(rows)
+    """Store the rows until the enclosing workspace ends, or without one, until the application does."""
+    return (_innermost.get() or Workspace(rows.sparkSession)).store(rows)
+
+
+def keeps_only_its_result[**P](compute: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Run a function whose first argument is a table in a workspace, and store what it returns."""
+
+    @wraps(compute)
+    def in_workspace(*arguments: P.args, **options: P.kwargs) -> DataFrame:
+        with Workspace(arguments[0].sparkSession) as work:
+            return work.keep(compute(*arguments, **options))
+
+    return in_workspace
 
 
 def freeze_partitions(rows: DataFrame) -> DataFrame:
