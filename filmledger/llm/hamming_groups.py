@@ -56,7 +56,7 @@ def hamming_components(
         searches = _probe_blocks(members).join(trees, "shard").select("nodes", "slots", "probes")
         groups = searches.mapInArrow(partial(_search, radius=radius), "member long, group long")
         components = connected_components(groups.distinct())
-    return components.select(F.col("member").alias("fingerprint"), "component")
+        return work.keep(components.select(F.col("member").alias("fingerprint"), "component"))
 
 
 def _shard_members(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from filmledger.llm.corpus import KEY, Corpus
 from filmledger.llm.repeats import place, with_first_place
-from filmledger.sources.scratch import Workspace, materialize
+from filmledger.sources.scratch import Workspace
 
 # Two hashes make a 128-bit key. One alone would confuse windows from about 2^32 of them on.
 _WINDOW_KEY = ["high", "low"]
@@ -31,7 +31,7 @@ def remove_repeated_lines(
     with Workspace(docs.sparkSession) as work:
         windows = work.store(_hashed_windows(corpus.texts(), window_lines))
         later = with_first_place(windows, _WINDOW_KEY, work).where(place() > F.col("first"))
-        covered = materialize(_covered_lines(later, window_lines))
+        covered = work.keep(_covered_lines(later, window_lines))
 
     marked = corpus.keyed().join(covered, KEY, "left")
     with_lines = marked.withColumn("lines", F.split(corpus.text, "\n"))

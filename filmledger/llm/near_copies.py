@@ -7,7 +7,7 @@ from filmledger.llm.batches import valid_text
 from filmledger.llm.edit_embedding import EditEmbedding
 from filmledger.operators.components import connected_components
 from filmledger.operators.skew import Salting, salted_join
-from filmledger.sources.scratch import Workspace, materialize
+from filmledger.sources.scratch import Workspace
 
 _TILE_MEMBERS = 500
 
@@ -37,7 +37,7 @@ def near_copy_classes(
         links = _verified(with_pivot, texts, embedding, work)
         remaining = _pairs_across_classes(buckets, _classes(links), embedding.max_edits, work)
         classes = _classes(links.union(_verified(remaining, texts, embedding, work)))
-        labelled = materialize(_with_class(work.store(rows.drop("text")), classes))
+        labelled = work.keep(_with_class(work.store(rows.drop("text")), classes))
     lowest = labelled.groupBy("class").agg(F.min("id").alias("class_id"))
     return salted_join(labelled, lowest, ["class"]).select(F.col("id").alias(id_column), "class_id")
 

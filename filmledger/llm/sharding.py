@@ -55,7 +55,7 @@ class Sharder:
         )
         with Workspace(docs.sparkSession) as work:
             buckets = reduce(DataFrame.union, self._split(work.store(entries), work))
-            return materialize(buckets.select("bucket", "depth", "rows", "bytes", "largest"))
+            return work.keep(buckets.select("bucket", "depth", "rows", "bytes", "largest"))
 
     def assign(self, docs: DataFrame, directory: DataFrame) -> DataFrame:
         """Give the rows that the directory was built from a ``shard``, named after its prefix.

@@ -15,7 +15,7 @@ from filmledger.llm.corpus import KEY, Corpus, id_of
 from filmledger.llm.hamming_groups import TreeLimits, hamming_components
 from filmledger.llm.words import Words
 from filmledger.operators.skew import Salting
-from filmledger.sources.scratch import Workspace, materialize
+from filmledger.sources.scratch import Workspace
 
 _HASH_SEED = 42
 _BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(float)
@@ -87,7 +87,7 @@ class SimHash:
                 )
             )
             of_fingerprint = _look_up(grouped.drop("first"), firsts, "component")
-            return materialize(_look_up(documents, work.store(of_fingerprint), "fingerprint"))
+            return work.keep(_look_up(documents, work.store(of_fingerprint), "fingerprint"))
 
     def _fingerprints(self, texts: pa.Array) -> pa.Array:
         words = Words.of(texts)

@@ -23,7 +23,7 @@ from filmledger.llm.repeats import place, with_first_place
 from filmledger.llm.seeds import SEEDS, choose_seeds
 from filmledger.llm.words import WHITE_SPACE, Words
 from filmledger.operators.skew import salted_join
-from filmledger.sources.scratch import Workspace, materialize
+from filmledger.sources.scratch import Workspace
 
 _SOURCE_KEY = ["source_doc", "source_version"]
 _WORD_HASH = np.dtype("<u4")
@@ -83,7 +83,7 @@ def remove_repeated_passages(
     corpus = Corpus(docs, id_column, text_column)
     with Workspace(docs.sparkSession) as work:
         chains = work.store(_chains(_matches(corpus.texts(), rules, work), rules))
-        candidates = materialize(_with_source_words(chains, corpus.texts(), work))
+        candidates = work.keep(_with_source_words(chains, corpus.texts(), work))
 
     is_candidate = F.col("chains").isNotNull()
     cut = partial(_align_and_cut, rules=rules)
