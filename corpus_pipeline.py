@@ -16,7 +16,7 @@ from filmledger.llm.queries import WORD_TOKENIZER, read_documents
 from filmledger.llm.simhash import SimHash
 from filmledger.llm.substring_dedup import remove_repeated_passages
 from filmledger.llm.tokens import token_ids, tokenizer_file
-from filmledger.sources.scratch import Workspace, materialize
+from filmledger.sources.scratch import Workspace
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,13 +62,13 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each output is stored until the next one is complete."""
-    (_, first), *middle, (_, last) = STAGES
-    with Workspace(spark) as work:
-        docs = work.store(first(spark, read_documents(spark, sf_dir), sf_dir))
-        for _, stage in middle:
-            earlier, docs = docs, work.store(stage(spark, docs, sf_dir))
-            work.release(earlier)
-        return materialize(last(spark, docs, sf_dir))
+    docs, outputs = read_documents(spark, sf_dir), Workspace(spark)
+    for number, (_, stage) in enumerate(STAGES):
+        with Workspace(spark):
+            earlier, docs = docs, outputs.store(stage(spark, docs, sf_dir))
+        if number:
+            outputs.release(earlier)
+    return docs
 
 
 def _set_aside(docs: DataFrame) -> DataFrame:
