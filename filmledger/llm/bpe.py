@@ -168,7 +168,11 @@ def _require_plain_byte_level(definition: dict) -> None:
         not splitter.get("use_regex", True),
         *map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")),
         model.get("ignore_merges"),
-        *(t[flag] for t in definition["added_tokens"] for flag in ("single_word", "lstrip", "rstrip")),
+        *(
+            t[flag]
+            for t in definition["added_tokens"]
+            for flag in ("single_word", "lstrip", "rstrip")
+        ),
     ]
     if model.get("type") != "BPE" or splitter.get("type") != "ByteLevel" or any(options):
         raise ValueError("only plain byte-level BPE without a normalizer is supported")

@@ -124,7 +124,9 @@ def align_chain(
         and target[match.target : match.target_end] == source[match.source : match.source_end]
     ]
     gaps = [
-        edit_distance(target[a.target_end : b.target], source[a.source_end : b.source], max_gap_edits)
+        edit_distance(
+            target[a.target_end : b.target], source[a.source_end : b.source], max_gap_edits
+        )
         for a, b in pairwise(matches)
     ]
     cuts = [0, *(index + 1 for index, edits in enumerate(gaps) if edits is None), len(matches)]
@@ -137,7 +139,9 @@ def align_chain(
         if high - low == 1 or (words - edits) / words >= min_identity:
             yield whole._replace(edits=edits)
         else:
-            cut = max(range(low + 1, high), key=lambda at: (gaps[at - 1], -abs(2 * at - low - high)))
+            cut = max(
+                range(low + 1, high), key=lambda at: (gaps[at - 1], -abs(2 * at - low - high))
+            )
             parts += [(low, cut), (cut, high)]
 
 

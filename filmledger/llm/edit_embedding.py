@@ -81,7 +81,10 @@ class EditEmbedding:
         """The fingerprint's bucket in each band."""
         starts = range(1, self.samples + 1, self.band_samples)
         return F.array(
-            *(F.xxhash64(F.lit(at), F.substring(fingerprint, at, self.band_samples)) for at in starts)
+            *(
+                F.xxhash64(F.lit(at), F.substring(fingerprint, at, self.band_samples))
+                for at in starts
+            )
         )
 
     def verified_edits(
@@ -108,7 +111,7 @@ class EditEmbedding:
         symbols = np.concatenate(texts)
         offsets = offsets_of(np.fromiter(map(len, texts), np.int64))
         prints = np.zeros((len(texts), self.samples), np.uint8)
-        schedule, per_walk = self._sampling_steps(), self.samples // self.walks
+        schedule, per_walk = self.sampling_steps(), self.samples // self.walks
 
         rows, ends = np.arange(len(texts)), offsets[1:]
         places = np.tile(offsets[:-1], (self.walks, 1))
@@ -118,7 +121,8 @@ class EditEmbedding:
             places = places.compress(unfinished, axis=1)
             if not rows.size:
                 break
-            for step, (factors, addends) in enumerate(zip(*self._coins(first_step)), first_step):
+            coins = zip(*self.coins(first_step, _STEPS_PER_LEG))
+            for step, (factors, addends) in enumerate(coins, first_step):
                 # A walk that has ended strays into the next text, and is no longer sampled.
                 emitted = symbols.take(places, mode="clip")
                 for sample, tag in schedule.get(step, ()):
@@ -129,13 +133,13 @@ class EditEmbedding:
                 places += emitted > 127
         return binaries(prints.ravel(), np.arange(len(texts) + 1) * self.samples).cast(pa.binary())
 
-    def _coins(self, first_step: int) -> tuple[np.ndarray, np.ndarray]:
+    def coins(self, first_step: int, steps: int) -> tuple[np.ndarray, np.ndarray]:
         """Per step and walk, a factor and an addend. The top bit of their result is the coin."""
-        draws = np.arange(_STEPS_PER_LEG * self.walks, dtype=np.uint64) + first_step * self.walks
+        draws = np.arange(steps * self.walks, dtype=np.uint64) + first_step * self.walks
         noise = mix(mix(draws + 1) + np.uint64(self.seed)).reshape(-1, self.walks, 1)
         return noise.astype(np.uint8), (noise >> 8).astype(np.uint8)
 
-    def _sampling_steps(self) -> dict[int, list[tuple[int, int]]]:
+    def sampling_steps(self) -> dict[int, list[tuple[int, int]]]:
         """The samples that each step overwrites, each with a tag that marks the step.
 
         Step n replaces a sample with probability 1 / (n + 1), as in reservoir sampling. A sample is

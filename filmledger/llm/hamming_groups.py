@@ -65,20 +65,20 @@ def _shard_members(
     """Level by level, the members of the shards that have 2 to ``most_members``, and their size."""
     varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint"))
     is_large = F.col("size") > most_members
-    first_masks = [sum(1 << bit for bit in range(part, 63, radius + 1)) for part in range(radius + 1)]
+    parts = radius + 1
+    first_masks = [sum(1 << bit for bit in range(part, 63, parts)) for part in range(parts)]
     large = fingerprints.select(
         F.lit(0).alias("shard"), "fingerprint", F.lit(first_masks).alias("masks")
     )
     while True:
         entries = large.select("shard", "fingerprint", F.explode("masks").alias("mask")).select(
-            F.xxhash64("shard", "mask", F.col("fingerprint").bitwiseAND(F.col("mask"))).alias("shard"),
-            "fingerprint",
+            F.xxhash64("shard", "mask", F.expr("fingerprint & mask")).alias("shard"), "fingerprint"
         )
         shards = work.store(
             entries.groupBy("shard")
             .agg(F.count("*").alias("size"), varying.alias("varying"))
             .where(F.col("size") > 1)
-            .select("shard", "size", F.when(is_large, _split_bits(radius + 1)).alias("masks"))
+            .select("shard", "size", F.when(is_large, _split_bits(parts)).alias("masks"))
         )
         salting = Salting.of_sizes(shards, ["shard"], "size")
         sized = work.store(salting.join(salting.scatter(entries), shards))

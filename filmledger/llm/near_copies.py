@@ -21,10 +21,11 @@ def near_copy_classes(
     """For each row, its id and as ``class_id`` the lowest id that it is connected with.
 
     Two texts are linked if they share a band and their exact edit distance is within the
-    embedding's limits. Equal texts, null and empty among them, are handled as one. A bucket's members
-    are first verified against one of them. Only those that this leaves in another class are then
-    compared with the rest, so no link is lost, and a large group of near copies makes no pairs.
-    Repeated rows are repeated in the result; a class in which no row has an id has a null one.
+    embedding's limits. Equal texts, null and empty among them, are handled as one. A bucket's
+    members are first verified against one of them. Only those that this leaves in another class are
+    then compared with the rest, so no link is lost, and a large group of near copies makes no
+    pairs. Repeated rows are repeated in the result; a class in which no row has an id has a null
+    one.
     """
     text = valid_text(text_column)
     rows = docs.select(
@@ -43,13 +44,15 @@ def near_copy_classes(
 
 
 def _shared_buckets(texts: DataFrame, embedding: EditEmbedding, work: Workspace) -> DataFrame:
-    """The members of all buckets that have several, with their length and the bucket's ``pivot``."""
+    """The members of buckets that have several, with their length and the bucket's ``pivot``."""
     fingerprint = embedding.fingerprint(texts.sparkSession, "text").alias("fingerprint")
     prints = work.store(texts.select("member", F.length("text").alias("length"), fingerprint))
     entries = prints.select(
         F.explode(embedding.bands("fingerprint")).alias("bucket"), "member", "length"
     )
-    counted = entries.groupBy("bucket").agg(F.min("member").alias("pivot"), F.count("*").alias("size"))
+    counted = entries.groupBy("bucket").agg(
+        F.min("member").alias("pivot"), F.count("*").alias("size")
+    )
     shared = work.store(counted.where(F.col("size") > 1))
     salting = Salting.of_sizes(shared, ["bucket"], "size")
     return work.store(salting.join(salting.scatter(entries), shared))
@@ -65,7 +68,9 @@ def _verified(
     distinct = work.store(ordered.where(F.col("member") != F.col("other")).distinct())
     by_other = Salting.measure(distinct, ["other"])
     with_texts = by_other.join(
-        by_other.scatter(salted_join(distinct, texts, ["member"])), texts.toDF("other", "other_text")
+        by_other.scatter(salted_join(distinct, texts, ["member"])), texts.toDF(
+            "other", "other_text"
+        )
     )
     edits = embedding.verified_edits(texts.sparkSession, "text", "other_text")
     return work.store(with_texts.select("member", "other", edits.alias("edits"))).dropna()
@@ -73,7 +78,9 @@ def _verified(
 
 def _classes(links: DataFrame) -> DataFrame:
     members = F.explode(F.array("member", "other")).alias("member")
-    components = connected_components(links.select(members, F.col("other").alias("group")).distinct())
+    components = connected_components(
+        links.select(members, F.col("other").alias("group")).distinct()
+    )
     return components.select("member", F.col("component").alias("class"))
 
 

@@ -1,4 +1,4 @@
-"""Approximate nearest neighbours by cosine, with one hash-prefix forest per shard of the vectors."""
+"""Approximate nearest neighbours by cosine, with one hash-prefix forest per shard."""
 
 import math
 from dataclasses import dataclass
@@ -21,7 +21,8 @@ _VALUES_PER_PART = 4 << 20
 class NeighbourSearch:
     """Every block of queries visits every shard, and each shard answers with its own best.
 
-    Shards and blocks are dealt by a hash of the id, so they stay even however alike the vectors are.
+    Shards and blocks are dealt by a hash of the id, so they stay even however alike the vectors
+    are.
     """
 
     forest: ForestShape = ForestShape()
@@ -35,8 +36,8 @@ class NeighbourSearch:
 
         A query is not matched with the vector of its own id, nor with one of another length, and
         gets fewer rows if there are fewer candidates. Ties go to the lower id. Rows with a null id
-        take no part, nor do vectors that are null, empty, zero, or hold a null or non-finite number.
-        Of several rows with one id, the lowest vector counts.
+        take no part, nor do vectors that are null, empty, zero, or hold a null or non-finite
+        number. Of several rows with one id, the lowest vector counts.
         """
         if k < 1:
             raise ValueError("k must be positive")
@@ -63,7 +64,9 @@ class NeighbourSearch:
     def _stored_in_parts(self, rows: DataFrame) -> tuple[DataFrame, int]:
         """The rows that take part, and the number of shards or blocks that they fill."""
         named = rows.select(
-            F.col(self.id_column).cast("long").alias("id"), F.col(self.vector_column).alias("vector")
+            F.col(self.id_column).cast("long").alias("id"), F.col(self.vector_column).alias(
+                "vector"
+            )
         )
         usable = materialize(
             named.where(F.col("id").isNotNull() & F.exists("vector", lambda value: value != 0))

@@ -37,9 +37,9 @@ class Packer:
     def cut(self, docs: DataFrame, ids: Column | str, id_column: str = "doc_id") -> DataFrame:
         """Cut each row's token ids and the closing id into full windows and a remainder.
 
-        A piece has the row's id, its ``start`` and ``length``, its ``ids``, and ``doc_tokens``. Null
-        or empty ids leave a piece of just the closing id. Every row is cut, whether it is repeated
-        or has a null id.
+        A piece has the row's id, its ``start`` and ``length``, its ``ids``, and ``doc_tokens``.
+        Null or empty ids leave a piece of just the closing id. Every row is cut, whether it is
+        repeated or has a null id.
         """
         closed = F.concat(F.coalesce(ids, F.lit(b"")), F.lit(pack_ids([self.end_id])))
         tokens = token_count("closed")

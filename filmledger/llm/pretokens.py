@@ -1,7 +1,8 @@
 """Where the split pattern of byte-level BPE starts a new piece, for many texts at once.
 
-The pattern is ``'s|'t|'re|'ve|'m|'ll|'d| ?\\p{L}+| ?\\p{N}+| ?[^\\s\\p{L}\\p{N}]+|\\s+(?!\\S)|\\s+``.
-Whether it cuts before a character depends on just a few neighbours, so it needs no matching.
+The pattern is ``'s|'t|'re|'ve|'m|'ll|'d| ?\\p{L}+| ?\\p{N}+|
+?[^\\s\\p{L}\\p{N}]+|\\s+(?!\\S)|\\s+``. Whether it cuts before a character depends on just a few
+neighbours, so it needs no matching.
 """
 
 import sys

@@ -18,7 +18,8 @@ def choose_seeds(texts: pa.Array, seed_words: int, window: int, long_words: int)
     """Each text's seeds: of every ``window`` k-mers in a row, the one with the lowest hash.
 
     Texts that share ``window + seed_words - 1`` words therefore share a seed. Its ``long_seed``
-    hashes ``long_words`` words from the same position, and is null if the text ends before.
+    hashes ``long_words`` words from the same position, and is null if the text ends before. The
+    first and last long seed of a text are always chosen, so that long seeds cover all of a copy.
     """
     words = Words.of(texts)
     everywhere = np.arange(words.offsets[-1])
@@ -30,14 +31,15 @@ def choose_seeds(texts: pa.Array, seed_words: int, window: int, long_words: int)
     lowest = np.where(remaining >= window + seed_words - 1, lowest, 0)
     # A k-mer is the lowest of some window exactly if it equals the highest of its windows' minima.
     highest = reduce(np.maximum, _shifted(np.pad(lowest, (window - 1, 0)), window))
-    chosen = np.flatnonzero(kmers[: len(everywhere)] == highest)
+    text_starts = np.repeat(words.offsets[:-1], words.counts)
+    at_an_end = (remaining == long_words) | ((remaining > long_words) & (everywhere == text_starts))
+    chosen = np.flatnonzero((kmers[: len(everywhere)] == highest) | at_an_end)
 
     tiles = [*range(0, long_words - seed_words, seed_words), long_words - seed_words]
     long_seeds = _combine([kmers[chosen + tile] for tile in tiles])
-    text_starts = np.repeat(words.offsets[:-1], words.counts)[chosen]
-    positions = chosen - text_starts
-    kept = _thinned(long_seeds, text_starts + positions // max(long_words // 2, 1))
-    kept |= remaining[chosen] < long_words
+    positions = chosen - text_starts[chosen]
+    kept = _thinned(long_seeds, text_starts[chosen] + positions // max(long_words // 2, 1))
+    kept |= remaining[chosen] <= long_words
 
     columns = [
         pa.array(positions[kept], pa.int32()),

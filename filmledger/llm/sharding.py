@@ -5,7 +5,8 @@ a bucket that is too large is split, on its next bit. More data therefore splits
 and moves no row between the others.
 
 A prefix is written as a number with a leading 1, so that it also tells its length: the bucket of
-all rows is 1, and bucket n splits into 2n and 2n + 1. A row's *address* is its whole hash so written.
+all rows is 1, and bucket n splits into 2n and 2n + 1. A row's *address* is its whole hash so
+written.
 """
 
 import math
@@ -45,7 +46,7 @@ class Sharder:
         return F.coalesce(F.octet_length(self.text_column), F.lit(0)).cast("long")
 
     def directory(self, docs: DataFrame) -> DataFrame:
-        """One row per ``bucket`` that has rows: its ``depth``, ``rows``, ``bytes`` and ``largest``."""
+        """Each ``bucket`` in use: its ``depth``, ``rows``, ``bytes`` and ``largest``."""
         size = self.size()
         entries = docs.select(
             *(self._address().alias(name) for name in ("bucket", "lowest", "highest")),
@@ -61,8 +62,8 @@ class Sharder:
         """Give the rows that the directory was built from a ``shard``, named after its prefix.
 
         Null keys hash like any other, and a null text has no bytes. Repeated rows all count; if
-        they alone overfill a bucket, it overflows into shards with a further number. Only a row that
-        is larger than the limit makes a shard larger, and it has that shard to itself.
+        they alone overfill a bucket, it overflows into shards with a further number. Only a row
+        that is larger than the limit makes a shard larger, and it has that shard to itself.
         """
         depths = [depth for (depth,) in directory.select("depth").distinct().collect()]
         prefixes = [F.shiftright(self._address(), _HASH_BITS - depth) for depth in depths or [0]]

@@ -45,7 +45,9 @@ class PassageRules:
     """What counts as a repeated passage. Words end at white space, and A to Z match a to z."""
 
     sure_words: int = 50
-    """An exact repeat of this many words is always found, whatever else the corpus holds."""
+    """An exact repeat of this many words is always found, whatever else the corpus holds. All of it
+    goes, unless ``min_words`` of it stand still earlier: then the few words around those may stay.
+    """
     min_words: int = 40
     """No shorter passage is removed. The further below ``sure_words``, the fewer seeds it takes."""
     seed_words: int = 5
@@ -77,17 +79,17 @@ def remove_repeated_passages(
     Every row is returned, with its new text, the number of ``removed_words``, and its ``passages``:
     their words here and in the source, and the edits between the two. A text without any is
     unchanged, null included; one that is all repeat becomes empty. Within a text, a repeat must
-    start at least ``min_words`` after its source. Null ids come last. Rows with the same id and text
-    are one document, and get the same result.
+    start at least ``min_words`` after its source. Null ids come last. Rows with the same id and
+    text are one document, and get the same result.
     """
     corpus = Corpus(docs, id_column, text_column)
     with Workspace(docs.sparkSession) as work:
         chains = work.store(_chains(_matches(corpus.texts(), rules, work), rules))
         candidates = work.keep(_with_source_words(chains, corpus.texts(), work))
 
-    is_candidate = F.col("chains").isNotNull()
+    candidate = F.when(F.isnotnull("chains"), corpus.text)
     cut = partial(_align_and_cut, rules=rules)
-    outcome = map_texts(docs.sparkSession, cut, _OUTCOME, F.when(is_candidate, corpus.text), "chains")
+    outcome = map_texts(docs.sparkSession, cut, _OUTCOME, candidate, "chains")
     results = {
         text_column: F.coalesce(outcome["text"], corpus.text),
         "removed_words": outcome["removed_words"],
@@ -160,12 +162,9 @@ def _with_source_words(chains: DataFrame, texts: DataFrame, work: Workspace) ->
         .select(*_SOURCE_KEY, hashed.alias("hashes"))
     )
     width = _WORD_HASH.itemsize
-    chain = F.struct(
-        id_of(*map(F.col, _SOURCE_KEY)).alias("source_id"),
-        "first_word",
-        F.substring("hashes", F.col("first_word") * width + 1, F.col("words") * width).alias("words"),
-        "matches",
-    )
+    words = F.substring("hashes", F.col("first_word") * width + 1, F.col("words") * width)
+    source_id = id_of(*map(F.col, _SOURCE_KEY))
+    chain = F.struct(source_id.alias("source_id"), "first_word", words.alias("words"), "matches")
     with_words = salted_join(chains, sources.distinct(), _SOURCE_KEY)
     return with_words.groupBy(*KEY).agg(F.collect_list(chain).alias("chains"))
 
@@ -180,7 +179,9 @@ def _align_and_cut(texts: pa.Array, chains: pa.Array, rules: PassageRules) -> pa
     contents = to_list(texts.cast(pa.binary()))
     for text, hashes, own_chains in zip(contents, to_list(_word_hashes(texts)), chains.to_pylist()):
         words = np.frombuffer(hashes, _WORD_HASH).tolist()
-        found = {passage for chain in own_chains or () for passage in _passages(chain, words, rules)}
+        found = {
+            passage for chain in own_chains or () for passage in _passages(chain, words, rules)
+        }
         passages = sorted(found, key=lambda passage: (passage[0], -passage[1], repr(passage)))
         spans = _merged([(first, first + length) for first, length, *_ in passages])
         removed = sum(end - first for first, end in spans)
