@@ -14,6 +14,7 @@ _DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # With a class loader per session, every stream compiles all its generated code anew.
     "spark.sql.artifact.isolation.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -28,6 +29,8 @@ def start_session(
         builder = builder.master(settings.master)
     if settings.shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", settings.shuffle_partitions)
+    if settings.checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", settings.checkpoint_dir)
     spark = builder.config(map={**_DEFAULTS, **(options or {})}).getOrCreate()
     spark.sparkContext.setLogLevel(settings.log_level)
     return spark

@@ -74,8 +74,9 @@ class ServiceSettings:
 
 @dataclass(frozen=True)
 class RunSettings:
-    """What a run stores and how it logs."""
+    """Which films a run fetches first, what it stores and how it logs."""
 
+    film_ids: list = field(default_factory=list)
     store_raw: bool = True
     store_cleaned: bool = False
     board_length: int = 5
@@ -83,6 +84,8 @@ class RunSettings:
     log_format: str = "text"
 
     def __post_init__(self) -> None:
+        whole_numbers = all(type(film_id) is int for film_id in self.film_ids)
+        _require(whole_numbers, "run.film_ids must be a list of whole numbers")
         _require(self.board_length > 0, "run.board_length must be positive")
         _require_one_of("run.log_level", self.log_level, LOG_LEVELS)
         _require_one_of("run.log_format", self.log_format, LOG_FORMATS)
@@ -101,11 +104,12 @@ class SearchSettings:
 
 @dataclass(frozen=True)
 class SparkSettings:
-    """Session options. An empty master and 0 partitions leave the choice to the cluster."""
+    """Session options. Empty texts and 0 partitions leave the choice to the cluster."""
 
     app_name: str = "filmledger"
     master: str = ""
     shuffle_partitions: int = 0
+    checkpoint_dir: str = ""
     log_level: str = "WARN"
 
     def __post_init__(self) -> None:

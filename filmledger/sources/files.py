@@ -5,7 +5,7 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
-# Per folder, the entries that this process created. Nothing else is ever moved or removed.
+# Per folder, the entries that this process created. Nothing else is ever removed.
 _MADE_IN_THIS_RUN: dict[str, set[str]] = defaultdict(set)
 
 
@@ -60,13 +60,13 @@ class Folder:
         finally:
             stream.close()
         try:
-            self.rename_own(draft, name)
+            self.rename(draft, name)
         except FileExistsError:
             self.remove_own(draft)
             raise
 
     def new_name(self, prefix: str) -> str:
-        """A name that nothing has yet. Only entries named this way can be moved or removed."""
+        """A name that nothing has yet. Only entries named this way can be removed again."""
         name = f"{prefix}-{uuid4().hex}"
         self._own_names.add(name)
         return name
@@ -75,14 +75,15 @@ class Folder:
         """The entries that this run has made in the folder and not removed."""
         return set(self._own_names)
 
-    def rename_own(self, name: str, new_name: str) -> None:
-        """Give an entry that this run made a name that is still free."""
-        self._require_own(name)
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry a name that is still free. It stays this run's own, or someone else's."""
         target = self._entry(new_name)
         if self._storage.exists(target) or not self._storage.rename(self._entry(name), target):
             raise FileExistsError(f"{self.path_of(new_name)} was created by another writer")
-        self._own_names.remove(name)
-        self._own_names.add(new_name)
+        self._own_names.discard(new_name)
+        if name in self._own_names:
+            self._own_names.remove(name)
+            self._own_names.add(new_name)
 
     def remove_own(self, name: str) -> None:
         """Remove an entry that this run made."""

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from filmledger.sources.tables import StoredTable
+from filmledger.sources.plain import PlainTable
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
@@ -21,16 +21,18 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
 
 
 def publish(
-    results: Mapping[str, DataFrame], folder: str, orders: Mapping[str, Sequence[Column | str]]
+    results: Mapping[str, DataFrame],
+    folder: str,
+    orders: Mapping[str, Sequence[Column | str]] | None = None,
 ) -> dict[str, DataFrame]:
-    """Replace the table ``<folder>/<name>`` by each result, and return the results as stored.
+    """Publish each result in ``<folder>/<name>/current``, and return the results as stored.
 
     Spark reads a table's files in no fixed order, so results named in ``orders`` get theirs back.
     """
     spark = next(iter(results.values())).sparkSession
 
     def store(name: str) -> DataFrame:
-        stored = StoredTable(spark, f"{folder}/{name}").replace(results[name])
-        return stored.orderBy(*orders[name]) if name in orders else stored
+        stored = PlainTable(spark, f"{folder}/{name}").replace(results[name])
+        return stored.orderBy(*orders[name]) if orders and name in orders else stored
 
     return dict(zip(results, side_by_side(spark, *(partial(store, name) for name in results))))

@@ -10,6 +10,7 @@ from contextvars import ContextVar
 from functools import wraps
 from threading import Lock
 from typing import Self
+from urllib.parse import urlsplit
 
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
@@ -44,6 +45,13 @@ def shared_folder(spark: SparkSession) -> str:
     return f"file:{SparkFiles.getRootDirectory()}/checkpoints"
 
 
+def is_shared(spark: SparkSession, path: str) -> bool:
+    """Whether all executors see the same at a path. A ``file:`` URL vouches for a shared mount."""
+    if runs_on_one_machine(spark) or urlsplit(path).scheme:
+        return True
+    return path.startswith(shared_folder(spark)) or not Folder(spark, path).url.startswith("file:")
+
+
 def new_work_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path for the tables of a job that was given no folder. They are kept."""
     parent = Folder(spark, shared_folder(spark))
@@ -58,8 +66,8 @@ def new_work_table(spark: SparkSession, purpose: str) -> StoredTable:
 class Workspace:
     """The intermediate tables of one computation; leaving the ``with`` block removes them all.
 
-    That includes whatever other operators ``materialize`` within the block, so the computation's own
-    result must leave it through ``keep``.
+    That includes whatever other operators ``materialize`` within the block, so the computation's
+    own result must leave it through ``keep``.
     """
 
     def __init__(self, spark: SparkSession) -> None:
@@ -102,7 +110,7 @@ class Workspace:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Store the rows until the enclosing workspace ends, or without one, until the application does."""
+    """Store the rows until the enclosing workspace ends, or else the application."""
     return (_innermost.get() or Workspace(rows.sparkSession)).store(rows)
 
 

@@ -3,6 +3,9 @@
 Spark's overwrite mode deletes the old files first: a crash loses the table, and a job cannot
 replace its own input. Here every write goes to a new subfolder, and only when it is complete does
 a small numbered file under ``_versions`` name the subfolders that now make up the table.
+
+The subfolders lie under ``_data``, which other Parquet readers skip, so they cannot mix versions.
+They read what ``export`` publishes.
 """
 
 import json
@@ -14,12 +17,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from filmledger.sources.files import Folder
+from filmledger.sources.plain import PlainTable
 
 _VERSIONS = "_versions"
 _DATA = "data"
 _PART = "part"
 _WHOLE = "all"
 
+UNMERGED = "unmerged"
+"""The note of a table whose parts hold changes, which only their writer knows how to merge."""
+
 
 class MissingTableError(FileNotFoundError):
     """A table is not there, or no write to it was completed."""
@@ -36,13 +43,15 @@ class _Version:
 class StoredTable:
     """A table in a folder, with one writer at a time and any number of readers.
 
-    Readers see the last complete version, and one who is reading an older version can finish. A
-    write may carry ``notes`` on the writer's progress, which become visible together with its rows.
+    Readers see the last complete version, and one who is reading the version before can finish.
+    Older ones are removed if this run wrote them. A write may carry ``notes`` on the writer's
+    progress, which become visible together with its rows.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
         self._folder = Folder(spark, path)
+        self._data = Folder(spark, self._folder.path_of(f"_{_DATA}"))
         self._known = _Version()
         self.path = self._folder.path
 
@@ -56,20 +65,26 @@ class StoredTable:
 
     def parts(self) -> dict[str, str]:
         """The name and the Parquet folder of each part of the current version."""
-        return {name: self._folder.path_of(part) for name, part in self._current().parts.items()}
+        return {name: self._data.path_of(part) for name, part in self._current().parts.items()}
 
     def part_bytes(self, name: str) -> int:
         """The size of a part's files."""
-        return self._folder.bytes_in(self._current().parts[name])
+        return self._data.bytes_in(self._current().parts[name])
 
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
         """The current version, or just the parts of it that have these names."""
         version = self._current()
         if not version.number:
             raise MissingTableError(f"no complete table is stored in {self.path}")
+        if parts is None and UNMERGED in version.notes:
+            raise ValueError(f"{self.path} holds a stream's changes; read or export its job")
         schema = StructType.fromJson(json.loads(version.schema))
         wanted = [data for name, data in version.parts.items() if parts is None or name in parts]
-        return self._spark.read.schema(schema).parquet(*map(self._folder.path_of, wanted))
+        return self._spark.read.schema(schema).parquet(*map(self._data.path_of, wanted))
+
+    def export(self, folder: str | None = None) -> DataFrame:
+        """Publish the current rows as plain Parquet in ``current``, here or in another folder."""
+        return PlainTable(self._spark, folder or self.path).replace(self.read())
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make the rows the whole table, and return them as stored."""
@@ -79,18 +94,24 @@ class StoredTable:
     def replace_unless_empty(self, rows: DataFrame) -> bool:
         """Replace the table only if there are rows, and say whether there were."""
         with self._new_data() as data:
-            path = self._folder.path_of(data)
+            path = self._data.path_of(data)
             rows.write.parquet(path)
             if self._spark.read.schema(rows.schema).parquet(path).isEmpty():
                 return False
             self._commit(rows.schema, {_WHOLE: data})
         return True
 
-    def put_part(self, name: str, rows: DataFrame, instead_of: Collection[str] = ()) -> None:
+    def put_part(
+        self,
+        name: str,
+        rows: DataFrame,
+        instead_of: Collection[str] = (),
+        notes: Mapping[str, str] | None = None,
+    ) -> None:
         """Add or replace the part with this name; those in ``instead_of`` go in the same step."""
         with self._new_data() as data:
-            rows.write.parquet(self._folder.path_of(data))
-            self._commit(rows.schema, {**self._parts_except(instead_of), name: data})
+            rows.write.parquet(self._data.path_of(data))
+            self._commit(rows.schema, {**self._parts_except(instead_of), name: data}, notes)
 
     def replace_parts(
         self,
@@ -107,32 +128,34 @@ class StoredTable:
         """
         with self._new_data() as data:
             arranged = rows.withColumn(_PART, part).sortWithinPartitions(_PART, *order)
-            arranged.write.partitionBy(_PART).parquet(self._folder.path_of(data))
+            arranged.write.partitionBy(_PART).parquet(self._data.path_of(data))
             parts = self._parts_except(names)
-            for folder in self._folder.names(data):
+            for folder in self._data.names(data):
                 if folder.startswith(f"{_PART}="):
                     parts[folder.removeprefix(f"{_PART}=")] = f"{data}/{folder}"
             self._commit(rows.schema, parts, notes)
 
     def unused_folders(self) -> list[str]:
         """The folders of older versions and of killed writers, for the operator to clear."""
-        data = {name for name in self._folder.names() if name.startswith(f"{_DATA}-")}
-        return [self._folder.path_of(name) for name in sorted(data - self._data_in_use())]
+        data = {name for name in self._data.names() if name.startswith(f"{_DATA}-")}
+        return [self._data.path_of(name) for name in sorted(data - self._data_in_use())]
 
     def remove_own_unused_folders(self) -> None:
-        """Remove the older versions that this very object wrote."""
-        for name in self._folder.own_names() - self._data_in_use():
-            self._folder.remove_own(name)
+        """Remove the older versions and stopped writes of this run, even if they are being read."""
+        self._remove_own_except(self._data_in_use())
 
     @contextmanager
     def _new_data(self) -> Iterator[str]:
-        """A new subfolder, cleared again unless it has become part of the table."""
-        data = self._folder.new_name(_DATA)
+        """A new subfolder. Afterwards, this run keeps only what was or has become the table."""
+        before = self._data_in_use()
         try:
-            yield data
+            yield self._data.new_name(_DATA)
         finally:
-            if data not in self._data_in_use():
-                self._folder.remove_own(data)
+            self._remove_own_except(before | self._data_in_use())
+
+    def _remove_own_except(self, needed: set[str]) -> None:
+        for name in self._data.own_names() - needed:
+            self._data.remove_own(name)
 
     def _parts_except(self, names: Collection[str]) -> dict[str, str]:
         return {name: data for name, data in self._current().parts.items() if name not in names}

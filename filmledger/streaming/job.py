@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from filmledger.sources.plain import PlainTable
 from filmledger.sources.tables import StoredTable
 
 # No row is ever too late, so there are no watermarks, and state must not be bound by the heap.
@@ -66,6 +67,10 @@ class StreamJob(ABC):
             self.store(nothing, _BEFORE_FIRST_BATCH)
         return self.result()
 
+    def export(self, folder: str | None = None) -> DataFrame:
+        """Publish the result as plain Parquet in ``current``, here or in another folder."""
+        return PlainTable(self._spark, folder or self._folder).replace(self.result())
+
     def _table(self, name: str) -> StoredTable:
         self._tables.append(StoredTable(self._spark, f"{self._folder}/{name}"))
         return self._tables[-1]

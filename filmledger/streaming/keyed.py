@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from filmledger.sources.tables import StoredTable
+from filmledger.sources.tables import UNMERGED, StoredTable
 
 Merge = Callable[[DataFrame], DataFrame]
 """Reduces rows to one per key, with the same columns, such as each key's latest row or its sums.
@@ -25,17 +25,20 @@ class KeyedTable:
         self._merge = merge
         self._max_parts = max_parts
 
-    def update(self, changes: DataFrame, batch_id: int) -> None:
+    def update(self, changes: DataFrame, batch_id: int, is_merged: bool = False) -> None:
         """Apply all the changes of a batch, or none if the write fails."""
+        merged = changes if is_merged else self._merge(changes)
+        self.stored.put_part(_part_of(batch_id), merged, notes={UNMERGED: "true"})
+        # Merging comes last, so that readers of the merged parts have until the next batch.
         earlier = self._parts_before(batch_id)
         if len(earlier) >= self._max_parts:
             self._merge_small_parts(earlier, f"before-{batch_id}")
-        self.stored.put_part(_part_of(batch_id), self._merge(changes))
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        rows = self.stored.read()
-        return rows if list(self.stored.parts()) == [_part_of(0)] else self._merge(rows)
+        parts = list(self.stored.parts())
+        rows = self.stored.read(parts)
+        return rows if parts == [_part_of(0)] else self._merge(rows)
 
     def changes_of(self, batch_id: int) -> DataFrame:
         """The merged changes that the running batch has stored."""
@@ -55,8 +58,6 @@ class KeyedTable:
         small = sorted(parts, key=sizes.get)
         while len(small) > 2 and sizes[small[-1]] > sum(map(sizes.get, small[:-1])):
             small.pop()
-        # What the last merge replaced goes only now, so that readers had time to finish.
-        self.stored.remove_own_unused_folders()
         self.stored.put_part(new_name, self._merge(self.stored.read(small)), instead_of=small)
 
 
