@@ -3,7 +3,8 @@
 Binary arithmetic puts 12.35 / 40 just below 0.30875 and makes a sum depend on the order of its
 terms. Published figures are therefore computed on the decimals that the doubles print as, with
 halves rounded away from zero, and only the result is a double again. Money has two places, so it
-is carried as a whole number of hundredths, which is several times faster than a decimal type.
+is carried as a whole number of hundredths, which is several times faster than a decimal type. A
+double holds such numbers and their sums exactly up to 2^53, and beyond that only loses precision.
 """
 
 from pyspark.sql import Column
@@ -11,11 +12,13 @@ from pyspark.sql import functions as F
 
 _DOLLARS_PER_HUNDREDTH = 10_000
 _SCORE = "decimal(38,18)"
+# Even 10^14 scores of this size add up to a decimal that fits.
+_LARGEST_EXACT_SCORE = 1e6
 
 
 def hundredths(millions: str) -> Column:
     """An amount in millions, which has at most two places, as a whole number of hundredths."""
-    return F.rint(F.col(millions) * 100).cast("long")
+    return F.rint(F.col(millions) * 100)
 
 
 def in_millions(amount: Column) -> Column:
@@ -53,10 +56,24 @@ def rounded_mean(amount: Column | str) -> Column:
 
 
 def mean_score(column: str, places: int) -> Column:
-    """Aggregate: a mean rating or popularity, rounded once, where ``avg`` would round it twice."""
-    summed = F.sum(F.col(column).cast(_SCORE))
-    return F.round(summed / F.nullifzero(F.count(column)), places).cast("double")
+    """Aggregate: a mean rating or popularity, rounded once, where ``avg`` would round it twice.
+
+    A group with an absurdly large value is averaged in doubles instead.
+    """
+    size = F.abs(column)
+    summed = F.sum(F.when(size < _LARGEST_EXACT_SCORE, F.col(column)).cast(_SCORE))
+    in_decimals = F.round(summed / F.nullifzero(F.count(column)), places).cast("double")
+    in_doubles = F.round(F.avg(column), places)
+    return F.when(F.max(size) < _LARGEST_EXACT_SCORE, in_decimals).otherwise(in_doubles)
+
+
+def sort_key(amount: Column) -> Column:
+    """A 64-bit integer that orders whole amounts of any size: beyond 2^62, by their logarithm."""
+    size = F.abs(amount)
+    beyond = F.signum(amount) * (F.least(F.log2(size) - 62, F.lit(1_000)) * 2**49 + 2**62)
+    return F.when(size < 2**62, amount.cast("long")).otherwise(beyond.cast("long"))
 
 
 def _div(dividend: Column, divisor: Column) -> Column:
-    return F.call_function("div", dividend, divisor)
+    """The quotient of whole numbers, rounded towards zero."""
+    return F.rint((dividend - dividend % divisor) / divisor)

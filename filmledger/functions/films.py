@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from filmledger.functions import exact
-from filmledger.functions.text import has_text
+from filmledger.functions.text import distinct_names, has_text
 
 FRANCHISE = "Franchise"
 STANDALONE = "Standalone"
@@ -58,11 +58,20 @@ def franchise_type() -> Column:
     return F.when(in_franchise(), FRANCHISE).otherwise(STANDALONE)
 
 
+def cast_and_directors() -> Column:
+    """Generator: two rows, with the distinct ``names`` of those who act and of who ``directs``."""
+    lists = (
+        F.struct(F.lit(directs).alias("directs"), distinct_names(column).alias("names"))
+        for directs, column in ((False, "cast_names"), (True, "director"))
+    )
+    return F.inline(F.array(*lists))
+
+
 def id_with_highest(amount: Column) -> Column:
     """Aggregate: the film with the highest known amount in hundredths; ties go to the lower id.
 
     Amount and id are packed into one decimal, for which Spark aggregates by hashing. For a struct
     it would sort all rows first, which takes about twice as long.
     """
-    span = F.lit(Decimal(2**64))
-    return (F.max(amount) * span - F.max(amount * span - F.col("id"))).cast("long")
+    key, span = exact.sort_key(amount), F.lit(Decimal(2**64))
+    return (F.max(key) * span - F.max(key * span - F.col("id"))).cast("long")

@@ -1,6 +1,6 @@
 """Pairs of members who meet in several groups, without pairing off every group."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filmledger.operators.skew import Salting
@@ -10,13 +10,16 @@ from filmledger.sources.scratch import materialize
 _TILE_SIZE = 128
 
 
-def recurring_meetings(memberships: DataFrame, min_shared: int) -> DataFrame:
+def recurring_meetings(
+    memberships: DataFrame, min_shared: int, on_first_side: Column | None = None
+) -> DataFrame:
     """Every meeting of the pairs whose shared groups may weigh ``min_shared``, to be added up.
 
     ``memberships`` has one row per ``member`` and ``group``, with the ``group_size``, the group's
     whole, positive ``weight`` and any other facts about it. The result has ``member_a`` <
     ``member_b``, ``group``, ``weight`` and those facts. A pair is either there with all its groups,
-    or shares too little.
+    or shares too little. With ``on_first_side``, only the members for whom it holds are paired with
+    the others, who must all sort after them.
 
     This is prefix filtering (Chaudhuri, Ganti and Kaushik, 2006). Each member holds back their
     largest groups, as long as these weigh less than ``min_shared``. The smallest group of a
@@ -26,7 +29,10 @@ def recurring_meetings(memberships: DataFrame, min_shared: int) -> DataFrame:
     """
     facts = [name for name in memberships.columns if name not in ("member", "group_size")]
     regulars = materialize(_with_held_groups(memberships, min_shared))
-    met = _pair_off(regulars.where("is_open"), facts)
+    firsts = seconds = regulars.where("is_open")
+    if on_first_side is not None:
+        firsts, seconds = firsts.where(on_first_side), seconds.where(~on_first_side)
+    met = _pair_off(firsts, seconds, facts)
     met_in_held_groups = (
         met.select("member_a", "member_b", "lookup.*")
         .distinct()
@@ -61,16 +67,16 @@ def _with_held_groups(memberships: DataFrame, min_shared: int) -> DataFrame:
     )
 
 
-def _pair_off(memberships: DataFrame, facts: list[str]) -> DataFrame:
+def _pair_off(firsts: DataFrame, seconds: DataFrame, facts: list[str]) -> DataFrame:
     """The meetings in open memberships. ``lookup`` says where else the two may have met: in the
     held groups of the one who starts to hold back earlier, if the other ``member`` is in them.
     """
     tiles = F.ceil(F.col("group_size") / _TILE_SIZE)
     person = F.struct("member", "held", "last_open")
-    left = memberships.select(
+    left = firsts.select(
         *facts, F.pmod(F.xxhash64("member"), tiles).alias("tile"), person.alias("a")
     )
-    right = memberships.select(
+    right = seconds.select(
         "group", F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile"), person.alias("b")
     )
     a_holds_first = F.isnull("b.last_open") | (F.col("a.last_open") <= F.col("b.last_open"))

@@ -5,55 +5,103 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from filmledger.operators.skew import salted_join
+from filmledger.operators.skew import salted_join, tiled_join
 from filmledger.sources.scratch import materialize
 
 
 def similar_sets(sets: DataFrame, threshold: Fraction, min_size: int = 1) -> DataFrame:
     """All pairs of sets with at least ``min_size`` items whose Jaccard similarity is high enough.
 
-    ``sets`` has a unique ``id`` and distinct ``items``. The result has the two rows as structs
-    ``a`` and ``b``, the lower id first, with their ``shared`` count and ``similarity``.
-
-    Candidates come from prefix and position filtering (Xiao, Wang, Lin and Yu, 2008). Number a
-    set's items from the commonest: if two sets share k items, the rarest of them has a number of
-    at least k in both. So sets are joined on their rare items only, and none is missed.
+    ``sets`` has a unique ``id`` and distinct ``items``. The result has the other columns of the two
+    rows as structs ``a`` and ``b``, the lower id first, with their ``shared`` count and
+    ``similarity``. Equal sets are compared as one, and only the result lists them all.
     """
+    content = F.unhex(F.md5(F.to_json(F.sort_array("items")))).alias("content")
     sets = sets.where(F.size("items") >= min_size)
-    candidates = _candidates(sets, threshold, min_size)
+    rows = materialize(sets.select(content, F.struct(*sets.drop("items").columns).alias("row")))
+    distinct = materialize(
+        sets.groupBy(content.alias("id")).agg(
+            F.first("items").alias("items"), F.count("*").alias("copies")
+        )
+    )
+    copied = distinct.where(F.col("copies") > 1).select("id", "id")
+    candidates = candidate_pairs(distinct, threshold, min_size).union(copied)
+    pairs = materialize(_compared(candidates, distinct, threshold))
     for side in ("a", "b"):
-        rows = sets.select(F.col("id").alias(f"id_{side}"), F.struct("*").alias(side))
-        candidates = candidates.join(rows, f"id_{side}")
-    shared = F.col("shared")
-    either = F.size("a.items") + F.size("b.items") - shared
-    return (
-        candidates.withColumn("shared", F.size(F.array_intersect("a.items", "b.items")))
-        .where(_reaches(shared, threshold, either))
-        .select("a", "b", shared, (shared / either).alias("similarity"))
+        pairs = tiled_join(pairs, rows.toDF(f"id_{side}", side), [f"id_{side}"])
+
+    in_order = F.col("a.id") < F.col("b.id")
+    return pairs.where(in_order | (F.col("id_a") != F.col("id_b"))).select(
+        F.when(in_order, F.col("a")).otherwise(F.col("b")).alias("a"),
+        F.when(in_order, F.col("b")).otherwise(F.col("a")).alias("b"),
+        "shared",
+        "similarity",
     )
 
 
-def _candidates(sets: DataFrame, threshold: Fraction, min_size: int) -> DataFrame:
-    number, size = F.col("number"), F.col("size")
+def candidate_pairs(sets: DataFrame, threshold: Fraction, min_size: int) -> DataFrame:
+    """Pairs ``id_a`` and ``id_b`` that include all similar ones.
+
+    This extends prefix filtering (Xiao, Wang, Lin and Yu, 2008). Number a set's items from the
+    commonest: if two sets share k items, the b + 1 rarest of these have numbers of at least k - b
+    in both. Hashed into b bins, two of them meet in one. So sets are joined on two rare items at
+    once, which one shared item cannot do, and yet a set has only about as many keys as items.
+    """
+    number, size, level = F.col("number"), F.col("size"), F.col("level")
     # Similar sets share at least this part of their two sizes taken together.
     of_both = threshold / (1 + threshold)
-    as_larger = materialize(
-        _numbered_items(sets).where(
-            _reaches(number, threshold, size) & _reaches(number, of_both, size + min_size)
+
+    def level_of(smaller: Column) -> Column:
+        """Two sets use the bins of the smaller: the logarithm of the least it can share."""
+        return F.length(F.bin(_at_least(of_both, 2 * smaller))) - 1
+
+    smallest_partner = F.greatest(_at_least(threshold, size), F.lit(min_size))
+    bins = F.when(level == 0, 0).otherwise(F.ceil(F.pow(2, level - 2)))
+    prefixes = (
+        _numbered_items(sets)
+        .withColumn("level", F.explode(F.sequence(level_of(smallest_partner), level_of(size))))
+        .withColumn("number", number + bins)
+        .where(number >= _at_least(of_both, size + smallest_partner))
+        .groupBy("id", "size", "level", F.pmod("item", F.greatest(bins, F.lit(1))))
+        .agg(F.collect_list(F.struct("item", "number")).alias("bin"))
+    )
+    # Sets that may share a single item, at level 0, pair each item with itself.
+    first, second = F.col("first.item"), F.col("second.item")
+    keyed = materialize(
+        prefixes.withColumn("first", F.explode("bin"))
+        .withColumn("second", F.explode("bin"))
+        .where(F.when(level == 0, first == second).otherwise(first < second))
+        .select(
+            F.xxhash64(level, first, second).alias("key"),
+            "size",
+            "id",
+            F.least("first.number", "second.number").alias("number"),
         )
     )
-    as_smaller = as_larger.where(_reaches(number, of_both, 2 * size)).select(
-        "item", F.struct("size", "id", "number").alias("other")
+    as_smaller = keyed.where(number >= _at_least(of_both, 2 * size)).select(
+        "key", F.struct("size", "id", "number").alias("other")
     )
     return (
-        salted_join(as_larger, as_smaller, ["item"])
+        tiled_join(keyed, as_smaller, ["key"])
         .where(F.struct("other.size", "other.id") < F.struct("size", "id"))
-        .where(_reaches(F.least(number, "other.number"), of_both, size + F.col("other.size")))
-        .select(F.least("id", "other.id").alias("id_a"), F.greatest("id", "other.id").alias("id_b"))
+        .where(F.least(number, "other.number") >= _at_least(of_both, size + F.col("other.size")))
+        .select(F.col("other.id").alias("id_a"), F.col("id").alias("id_b"))
         .distinct()
     )
 
 
+def _compared(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    for side in ("a", "b"):
+        pairs = pairs.join(sets.select("id", "items").toDF(f"id_{side}", side), f"id_{side}")
+    shared = F.col("shared")
+    either = F.size("a") + F.size("b") - shared
+    return (
+        pairs.withColumn("shared", F.size(F.array_intersect("a", "b")))
+        .where(shared >= _at_least(threshold, either))
+        .select("id_a", "id_b", shared, (shared / either).alias("similarity"))
+    )
+
+
 def _numbered_items(sets: DataFrame) -> DataFrame:
     """Each set's items numbered from the commonest, less those that no other set has.
 
@@ -66,5 +114,7 @@ def _numbered_items(sets: DataFrame) -> DataFrame:
     return salted_join(items, repeated, ["item"]).select(*items.columns, number.alias("number"))
 
 
-def _reaches(count: Column, share: Fraction, whole: Column) -> Column:
-    return count.cast("long") * share.denominator >= whole.cast("long") * share.numerator
+def _at_least(share: Fraction, whole: Column) -> Column:
+    """That share of the whole, rounded up exactly."""
+    scaled = whole.cast("long") * share.numerator + (share.denominator - 1)
+    return F.call_function("div", scaled, F.lit(share.denominator))

@@ -17,7 +17,7 @@ HOT_KEY_ROWS = "spark.filmledger.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 20_000
 # Any key beyond these holds less than a quarter of one task's share, and is joined unsalted.
 _HOT_KEYS_PER_PARTITION = 4
-_MOST_BROADCAST_ROWS = 1_000_000
+_MOST_BROADCAST_BYTES = 32 << 20
 _SALT = "_salt"
 
 
@@ -88,6 +88,8 @@ class Salting:
 
     def is_hot(self) -> Column:
         """Whether a row has one of the hot keys; never null."""
+        if not self.hot:
+            return F.lit(False)
         keys = ", ".join(f"`{key}`" for key in self.keys)
         # As one text, a long list costs one call to the JVM instead of one per value.
         return F.expr(f"xxhash64({keys}) IN ({', '.join(f'{key}L' for key in self.hot)})")
@@ -109,6 +111,40 @@ def salted_join(
     return salting.join(salting.scatter(rows), lookup, how)
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a stored table of flat rows measures little enough to be sent to every executor."""
+    sizes = (
+        F.zeroifnull(F.octet_length(table[name])) + 8 if kind in ("string", "binary") else F.lit(8)
+        for name, kind in table.dtypes
+    )
+    return (table.agg(F.sum(sum(sizes))).first()[0] or 0) <= _MOST_BROADCAST_BYTES
+
+
+def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join skewed rows to a stored table: by broadcast if that is small, and else salted."""
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(keys))
+    return salted_join(rows, lookup, keys)
+
+
 def broadcast_if_few(lookup: DataFrame) -> DataFrame:
-    """Broadcast a stored table of narrow, fixed-width rows if a count shows it to be small."""
-    return F.broadcast(lookup) if lookup.count() <= _MOST_BROADCAST_ROWS else lookup
+    """Broadcast a stored table if it is small."""
+    return F.broadcast(lookup) if fits_broadcast(lookup) else lookup
+
+
+def tiled_join(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join of two stored tables in which a key is hot by the number of pairs it makes."""
+    ours, theirs = (
+        side.groupBy(*keys).agg(F.count("*").cast("double").alias(name))
+        for side, name in ((rows, "ours"), (others, "theirs"))
+    )
+    pairs = ours.join(theirs, list(keys)).withColumn("pairs", F.col("ours") * F.col("theirs"))
+    by_rows = Salting.of_sizes(pairs.where(F.col("ours") >= F.col("theirs")), keys, "pairs")
+    by_others = Salting.of_sizes(pairs.where(F.col("ours") < F.col("theirs")), keys, "pairs")
+    if not by_others.hot:
+        return by_rows.join(by_rows.scatter(rows), others)
+    # Each hot key is dealt out on the side where it has more rows.
+    is_turned = by_others.is_hot()
+    turned = by_others.join(by_others.scatter(others.where(is_turned)), rows.where(is_turned))
+    straight = by_rows.join(by_rows.scatter(rows.where(~is_turned)), others.where(~is_turned))
+    return straight.unionByName(turned)

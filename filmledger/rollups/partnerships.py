@@ -4,42 +4,52 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmledger.functions import exact
-from filmledger.functions.text import distinct_names, pieces
+from filmledger.functions.films import cast_and_directors
+from filmledger.functions.text import SEPARATOR, distinct_names, pieces
 from filmledger.operators.pairs import recurring_meetings
 from filmledger.operators.skew import salted_join
 from filmledger.sources.scratch import materialize
 
 
-def actor_director_pairs(films: DataFrame, min_films: int = 2) -> DataFrame:
-    """Each actor and director with enough shared films, and their share of the director's work.
+def actor_director_meetings(films: DataFrame, min_films: int) -> DataFrame:
+    """The shared films of every actor (``member_a``) and director who may share ``min_films``.
 
-    A cast is unpacked only for the directors who have made enough films, and only after the join
-    that finds them has spread the directors of a crowded film over different tasks.
+    Everyone holds back their largest films, so a crowded film is not paired off.
     """
-    directed = films.select(
-        "id",
-        "cast_names",
-        "vote_average",
-        exact.hundredths("revenue_musd").alias("revenue"),
-        F.explode(distinct_names("director")).alias("director_name"),
-    )
-    prolific = (
-        directed.groupBy("director_name")
-        .agg(F.count("*").alias("directed"))
-        .where(F.col("directed") >= min_films)
+    facts = {
+        "group": F.col("id"),
+        "group_size": F.size(pieces(F.concat_ws(SEPARATOR, "cast_names", "director"))),
+        "weight": F.lit(1),
+        "revenue": exact.hundredths("revenue_musd"),
+        "rating": F.col("vote_average"),
+    }
+    credits = (
+        films.withColumns(facts)
+        .select(*facts, cast_and_directors())
+        .select(*facts, "directs", F.explode("names").alias("name"))
+        .select(*facts, F.struct("directs", "name").alias("member"))
     )
-    return (
-        salted_join(directed, prolific, ["director_name"])
-        .withColumn("actor", F.explode(distinct_names("cast_names")))
-        .groupBy("actor", "director_name")
+    return recurring_meetings(credits, min_films, on_first_side=~F.col("member.directs"))
+
+
+def actor_director_pairs(films: DataFrame, min_films: int = 2) -> DataFrame:
+    """Each actor and director with enough shared films, and their share of the director's work."""
+    pairs = materialize(
+        actor_director_meetings(films, min_films)
+        .groupBy(
+            F.col("member_a.name").alias("actor"), F.col("member_b.name").alias("director_name")
+        )
         .agg(
             F.count("*").alias("films"),
             exact.total("revenue").alias("total_revenue_musd"),
-            F.avg("vote_average").alias("mean_rating"),
-            (F.count("*") / F.max("directed")).alias("share_of_director"),
+            F.avg("rating").alias("mean_rating"),
         )
         .where(F.col("films") >= min_films)
     )
+    directors = films.select(F.explode(distinct_names("director")).alias("director_name"))
+    share = (F.col("films") / F.col("count")).alias("share_of_director")
+    directed = directors.groupBy("director_name").count()
+    return salted_join(pairs, directed, ["director_name"]).select(*pairs.columns, share)
 
 
 def costar_pairs(films: DataFrame, min_films: int = 3) -> DataFrame:

@@ -16,11 +16,13 @@ from filmledger.operators.latest import latest_per_key
 from filmledger.operators.pairs import recurring_meetings
 from filmledger.operators.quantiles import exact_median
 from filmledger.operators.regression import huber_line
-from filmledger.operators.similarity import similar_sets
-from filmledger.operators.skew import Salting, salted_join
+from filmledger.operators.similarity import candidate_pairs, similar_sets
+from filmledger.operators.skew import Salting, salted_join, tiled_join
 from filmledger.operators.top import contenders, first_rows_per_group
+from filmledger.rollups.partnerships import actor_director_meetings
+from filmledger.sources.inputs import CATALOG
 from tests import brute_force
-from tests.rows import table_of, tuples, values
+from tests.rows import film, frame, table_of, tuples, values
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -115,6 +117,14 @@ def test_a_salted_join_equals_a_plain_one(spark, how):
     assert tuples(salted_join(rows, lookup, ["key"], how)) == tuples(rows.join(lookup, "key", how))
 
 
+def test_a_tiled_join_equals_a_plain_one_whichever_side_is_hot(spark):
+    rows = table_of(spark, COLUMNS, skewed_rows())
+    others = table_of(
+        spark, "fact long, key string", enumerate(["hot", None, *["a", "single"] * 40])
+    )
+    assert tuples(tiled_join(rows, others, ["key"])) == tuples(rows.join(others, "key"))
+
+
 def test_salting_spreads_a_hot_key(spark):
     rows = table_of(spark, COLUMNS, skewed_rows())
     salting = Salting.measure(rows, ["key"])
@@ -156,6 +166,36 @@ def test_no_similar_pair_is_missed(spark, threshold, min_size):
     ]
 
 
+def test_large_similar_sets_are_found_across_size_classes(spark):
+    random = Random(7)
+    sizes = [*range(3, 60), *range(150, 260, 7)]
+    sets = [set(random.sample(range(size * 9 // 8), size)) for size in sizes * 2]
+    rows = table_of(spark, "id long, items array<long>", enumerate(map(list, sets)))
+    assert tuples(similar_sets(rows, Fraction(3, 5), 3), "a.id", "b.id") == [
+        (id_a, id_b)
+        for (id_a, a), (id_b, b) in combinations(enumerate(sets), 2)
+        if 5 * len(a & b) >= 3 * len(a | b)
+    ]
+
+
+@pytest.mark.parametrize("count", [200, 800])
+def test_sets_that_share_one_item_make_no_square_of_candidates(spark, count):
+    sets = [[-1, n % 40, 100 + n // 40] for n in range(count)]
+    sets += [
+        [*range(40), *range(100, 120), *range(n * 300, n * 300 + 200)] for n in range(1, count + 2)
+    ]
+    rows = table_of(spark, "id long, items array<long>", enumerate(sets))
+    assert candidate_pairs(rows, Fraction(3, 5), 3).count() <= count
+
+
+@pytest.mark.parametrize("count", [200, 800])
+def test_a_crowded_film_is_not_paired_off(spark, count):
+    actors, directors = ([f"{role}{n}" for n in range(count)] for role in "AD")
+    films = [film(n, cast_names=actors[n], director=directors[n]) for n in range(count)]
+    films.append(film(-1, cast_names="|".join(actors), director="|".join(directors)))
+    assert actor_director_meetings(frame(spark, CATALOG, films), 2).count() == 2 * count
+
+
 def test_components_of_a_long_chain_a_crowd_and_loners(spark):
     chain = [(member + step, member) for member in range(200) for step in (0, 1)]
     crowd = [(member, -1) for member in range(1000, 1200)]
