@@ -81,8 +81,8 @@ def density_grid(films: DataFrame, budget_step: int = 5, revenue_step: int = 10)
     return (
         films.where(has_money_and_date())
         .groupBy(
-            (F.floor(F.col("budget_musd") / budget_step) * budget_step).alias("budget_from"),
-            (F.floor(F.col("revenue_musd") / revenue_step) * revenue_step).alias("revenue_from"),
+            _cell_start("budget_musd", budget_step).alias("budget_from"),
+            _cell_start("revenue_musd", revenue_step).alias("revenue_from"),
         )
         .agg(
             F.count("*").alias("films"),
@@ -121,3 +121,10 @@ def _shade(column: str) -> Column:
 def _is_among_first(points: DataFrame, measure: str, count: int) -> Column:
     first = points.orderBy(F.desc(measure), "id").limit(count)
     return F.array_contains(first.agg(F.collect_list("id")).scalar(), F.col("id"))
+
+
+def _cell_start(column: str, step: int) -> Column:
+    """The value rounded down to the step. Those beyond 64 bits count in the outermost cells."""
+    outermost = (2**63 - 1) // step
+    cell = F.floor(F.col(column) / step)
+    return F.greatest(F.least(cell, F.lit(outermost)), F.lit(-outermost)) * step

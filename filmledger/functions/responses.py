@@ -31,7 +31,12 @@ def not_found() -> Column:
 
 def retryable() -> Column:
     """Whether another attempt may help: no answer, the rate limit or a server error."""
-    return F.col("http_status").isNull() | rate_limited() | (F.col("http_status") >= 500)
+    return invites_retry(F.col("http_status"))
+
+
+def invites_retry(status: Column) -> Column:
+    """``retryable`` for any column of statuses."""
+    return status.isNull() | (status == RATE_LIMITED) | (status >= 500)
 
 
 def downloaded() -> Column:
@@ -44,9 +49,9 @@ def is_json_object(text: Column | str) -> Column:
     return _whole_object(text).isNotNull()
 
 
-def document_id(text: Column | str) -> Column:
-    """The integer ``id`` of a text that is one well-formed JSON object; null for any other text."""
-    return _whole_object(text, "id:bigint")["id"]
+def object_with_id(text: Column | str) -> Column:
+    """A struct with the integer ``id``, if any, of one well-formed JSON object; else null."""
+    return _whole_object(text, "id:bigint")
 
 
 def _whole_object(text: Column | str, *fields: str) -> Column:
@@ -54,14 +59,18 @@ def _whole_object(text: Column | str, *fields: str) -> Column:
 
     Spark's parsers stop after the first value and overlook what follows it. So the text is read as
     the first of two list entries: the parser reaches the second only if nothing stands between.
-    Other fields are checked and skipped rather than built, which is cheaper than parsing a film.
+    That entry holds a hash of the text, so the text cannot bring one of its own. Other fields are
+    checked and skipped rather than built, which is cheaper than parsing a film.
     """
-    framed = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":true}}]'))
-    entry = ",".join([*fields, f"{_END_MARK}:boolean"])
+    seal = F.xxhash64(text)
+    framed = F.concat(
+        F.lit("["), text, F.lit(f',{{"{_END_MARK}":'), seal.cast("string"), F.lit("}]")
+    )
+    entry = ",".join([*fields, f"{_END_MARK}:bigint"])
     parsed = F.from_json(framed, f"array<struct<{entry}>>", _STRICT_JSON)
 
     def first_of_two(entries: Column) -> Column:
-        is_whole = (F.array_size(entries) == 2) & F.get(entries, 1)[_END_MARK]
+        is_whole = (F.array_size(entries) == 2) & (F.get(entries, 1)[_END_MARK] == seal)
         return F.when(is_whole, F.get(entries, 0))
 
     # As the argument of a lambda the text is parsed once, however often the entries are used.

@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filmledger.functions.responses import document_id, is_json_object, parse_film, succeeded
+from filmledger.functions.responses import object_with_id, parse_film, succeeded
 from filmledger.operators.latest import latest_per_key
 from filmledger.schemas import FILM, RECORD_ORDER
+from filmledger.sources.scratch import materialize
 
 
 def readable_documents(responses: DataFrame) -> DataFrame:
@@ -14,12 +15,7 @@ def readable_documents(responses: DataFrame) -> DataFrame:
     The response's id becomes the ``record_id``. The bodies stay text, so that callers can choose
     among them first and pay for parsing only those they keep.
     """
-    stated_id = _once(document_id("body")).alias("id")
-    return (
-        responses.where(succeeded())
-        .select(F.col("response_id").alias("record_id"), "fetched_at", stated_id, "body")
-        .where(F.col("id").isNotNull() | is_json_object("body"))
-    )
+    return _judged(responses).where("is_readable").select("record_id", "fetched_at", "id", "body")
 
 
 def with_film_fields(documents: DataFrame) -> DataFrame:
@@ -43,10 +39,26 @@ def to_records(responses: DataFrame) -> DataFrame:
     return with_film_fields(latest_records(readable_documents(responses)))
 
 
-def unreadable_responses(responses: DataFrame) -> DataFrame:
-    """The distinct calls that reported success but whose body is not a JSON object."""
-    unreadable = responses.where(succeeded() & ~is_json_object("body"))
-    return unreadable.select("response_id", "movie_id", "fetched_at", "body").distinct()
+class SortedBodies:
+    """The successful responses, judged and reduced in one pass that feeds both of their uses.
+
+    What remains, each film's latest document and each unreadable body, is stored.
+    """
+
+    def __init__(self, responses: DataFrame) -> None:
+        unreadable = F.when(~F.col("is_readable"), F.col("record_id"))
+        keyed = _judged(responses).withColumn("unreadable", unreadable)
+        self._rows = materialize(latest_per_key(keyed, ["id", "unreadable"], RECORD_ORDER))
+
+    def records(self) -> DataFrame:
+        """The same rows as ``to_records``."""
+        documents = self._rows.where("is_readable")
+        return with_film_fields(documents.select("record_id", "fetched_at", "id", "body"))
+
+    def unreadable(self) -> DataFrame:
+        """The distinct calls that reported success but whose body is not a JSON object."""
+        calls = self._rows.where("NOT is_readable").withColumnRenamed("record_id", "response_id")
+        return calls.select("response_id", "movie_id", "fetched_at", "body")
 
 
 def latest_records(records: DataFrame) -> DataFrame:
@@ -80,6 +92,19 @@ def credit_values(field: str, lists: tuple[str, ...] = ("cast_raw", "crew_raw"))
     return F.concat(*(F.coalesce(f"{credits}.{field}", F.array()) for credits in lists))
 
 
+def _judged(responses: DataFrame) -> DataFrame:
+    """The successful calls, with whether the body ``is_readable`` and the ``id`` that it states."""
+    parsed = responses.where(succeeded()).withColumn("object", _once(object_with_id("body")))
+    return parsed.select(
+        F.col("response_id").alias("record_id"),
+        "movie_id",
+        "fetched_at",
+        F.isnotnull("object").alias("is_readable"),
+        "object.id",
+        "body",
+    )
+
+
 def _once(costly: Column) -> Column:
     """The value behind a generator, where Spark cannot copy its expression into later steps."""
     return F.explode(F.array(costly))

@@ -21,6 +21,8 @@ BODIES = [
     '{"id": 7}{"id": 8}',
     '{"id": 7},{"id": 8}',
     '{"id": 7}]',
+    '{"id":7},{"filmledger_end_of_body":true}] junk',
+    '{"id":7},{"filmledger_end_of_body":1}] junk',
     '{"id": 7,}',
     '{"id": 7, "genres": [1,,2]}',
     '{"id": 7, "title": "bad \\q escape"}',
@@ -82,6 +84,16 @@ def test_means_are_rounded_once_and_null_without_values(spark):
     assert evaluate(spark, "x double", [6.001, 6.002], means[0]) == [6.002]
 
 
+def test_absurdly_large_values_still_count(spark):
+    amount = exact.hundredths("x")
+    figures = exact.mean_score("x", 3), exact.total(amount), exact.rounded_mean(amount)
+    assert evaluate(spark, "x double", [1e20, 1e20, 1.0, 2.0], *figures) == [(5e19, 2e20, 5e19)]
+    columns = "revenue_musd double, budget_musd double"
+    assert evaluate(spark, columns, [(1e17, 2.0)], films.profit(), films.roi()) == [(1e17, 5e16)]
+    rows = [(1, -1e300), (2, 5.0), (3, 1e30), (4, 1.001e30)]
+    assert evaluate(spark, "id long, x double", rows, films.id_with_highest(amount)) == [4]
+
+
 def test_the_highest_amount_wins_whatever_the_ids(spark):
     def winner(*rows):
         highest = films.id_with_highest(F.col("amount"))
@@ -156,7 +168,7 @@ def test_only_a_whole_json_object_is_readable(spark):
         return body, True, document["id"] if isinstance(document.get("id"), int) else None
 
     bodies = [*BODIES, *damaged_bodies()]
-    checks = "body", responses.is_json_object("body"), responses.document_id("body")
+    checks = "body", responses.is_json_object("body"), responses.object_with_id("body")["id"]
     assert set(evaluate(spark, "body string", bodies, *checks)) == set(map(by_python, bodies))
     assert evaluate(spark, "body string", ['{"popularity": NaN}'], checks[1]) == [False]
 
