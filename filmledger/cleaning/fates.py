@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from filmledger.cleaning.films import assess
 from filmledger.functions import responses as call
-from filmledger.ingestion.records import to_records
+from filmledger.ingestion.records import SortedBodies
 
 
 def film_fates(requests: DataFrame, responses: DataFrame) -> DataFrame:
@@ -16,13 +16,16 @@ def film_fates(requests: DataFrame, responses: DataFrame) -> DataFrame:
     Otherwise it is the best answer that a call for the film got: ``other_film`` (a document with
     another id, or none), ``bad_body``, ``not_found``, ``failed`` or ``unanswered``.
     """
-    verdicts = assess(to_records(responses)).select(
+    bodies = SortedBodies(responses)
+    unreadable = bodies.unreadable().select("response_id", F.lit(True).alias("is_unreadable"))
+    calls = responses.join(unreadable, "response_id", "left")
+    verdicts = assess(bodies.records()).select(
         F.col("id").alias("movie_id"),
         "record_id",
         F.coalesce("flaw", F.lit("published")).alias("verdict"),
     )
     best_answer = (
-        F.when(F.bool_or(call.downloaded()), "other_film")
+        F.when(F.bool_or(call.succeeded() & F.isnull("is_unreadable")), "other_film")
         .when(F.bool_or(call.succeeded()), "bad_body")
         .when(F.bool_or(call.not_found()), "not_found")
         .otherwise("failed")
@@ -31,7 +34,7 @@ def film_fates(requests: DataFrame, responses: DataFrame) -> DataFrame:
     return (
         requests.groupBy("movie_id")
         .agg(F.count("*").alias("requests"))
-        .join(responses.groupBy("movie_id").agg(best_answer.alias("answer")), "movie_id", "left")
+        .join(calls.groupBy("movie_id").agg(best_answer.alias("answer")), "movie_id", "left")
         .join(verdicts, "movie_id", "left")
         .select("movie_id", "requests", fate.alias("fate"), "record_id")
     )

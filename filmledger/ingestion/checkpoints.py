@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from filmledger.functions.responses import succeeded
 from filmledger.ingestion.records import latest_records, readable_documents, with_film_fields
+from filmledger.operators.latest import latest_per_key
 from filmledger.schemas import RAW_RECORD, RECORD_ORDER
 from filmledger.sources.scratch import materialize
 from filmledger.sources.tables import StoredTable
@@ -19,8 +20,8 @@ log = logging.getLogger(__name__)
 def compact(checkpoint: StoredTable) -> DataFrame:
     """Replace the checkpoint by each film's latest record, and return it as stored.
 
-    Versions that this run wrote are cleared afterwards. What other runs left is only reported: it
-    may belong to a reader or writer that is still at work.
+    The older versions and stopped writes of this run are cleared afterwards. What other runs left
+    is only reported: it may belong to a reader or writer that is still at work.
     """
     compacted = checkpoint.replace(latest_records(checkpoint.read()))
     checkpoint.remove_own_unused_folders()
@@ -84,7 +85,7 @@ class DailyCheckpoints:
     def _load(self, responses: DataFrame, calls_per_day: dict[str, str]) -> None:
         days = list(calls_per_day)
         # Gathers each day in few files, while a very large day is still written by many tasks.
-        by_day = _last_documents(_fetched_on(responses, days)).hint("rebalance", "fetch_day")
+        by_day = last_documents(_fetched_on(responses, days)).hint("rebalance", "fetch_day")
         records = with_film_fields(by_day).select("fetch_day", "fetches", *RAW_RECORD.fieldNames())
         self.table.replace_parts(records, F.col("fetch_day"), days, notes=calls_per_day)
         log.info("loaded %d fetch days into %s", len(days), self.table.path)
@@ -104,15 +105,11 @@ def _fetched_on(responses: DataFrame, days: Sequence[str]) -> DataFrame:
     return responses.where(in_range & F.to_date("fetched_at").cast("string").isin(*days))
 
 
-def _last_documents(responses: DataFrame) -> DataFrame:
+def last_documents(responses: DataFrame) -> DataFrame:
     """Each film's last document of every fetch day, and the number of its ``fetches`` that day."""
-    return (
-        readable_documents(responses)
-        .where(F.col("id").isNotNull())
-        .groupBy(F.to_date("fetched_at").alias("fetch_day"), "id")
-        .agg(
-            F.max(F.struct(*RECORD_ORDER, "body")).alias("last"),
-            F.count_distinct("record_id").alias("fetches"),
-        )
-        .select("fetch_day", "fetches", "last.*")
-    )
+    film_day = ["fetch_day", "id"]
+    documents = readable_documents(responses).dropna(subset="id")
+    documents = documents.withColumn("fetch_day", F.to_date("fetched_at"))
+    # Beside the bodies, a distinct count would have every one of them shuffled by its record.
+    fetches = documents.groupBy(*film_day).agg(F.count_distinct("record_id").alias("fetches"))
+    return latest_per_key(documents, film_day, RECORD_ORDER).join(fetches, film_day)

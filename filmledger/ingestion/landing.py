@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from filmledger.functions.responses import is_json_object, succeeded
 from filmledger.ingestion.records import with_film_fields
+from filmledger.sources.scratch import materialize
 from filmledger.sources.tables import StoredTable
 
 _ENVELOPE = "response_id bigint, body string"
@@ -31,9 +32,9 @@ def land_bodies(responses: DataFrame, folder: str) -> None:
 
 def load_landed(spark: SparkSession, folder: str, quarantine: StoredTable) -> LandedDocuments:
     """Read the landed films with the fixed schema, and put all other documents in quarantine."""
-    landed = spark.read.schema(_ENVELOPE).json(folder)
-    readable = is_json_object("body")
+    landed = spark.read.schema(_ENVELOPE).json(folder).dropDuplicates(["response_id"])
+    judged = materialize(landed.withColumn("is_readable", is_json_object("body")))
     return LandedDocuments(
-        films=with_film_fields(landed.where(readable).dropDuplicates(["response_id"])),
-        unreadable=quarantine.replace(landed.where(~readable).distinct()),
+        films=with_film_fields(judged.where("is_readable").select(*landed.columns)),
+        unreadable=quarantine.replace(judged.where("NOT is_readable").select(*landed.columns)),
     )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from filmledger.operators.skew import salted_join
 from filmledger.operators.top import first_rows_per_group
 from filmledger.search.films import mentions
+from filmledger.sources.scratch import keeps_only_its_result, materialize
 
 BROADCAST_BYTES = 16 * 1024 * 1024
 
@@ -29,6 +30,7 @@ _COLUMNS = tuple(dict.fromkeys(_TERM_COLUMNS.values()))
 _FRAGMENT_BYTES = (8, 4, 2, 1, 0)
 
 
+@keeps_only_its_result
 def first_results(
     searches: DataFrame, films: DataFrame, length: int = 20, broadcast_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:
@@ -36,17 +38,16 @@ def first_results(
 
     Films come shortest first if ``sort_by`` is ``runtime``, and otherwise best rated first.
     """
-    found = _matches(searches, films, broadcast_bytes)
+    shown = ["id", "title", "vote_average", "runtime"]
+    matches = _matches(searches, films, broadcast_bytes)
+    found = materialize(matches.select("search_id", "sort_by", *shown))
     by_runtime = F.col("sort_by").eqNullSafe("runtime")
     order = [
         F.when(by_runtime, F.col("runtime")).asc_nulls_first(),
         F.when(~by_runtime, F.col("vote_average")).desc_nulls_last(),
         "id",
     ]
-    shown = ["id", "title", "vote_average", "runtime"]
-    first = first_rows_per_group(
-        found.select("search_id", "sort_by", *shown), ["search_id"], order, length
-    )
+    first = first_rows_per_group(found, ["search_id"], order, length)
     counts = found.groupBy("search_id").agg(F.count("*").alias("matches"))
     return first.join(counts, "search_id").select("search_id", "position", *shown, "matches")
 

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from filmledger.cleaning.films import assess, publishable
 from filmledger.functions.responses import succeeded
-from filmledger.ingestion.records import latest_records, to_records, unreadable_responses
+from filmledger.ingestion.records import SortedBodies, latest_records
 from filmledger.rankings.boards import BOARD_COLUMNS, keep_leaders, rank_on_boards
+from filmledger.sources.scratch import Workspace
 from filmledger.streaming.job import StreamJob
 from filmledger.streaming.keyed import KeyedTable
 
@@ -24,8 +25,10 @@ class IngestStream(StreamJob):
         return responses.where(succeeded()).select(*needed)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._records.update(to_records(batch).where(F.col("id").isNotNull()), batch_id)
-        self.unreadable.update(unreadable_responses(batch), batch_id)
+        with Workspace(self._spark):
+            bodies = SortedBodies(batch)
+            self._records.update(bodies.records().dropna(subset="id"), batch_id, is_merged=True)
+            self.unreadable.update(bodies.unreadable(), batch_id, is_merged=True)
 
     def result(self) -> DataFrame:
         return self._records.read()

@@ -5,7 +5,8 @@ import re
 import pytest
 
 from filmledger.cleaning.films import clean
-from filmledger.ingestion.records import to_records
+from filmledger.ingestion.checkpoints import last_documents
+from filmledger.ingestion.records import SortedBodies, to_records
 from filmledger.rankings.boards import rank_on_boards
 from filmledger.sources.inputs import CATALOG, RAW_MOVIES, RESPONSES
 from tests.compare import QUERIES
@@ -40,6 +41,20 @@ def test_only_the_latest_documents_are_shuffled_and_parsed(spark, data_dir, plan
     assert "backdrop_path" not in before and after.count("from_json") == 1
 
 
+def test_records_and_quarantine_do_not_judge_the_bodies_again(spark, data_dir, plan):
+    bodies = SortedBodies(RESPONSES.read(spark, data_dir))
+    assert plan(bodies.records()).count("from_json") == 1
+    for rows in (bodies.records(), bodies.unreadable()):
+        assert not re.search("fetch_responses|end_of_body|Exchange", plan(rows))
+
+
+def test_the_daily_backfill_shuffles_no_body_by_its_record(spark, data_dir, plan):
+    steps = plan(last_documents(RESPONSES.read(spark, data_dir))).splitlines()
+    inputs = {step: below for step, below in zip(steps, steps[1:]) if "Exchange hash" in step}
+    with_bodies = [step for step, below in inputs.items() if "body" in below]
+    assert len(with_bodies) == 1 and "record_id" not in with_bodies[0]
+
+
 def test_cleaning_reads_only_names_and_jobs_of_credits_and_shuffles_once(spark, data_dir, plan):
     records = RAW_MOVIES.read(spark, data_dir)
     cleaning = plan(clean(records))
