@@ -52,7 +52,10 @@ def _parser() -> ArgumentParser:
 
     fetch = add(commands.fetch, reads_data=True)
     fetch.add_argument("--ids", type=int, nargs="+", help="films to add to the requests first")
-    add(commands.run, reads_data=True, rows=200)
+    source = add(commands.run, rows=200).add_mutually_exclusive_group()
+    source.add_argument("--data", help="a data folder whose log of responses is the input")
+    source.add_argument("--requests", metavar="DATA", help="a data folder whose requests to fetch")
+    source.add_argument("--ids", type=int, nargs="+", help="films to fetch")
     add(commands.ingest, reads_data=True)
     for stage in (commands.clean, commands.rank, commands.analyse, commands.chart):
         add(stage)
@@ -61,6 +64,9 @@ def _parser() -> ArgumentParser:
     add(commands.compact)
     backfill = add(commands.backfill, reads_data=True)
     backfill.add_argument("--days", type=date.fromisoformat, nargs="+", help="reload just these")
+    export = add(commands.export)
+    export.add_argument("table", help="the folder of a stored table")
+    export.add_argument("--to", help="another folder to publish in")
     add(commands.folders).add_argument("table", help="the folder of a stored table")
 
     subparsers.add_parser("list", help="Name all queries and say what they do.")

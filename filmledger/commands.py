@@ -1,7 +1,7 @@
 """What each command does. A command returns the tables to show; its docstring is its help."""
 
 from argparse import Namespace
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import replace
 from functools import partial
 
@@ -11,8 +11,9 @@ from filmledger.ingestion import audit, checkpoints, fetching
 from filmledger.plans.job import CatalogJob
 from filmledger.rankings.boards import BOARD_COLUMNS, KPI_BOARDS
 from filmledger.registry import named_queries
-from filmledger.settings import Settings
+from filmledger.settings import Settings, SettingsError
 from filmledger.sources.inputs import REQUESTS, RESPONSES
+from filmledger.sources.plain import PlainTable
 from filmledger.sources.service import fetch_films, http_transport
 from filmledger.sources.tables import StoredTable
 
@@ -23,16 +24,23 @@ def fetch(spark: SparkSession, settings: Settings, arguments: Namespace) -> Tabl
     """Fetch the requested films that no answer has settled yet, and add the calls to the log."""
     if arguments.ids:
         fetching.request_films(spark, arguments.data, arguments.ids)
-    transport = http_transport(settings.service)
-    fetch_step = partial(fetch_films, transport=transport, service=settings.service)
-    fetching.fetch_open_requests(spark, arguments.data, fetch_step)
+    fetching.fetch_open_requests(spark, arguments.data, _from_service(settings))
     logged = (table.read_or_empty(spark, arguments.data) for table in (REQUESTS, RESPONSES))
     return {"batch_yield": audit.batch_yield(*logged).orderBy("batch_id", ascending=False)}
 
 
 def run(spark: SparkSession, settings: Settings, arguments: Namespace) -> Tables:
-    """Run all five stages on the log of responses."""
-    return {"digest": CatalogJob(spark, settings).run(RESPONSES.read(spark, arguments.data))}
+    """Run all five stages, on films that are fetched first or on the log of responses."""
+    job, film_ids = CatalogJob(spark, settings), arguments.ids or settings.run.film_ids
+    if arguments.data:
+        return {"digest": job.run(RESPONSES.read(spark, arguments.data))}
+    if arguments.requests:
+        requests = REQUESTS.read(spark, arguments.requests)
+    elif film_ids:
+        requests = fetching.requests_for(spark, film_ids)
+    else:
+        raise SettingsError("give --data, --requests or --ids, or set run.film_ids")
+    return {"digest": job.fetch_and_run(requests, _from_service(settings))}
 
 
 def ingest(spark: SparkSession, settings: Settings, arguments: Namespace) -> Tables:
@@ -87,9 +95,10 @@ def backfill(spark: SparkSession, settings: Settings, arguments: Namespace) -> T
 
 
 def stream(spark: SparkSession, settings: Settings, arguments: Namespace) -> Tables:
-    """Run a streaming query on the files that have arrived since its last run."""
+    """Run a streaming query on the files that have arrived since its last run, and publish it."""
     folder = f"{settings.storage.output}/streams/{arguments.name}"
-    return {arguments.name: named_queries()[arguments.name](spark, arguments.data, folder=folder)}
+    result = named_queries()[arguments.name](spark, arguments.data, folder=folder)
+    return {arguments.name: PlainTable(spark, folder).replace(result)}
 
 
 def query(spark: SparkSession, _: Settings, arguments: Namespace) -> Tables:
@@ -101,6 +110,12 @@ def query(spark: SparkSession, _: Settings, arguments: Namespace) -> Tables:
     return {arguments.name: result}
 
 
+def export(spark: SparkSession, _: Settings, arguments: Namespace) -> Tables:
+    """Publish the current rows of a stored table as plain Parquet."""
+    StoredTable(spark, arguments.table).export(arguments.to)
+    return {}
+
+
 def folders(spark: SparkSession, _: Settings, arguments: Namespace) -> Tables:
     """Name the Parquet folders that make up a stored table, and those that can be cleared."""
     table = StoredTable(spark, arguments.table)
@@ -110,6 +125,12 @@ def folders(spark: SparkSession, _: Settings, arguments: Namespace) -> Tables:
     return {}
 
 
+def _from_service(settings: Settings) -> Callable[[DataFrame], DataFrame]:
+    return partial(
+        fetch_films, transport=http_transport(settings.service), service=settings.service
+    )
+
+
 def _storing(settings: Settings) -> Settings:
     """A stage that runs alone has to store its result, or its work would be lost."""
     return replace(settings, run=replace(settings.run, store_raw=True, store_cleaned=True))

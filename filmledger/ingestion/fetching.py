@@ -16,16 +16,21 @@ from filmledger.sources.scratch import materialize
 log = logging.getLogger(__name__)
 
 
+def requests_for(
+    spark: SparkSession, movie_ids: Sequence[int], batch_id: int = 1, first_request_id: int = 1
+) -> DataFrame:
+    """The films as one batch of requests that is due now."""
+    now = datetime.now(UTC).replace(tzinfo=None)
+    numbered = enumerate(movie_ids, start=first_request_id)
+    entries = [(request_id, batch_id, movie_id, now) for request_id, movie_id in numbered]
+    return spark.createDataFrame(entries, REQUESTS.schema)
+
+
 def request_films(spark: SparkSession, data_dir: str, movie_ids: Sequence[int]) -> None:
     """Add the films to the requests as one new batch that is due now."""
     last_ids = (F.zeroifnull(F.max(name)) for name in ("request_id", "batch_id"))
     last_request, last_batch = REQUESTS.read_or_empty(spark, data_dir).agg(*last_ids).first()
-    now = datetime.now(UTC).replace(tzinfo=None)
-    entries = [
-        (request_id, last_batch + 1, movie_id, now)
-        for request_id, movie_id in enumerate(movie_ids, start=last_request + 1)
-    ]
-    REQUESTS.append(spark.createDataFrame(entries, REQUESTS.schema), data_dir)
+    REQUESTS.append(requests_for(spark, movie_ids, last_batch + 1, last_request + 1), data_dir)
 
 
 def fetch_open_requests(

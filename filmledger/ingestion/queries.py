@@ -5,10 +5,16 @@ from pyspark.sql import functions as F
 
 from filmledger.ingestion import audit, checkpoints, drift, landing
 from filmledger.ingestion.records import latest_records, to_records, with_outline
-from filmledger.sources.inputs import RAW_MOVIES, REQUESTS, RESPONSES
+from filmledger.ingestion.replies import fetch_from_replies
+from filmledger.sources.inputs import RAW_MOVIES, REPLIES, REQUESTS, RESPONSES
 from filmledger.sources.scratch import new_work_folder, new_work_table
 
 
+def fetch_movies_from_service(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calls that fetch every listed film, with the service's replies as its answers."""
+    return fetch_from_replies(REQUESTS.read(spark, data_dir), REPLIES.read(spark, data_dir))
+
+
 def request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of every requested film under the skip and retry rules."""
     return audit.request_outcomes(REQUESTS.read(spark, data_dir), RESPONSES.read(spark, data_dir))

@@ -4,7 +4,8 @@ import logging
 import time
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +13,9 @@ from pyspark.sql import functions as F
 from filmledger.charts.tables import bar_orders, chart_tables
 from filmledger.cleaning.films import clean
 from filmledger.cleaning.refresh import merge_records
+from filmledger.functions.responses import succeeded
 from filmledger.ingestion.checkpoints import upsert
-from filmledger.ingestion.records import to_records, unreadable_responses
+from filmledger.ingestion.records import SortedBodies, to_records
 from filmledger.plans.analyses import (
     DIGEST_SCHEMA,
     analyses,
@@ -23,8 +25,10 @@ from filmledger.plans.analyses import (
 )
 from filmledger.quality.profile import log_commonest_values
 from filmledger.rankings.boards import KPI_BOARDS, Board, rank_on_boards
-from filmledger.settings import Settings
+from filmledger.settings import Settings, SettingsError
+from filmledger.sources.plain import PlainTable
 from filmledger.sources.publish import publish, side_by_side
+from filmledger.sources.scratch import Workspace, is_shared
 from filmledger.sources.tables import MissingTableError, StoredTable
 
 log = logging.getLogger(__name__)
@@ -38,21 +42,22 @@ _UNREAD = (
     "production_countries",
     "spoken_languages",
 )
+_RUN_COUNTS = ("requested", "downloaded", "raw_records", "cleaned")
 
 
 @dataclass(frozen=True)
 class StoredBoards:
     """The result of the ranking stage, with each board in a folder of its own."""
 
-    table: StoredTable
+    rows: DataFrame
 
     def all(self) -> DataFrame:
         """The rows of all boards."""
-        return self.table.read()
+        return self.rows
 
     def board(self, name: str) -> DataFrame:
         """One board, from its first place to its last."""
-        return self.table.read([name]).orderBy("position")
+        return self.rows.where(F.col("kpi") == name).orderBy("position")
 
 
 class CatalogJob:
@@ -64,6 +69,9 @@ class CatalogJob:
     """
 
     def __init__(self, spark: SparkSession, settings: Settings) -> None:
+        for name, folder in asdict(settings.storage).items():
+            if not is_shared(spark, folder):
+                raise SettingsError(f"storage.{name} is a local path; a cluster needs a URL")
         self._spark = spark
         self._settings = settings
         self._output = settings.storage.output
@@ -71,40 +79,47 @@ class CatalogJob:
         self.unreadable = StoredTable(spark, f"{settings.storage.raw}/unreadable_responses")
         self.cleaned = StoredTable(spark, f"{settings.storage.cleaned}/movies")
 
-    def run(self, responses: DataFrame) -> DataFrame:
+    def run(self, responses: DataFrame, boards: Sequence[Board] = KPI_BOARDS) -> DataFrame:
         """Run all stages in order, and return a digest of the boards and analyses.
 
         If the responses hold no record, the run ends there with an empty digest: it neither
         analyses the older checkpoint nor replaces the earlier results.
         """
-        with ExitStack() as caches:
+        return _in_order(self._run(responses, boards).digest)
 
-            def cached(rows: DataFrame) -> DataFrame:
-                caches.callback(rows.persist().unpersist)
-                rows.count()
-                return rows
+    def fetch_and_run(
+        self,
+        requests: DataFrame,
+        fetch: Callable[[DataFrame], DataFrame],
+        boards: Sequence[Board] = KPI_BOARDS,
+    ) -> DataFrame:
+        """Fetch the requests once, run all stages on their calls, and publish the raw checkpoint.
 
-            records = self.ingest(responses)
-            if not self._settings.run.store_raw:
-                records = cached(records)
-            if records.isEmpty():
-                return self._spark.createDataFrame([], DIGEST_SCHEMA)
-            films = self._clean(
-                records, ids_are_unique=True, unless_stored=lambda rows: cached(rows.drop(*_UNREAD))
-            )
-            boards, results = self.rank(films), self.analyse(films)
-            self.chart(films)
-        # The digest has a few rows per section, however large the catalogue is.
-        digest = digest_of_boards(boards.all()).union(digest_of_analyses(results))
-        return digest.coalesce(1).sortWithinPartitions("section", "position")
+        Of several records of a film, that of the latest request counts. The digest has a further
+        section, ``run_counts``, which says how many films each step passed on.
+        """
+        with Workspace(self._spark) as work:
+            with _stage("fetch"):
+                delivered = work.store(_deliveries(requests, fetch(requests)))
+            digest, records, films = self._run(delivered, boards)
+            downloaded = delivered.count() - self.unreadable.read().count()
+        if records and self._settings.run.store_raw:
+            self.raw.export()
+        counts = zip(_RUN_COUNTS, (requests.count(), downloaded, records, films))
+        rows = [
+            ("run_counts", n, label, float(count)) for n, (label, count) in enumerate(counts, 1)
+        ]
+        return _in_order(digest.union(self._spark.createDataFrame(rows, DIGEST_SCHEMA)))
 
     def ingest(self, responses: DataFrame) -> DataFrame:
         """Make one raw record per film of the responses, and set unreadable ones aside."""
-        with _stage("ingest"):
+        with _stage("ingest"), Workspace(self._spark) as work:
+            bodies = SortedBodies(responses)
+            keep = self._checkpoint if self._settings.run.store_raw else work.keep
             records, _ = side_by_side(
                 self._spark,
-                lambda: self._checkpoint(to_records(responses)),
-                lambda: self._set_aside(unreadable_responses(responses)),
+                lambda: keep(bodies.records()),
+                lambda: self._set_aside(bodies.unreadable()),
             )
             return records
 
@@ -119,9 +134,9 @@ class CatalogJob:
         """Store the top and bottom boards."""
         with _stage("rank"):
             ranked = rank_on_boards(self._films(films), boards, self._settings.run.board_length)
-            table = StoredTable(self._spark, f"{self._output}/rankings")
-            table.replace_parts(ranked, F.col("kpi"), names=table.parts(), order=["position"])
-            return StoredBoards(table)
+            table = PlainTable(self._spark, f"{self._output}/rankings")
+            in_order = ranked.sortWithinPartitions("kpi", "position")
+            return StoredBoards(table.replace(in_order, partition_by=["kpi"]))
 
     def analyse(self, films: DataFrame | None = None) -> dict[str, DataFrame]:
         """Store the two searches and the three rollups, each in full."""
@@ -147,6 +162,25 @@ class CatalogJob:
             fresh = raw.where(F.col("action").isin("inserted", "updated"))
             return {"raw": raw, "cleaned": merge_records(self.cleaned, fresh)}
 
+    def _run(self, responses: DataFrame, boards: Sequence[Board]) -> "_Outcome":
+        with Workspace(self._spark), ExitStack() as caches:
+
+            def cached(rows: DataFrame) -> DataFrame:
+                caches.callback(rows.persist().unpersist)
+                rows.count()
+                return rows
+
+            records = self.ingest(responses)
+            if not (record_count := records.count()):
+                return _Outcome(self._spark.createDataFrame([], DIGEST_SCHEMA), 0, 0)
+            films = self._clean(
+                records, ids_are_unique=True, unless_stored=lambda rows: cached(rows.drop(*_UNREAD))
+            )
+            ranked, results = self.rank(films, boards), self.analyse(films)
+            self.chart(films)
+            digest = digest_of_boards(ranked.all()).union(digest_of_analyses(results))
+            return _Outcome(digest, record_count, films.count())
+
     def _clean(
         self,
         records: DataFrame,
@@ -163,9 +197,8 @@ class CatalogJob:
             return films
 
     def _checkpoint(self, records: DataFrame) -> DataFrame:
-        if not self._settings.run.store_raw:
-            return records
         if self.raw.replace_unless_empty(records):
+            self.raw.remove_own_unused_folders()
             return self.raw.read()
         log.warning("the responses hold no film; %s is left as it was", self.raw.path)
         return records.limit(0)
@@ -180,6 +213,30 @@ class CatalogJob:
         return _stored(self.cleaned, "the clean stage with run.store_cleaned")
 
 
+class _Outcome(NamedTuple):
+    digest: DataFrame
+    records: int
+    films: int
+
+
+def _in_order(digest: DataFrame) -> DataFrame:
+    # The digest has a few rows per section, however large the catalogue is.
+    return digest.coalesce(1).sortWithinPartitions("section", "position")
+
+
+def _deliveries(requests: DataFrame, calls: DataFrame) -> DataFrame:
+    """Each request's successful call as a response, with the id and the time of its request."""
+    if "requested_at" not in calls.columns:
+        calls = calls.join(requests.select("request_id", "requested_at"), "request_id")
+    return calls.where(succeeded()).select(
+        F.col("request_id").alias("response_id"),
+        F.col("requested_at").alias("fetched_at"),
+        "movie_id",
+        "http_status",
+        "body",
+    )
+
+
 def _stored(table: StoredTable, writer: str) -> DataFrame:
     if not table.exists():
         raise MissingTableError(f"no complete table is stored in {table.path}; run {writer} first")

@@ -1,14 +1,17 @@
 """The batch job and its stages as queries over a data folder. Each works in a new work folder."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from filmledger.charts.tables import marks
 from filmledger.ingestion.records import with_outline
+from filmledger.ingestion.replies import fetch_from_replies
 from filmledger.plans.analyses import digest_of_analyses
 from filmledger.plans.job import CatalogJob
 from filmledger.rankings.boards import BOARD_COLUMNS
 from filmledger.settings import RunSettings, Settings, StorageSettings
-from filmledger.sources.inputs import CATALOG, RAW_MOVIES, RESPONSES
+from filmledger.sources.inputs import CATALOG, RAW_MOVIES, REPLIES, REQUESTS, RESPONSES
 from filmledger.sources.scratch import new_work_folder
 
 
@@ -17,6 +20,13 @@ def full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return CatalogJob(spark, _new_settings(spark)).run(RESPONSES.read(spark, data_dir))
 
 
+def run_from_film_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch the requested films from the service's replies, then run the whole job on them."""
+    fetch = partial(fetch_from_replies, replies=REPLIES.read(spark, data_dir))
+    job = CatalogJob(spark, _new_settings(spark))
+    return job.fetch_and_run(REQUESTS.read(spark, data_dir), fetch)
+
+
 def ingest_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fetched responses as a typed, nested checkpoint with one record per film."""
     records = CatalogJob(spark, _new_settings(spark)).ingest(RESPONSES.read(spark, data_dir))

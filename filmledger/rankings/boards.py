@@ -18,9 +18,9 @@ BOARD_LENGTH = 5
 BOARD_COLUMNS = ("kpi", "rank", "id", "title", "release_date", "value")
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Board:
-    """A ranking by one column, among the films that meet a condition written in SQL.
+    """A ranking by one column, among the films that meet a condition, as SQL or as a column.
 
     Both may use ``profit_musd`` and ``roi`` besides the catalogue's columns.
     """
@@ -28,7 +28,7 @@ class Board:
     name: str
     measure: str
     ascending: bool = False
-    condition: str = "true"
+    condition: Column | str = "true"
 
 
 # A tiny budget makes any return look huge, and a handful of votes makes any rating extreme.
@@ -100,6 +100,7 @@ def rank_within_genres(
 
 
 def _entry(board: Board) -> Column:
-    value = F.when(F.expr(board.condition), F.col(board.measure).cast("double"))
+    condition = F.expr(board.condition) if isinstance(board.condition, str) else board.condition
+    value = F.when(condition, F.col(board.measure).cast("double"))
     standing = (value if board.ascending else -value).alias("standing")
     return F.struct(F.lit(board.name).alias("kpi"), value.alias("value"), standing)

@@ -141,3 +141,8 @@ SAVED_SEARCH = _struct(
     search_id=_LONG, genre_a=_TEXT, genre_b=_TEXT, actor=_TEXT, director=_TEXT, sort_by=_TEXT
 )
 """The terms of one user's search; a null term sets no condition."""
+
+REPLY = _struct(
+    reply_id=_LONG, movie_id=_LONG, attempt=_INT, delay_ms=_INT, http_status=_INT, body=_TEXT
+)
+"""What the service would say to one attempt at one film."""

@@ -102,6 +102,11 @@ class Caller:
                 return
 
 
+def least_wait(attempt: int) -> float:
+    """The seconds to wait after a failed attempt; they double with each one, up to a limit."""
+    return min(_FIRST_WAIT_SECONDS * 2 ** (attempt - 1), _LONGEST_WAIT_SECONDS)
+
+
 def _wait(attempt: int) -> float:
-    """Doubles with each attempt; the random part keeps callers from coming back all at once."""
-    return min(_FIRST_WAIT_SECONDS * 2 ** (attempt - 1) + random.random(), _LONGEST_WAIT_SECONDS)
+    """The random part keeps callers from coming back all at once."""
+    return min(least_wait(attempt) + random.random(), _LONGEST_WAIT_SECONDS)

@@ -1,4 +1,4 @@
-"""The five input tables, each a Parquet file or folder ``<name>.parquet`` in one data folder."""
+"""The input tables, each a Parquet file or folder ``<name>.parquet`` in one data folder."""
 
 from dataclasses import dataclass
 
@@ -58,4 +58,6 @@ RESPONSES = InputTable("fetch_responses", schemas.RESPONSE)
 RAW_MOVIES = InputTable("raw_movies", schemas.RAW_RECORD)
 CATALOG = InputTable("movie_catalog", schemas.CATALOG)
 SAVED_SEARCHES = InputTable("saved_searches", schemas.SAVED_SEARCH)
-TABLES = (REQUESTS, RESPONSES, RAW_MOVIES, CATALOG, SAVED_SEARCHES)
+REPLIES = InputTable("service_replies", schemas.REPLY)
+ARCHIVE = InputTable("archive_catalog", schemas.CATALOG)
+TABLES = (REQUESTS, RESPONSES, RAW_MOVIES, CATALOG, SAVED_SEARCHES, REPLIES, ARCHIVE)

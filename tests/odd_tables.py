@@ -28,7 +28,7 @@ _HOT_ID = 2**40
 
 
 def odd_tables(seed: int = 0) -> dict[inputs.InputTable, list[dict]]:
-    """The rows of all five tables, in no particular order."""
+    """The rows of all tables, in no particular order."""
     random = Random(seed)
     requests = [_request(random, number) for number in range(150)]
     calls = [call for entry in requests for call in _calls(random, entry)]
@@ -39,6 +39,8 @@ def odd_tables(seed: int = 0) -> dict[inputs.InputTable, list[dict]]:
         inputs.RAW_MOVIES: _with_copies(random, records),
         inputs.CATALOG: [_film(random, number) for number in random.sample(range(-10, 150), 160)],
         inputs.SAVED_SEARCHES: [_search(random, number) for number in range(120)],
+        inputs.REPLIES: [_reply(random, number) for number in range(400)],
+        inputs.ARCHIVE: [_film(random, number) for number in range(60)],
     }
 
 
@@ -137,6 +139,17 @@ def _calls(random: Random, entry: dict) -> list[dict]:
     return calls
 
 
+def _reply(random: Random, number: int) -> dict:
+    return {
+        "reply_id": -number,
+        "movie_id": _film_id(random),
+        "attempt": random.choice([1, 1, 2, 3, 4]),
+        "delay_ms": random.choice([12, 950, 10_000, 10_001, None]),
+        "http_status": random.choice(_STATUSES),
+        "body": _body(random),
+    }
+
+
 def _body(random: Random) -> str | None:
     if random.random() < 0.2:
         return random.choice(_UNREADABLE)

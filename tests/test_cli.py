@@ -2,14 +2,19 @@
 
 import json
 import logging
+import re
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
+from filmledger import commands
 from filmledger.cli import main
 from filmledger.registry import named_queries
+from filmledger.sources.client import Answer
 from filmledger.sources.inputs import RESPONSES
+from filmledger.sources.service import fetch_films
 from filmledger.sources.tables import StoredTable
 from tests.rows import at, body, deliver, named, response, tuples
 
@@ -46,12 +51,34 @@ def test_the_stages_run_one_by_one_and_leave_plain_parquet(command, tmp_path):
         assert json.loads(log.splitlines()[-1])["message"].startswith(f"stage {stage[0]} took")
 
     def stored(table, column):
-        state, folder = command("folders", tmp_path / "output" / table)[1].split()
-        assert state == "current"
-        return pq.read_table(folder)[column].to_pylist()
-
-    assert stored("analyses/search_actor_and_director", "id") == [1]
-    assert stored("charts/roi_by_genre", "mean_roi") == [2.5]
+        return pq.read_table(tmp_path / table / "current")[column].to_pylist()
+
+    assert stored("output/analyses/search_actor_and_director", "id") == [1]
+    assert stored("output/charts/roi_by_genre", "mean_roi") == [2.5]
+    assert len(set(stored("output/rankings", "kpi"))) == 10
+    assert command("export", tmp_path / "cleaned" / "movies")[0] == 0
+    assert sorted(stored("cleaned/movies", "id")) == [1, 2]
+
+
+def test_one_command_goes_from_film_ids_to_results(command, tmp_path, monkeypatch):
+    document = body(1)
+
+    # A made-up service: film 1 is rate-limited once, and film 2 does not exist.
+    def service(listed, attempt):
+        statuses = {1: [429, 200], 2: [404]}[listed["movie_id"]]
+        return Answer(statuses[attempt - 1], document)
+
+    monkeypatch.setattr(commands, "http_transport", lambda _: service)
+    monkeypatch.setattr(commands, "fetch_films", partial(fetch_films, sleep=lambda seconds: None))
+    assert command("run")[0] == 2
+    status, output, _ = command("run", "--ids", 1, 2, 1)
+    counts = re.findall(r"run_counts.*\|\s*(\d+)\.0\|", output)
+    assert (status, counts) == (0, ["3", "2", "1", "1"])
+
+    monkeypatch.setenv("FILMLEDGER_RUN_FILM_IDS", "[2]")
+    status, output, _ = command("run")
+    assert status == 0 and "highest_revenue" not in output
+    assert pq.read_table(tmp_path / "raw" / "movies" / "current")["id"].to_pylist() == [1]
 
 
 def test_a_refresh_adds_and_withdraws_films_but_ignores_stale_responses(spark, command, tmp_path):

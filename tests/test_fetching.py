@@ -4,6 +4,7 @@ import io
 import json
 from collections import Counter
 from functools import partial
+from operator import itemgetter
 from types import SimpleNamespace
 from urllib.error import HTTPError, URLError
 from urllib.response import addinfourl
@@ -12,12 +13,13 @@ import pytest
 from pyspark import TaskContext
 
 from filmledger.ingestion.fetching import fetch_open_requests, request_films
+from filmledger.ingestion.queries import fetch_movies_from_service
 from filmledger.ingestion.records import to_records
 from filmledger.sources import client
 from filmledger.sources.client import Answer, Caller, HttpTransport
-from filmledger.sources.inputs import REQUESTS, RESPONSES
+from filmledger.sources.inputs import REPLIES, REQUESTS, RESPONSES
 from filmledger.sources.service import fetch_films
-from tests.rows import frame, request, tuples, values
+from tests.rows import frame, request, stored_rows, tuples, values
 
 
 def call(statuses, seconds_between_calls=0.0, max_attempts=3):
@@ -105,3 +107,22 @@ def test_a_second_run_asks_only_for_the_films_that_are_still_open(spark, tmp_pat
     logged = RESPONSES.read(spark, str(tmp_path))
     assert Counter(values(logged, "movie_id")) == {1: 1, 2: 1, 3: 4}
     assert tuples(to_records(logged), "id") == [(1,), (3,)]
+
+
+def test_fetching_from_replies_makes_the_calls_that_the_client_would(spark, odd_dir):
+    latest_first = sorted(stored_rows(odd_dir, REPLIES), key=lambda reply: -reply["reply_id"])
+    replies = {(reply["movie_id"], reply["attempt"]): reply for reply in latest_first}
+
+    def service(listed, attempt):
+        reply = replies.get((listed["movie_id"], attempt), {"http_status": 404})
+        is_lost = (reply.get("delay_ms") or 0) > 10_000 or reply["http_status"] is None
+        return Answer(None) if is_lost else Answer(reply["http_status"], reply.get("body"))
+
+    caller, columns = Caller(service, 3, 0, lambda _: None), [
+        "request_id", "attempt", "http_status"
+    ]
+    made = [entry for listed in stored_rows(odd_dir, REQUESTS) for entry in caller.attempts(listed)]
+    calls = fetch_movies_from_service(spark, odd_dir)
+    assert tuples(calls, *columns, "body") == sorted(map(itemgetter(*columns, "body"), made))
+    assert set(tuples(calls, "attempt", "waited_seconds")) == {(1, 0.0), (2, 1.0), (3, 2.0)}
+    assert set(values(calls, "connection")) == set(range(15))

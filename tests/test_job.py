@@ -5,6 +5,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from filmledger.plans.job import CatalogJob
 from filmledger.rankings.boards import Board
@@ -33,7 +34,7 @@ def test_a_run_without_records_leaves_the_old_checkpoint_alone_and_unread(spark,
 def test_a_failed_stage_stops_the_run_and_frees_its_caches(spark, tmp_path, monkeypatch, caplog):
     job, seen = job_in(spark, tmp_path, store_raw=False), []
 
-    def fail(films):
+    def fail(films, boards):
         seen.append((films, films.storageLevel.useMemory))
         raise OSError("disk full")
 
@@ -68,6 +69,19 @@ def test_boards_are_parameters_and_a_rerun_replaces_the_earlier_ones(spark, tmp_
     assert boards.board("longest").collect() == []
 
 
+def test_a_run_survives_absurd_values_and_takes_a_column_as_a_boards_condition(spark, tmp_path):
+    absurd = {"popularity": 1e20, "vote_average": 1e20, "revenue": 2**63 - 1}
+    bodies = [body(n, belongs_to_collection={"name": "Saga"}, **absurd) for n in (1, 2, 3)]
+    responses = frame(spark, RESPONSES, map(response, (1, 2, 3), bodies))
+    odd = Board("odd", "popularity", condition=F.col("id") % 2 == 1)
+    digest = job_in(spark, tmp_path).run(responses, [odd])
+    assert tuples(digest.where("section IN ('odd', 'top_franchises')"), "label", "value") == [
+        ("Film 1", 1e20),
+        ("Film 3", 1e20),
+        ("Saga", 27_670_116_110_564.34),
+    ]
+
+
 def test_results_come_in_order_even_if_stored_in_many_files(spark, tmp_path, as_if_large):
     def entry(number):
         name, released = "N" * (1 + number * 7 % 40), date(1950 + number, 1, 1)
