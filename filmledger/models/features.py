@@ -1,18 +1,23 @@
-"""What the money models may know about a film, as numbers and tags that are never null."""
+"""What the money models may know about a film, as numbers that are never null.
+
+Tags (genres, companies, language and decade) enter by target encoding: each tag's effect is what
+its training films have beyond the expectation. The effects are a table, so no tag is too rare or
+too many.
+"""
 
-from pyspark.ml import Estimator, Pipeline
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmledger.functions.dates import decade
 from filmledger.functions.films import in_franchise
 from filmledger.functions.text import distinct_names
+from filmledger.operators.skew import lookup_join
+from filmledger.sources.scratch import materialize
 
-# The commonest tags get a weight each; few enough that a regression is solved in one pass.
-_TAGS = 300
-_MIN_FILMS_PER_TAG = 20.0
+_TAG_KINDS = 5
+_FOLDS = 5
+# A tag's effect is averaged as if it also had this many films without any.
+_NEUTRAL_FILMS = 20
 
 
 def logarithm(column: str) -> list[Column]:
@@ -34,26 +39,52 @@ def known_without_budget() -> list[Column]:
     return [*numbers, votes * has_revenue, in_franchise().cast("double")]
 
 
-def with_inputs(films: DataFrame, numbers: list[Column]) -> DataFrame:
-    """Add the vector ``numbers`` and the ``tags``: genres, companies, language and decade."""
+def tags() -> Column:
+    """One list of names for each kind of tag."""
+    return F.array(
+        distinct_names("genres"),
+        F.slice(distinct_names("genres"), 1, 1),
+        distinct_names("production_companies"),
+        F.array("original_language"),
+        F.array(decade("release_date").cast("string")),
+    )
+
 
-    def tagged(kind: str, names: Column) -> Column:
-        return F.transform(names, lambda name: F.concat_ws(":", F.lit(kind), name))
+def with_tag_effects(examples: DataFrame, surprise: Column) -> DataFrame:
+    """Extend each film's ``numbers`` by the summed effect of its ``tags`` of each kind.
 
-    tags = F.concat(
-        tagged("genre", distinct_names("genres")),
-        tagged("first genre", F.slice(distinct_names("genres"), 1, 1)),
-        tagged("company", distinct_names("production_companies")),
-        tagged("language", F.array("original_language")),
-        tagged("decade", F.array(decade("release_date").cast("string"))),
+    ``surprise`` is what a training film has beyond the expectation, and null for other films. A
+    training film gets effects learned without its own fold, or they would give its answer away.
+    """
+    fold = F.when(surprise.isNotNull(), F.pmod(F.hash("id"), F.lit(_FOLDS))).otherwise(_FOLDS)
+    tagged = (
+        examples.withColumns({"surprise": surprise, "fold": fold})
+        .select("id", "fold", "surprise", F.posexplode("tags").alias("kind", "names"))
+        .withColumn("name", F.explode("names"))
+        .select("id", "fold", "surprise", "kind", F.xxhash64("kind", "name").alias("tag"))
     )
-    return films.withColumns({"numbers": array_to_vector(F.array(*numbers)), "tags": tags})
+    effects = materialize(_effects_outside_folds(tagged.dropna(subset="surprise")))
+    sums = (
+        F.sum(F.when(F.col("kind") == kind, F.col("effect")).otherwise(0.0))
+        for kind in range(_TAG_KINDS)
+    )
+    per_film = (
+        lookup_join(tagged.drop("surprise"), effects, ["tag", "fold"])
+        .groupBy("id")
+        .agg(F.array(*sums).alias("effects"))
+    )
+    numbers = F.concat("numbers", F.coalesce("effects", F.lit([0.0] * _TAG_KINDS)))
+    return examples.join(per_film, "id", "left").withColumn("numbers", numbers).drop("effects")
 
 
-def on_inputs(learner: Estimator) -> Pipeline:
-    """The learner, preceded by the steps that make ``features`` of ``numbers`` and ``tags``."""
-    tag_flags = CountVectorizer(
-        inputCol="tags", outputCol="tag_flags", vocabSize=_TAGS, minDF=_MIN_FILMS_PER_TAG
+def _effects_outside_folds(tagged: DataFrame) -> DataFrame:
+    """Each tag's effect for the films of each ``fold``; films not learnt from are the last fold."""
+    per_fold = tagged.groupBy("tag", F.col("fold").alias("seen_in")).agg(
+        F.sum("surprise").alias("sum"), F.count("*").alias("films")
+    )
+    return (
+        per_fold.withColumn("fold", F.explode(F.sequence(F.lit(0), F.lit(_FOLDS))))
+        .where(F.col("fold") != F.col("seen_in"))
+        .groupBy("tag", "fold")
+        .agg((F.sum("sum") / (F.sum("films") + _NEUTRAL_FILMS)).alias("effect"))
     )
-    features = VectorAssembler(inputCols=["numbers", "tag_flags"], outputCol="features")
-    return Pipeline(stages=[tag_flags, features, learner])

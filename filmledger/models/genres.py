@@ -1,63 +1,83 @@
-"""Suggesting a genre from a film's overview."""
+"""Suggesting a genre from a film's overview, by naive Bayes.
+
+The model is two tables, one row per genre and one per word and genre, and films are scored by
+joining them. So it learns every genre and every word, however many and however rare they are.
+"""
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmledger.functions.text import distinct_names
 from filmledger.models.holdout import Evaluated, evaluate, with_held_out
-from filmledger.rollups.genres import films_per_genre
+from filmledger.operators.skew import lookup_join
+from filmledger.sources.scratch import Workspace
 
-# Words are hashed, so no vocabulary is gathered, and the model has at most 16 MB of weights.
-_GENRES = 64
-_WORD_HASHES = 32_768
-# Rarer tags than this share of the commonest are mostly misspellings, and too few to learn from.
-_MIN_SHARE_OF_COMMONEST = 0.01
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 
 
 def suggest_genres(films: DataFrame) -> Evaluated:
-    """Predict one genre for every film with an overview, by naive Bayes on the words it uses.
+    """Predict one genre for every film with an overview, from the words it uses.
 
-    The score is the share of films that have the predicted genre; the baseline always gives the
-    commonest one.
+    The choice is among the genres that were seen with any of those words; without one, it is the
+    commonest genre. The score is the share of films that have the predicted genre, and the baseline
+    always gives the commonest one.
     """
     words = F.array_distinct(F.regexp_extract_all(F.lower("overview"), F.lit(_WORD), 0))
-    described = with_held_out(films.where(F.col("overview").isNotNull())).withColumns(
-        {"words": words, "tags": distinct_names("genres")}
+    described = with_held_out(films.where(F.col("overview").isNotNull())).select(
+        "id",
+        "held_out",
+        F.transform(words, lambda word: F.xxhash64(word)).alias("words"),
+        distinct_names("genres").alias("tags"),
     )
-    training = described.where(~F.col("held_out"))
-    genres = _learnable_genres(training)
-    choices = F.lit(genres).cast("array<string>")
-
-    if len(genres) > 1:
-        labelled = (
-            training.withColumn("genre", F.explode("tags"))
-            .withColumn("label", F.array_position(choices, F.col("genre")) - 1)
-            .where(F.col("label") >= 0)
+    with Workspace(films.sparkSession) as work:
+        described = work.store(described)
+        genres, weights = _learn(described.where(~F.col("held_out")), work)
+        commonest = genres.orderBy(F.desc("films"), "genre").first()
+        fallback = F.lit(commonest and commonest.genre).cast("string")
+        scored = work.keep(
+            described.join(_likeliest(described, genres, weights), "id", "left").select(
+                "id", "held_out", "tags", F.coalesce("genre", fallback).alias("predicted_genre")
+            )
         )
-        counter = HashingTF(inputCol="words", outputCol="features", numFeatures=_WORD_HASHES)
-        scored = Pipeline(stages=[counter, NaiveBayes()]).fit(labelled).transform(described)
-    else:
-        scored = described.withColumn("prediction", F.lit(0))
 
-    predicted = F.get(choices, F.col("prediction").cast("int"))
     hit, baseline_hit = (
         F.when(F.size("tags") > 0, F.coalesce(F.array_contains("tags", guess), F.lit(False)))
-        for guess in (predicted, F.get(choices, 0))
+        for guess in (F.col("predicted_genre"), fallback)
     )
     return evaluate(
         scored,
-        ["id", "held_out", predicted.alias("predicted_genre"), hit.alias("hit")],
+        ["id", "held_out", "predicted_genre", hit.alias("hit")],
         "share of right genres",
         model=F.avg(hit.cast("int")),
         baseline=F.avg(baseline_hit.cast("int")),
     )
 
 
-def _learnable_genres(training: DataFrame) -> list[str]:
-    """The genres that the model can answer with, the commonest first."""
-    counts = films_per_genre(training).orderBy(F.desc("films"), "genre").take(_GENRES)
-    return [genre for genre, films in counts if films >= _MIN_SHARE_OF_COMMONEST * counts[0].films]
+def _learn(training: DataFrame, work: Workspace) -> tuple[DataFrame, DataFrame]:
+    """With Laplace smoothing: each genre's log chance of an ``unseen`` word, and the ``weight``
+    by which a word that it has is likelier than that.
+    """
+    tagged = training.withColumn("genre", F.explode("tags"))
+    labelled = tagged.withColumn("label", F.xxhash64("genre"))
+    # Decimals add up to the same sum in any order, so equal overviews get equal scores.
+    weight = F.log1p(F.count("*")).cast("decimal(8,6)").alias("weight")
+    used = labelled.select("label", F.explode("words").alias("word"))
+    weights = work.store(used.groupBy("word", "label").agg(weight))
+    vocabulary = weights.select("word").distinct().count()
+    unseen = -F.log(F.sum(F.size("words")) + vocabulary)
+    genres = labelled.groupBy("label", "genre").agg(
+        F.count("*").alias("films"), unseen.alias("unseen")
+    )
+    return work.store(genres), weights
+
+
+def _likeliest(described: DataFrame, genres: DataFrame, weights: DataFrame) -> DataFrame:
+    used = described.select("id", F.size("words").alias("length"), F.explode("words").alias("word"))
+    evidence = (
+        lookup_join(used, weights, ["word"])
+        .groupBy("id", "length", "label")
+        .agg(F.sum("weight").alias("weight"))
+    )
+    score = F.log("films") + F.col("length") * F.col("unseen") + F.col("weight")
+    best = F.min(F.struct(-score, "genre"))["genre"].alias("genre")
+    return lookup_join(evidence, genres, ["label"]).groupBy("id").agg(best)

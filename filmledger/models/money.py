@@ -5,7 +5,7 @@ means the same for a small film as for a large one.
 """
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from filmledger.models import features
 from filmledger.models.holdout import Evaluated, evaluate, with_held_out
 from filmledger.operators.regression import least_squares
-from filmledger.sources.scratch import materialize
+from filmledger.sources.scratch import Workspace
 
 _RIDGE = 0.01
 
@@ -51,7 +51,7 @@ def predict_break_even(films: DataFrame) -> Evaluated:
         scored = examples.withColumn("probability", F.lit(share))
     else:
         learner = LogisticRegression(regParam=_RIDGE, tol=1e-4, probabilityCol="chances")
-        scored = features.on_inputs(learner).fit(_training(examples)).transform(examples)
+        scored = learner.fit(_training(examples)).transform(examples)
         scored = scored.withColumn("probability", vector_to_array("chances")[1])
     return evaluate(
         scored,
@@ -87,10 +87,17 @@ def impute_budgets(films: DataFrame) -> Evaluated:
 
 
 def _examples(films: DataFrame, numbers: list[Column], label: Column) -> DataFrame:
-    """The films' inputs and their ``label``, null where unknown; stored for the passes to come."""
-    prepared = features.with_inputs(with_held_out(films), numbers)
-    kept = ["id", "held_out", "budget_musd", "revenue_musd", "numbers", "tags"]
-    return materialize(prepared.select(*kept, label.alias("label")))
+    """The films' ``features`` and their ``label``, null where unknown; stored for later passes."""
+    kept = ["id", "held_out", "budget_musd", "revenue_musd", "label"]
+    inputs = {"label": label, "numbers": F.array(*numbers), "tags": features.tags()}
+    vector = array_to_vector("numbers").alias("features")
+    with Workspace(films.sparkSession) as work:
+        plain = work.store(
+            with_held_out(films).withColumns(inputs).select(*kept, "numbers", "tags")
+        )
+        expected = _with_regression(plain.select("*", vector), fallback=F.lit(0.0))
+        encoded = features.with_tag_effects(expected, F.col("label") - F.col("prediction"))
+        return work.keep(encoded.select(*kept, vector))
 
 
 def _training(examples: DataFrame) -> DataFrame:
@@ -103,7 +110,7 @@ def _with_regression(examples: DataFrame, fallback: Column) -> DataFrame:
     lowest, highest = training.agg(F.min("label"), F.max("label")).first()
     if lowest == highest:
         return examples.withColumn("prediction", fallback if lowest is None else F.lit(lowest))
-    model = features.on_inputs(LinearRegression(regParam=_RIDGE, solver="normal")).fit(training)
+    model = LinearRegression(regParam=_RIDGE, solver="normal").fit(training)
     in_range = F.least(F.greatest("prediction", F.lit(lowest)), F.lit(highest))
     return model.transform(examples).withColumn("prediction", in_range)
 

@@ -89,6 +89,43 @@ def test_suggested_genres_beat_the_commonest_one(films, by_id):
     assert (result.model_score, result.baseline_score) == pytest.approx((share, baseline))
 
 
+def test_a_tenth_of_the_films_is_enough_to_keep_up_with_the_baselines(spark, data_dir):
+    few = CATALOG.read(spark, data_dir)
+    for model, allowed in (
+        (predict_revenue, 1.1), (predict_break_even, 1.1), (impute_budgets, 0.9)
+    ):
+        result = model(few)
+        assert result.model_score <= allowed * result.baseline_score
+    result = suggest_genres(few)
+    assert result.model_score >= result.baseline_score
+
+
+def test_every_genre_is_learnt_however_many_and_however_rare(spark):
+    rows = [
+        film(n, overview=f"tale of w{n // 5} and v{n // 5}", genres=f"G{n // 5}")
+        for n in range(500)
+    ]
+    assert suggest_genres(frame(spark, CATALOG, rows)).model_score == 1
+    rows = [film(n, overview="a rocket leaves its orbit", genres="Space") for n in range(500)]
+    rows += [
+        film(n, overview="a sheriff guards the saloon", genres="Western") for n in range(500, 504)
+    ]
+    assert suggest_genres(frame(spark, CATALOG, rows)).model_score == 1
+
+
+def test_every_company_counts_however_many_and_however_small(spark):
+    def entry(number):
+        company = number // 10
+        revenue = 50.0 if company % 2 else 2.0
+        return film(
+            number, production_companies=f"C{company}", budget_musd=10.0, revenue_musd=revenue
+        )
+
+    films = frame(spark, CATALOG, map(entry, range(6_000)))
+    assert predict_revenue(films).model_score < math.log(5) / 4
+    assert predict_break_even(films).model_score < 0.02
+
+
 def test_the_last_word_of_a_long_overview_counts(spark):
     rows = [film(n, overview="a rocket", genres="Space") for n in (1, 2, 3)]
     rows += [film(n, overview="a saloon", genres="Western") for n in (6, 7)]
