@@ -1,9 +1,8 @@
 """Deciding which names in the flat catalogue, which has no ids for people, are one person.
 
 Spellings are joined when they differ only in white space, case or Unicode form. A name is split
-among namesakes only on strong evidence, because one person's late cameo is far commoner than two
-people of one name: it takes two careers of several films each, decades apart, that have neither a
-language nor a franchise in common.
+among namesakes when most of its films fall into separate circles of collaborators, each of which is
+too firm to be a guest's passing engagement.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,28 +10,29 @@ from pyspark.sql import functions as F
 
 from filmledger.functions import exact
 from filmledger.functions.text import pieces, single_spaced
+from filmledger.network.circles import working_circles
 from filmledger.operators.skew import salted_join
-from filmledger.sources.scratch import materialize
+from filmledger.sources.scratch import keeps_only_its_result, materialize
 
 _ROLE_COLUMNS = {"cast": "cast_names", "director": "director"}
 
 
-def resolve_people(films: DataFrame, min_gap_years: int = 30, min_films: int = 3) -> DataFrame:
+@keeps_only_its_result
+def resolve_people(films: DataFrame) -> DataFrame:
     """One row per film, ``role`` and name as ``credited``, with the person it stands for.
 
-    A person is a ``person_name``, their commonest spelling, and a ``namesake`` number from 1.
+    A person is a ``person_name``, their commonest spelling, and a ``namesake`` number from 1. A
+    credit is ``doubtful`` if its name has separate circles that are too loose to split it by, or if
+    its name is split and the credit lies in none of the circles. It then goes to the busiest of the
+    namesakes who work in the film's language, or else of all.
     """
     mentions = _mentions(films)
     named = materialize(salted_join(mentions, _usual_spellings(mentions), ["credited"]))
-    later_careers = _later_careers(named, min_gap_years, min_films)
-
-    year, careers = F.col("year"), F.col("later_careers")
-    by_year = F.array_size(F.filter(careers, lambda career: career["since"] <= year))
-    fits = F.transform(careers, lambda career: _overlap(career["settings"], F.col("settings")))
-    later = F.when(year.isNotNull(), by_year).otherwise(F.array_position(fits, True))
-    namesake = (1 + F.zeroifnull(later)).cast("int")
-    return salted_join(named, later_careers, ["person_name"], "left").select(
-        "id", "role", "credited", "person_name", namesake.alias("namesake")
+    credits, circles = working_circles(named.select("id", "person_name").distinct(), films)
+    decided = _namesake_of_credits(credits, materialize(_separate_circles(circles)))
+    resolved = named.join(decided, ["id", "person_name"], "left")
+    return resolved.select("id", "role", "credited", "person_name", "namesake", "doubtful").fillna(
+        {"namesake": 1, "doubtful": False}
     )
 
 
@@ -61,26 +61,11 @@ def _mentions(films: DataFrame) -> DataFrame:
         F.struct(F.lit(role).alias("role"), F.array_distinct(pieces(column)).alias("names"))
         for role, column in _ROLE_COLUMNS.items()
     ]
-    settings = _bit_for("original_language").bitwiseOR(_bit_for("belongs_to_collection"))
-    return (
-        films.withColumns({"year": F.year("release_date"), "settings": settings})
-        .select("id", "year", "settings", F.inline(F.array(*lists)))
-        .select("id", "year", "settings", "role", F.explode("names").alias("credited"))
+    return films.select("id", F.inline(F.array(*lists))).select(
+        "id", "role", F.explode("names").alias("credited")
     )
 
 
-def _bit_for(column: str) -> Column:
-    """One of 64 bits, so that the settings of any career fit one number. A clash between two
-    values can only keep a name whole, never split it.
-    """
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash(column), F.lit(64)))
-    return F.when(F.isnotnull(column), bit).otherwise(0)
-
-
-def _overlap(settings: Column, others: Column) -> Column:
-    return settings.bitwiseAND(others) != 0
-
-
 def _usual_spellings(mentions: DataFrame) -> DataFrame:
     """Each non-blank name as credited, with the commonest spelling among its variants."""
     spellings = (
@@ -96,31 +81,30 @@ def _usual_spellings(mentions: DataFrame) -> DataFrame:
     return spellings.select("credited", F.first("tidy").over(variants).alias("person_name"))
 
 
-def _later_careers(named: DataFrame, min_gap_years: int, min_films: int) -> DataFrame:
-    """For the names that must be split: when each further career began, and its settings."""
-    years = (
-        named.dropna(subset="year")
-        .groupBy("person_name", "year")
-        .agg(F.count_distinct("id").alias("films"), F.bit_or("settings").alias("settings"))
-    )
-    # However busy a person is, these windows see one row per year at most.
-    in_time = Window.partitionBy("person_name").orderBy("year")
-    after_gap = F.col("year") - F.lag("year").over(in_time) >= min_gap_years
-    careers = (
-        years.withColumn("career", F.count_if(after_gap).over(in_time))
-        .groupBy("person_name", "career")
-        .agg(
-            F.min("year").alias("year"),
-            F.sum("films").alias("films"),
-            F.bit_or("settings").alias("settings"),
-        )
-        .where((F.col("films") >= min_films) & (F.col("settings") != 0))
-    )
-    earlier = F.bit_or("settings").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-    career = F.struct(F.col("year").alias("since"), "settings")
-    return (
-        careers.withColumn("continues", _overlap(F.col("settings"), earlier))
-        .where(~F.col("continues"))
-        .groupBy("person_name")
-        .agg(F.sort_array(F.collect_list(career)).alias("later_careers"))
-    )
+def _separate_circles(circles: DataFrame) -> DataFrame:
+    """The circles of the names that have several, with a ``namesake`` for each that is a person."""
+    of_name = Window.partitionBy("person_name")
+
+    def divide_the_name(chosen: Column) -> Column:
+        films = F.sum(F.when(chosen, F.col("films"))).over(of_name)
+        return (F.count_if(chosen).over(of_name) > 1) & (2 * films >= F.col("films_of_name"))
+
+    is_firm = F.col("is_firm")
+    number = F.count_if(is_firm).over(of_name.orderBy(F.asc_nulls_last("since"), "circle"))
+    namesake = F.when(is_firm & divide_the_name(is_firm), number.cast("int"))
+    judged = circles.withColumns({"namesake": namesake, "divide": divide_the_name(F.lit(True))})
+    return judged.where("divide")
+
+
+def _namesake_of_credits(credits: DataFrame, circles: DataFrame) -> DataFrame:
+    standing = F.when(F.isnotnull("namesake"), F.struct("films", -F.col("namesake")))
+    busiest = F.max_by("namesake", standing)
+    lookups = [
+        (["person_name"], "overall", "inner"),
+        (["person_name", "language"], "in_language", "left"),
+        (["person_name", "circle"], "own", "left"),
+    ]
+    for keys, name, how in lookups:
+        credits = salted_join(credits, circles.groupBy(*keys).agg(busiest.alias(name)), keys, how)
+    namesake = F.coalesce("own", "in_language", "overall").alias("namesake")
+    return credits.select("id", "person_name", namesake, F.isnull("own").alias("doubtful"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from filmledger.network import collaboration, identities, lookalikes
-from filmledger.sources.inputs import CATALOG, RAW_MOVIES
+from filmledger.sources.inputs import ARCHIVE, CATALOG, RAW_MOVIES
 
 
 def collaboration_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,6 +36,11 @@ def resolve_credited_people(spark: SparkSession, data_dir: str) -> DataFrame:
     return identities.resolve_people(CATALOG.read(spark, data_dir))
 
 
+def resolve_archive_people(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The person behind every name in the back catalogue, where namesakes are common."""
+    return identities.resolve_people(ARCHIVE.read(spark, data_dir))
+
+
 def resolved_career_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Career totals by person rather than by spelling, with acting and directing together."""
     films = CATALOG.read(spark, data_dir)

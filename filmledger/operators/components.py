@@ -31,7 +31,7 @@ def connected_components(memberships: DataFrame) -> DataFrame:
 
 
 def _contract(links: DataFrame, size: int, work: Workspace) -> Iterator[tuple[DataFrame, int]]:
-    """Step by step, the ``parent`` that each ``member`` merges into, and a bound on their number."""
+    """Step by step, the ``parent`` that each ``member`` merges into, and a bound on the rows."""
     large_groups = Salting.measure(links, ["group"], size)
     for step in count():
         led = work.store(_with_group_leaders(links, step, large_groups))

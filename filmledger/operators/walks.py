@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmledger.operators.skew import Salting, hot_key_rows, shuffle_partitions
-from filmledger.sources.scratch import materialize
+from filmledger.sources.scratch import Workspace, materialize
 
 _STEPS_BETWEEN_WRITES = 5
 
@@ -46,14 +46,17 @@ def influence(memberships: DataFrame, steps: int, damping: float) -> DataFrame:
     groups, share = F.count("*").alias("groups"), F.col("score") / F.col("groups")
     score = (1 - damping) + damping * F.sum("share")
     scores = memberships.groupBy("member").agg(groups, F.lit(1.0).alias("score"))
-    with _joiners(memberships) as (by_member, by_group):
+    stored: list[DataFrame] = []
+    with Workspace(scores.sparkSession) as work, _joiners(memberships) as (by_member, by_group):
         for step in range(1, steps + 1):
             given = by_member(scores.select("member", share.alias("share")))
             returned = given.groupBy("group").agg(F.avg("share").alias("share"))
             scores = by_group(returned).groupBy("member").agg(groups, score.alias("score"))
-            if step % _STEPS_BETWEEN_WRITES == 0 or step == steps:
-                scores = materialize(scores)
-    return scores
+            if step % _STEPS_BETWEEN_WRITES == 0 and step < steps:
+                scores = work.store(scores)
+                work.release(*stored)
+                stored = [scores]
+        return work.keep(scores)
 
 
 @contextmanager

@@ -3,6 +3,7 @@
 import string
 from collections import Counter, defaultdict
 from datetime import date
+from random import Random
 
 import pytest
 
@@ -75,41 +76,62 @@ def test_duplicate_film_clusters(spark, odd_dir):
     ]
 
 
-def test_spellings_are_joined_and_namesakes_split_only_on_strong_evidence(spark):
-    careers = [
-        ("Renée Oak", "en", [1990, 1991, 1992]),
-        (" RENÉE  OAK|Renée Oak", "en", [1993]),
-        ("Renee Oak", "en", [1993]),
-        ("Kim Vale", "ko", [1931, 1932, 1933]),
-        ("Kim Vale", "en", [2010, 2011, 2012, None]),
-        ("Late Cameo", "en", [1931, 1932, 1933]),
-        ("Late Cameo| |", "fr", [2010]),
+def test_spellings_are_joined_and_namesakes_of_one_era_split_by_their_circles(spark):
+    casts = ["Renée Oak", "Renée Oak", " RENÉE  OAK|Rene\u0301e Oak| |", "Renee Oak|Guest"]
+    casts += ["Kim Vale|Ann|Bo|Guest", "Kim Vale|Bo|Cy|Guest", "Kim Vale|Cy|Ann|Guest"]
+    casts += [
+        "Kim Vale|Di|Ed", "Kim Vale|Ed|Fay", "Kim Vale|Fay|Di", "Kim Vale|Di", "Kim Vale"
     ]
-    parts = [(cast, language, year) for cast, language, years in careers for year in years]
     rows = [
-        film(n, cast_names=cast, original_language=language, release_date=year and date(year, 1, 1))
-        for n, (cast, language, year) in enumerate(parts)
+        film(n, cast_names=cast, original_language="en", release_date=date(1990, 1 + n, 1))
+        for n, cast in enumerate(casts)
     ]
     rows[0]["director"] = "renée oak"
+    for n in range(20, 24):
+        rows.append(film(n, cast_names=f"Star|Foil {n % 2}", belongs_to_collection=f"Saga {n % 2}"))
     films = frame(spark, CATALOG, rows)
-    totals = identities.career_totals(films, identities.resolve_people(films))
-    assert tuples(totals, "person_name", "namesake", "films", "directed", "first_year") == [
-        ("Kim Vale", 1, 3, 0, 1931),
-        ("Kim Vale", 2, 4, 0, 2010),
-        ("Late Cameo", 1, 4, 0, 1931),
-        ("Renee Oak", 1, 1, 0, 1993),
-        ("Renée Oak", 1, 4, 1, 1990),
+    resolved = identities.resolve_people(films)
+    totals = identities.career_totals(films, resolved).where(
+        "person_name RLIKE 'Oak|Kim|Guest|Star'"
+    )
+    assert tuples(totals, "person_name", "namesake", "films", "directed") == [
+        ("Guest", 1, 4, 0),
+        ("Kim Vale", 1, 3, 0),
+        ("Kim Vale", 2, 5, 0),
+        ("Renee Oak", 1, 1, 0),
+        ("Renée Oak", 1, 3, 1),
+        ("Star", 1, 4, 0),
     ]
-
-
-def test_resolved_names_come_closer_to_the_withheld_ids_than_written_ones(spark, data_dir):
+    assert tuples(resolved.where("doubtful"), "id") == [(11,), (20,), (21,), (22,), (23,)]
+
+
+def test_namesakes_in_made_up_troupes_are_told_apart_and_nobody_else_is_split(spark):
+    random, rows, troupes_of = Random(8), [], defaultdict(set)
+    for number in range(1_200):
+        troupe, cast = number // 12, []
+        for member in random.sample(range(10), 5):
+            cast.append(f"Common {troupe // 2}" if member == 0 else f"Player {troupe}-{member}")
+            troupes_of[cast[-1]].add(troupe)
+        guests = [f"Player {random.randrange(100)}-1", f"Star {random.randrange(3)}"]
+        rows.append(film(number, cast_names="|".join([*cast, *random.sample(guests, number % 2)])))
+    resolved = identities.resolve_people(frame(spark, CATALOG, rows)).collect()
+    split = {row.person_name for row in resolved if row.namesake > 1}
+    namesakes = {name for name, troupes in troupes_of.items() if len(troupes) > 1}
+    assert len(split & namesakes) >= 0.9 * len(namesakes)
+    assert len(split - namesakes) <= len(split) / 5
+    sure = {(row.person_name, row.namesake, row.id // 12) for row in resolved if not row.doubtful}
+    assert sum(name in split & namesakes for name, _, _ in sure) == 2 * len(split & namesakes)
+
+
+def test_joining_comes_closer_to_the_withheld_ids_and_no_split_is_false(spark, data_root):
+    folder = f"{data_root}/sf0.1"
     true_ids = {
         (film_id, entry["name"]): entry["id"]
-        for film_id, record in latest_films(data_dir).items()
+        for film_id, record in latest_films(folder).items()
         for entry in entries(record, "cast_raw", "crew_raw")
         if entry["id"] is not None
     }
-    resolved = identities.resolve_people(clean(RAW_MOVIES.read(spark, data_dir))).collect()
+    resolved = identities.resolve_people(clean(RAW_MOVIES.read(spark, folder))).collect()
     known = [row for row in resolved if (row.id, row.credited) in true_ids]
 
     def careers(person_of):
@@ -120,5 +142,11 @@ def test_resolved_names_come_closer_to_the_withheld_ids_than_written_ones(spark,
 
     true = careers(lambda row: true_ids[row.id, row.credited])
     wrong = len(true - careers(lambda row: (row.person_name, row.namesake)))
-    assert wrong < len(true - careers(lambda row: row.credited))
+    unsplit = len(true - careers(lambda row: row.person_name))
+    assert wrong <= unsplit < len(true - careers(lambda row: row.credited))
     assert wrong < 0.02 * len(true)
+
+    bearers = defaultdict(set)
+    for row in known:
+        bearers[row.person_name].add(true_ids[row.id, row.credited])
+    assert [row for row in known if row.namesake > len(bearers[row.person_name])] == []

@@ -4,17 +4,31 @@ from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from filmledger.ingestion.checkpoints import compact
+from filmledger.network import queries as network
 from filmledger.operators.totals import sums_per_key
-from filmledger.sources import scratch
+from filmledger.sources import plain, scratch
 from filmledger.sources.files import Folder
-from filmledger.sources.inputs import CATALOG
+from filmledger.sources.inputs import CATALOG, RAW_MOVIES
+from filmledger.sources.plain import PlainTable
 from filmledger.sources.tables import MissingTableError, StoredTable
+from filmledger.streaming.films import BoardsStream, CatalogStream
 from filmledger.streaming.keyed import KeyedTable
-from tests.rows import table_of, tuples
+from tests.rows import deliver, film, frame, record, table_of, tuples
+
+
+def read_outside(path):
+    """The ids that a reader without Spark finds."""
+    return sorted(row["id"] for row in pq.read_table(path).to_pylist())
+
+
+def data_folders(folder):
+    return {file.parent for file in Path(folder).rglob("*.parquet")}
 
 
 def test_a_table_can_replace_its_own_input_while_it_is_being_read(spark, tmp_path):
@@ -36,7 +50,7 @@ def test_a_failed_write_keeps_the_old_version(spark, tmp_path):
 
 
 def test_files_of_a_killed_writer_are_never_read_and_never_removed(spark, tmp_path):
-    killed = tmp_path / "data-killed"
+    killed = tmp_path / "_data" / "data-killed"
     spark.range(5).write.parquet(str(killed))
     table = StoredTable(spark, tmp_path)
     with pytest.raises(MissingTableError):
@@ -48,6 +62,79 @@ def test_files_of_a_killed_writer_are_never_read_and_never_removed(spark, tmp_pa
     assert table.unused_folders() == [str(killed)]
 
 
+def test_reruns_keep_two_versions_at_most_and_other_readers_never_see_them_mixed(spark, tmp_path):
+    for size in (1, 2, 3, 4):
+        StoredTable(spark, tmp_path).replace(spark.range(size))
+    assert len(data_folders(tmp_path)) == 2 and read_outside(tmp_path) == []
+    StoredTable(spark, tmp_path).export()
+    assert read_outside(tmp_path) == read_outside(tmp_path / "current") == [0, 1, 2, 3]
+
+
+def test_compacting_clears_older_versions_and_a_write_that_stopped(spark, tmp_path, monkeypatch):
+    records = frame(spark, RAW_MOVIES, [record(1, 1), record(2, 1)])
+    for _ in range(3):
+        StoredTable(spark, tmp_path).replace(records)
+    with monkeypatch.context() as stopped:
+        for step in ("_commit", "_remove_own_except"):
+            stopped.setattr(StoredTable, step, lambda *_: None)
+        StoredTable(spark, tmp_path).replace(records)
+    assert len(data_folders(tmp_path)) == 3
+    assert tuples(compact(StoredTable(spark, tmp_path)), "record_id") == [(2,)]
+    assert len(data_folders(tmp_path)) == 1
+
+
+def test_an_edition_replaces_and_frees_the_last_but_only_if_it_is_complete(spark, tmp_path):
+    table = PlainTable(spark, tmp_path / "new" / "folder")
+    table.replace(table.replace(spark.range(3)).where("id > 0"))
+    with pytest.raises(PySparkException):
+        table.replace(
+            spark.range(9, numPartitions=1).where(F.assert_true(F.col("id") < 8).isNull())
+        )
+    assert read_outside(table.path) == [1, 2] and data_folders(tmp_path) == {Path(table.path)}
+    table.replace(frame(spark, CATALOG, []))
+    assert spark.read.parquet(table.path).schema == CATALOG.schema
+
+
+def test_an_earlier_runs_edition_is_set_aside_and_a_strangers_folder_refused(
+    spark, tmp_path, monkeypatch, caplog
+):
+    PlainTable(spark, tmp_path).replace(spark.range(3))
+    monkeypatch.setattr(plain, "_THIS_RUN", "a later run")
+    PlainTable(spark, tmp_path).replace(spark.range(1))
+    assert read_outside(tmp_path) == [0] and len(data_folders(tmp_path)) == 2
+    assert "earlier run's edition" in caplog.text
+    (tmp_path / "theirs" / "current").mkdir(parents=True)
+    with pytest.raises(FileExistsError, match="other than a published table"):
+        PlainTable(spark, tmp_path / "theirs").replace(spark.range(1))
+
+
+def test_a_streams_table_is_published_merged_and_never_read_unmerged(spark, tmp_path):
+    job = CatalogStream(spark, str(tmp_path / "job"))
+    for records in ([record(1, 1), record(2, 2)], [record(3, 1, status="Canceled")]):
+        deliver(tmp_path, RAW_MOVIES, records)
+        job.catch_up(RAW_MOVIES.stream(spark, str(tmp_path)))
+    job.export()
+    assert read_outside(tmp_path / "job" / "current") == [2]
+    with pytest.raises(ValueError, match="a stream's changes"):
+        StoredTable(spark, tmp_path / "job" / "films").read()
+
+
+def test_streamed_boards_leave_no_folder_per_batch(spark, tmp_path):
+    job = BoardsStream(spark, str(tmp_path))
+    for batch_id in range(4):
+        job.store(job.changes(frame(spark, CATALOG, [film(batch_id, popularity=1.0)])), batch_id)
+    assert job.result().count() == 4 and len(data_folders(tmp_path)) == 2
+
+
+@pytest.mark.parametrize("query", [network.collaboration_components, network.degrees_of_separation])
+def test_a_graph_query_keeps_only_its_result(spark, odd_dir, tmp_path, monkeypatch, query):
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path))
+    read = {
+        Path(file.removeprefix("file://")).parent for file in query(spark, odd_dir).inputFiles()
+    }
+    assert set(tmp_path.iterdir()) == read and len(read) == 1
+
+
 def test_a_folder_neither_removes_nor_overwrites_what_others_made(spark, tmp_path):
     (tmp_path / "theirs").write_text("kept")
     folder = Folder(spark, tmp_path)
@@ -83,6 +170,12 @@ def test_a_cluster_never_falls_back_on_a_local_folder(master):
         scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_a_cluster_shares_urls_and_its_checkpoint_folder_but_no_local_path(spark, monkeypatch):
+    monkeypatch.setattr(scratch, "runs_on_one_machine", lambda _: False)
+    paths = ["data/raw", "/data/raw", "hdfs:///raw", scratch.new_work_folder(spark, "raw")]
+    assert [scratch.is_shared(spark, path) for path in paths] == [False, False, True, True]
+
+
 def test_a_missing_input_table_is_named(spark, tmp_path):
     with pytest.raises(MissingTableError, match="movie_catalog"):
         CATALOG.read(spark, str(tmp_path))
