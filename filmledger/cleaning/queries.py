@@ -1,15 +1,20 @@
 """Cleaning queries over a data folder. Those that store tables do so in a new work folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from filmledger.cleaning.credits import credits
+from filmledger.cleaning.entities import ENTITY_KEY, store_entities
 from filmledger.cleaning.fates import film_fates
+from filmledger.cleaning.films import clean
 from filmledger.cleaning.history import change_history
 from filmledger.cleaning.refresh import merge_records
 from filmledger.cleaning.rejects import quarantine_rejects
 from filmledger.ingestion.records import to_records
+from filmledger.operators.skew import lookup_join
 from filmledger.sources.inputs import CATALOG, RAW_MOVIES, REQUESTS, RESPONSES
-from filmledger.sources.scratch import new_work_table
+from filmledger.sources.plain import PlainTable
+from filmledger.sources.scratch import materialize, new_work_folder, new_work_table
 
 
 def cleaning_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,6 +39,25 @@ def refresh_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged.select("id", "action", "title", "release_date", "genres", "director", *figures)
 
 
+def publish_plain_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the catalogue, then the cleaned raw records in its place; list what readers find."""
+    table = PlainTable(spark, new_work_folder(spark, "published"))
+    editions = CATALOG.read(spark, data_dir), clean(RAW_MOVIES.read(spark, data_dir))
+    readings = []
+    for number, films in enumerate(editions, 1):
+        table.replace(films)
+        found = spark.read.parquet(table.path)
+        readings.append(materialize(found.select(F.lit(number).alias("edition"), "*")))
+    return DataFrame.union(*readings)
+
+
+def normalize_film_entities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store genres, companies, franchises, countries and languages as tables linked to films."""
+    records, folder = RAW_MOVIES.read(spark, data_dir), new_work_folder(spark, "entities")
+    entities, links = store_entities(records, folder)
+    return lookup_join(links, entities, ENTITY_KEY).select(*links.columns, "name", "films")
+
+
 def credits_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all cast and crew credits as one table that keeps people's ids."""
     return new_work_table(spark, "credits").replace(credits(RAW_MOVIES.read(spark, data_dir)))

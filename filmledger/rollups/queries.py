@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from filmledger.rollups import companies, franchises, genres, partnerships, people
+from filmledger.rollups import companies, franchises, genres, partnerships, people, track_records
 from filmledger.sources.inputs import CATALOG
 
 
@@ -64,3 +64,8 @@ def genre_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
 def genre_decade_type_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Films, money and ratings for every combination of genre, decade and franchise type."""
     return genres.genre_decade_type_totals(CATALOG.read(spark, data_dir))
+
+
+def track_records_at_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The box-office record that each film's directors and cast had before its release."""
+    return track_records.track_records(CATALOG.read(spark, data_dir))
