@@ -1,6 +1,7 @@
 """A table of documents, as the operators that compare documents with each other see it."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,11 +27,11 @@ class Corpus:
 
     def keyed(self) -> DataFrame:
         """The key of each row, and the row itself as the struct ``row``, where no name clashes."""
-        return self.rows.select(*self._key(), F.struct("*").alias("row"))
+        return self.rows.select(*self._key, F.struct("*").alias("row"))
 
     def texts(self) -> DataFrame:
         """The key and the ``text`` of each row."""
-        return self.rows.select(*self._key(), F.col(self.text_column).alias("text"))
+        return self.rows.select(*self._key, F.col(self.text_column).alias("text"))
 
     def distinct(self) -> DataFrame:
         """Like ``keyed``, with one row per document: the one whose other columns print lowest."""
@@ -46,9 +47,12 @@ class Corpus:
         """The columns within ``row``, with results in place of their namesakes or after them."""
         return unpack_rows(keyed, self.rows.columns, results or {})
 
+    @cached_property
     def _key(self) -> list[Column]:
-        doc_id = F.col(self.id_column).cast("long")
-        text = F.col(self.text_column)
+        """Where a count shows the ids to be unique, no text is hashed and no hash is shuffled."""
+        doc_id, text = F.col(self.id_column).cast("long"), F.col(self.text_column)
+        if self.rows.agg(F.count("*") == F.count_distinct(doc_id)).first()[0]:
+            return [doc_id.alias("doc"), F.lit(-1).cast("long").alias("version")]
         digest = F.shiftrightunsigned(F.xxhash64(text, text.isNull()), 1)
         version = F.when(doc_id.isNull(), digest).otherwise(F.bitwise_not(digest))
         return [F.coalesce(doc_id, F.lit(_LAST_ID)).alias("doc"), version.alias("version")]

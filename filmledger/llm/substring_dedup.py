@@ -22,7 +22,7 @@ from filmledger.llm.corpus import KEY, Corpus, id_of
 from filmledger.llm.repeats import place, with_first_place
 from filmledger.llm.seeds import SEEDS, choose_seeds
 from filmledger.llm.words import WHITE_SPACE, Words
-from filmledger.operators.skew import salted_join
+from filmledger.operators.skew import broadcast_if_few, salted_join
 from filmledger.sources.scratch import Workspace
 
 _SOURCE_KEY = ["source_doc", "source_version"]
@@ -158,7 +158,7 @@ def _with_source_words(chains: DataFrame, texts: DataFrame, work: Workspace) ->
     needed = work.store(chains.select(*_SOURCE_KEY).distinct())
     sources = work.store(
         texts.toDF(*_SOURCE_KEY, "text")
-        .join(needed, _SOURCE_KEY, "left_semi")
+        .join(broadcast_if_few(needed), _SOURCE_KEY, "left_semi")
         .select(*_SOURCE_KEY, hashed.alias("hashes"))
     )
     width = _WORD_HASH.itemsize
