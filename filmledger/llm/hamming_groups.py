@@ -55,7 +55,8 @@ def hamming_components(
             trees = F.broadcast(trees)
         searches = _probe_blocks(members).join(trees, "shard").select("nodes", "slots", "probes")
         groups = searches.mapInArrow(partial(_search, radius=radius), "member long, group long")
-        components = connected_components(groups.distinct())
+        # A repeated task may name its groups differently, so they are stored before any shuffle.
+        components = connected_components(work.store(groups).distinct())
         return work.keep(components.select(F.col("member").alias("fingerprint"), "component"))
 
 
