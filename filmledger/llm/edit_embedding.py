@@ -93,6 +93,12 @@ class EditEmbedding:
         """The exact edit distance of two texts if they are near copies, and else null."""
         return map_texts(spark, self._distances, pa.int32(), first, valid_text(second))
 
+    def edits_between(self, first: str, second: str) -> int | None:
+        """``verified_edits`` for two texts in hand."""
+        longer = max(len(first), len(second))
+        limit = min(self.max_edits, int(longer - self.min_similarity * longer + 1e-9))
+        return edit_distance(first, second, limit)
+
     def _agreeing(self, first: Column | str, second: Column | str, width: int) -> Column:
         def agrees(start: Column) -> Column:
             return F.substring(first, start, width) == F.substring(second, start, width)
@@ -100,12 +106,7 @@ class EditEmbedding:
         return F.size(F.filter(F.sequence(F.lit(1), F.lit(self.samples), F.lit(width)), agrees))
 
     def _distances(self, firsts: pa.Array, seconds: pa.Array) -> pa.Array:
-        distances = []
-        for first, second in zip(to_list(firsts), to_list(seconds)):
-            longer = max(len(first), len(second))
-            limit = min(self.max_edits, int(longer - self.min_similarity * longer + 1e-9))
-            distances.append(edit_distance(first, second, limit))
-        return pa.array(distances, pa.int32())
+        return pa.array(map(self.edits_between, to_list(firsts), to_list(seconds)), pa.int32())
 
     def _walk(self, texts: list[np.ndarray]) -> pa.Array:
         symbols = np.concatenate(texts)

@@ -1,17 +1,25 @@
 """Classes of documents that are a few character edits apart: banding, then verification."""
 
+from collections.abc import Iterator
+from functools import partial
+from itertools import product
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmledger.llm.batches import valid_text
 from filmledger.llm.edit_embedding import EditEmbedding
 from filmledger.operators.components import connected_components
-from filmledger.operators.skew import Salting, salted_join
-from filmledger.sources.scratch import Workspace
+from filmledger.operators.skew import Salting, broadcast_if_few, salted_join
+from filmledger.sources.scratch import keeps_only_its_result, materialize
 
-_TILE_MEMBERS = 500
+# A tile holds about a million characters, and every text counts for 2,000 more than it has.
+_TILE_WEIGHT, _TEXT_WEIGHT = 1_000_000, 2_000
+_LINK = pa.schema([("member", pa.binary()), ("other", pa.binary())])
 
 
+@keeps_only_its_result
 def near_copy_classes(
     docs: DataFrame,
     embedding: EditEmbedding = EditEmbedding(),
@@ -22,94 +30,117 @@ def near_copy_classes(
 
     Two texts are linked if they share a band and their exact edit distance is within the
     embedding's limits. Equal texts, null and empty among them, are handled as one. A bucket's
-    members are first verified against one of them. Only those that this leaves in another class are
-    then compared with the rest, so no link is lost, and a large group of near copies makes no
-    pairs. Repeated rows are repeated in the result; a class in which no row has an id has a null
-    one.
+    members are first verified against one of them. Only those that this leaves outside its largest
+    class then look for a link among the rest, so none is lost, and no list of pairs is made.
+    Repeated rows are repeated in the result; a class in which no row has an id has a null one.
     """
     text = valid_text(text_column)
     rows = docs.select(
         F.col(id_column).alias("id"), F.unhex(F.md5(text)).alias("member"), text.alias("text")
     )
-    with Workspace(docs.sparkSession) as work:
-        texts = work.store(rows.drop("id").dropDuplicates(["member"]))
-        buckets = _shared_buckets(texts, embedding, work)
-        with_pivot = buckets.select("member", F.col("pivot").alias("other"))
-        links = _verified(with_pivot, texts, embedding, work)
-        remaining = _pairs_across_classes(buckets, _classes(links), embedding.max_edits, work)
-        classes = _classes(links.union(_verified(remaining, texts, embedding, work)))
-        labelled = work.keep(_with_class(work.store(rows.drop("text")), classes))
+    fingerprint = embedding.fingerprint(docs.sparkSession, "text").alias("fingerprint")
+    prints = materialize(rows.select("id", "member", F.length("text").alias("length"), fingerprint))
+    buckets = _shared_buckets(prints.drop("id").distinct(), embedding)
+    needed = broadcast_if_few(materialize(buckets.select("member").distinct()))
+    texts = materialize(rows.drop("id").join(needed, "member", "left_semi").distinct())
+
+    links = materialize(_links_to_pivots(buckets, texts, embedding))
+    members = materialize(_with_class(buckets, links))
+    links = links.union(materialize(_links_across_classes(members, texts, embedding)))
+    labelled = materialize(_with_class(prints.select("id", "member"), links))
     lowest = labelled.groupBy("class").agg(F.min("id").alias("class_id"))
     return salted_join(labelled, lowest, ["class"]).select(F.col("id").alias(id_column), "class_id")
 
 
-def _shared_buckets(texts: DataFrame, embedding: EditEmbedding, work: Workspace) -> DataFrame:
-    """The members of buckets that have several, with their length and the bucket's ``pivot``."""
-    fingerprint = embedding.fingerprint(texts.sparkSession, "text").alias("fingerprint")
-    prints = work.store(texts.select("member", F.length("text").alias("length"), fingerprint))
-    entries = prints.select(
-        F.explode(embedding.bands("fingerprint")).alias("bucket"), "member", "length"
-    )
+def _shared_buckets(prints: DataFrame, embedding: EditEmbedding) -> DataFrame:
+    """The members of the buckets that have several, each with its bucket's ``pivot``."""
+    entries = prints.withColumn("bucket", F.explode(embedding.bands("fingerprint")))
     counted = entries.groupBy("bucket").agg(
         F.min("member").alias("pivot"), F.count("*").alias("size")
     )
-    shared = work.store(counted.where(F.col("size") > 1))
+    shared = materialize(counted.where(F.col("size") > 1))
     salting = Salting.of_sizes(shared, ["bucket"], "size")
-    return work.store(salting.join(salting.scatter(entries), shared))
+    return materialize(salting.join(salting.scatter(entries), shared.drop("size")))
 
 
-def _verified(
-    pairs: DataFrame, texts: DataFrame, embedding: EditEmbedding, work: Workspace
-) -> DataFrame:
-    """Those pairs of ``member`` and ``other`` that are near copies."""
-    ordered = pairs.select(
-        F.greatest("member", "other").alias("member"), F.least("member", "other").alias("other")
-    )
-    distinct = work.store(ordered.where(F.col("member") != F.col("other")).distinct())
-    by_other = Salting.measure(distinct, ["other"])
-    with_texts = by_other.join(
-        by_other.scatter(salted_join(distinct, texts, ["member"])), texts.toDF(
-            "other", "other_text"
-        )
+def _links_to_pivots(buckets: DataFrame, texts: DataFrame, embedding: EditEmbedding) -> DataFrame:
+    followers = buckets.where(F.col("member") != F.col("pivot"))
+    pairs = materialize(followers.select("member", F.col("pivot").alias("other")).distinct())
+    by_pivot = Salting.measure(pairs, ["other"])
+    with_texts = by_pivot.join(
+        by_pivot.scatter(pairs.join(texts, "member")), texts.toDF("other", "other_text")
     )
     edits = embedding.verified_edits(texts.sparkSession, "text", "other_text")
-    return work.store(with_texts.select("member", "other", edits.alias("edits"))).dropna()
-
-
-def _classes(links: DataFrame) -> DataFrame:
-    members = F.explode(F.array("member", "other")).alias("member")
-    components = connected_components(
-        links.select(members, F.col("other").alias("group")).distinct()
-    )
-    return components.select("member", F.col("component").alias("class"))
+    return with_texts.where(edits.isNotNull()).select(*_LINK.names)
 
 
-def _with_class(rows: DataFrame, classes: DataFrame) -> DataFrame:
-    joined = salted_join(rows, classes, ["member"], "left")
-    return joined.withColumn("class", F.coalesce("class", "member"))
+def _with_class(rows: DataFrame, links: DataFrame) -> DataFrame:
+    ends = F.explode(F.array("member", "other")).alias("member")
+    components = connected_components(links.select(ends, F.col("other").alias("group")).distinct())
+    joined = salted_join(rows, components, ["member"], "left")
+    return joined.select(*rows.columns, F.coalesce("component", "member").alias("class"))
 
 
-def _pairs_across_classes(
-    buckets: DataFrame, classes: DataFrame, max_edits: int, work: Workspace
+def _links_across_classes(
+    members: DataFrame, texts: DataFrame, embedding: EditEmbedding
 ) -> DataFrame:
-    """The members outside each bucket's largest class, paired with its members of other classes."""
-    members = work.store(_with_class(buckets, classes))
-    largest = (
+    """Have each bucket's outsiders visit all its members, in tiles of bounded size."""
+    weight = F.sum(F.col("length") + _TEXT_WEIGHT).alias("weight")
+    mixed = (
         members.groupBy("bucket", "class")
-        .count()
+        .agg(weight)
         .groupBy("bucket")
-        .agg(F.max(F.struct("count", "class"))["class"].alias("largest"))
+        .agg(F.max(F.struct("weight", "class")).alias("largest"), F.sum("weight").alias("weight"))
+        .where(F.col("weight") > F.col("largest.weight"))
+    )
+    hosts = salted_join(members, mixed, ["bucket"]).join(texts, "member")
+    tiles = F.ceil(F.col("weight") / _TILE_WEIGHT)
+    parties = F.ceil((F.col("weight") - F.col("largest.weight")) / _TILE_WEIGHT)
+    buckets = embedding.bands("fingerprint").alias("buckets")
+    gathered, lot = F.collect_list(F.struct("class", "text", buckets)), F.xxhash64("member")
+    visitors = (
+        hosts.where(F.col("class") != F.col("largest.class"))
+        .groupBy("bucket", "weight", F.pmod(lot, parties).alias("party"))
+        .agg(gathered.alias("visitors"))
+        .withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
     )
-    tiles = F.ceil(F.col("size") / _TILE_MEMBERS)
-    outsiders = (
-        salted_join(members, largest, ["bucket"])
-        .where(F.col("class") != F.col("largest"))
-        .select("bucket", F.explode(F.sequence(F.lit(0), tiles - 1)), "member", "class", "length")
-        .toDF("bucket", "tile", "other", "other_class", "other_length")
+    visited = (
+        hosts.groupBy("bucket", "weight", "largest", F.pmod(lot, tiles).alias("tile"))
+        .agg(gathered.alias("hosts"))
+        .withColumn("party", F.explode(F.sequence(F.lit(0), parties - 1)))
     )
     return (
-        members.withColumn("tile", F.pmod(F.xxhash64("member"), tiles))
-        .join(outsiders, ["bucket", "tile"])
-        .where(F.col("class") != F.col("other_class"))
-        .where(F.abs(F.col("length") - F.col("other_length")) <= max_edits)
+        visitors.join(visited, ["bucket", "party", "tile"])
+        .select("bucket", "visitors", "hosts")
+        .mapInArrow(partial(_visit_tiles, embedding=embedding), "member binary, other binary")
     )
+
+
+def _visit_tiles(
+    batches: Iterator[pa.RecordBatch], embedding: EditEmbedding
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        links = [link for visit in batch.to_pylist() for link in _new_links(embedding, **visit)]
+        yield pa.RecordBatch.from_pylist(links, _LINK)
+
+
+def _new_links(
+    embedding: EditEmbedding, bucket: int, visitors: list[dict], hosts: list[dict]
+) -> Iterator[dict]:
+    """One link per merge of two classes. Texts are compared in the first bucket that they share."""
+    merged_into: dict[bytes, bytes] = {}
+
+    def class_of(member: dict) -> bytes:
+        label = member["class"]
+        while label in merged_into:
+            label = merged_into[label]
+        member["class"] = label
+        return label
+
+    for visitor, host in product(visitors, hosts):
+        own, other = class_of(visitor), class_of(host)
+        shared = (a for a, b in zip(visitor["buckets"], host["buckets"]) if a == b)
+        if own != other and next(shared, bucket) == bucket:
+            if embedding.edits_between(visitor["text"], host["text"]) is not None:
+                merged_into[own] = other
+                yield {"member": own, "other": other}
