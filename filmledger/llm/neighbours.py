@@ -1,7 +1,7 @@
 """Approximate nearest neighbours by cosine, with one hash-prefix forest per shard."""
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -61,6 +61,17 @@ class NeighbourSearch:
             "query_id", rank.alias("rank"), F.col("id").alias(self.id_column), "score"
         ).where(F.col("rank") <= k)
 
+    def recall(self, queries: DataFrame, vectors: DataFrame, k: int = 5) -> float | None:
+        """The share of the queries' true ``k`` nearest that are found; None if they have none.
+
+        The truth comes from a forest that never stops early, and so scores every vector.
+        """
+        exhaustive = replace(self, forest=ForestShape(trees=1, recall=1))
+        found = self.nearest(queries, vectors, k).withColumn("hit", F.lit(1))
+        true = exhaustive.nearest(queries, vectors, k)
+        compared = true.join(found, ["query_id", self.id_column], "left")
+        return compared.agg(F.avg(F.zeroifnull("hit"))).first()[0]
+
     def _stored_in_parts(self, rows: DataFrame) -> tuple[DataFrame, int]:
         """The rows that take part, and the number of shards or blocks that they fill."""
         named = rows.select(
