@@ -40,7 +40,7 @@ def similar_sets(sets: DataFrame, threshold: Fraction, min_size: int = 1) -> Dat
 
 
 def candidate_pairs(sets: DataFrame, threshold: Fraction, min_size: int) -> DataFrame:
-    """Pairs ``id_a`` and ``id_b`` that include all similar ones.
+    """Pairs ``id_a`` and ``id_b`` of different sets that include all similar ones.
 
     This extends prefix filtering (Xiao, Wang, Lin and Yu, 2008). Number a set's items from the
     commonest: if two sets share k items, the b + 1 rarest of these have numbers of at least k - b
@@ -81,8 +81,10 @@ def candidate_pairs(sets: DataFrame, threshold: Fraction, min_size: int) -> Data
     as_smaller = keyed.where(number >= _at_least(of_both, 2 * size)).select(
         "key", F.struct("size", "id", "number").alias("other")
     )
+    # Of two different sets, the larger has an item of its own.
+    as_larger = keyed.where(size > _at_least(of_both, size + smallest_partner))
     return (
-        tiled_join(keyed, as_smaller, ["key"])
+        tiled_join(as_larger, as_smaller, ["key"])
         .where(F.struct("other.size", "other.id") < F.struct("size", "id"))
         .where(F.least(number, "other.number") >= _at_least(of_both, size + F.col("other.size")))
         .select(F.col("other.id").alias("id_a"), F.col("id").alias("id_b"))

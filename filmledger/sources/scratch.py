@@ -91,11 +91,11 @@ class Workspace:
         """
         name = self._folder.new_name("scratch")
         try:
-            with _freeing_shuffles(self._spark):
+            with _freeing_shuffles(rows.sparkSession):
                 rows.write.parquet(self._folder.path_of(name))
         finally:
             self._folder.remove_own_at_exit(name)
-        table = self._spark.read.schema(rows.schema).parquet(self._folder.path_of(name))
+        table = rows.sparkSession.read.schema(rows.schema).parquet(self._folder.path_of(name))
         self._names[table] = name
         return table
 
@@ -115,11 +115,13 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def keeps_only_its_result[**P](compute: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
-    """Run a function whose first argument is a table in a workspace, and store what it returns."""
+    """Run a function of tables in a workspace, and store what it returns."""
 
     @wraps(compute)
     def in_workspace(*arguments: P.args, **options: P.kwargs) -> DataFrame:
-        with Workspace(arguments[0].sparkSession) as work:
+        given = (*arguments, *options.values())
+        table = next(value for value in given if isinstance(value, DataFrame))
+        with Workspace(table.sparkSession) as work:
             return work.keep(compute(*arguments, **options))
 
     return in_workspace
