@@ -7,6 +7,7 @@ sorted array of those strings: the vectors that share a prefix with a query form
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 
@@ -42,15 +43,17 @@ class HashForest:
         self._rows = order.astype(np.int32).ravel()
 
     def search(
-        self, ids: np.ndarray, queries: np.ndarray, k: int
+        self, ids: np.ndarray, queries: np.ndarray, floors: np.ndarray, k: int
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each query, the ids and cosines of its ``k`` nearest, without its own id."""
+        """For each query, the ids and cosines of its ``k`` nearest, without its own id.
+
+        Cosines below a query's floor are of no interest, which lets its search end sooner.
+        """
         queries = _rescaled(queries)
-        for own_id, query, strings in zip(ids, queries, self._hash_strings(queries).T):
-            yield self._nearest(own_id, query, strings, k)
+        return map(partial(self._nearest, k), ids, queries, self._hash_strings(queries).T, floors)
 
     def _nearest(
-        self, own_id: int, query: np.ndarray, strings: np.ndarray, k: int
+        self, k: int, own_id: int, query: np.ndarray, strings: np.ndarray, floor: float
     ) -> tuple[np.ndarray, np.ndarray]:
         ids, scores, norm = self._ids[:0], np.empty(0), np.linalg.norm(query)
         unseen = self._ids != own_id
@@ -60,12 +63,13 @@ class HashForest:
             rows = np.flatnonzero(is_new & unseen)
             unseen[rows] = False
             cosines = np.einsum("ij,j->i", self._vectors[rows], query) / (self._norms[rows] * norm)
-            competes = cosines >= (scores[-1] if len(ids) == k else -np.inf)
+            competes = cosines >= floor
             ids = np.append(ids, self._ids[rows[competes]])
             scores = np.append(scores, cosines[competes])
             best = np.lexsort((ids, -scores))[:k]
             ids, scores = ids[best], scores[best]
-            if len(ids) == k and self._miss_chance(scores[-1], depth) < 1 - self._shape.recall:
+            floor = scores[-1] if len(ids) == k else floor
+            if self._miss_chance(floor, depth) < 1 - self._shape.recall:
                 break
         return ids, scores
 

@@ -36,7 +36,7 @@ _COMPRESSION = {
 }
 # In one long frame a text becomes its own dictionary, and every margin fades. Blocks prevent that.
 _BLOCK_BYTES = 2_048
-_VERDICT = pa.struct([("lang_pred", pa.string()), ("score", pa.float64())])
+_CHOICE = pa.struct([("lang_pred", pa.string()), ("score", pa.float64())])
 
 
 @dataclass(frozen=True)
@@ -97,10 +97,10 @@ class LanguageModel:
         def classify(texts: pa.Array) -> pa.Array:
             return _classify(texts, dictionaries.value)
 
-        verdict = map_texts(docs.sparkSession, classify, _VERDICT, text_column)
-        is_narrow = (verdict["score"] < min_margin) | (verdict["score"] == 0)
+        choice = map_texts(docs.sparkSession, classify, _CHOICE, text_column)
+        is_narrow = (choice["score"] < min_margin) | (choice["score"] == 0)
         return docs.withColumns(
-            {"lang_pred": verdict["lang_pred"], "score": verdict["score"], "rejected": is_narrow}
+            {"lang_pred": choice["lang_pred"], "score": choice["score"], "rejected": is_narrow}
         )
 
 
@@ -134,7 +134,7 @@ def _classify(texts: pa.Array, dictionaries: dict[str, bytes]) -> pa.Array:
         predicted[has_letter] = np.array(labels, object)[sizes[: len(labels)].argmin(axis=0)]
         scores[has_letter] = 1 - best / np.sort(sizes, axis=0)[1]
     columns = [pa.array(predicted, pa.string()), pa.array(scores)]
-    return pa.StructArray.from_arrays(columns, fields=list(_VERDICT))
+    return pa.StructArray.from_arrays(columns, fields=list(_CHOICE))
 
 
 def _plain_words(texts: pa.Array) -> list[bytes]:

@@ -15,14 +15,17 @@ from filmledger.sources.scratch import materialize
 
 _FOUND = pa.schema([("query_id", pa.int64()), ("id", pa.int64()), ("score", pa.float64())])
 _VALUES_PER_PART = 4 << 20
+_SCOUTING_RECALL = 0.2
 
 
 @dataclass(frozen=True)
 class NeighbourSearch:
     """Every block of queries visits every shard, and each shard answers with its own best.
 
-    Shards and blocks are dealt by a hash of the id, so they stay even however alike the vectors
-    are.
+    A hasty first visit finds a floor under each query's k-th cosine. In the second, the trees of
+    all shards then ascend only as far as that floor demands, and not to their own, much poorer,
+    k-th best. Shards and blocks are dealt by a hash of the id, so they stay even however alike the
+    vectors are.
     """
 
     forest: ForestShape = ForestShape()
@@ -45,21 +48,29 @@ class NeighbourSearch:
         indexed, shards = self._stored_in_parts(vectors)
         asked, blocks = self._stored_in_parts(queries)
 
-        def search(block: pa.Table, shard: pa.Table) -> pa.Table:
-            return _search_shard(block, shard, self.forest, k)
+        def visit_shards(with_floors: DataFrame, shape: ForestShape) -> DataFrame:
+            def search(block: pa.Table, shard: pa.Table) -> pa.Table:
+                return _search_shard(block, shard, shape, k)
 
-        task = ["length", "shard", "block"]
-        visitors = asked.withColumns({"block": _one_of(blocks), "shard": _each_of(shards)})
-        hosts = indexed.withColumns({"block": _each_of(blocks), "shard": _one_of(shards)})
-        found = (
-            visitors.groupBy(*task)
-            .cogroup(hosts.groupBy(*task))
-            .applyInArrow(search, "query_id long, id long, score double")
+            task = ["length", "shard", "block"]
+            visitors = with_floors.withColumns(
+                {"block": _one_of(blocks), "shard": _each_of(shards)}
+            )
+            hosts = indexed.withColumns({"block": _each_of(blocks), "shard": _one_of(shards)})
+            visits = visitors.groupBy(*task).cogroup(hosts.groupBy(*task))
+            return visits.applyInArrow(search, "query_id long, id long, score double")
+
+        hasty = replace(self.forest, recall=min(self.forest.recall, _SCOUTING_RECALL))
+        no_floor = F.lit(-math.inf)
+        scouted = materialize(_best(visit_shards(asked.withColumn("floor", no_floor), hasty), k))
+        floors = scouted.where(F.col("rank") == k).select(F.col("query_id").alias("id"), "score")
+        informed = asked.join(floors, "id", "left").withColumn("floor", F.ifnull("score", no_floor))
+        # Each pass is cut to its best within the tasks, before the two are merged.
+        found = scouted.union(_best(visit_shards(informed, self.forest), k))
+        merged = found.groupBy("query_id", "id").agg(F.max("score").alias("score"))
+        return _best(merged, k).select(
+            "query_id", "rank", F.col("id").alias(self.id_column), "score"
         )
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
-        return found.select(
-            "query_id", rank.alias("rank"), F.col("id").alias(self.id_column), "score"
-        ).where(F.col("rank") <= k)
 
     def recall(self, queries: DataFrame, vectors: DataFrame, k: int = 5) -> float | None:
         """The share of the queries' true ``k`` nearest that are found; None if they have none.
@@ -90,6 +101,11 @@ class NeighbourSearch:
         return usable, math.ceil(max(count / self.part_rows, (values or 1) / _VALUES_PER_PART))
 
 
+def _best(found: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
+    return found.withColumn("rank", rank).where(F.col("rank") <= k)
+
+
 def _one_of(parts: int) -> Column:
     return F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int")
 
@@ -102,7 +118,8 @@ def _search_shard(block: pa.Table, shard: pa.Table, shape: ForestShape, k: int)
     if not (block.num_rows and shard.num_rows):
         return _FOUND.empty_table()
     query_ids, queries = _ids_and_vectors(block)
-    ids, scores = zip(*HashForest(*_ids_and_vectors(shard), shape).search(query_ids, queries, k))
+    forest = HashForest(*_ids_and_vectors(shard), shape)
+    ids, scores = zip(*forest.search(query_ids, queries, block["floor"].to_numpy(), k))
     asked_by = np.repeat(query_ids, list(map(len, ids)))
     return pa.table([asked_by, np.concatenate(ids), np.concatenate(scores)], schema=_FOUND)
 

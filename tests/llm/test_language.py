@@ -67,12 +67,12 @@ def test_the_sample_is_bounded_and_neither_copies_nor_order_change_it(spark, mod
 
 
 def test_ties_one_language_no_language_and_no_rows(spark, model):
-    def verdict(dictionaries):
+    def choice(dictionaries):
         docs = documents(spark, [(1, prose("new", 30, SYLLABLES["aa"]))])
         return tuples(LanguageModel(dictionaries).identify(docs), "lang_pred", "rejected")[0]
 
     known = model.dictionaries["aa"]
-    assert verdict({"y": known, "x": known}) == ("x", True)
-    assert verdict({"aa": known}) == ("aa", False)
-    assert verdict(LanguageModel.fit(table_of(spark, LABELLED, [])).dictionaries) == ("und", True)
+    assert choice({"y": known, "x": known}) == ("x", True)
+    assert choice({"aa": known}) == ("aa", False)
+    assert choice(LanguageModel.fit(table_of(spark, LABELLED, [])).dictionaries) == ("und", True)
     assert model.identify(documents(spark, [])).collect() == []
