@@ -47,9 +47,10 @@ class FranchiseTotalsStream(StreamJob):
         self._totals.update(change, batch_id)
 
     def result(self) -> DataFrame:
+        # A total beyond 64 bits shows as null, and is right again once its cause is corrected.
         money = (
-            F.when(F.col(f"with_{column}") > 0, F.col(column)).alias(f"total_{column}")
-            for column in _MONEY
+            F.when(F.col(f"with_{name}") > 0, F.col(name).try_cast("long")).alias(f"total_{name}")
+            for name in _MONEY
         )
         franchises = self._totals.read().where(F.col("movie_count") > 0)
         return franchises.select("franchise", "movie_count", *money)
@@ -58,7 +59,7 @@ class FranchiseTotalsStream(StreamJob):
 def _contributions(films: DataFrame, sign: int) -> DataFrame:
     amounts: dict[str, Column] = {"movie_count": F.lit(1)}
     for column in _MONEY:
-        amounts[column] = F.zeroifnull(column)
+        amounts[column] = F.zeroifnull(column).cast("decimal(38,0)")
         amounts[f"with_{column}"] = F.isnotnull(column).cast("int")
     signed = ((sign * amount).alias(name) for name, amount in amounts.items())
     return films.dropna(subset="franchise").select("franchise", *signed)
@@ -97,7 +98,7 @@ class WeeklyVotesStream(StreamJob):
             "fetches",
             first.alias("first_votes"),
             last.alias("last_votes"),
-            (last - first).alias("vote_gain"),
+            F.try_subtract(last, first).alias("vote_gain"),
             "peak_popularity",
         )
 

@@ -77,3 +77,6 @@ def test_a_film_that_moves_takes_its_money_along(spark, tmp_path):
     assert first == [("A", 2, 5, None), ("B", 1, 7, None)]
     moved = totals_after(entry(4, 1, "C", 6), entry(5, 3, "C", -6))
     assert moved == [("A", 1, None, None), ("C", 2, 0, None)]
+    absurd = totals_after(entry(6, 1, "C", 2**63 - 1), entry(7, 3, "C", 2**63 - 1))
+    assert absurd[1] == ("C", 2, None, None)
+    assert totals_after(entry(8, 1, "C", 1), entry(9, 3, "C", 2))[1] == ("C", 2, 3, None)
