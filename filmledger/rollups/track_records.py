@@ -32,9 +32,9 @@ def track_records(films: DataFrame) -> DataFrame:
 
 def _records_by_day(credits: DataFrame) -> DataFrame:
     days = credits.groupBy(*_DAY_OF_PERSON).agg(
-        F.count("*").alias("films"), F.count("revenue").alias("known"), F.sum("revenue").alias(
-            "sum"
-        )
+        F.count("*").alias("films"),
+        F.count("revenue").alias("known"),
+        F.sum("revenue").alias("sum"),
     )
     # However busy a person is, this window sees one row per day of the calendar at most.
     before = (
