@@ -86,9 +86,8 @@ class NeighbourSearch:
     def _stored_in_parts(self, rows: DataFrame) -> tuple[DataFrame, int]:
         """The rows that take part, and the number of shards or blocks that they fill."""
         named = rows.select(
-            F.col(self.id_column).cast("long").alias("id"), F.col(self.vector_column).alias(
-                "vector"
-            )
+            F.col(self.id_column).cast("long").alias("id"),
+            F.col(self.vector_column).alias("vector"),
         )
         usable = materialize(
             named.where(F.col("id").isNotNull() & F.exists("vector", lambda value: value != 0))

@@ -51,7 +51,9 @@ class PassageRules:
     min_words: int = 40
     """No shorter passage is removed. The further below ``sure_words``, the fewer seeds it takes."""
     seed_words: int = 5
-    """The length of the seeds that find inexact repeats."""
+    """The length of the seeds that find inexact repeats. Such a repeat is found if two of its seeds
+    occur first in the same text, which is likely but, unlike ``sure_words``, not certain.
+    """
     min_identity: float = 0.8
     """A passage's word edits may be at most one minus this share of its length."""
     gap_cost: float = 0.05

@@ -116,6 +116,14 @@ def test_null_ids_repeated_rows_periodic_text_and_clashing_columns(planted):
     assert_clashing_columns_survive(rows)
 
 
+def test_nearly_all_passages_with_a_tenth_of_their_words_changed_are_found(spark):
+    random, originals = Random(3), [words(f"original {n}", 120) for n in range(100)]
+    copies = [[w if random.random() > 0.1 else "changed" for w in text] for text in originals]
+    docs = documents(spark, enumerate(map(" ".join, originals + copies)))
+    cut = {row.doc_id for row in remove_repeated_passages(docs).collect() if row.removed_words > 60}
+    assert len(cut) >= 95 and min(cut) >= 100
+
+
 def test_on_the_sample_every_exact_repeat_goes_and_every_passage_is_real(spark, data_dir):
     texts = {n: row["text"] for n, row in sorted(sample_documents(data_dir).items())}
     split = {n: text.encode().lower().split() for n, text in texts.items()}
