@@ -96,7 +96,8 @@ def _examples(films: DataFrame, numbers: list[Column], label: Column) -> DataFra
             with_held_out(films).withColumns(inputs).select(*kept, "numbers", "tags")
         )
         expected = _with_regression(plain.select("*", vector), fallback=F.lit(0.0))
-        encoded = features.with_tag_effects(expected, F.col("label") - F.col("prediction"))
+        surprise = F.when(~F.col("held_out"), F.col("label") - F.col("prediction"))
+        encoded = features.with_tag_effects(expected, surprise)
         return work.keep(encoded.select(*kept, vector))
 
 
