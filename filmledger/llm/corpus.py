@@ -35,6 +35,8 @@ class Corpus:
 
     def distinct(self) -> DataFrame:
         """Like ``keyed``, with one row per document: the one whose other columns print lowest."""
+        if self._has_unique_ids:
+            return self.keyed()
         others = F.col("row").withField(self.text_column, F.lit("")).cast("string")
         return self.keyed().groupBy(*KEY).agg(F.min_by("row", others).alias("row"))
 
@@ -48,10 +50,14 @@ class Corpus:
         return unpack_rows(keyed, self.rows.columns, results or {})
 
     @cached_property
+    def _has_unique_ids(self) -> bool:
+        return self.rows.agg(F.count("*") == F.count_distinct(self.id_column)).first()[0]
+
+    @property
     def _key(self) -> list[Column]:
-        """Where a count shows the ids to be unique, no text is hashed and no hash is shuffled."""
+        """Where the ids are unique, no text is hashed and no hash is shuffled."""
         doc_id, text = F.col(self.id_column).cast("long"), F.col(self.text_column)
-        if self.rows.agg(F.count("*") == F.count_distinct(doc_id)).first()[0]:
+        if self._has_unique_ids:
             return [doc_id.alias("doc"), F.lit(-1).cast("long").alias("version")]
         digest = F.shiftrightunsigned(F.xxhash64(text, text.isNull()), 1)
         version = F.when(doc_id.isNull(), digest).otherwise(F.bitwise_not(digest))
