@@ -46,7 +46,10 @@ def map_texts(
     def in_portions(*columns: pa.Array) -> pa.Array:
         parts = portions(pc.binary_length(columns[0]).to_numpy(), portion_bytes)
         results = (compute(*(column[part] for column in columns)) for part in parts)
-        return pa.concat_arrays([result.cast(result_type) for result in results])
+        joined = pa.concat_arrays([result.cast(result_type) for result in results])
+        # Workers are reused, and would otherwise hold their largest working set for good.
+        pa.default_memory_pool().release_unused()
+        return joined
 
     return F.arrow_udf(in_portions, from_arrow_type(result_type))(valid_text(text), *others)
 
