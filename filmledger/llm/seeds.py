@@ -8,18 +8,19 @@ import pyarrow as pa
 from filmledger.llm.arrays import mix
 from filmledger.llm.words import Words
 
-SEEDS = pa.list_(
-    pa.struct([("position", pa.int32()), ("seed", pa.int64()), ("long_seed", pa.int64())])
-)
+_KINDS = ("seed", "middle_seed", "long_seed")
+SEEDS = pa.list_(pa.struct([("position", pa.int32()), *((kind, pa.int64()) for kind in _KINDS)]))
 _ODD_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
-def choose_seeds(texts: pa.Array, seed_words: int, window: int, long_words: int) -> pa.Array:
+def choose_seeds(
+    texts: pa.Array, seed_words: int, window: int, middle_words: int, long_words: int
+) -> pa.Array:
     """Each text's seeds: of every ``window`` k-mers in a row, the one with the lowest hash.
 
-    Texts that share ``window + seed_words - 1`` words therefore share a seed. Its ``long_seed``
-    hashes ``long_words`` words from the same position, and is null if the text ends before. The
-    first and last long seed of a text are always chosen, so that long seeds cover all of a copy.
+    Texts that share ``window + seed_words - 1`` words therefore share a seed. Its ``middle_seed``
+    and ``long_seed`` hash more words from the same position, and are null if the text ends before.
+    A text's first and last long seed are always chosen, so that long seeds cover all of a copy.
     """
     words = Words.of(texts)
     everywhere = np.arange(words.offsets[-1])
@@ -35,19 +36,21 @@ def choose_seeds(texts: pa.Array, seed_words: int, window: int, long_words: int)
     at_an_end = (remaining == long_words) | ((remaining > long_words) & (everywhere == text_starts))
     chosen = np.flatnonzero((kmers[: len(everywhere)] == highest) | at_an_end)
 
-    tiles = [*range(0, long_words - seed_words, seed_words), long_words - seed_words]
-    long_seeds = _combine([kmers[chosen + tile] for tile in tiles])
+    def hash_runs(starts: np.ndarray, length: int) -> np.ndarray:
+        tiles = [*range(0, length - seed_words, seed_words), length - seed_words]
+        return _combine([kmers[starts + tile] for tile in tiles])
+
     positions = chosen - text_starts[chosen]
-    kept = _thinned(long_seeds, text_starts[chosen] + positions // max(long_words // 2, 1))
-    kept |= remaining[chosen] <= long_words
+    stretches = text_starts[chosen] + positions // max(long_words // 2, 1)
+    kept = _thinned(hash_runs(chosen, long_words), stretches) | (remaining[chosen] <= long_words)
+    starts = chosen[kept]
 
-    columns = [
-        pa.array(positions[kept], pa.int32()),
-        pa.array(kmers[chosen[kept]].view(np.int64)),
-        pa.array(long_seeds[kept].view(np.int64), mask=remaining[chosen[kept]] < long_words),
+    columns = [pa.array(positions[kept], pa.int32())] + [
+        pa.array(hash_runs(starts, length).view(np.int64), mask=remaining[starts] < length)
+        for length in (seed_words, middle_words, long_words)
     ]
     seeds = pa.StructArray.from_arrays(columns, fields=list(SEEDS.value_type))
-    return pa.ListArray.from_arrays(np.searchsorted(chosen[kept], words.offsets), seeds)
+    return pa.ListArray.from_arrays(np.searchsorted(starts, words.offsets), seeds)
 
 
 def _shifted(values: np.ndarray, width: int) -> list[np.ndarray]:

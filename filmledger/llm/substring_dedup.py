@@ -7,7 +7,7 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -54,6 +54,10 @@ class PassageRules:
     """The length of the seeds that find inexact repeats. Such a repeat is found if two of its seeds
     occur first in the same text, which is likely but, unlike ``sure_words``, not certain.
     """
+    middle_words: int = 10
+    """The length at which a seed is looked up again. In a large corpus most short runs of words
+    occur first in some unrelated text, while a run this long still leads to the passage's source.
+    """
     min_identity: float = 0.8
     """A passage's word edits may be at most one minus this share of its length."""
     gap_cost: float = 0.05
@@ -64,8 +68,10 @@ class PassageRules:
     """More edits than these between two matches are new content, and end the passage."""
 
     def __post_init__(self) -> None:
-        if not 1 <= self.seed_words <= self.min_words <= self.sure_words:
-            raise ValueError("seed_words, min_words and sure_words must be positive and in order")
+        if not 1 <= self.seed_words <= self.middle_words <= self.min_words <= self.sure_words:
+            raise ValueError(
+                "seed_words, middle_words, min_words and sure_words must be positive and in order"
+            )
         if not 0 < self.min_identity <= 1:
             raise ValueError("min_identity must lie above 0 and not above 1")
 
@@ -86,7 +92,9 @@ def remove_repeated_passages(
     """
     corpus = Corpus(docs, id_column, text_column)
     with Workspace(docs.sparkSession) as work:
-        chains = work.store(_chains(_matches(corpus.texts(), rules, work), rules))
+        with Workspace(docs.sparkSession) as seeding:
+            matches = reduce(DataFrame.union, _matches(corpus.texts(), rules, seeding))
+            chains = seeding.keep(_chains(matches, rules))
         candidates = work.keep(_with_source_words(chains, corpus.texts(), work))
 
     candidate = F.when(F.isnotnull("chains"), corpus.text)
@@ -100,33 +108,40 @@ def remove_repeated_passages(
     return corpus.unpack(corpus.keyed().join(candidates, KEY, "left"), results)
 
 
-def _matches(texts: DataFrame, rules: PassageRules, work: Workspace) -> DataFrame:
-    """Every seed that occurred before, with its ``first`` place and its ``length`` in words.
+def _matches(texts: DataFrame, rules: PassageRules, work: Workspace) -> Iterator[DataFrame]:
+    """Kind by kind, the seeds that occurred before, with their ``first`` place and ``length``.
 
     Short seeds survive edits, but common ones each lead to a different source. Long seeds lead to a
-    source that shares a whole passage, which is what makes ``sure_words`` a guarantee.
+    source that shares a whole passage, which is what makes ``sure_words`` a guarantee. A seed can
+    only repeat if the shorter one at its position does, so each kind looks at fewer rows.
     """
     choose = partial(
         choose_seeds,
         seed_words=rules.seed_words,
         window=rules.sure_words - rules.min_words + 1,
+        middle_words=rules.middle_words,
         long_words=rules.min_words,
     )
     chosen = map_texts(texts.sparkSession, choose, SEEDS, "text")
     seeds = work.store(texts.select(*KEY, F.inline(chosen)))
-    short = work.store(with_first_place(seeds, ["seed"], work))
+
+    def repeated(rows: DataFrame, kind: str) -> DataFrame:
+        return with_first_place(rows.dropna(subset=kind).drop("first"), [kind], work).drop(kind)
+
+    short = work.store(repeated(seeds, "seed"))
     work.release(seeds)
-    long = with_first_place(short.dropna(subset="long_seed").drop("first"), ["long_seed"], work)
+    middle = work.store(repeated(short, "middle_seed"))
+    long = repeated(middle, "long_seed")
 
-    both = short.withColumn("length", F.lit(rules.seed_words)).unionByName(
-        long.withColumn("length", F.lit(rules.min_words))
-    )
     well_before = place().withField("position", F.col("position") - rules.min_words)
-    return both.where(F.col("first") <= well_before)
+    lengths = rules.seed_words, rules.middle_words, rules.min_words
+    for rows, length in zip((short, middle, long), lengths):
+        later = rows.where(F.col("first") <= well_before)
+        yield later.select(*KEY, "position", "first", F.lit(length).alias("length"))
 
 
 def _chains(matches: DataFrame, rules: PassageRules) -> DataFrame:
-    """One row per chain. A group has at most two matches per word of its target."""
+    """One row per chain. A group has at most three matches per word of its target."""
 
     def chain_matches(groups: pa.Array) -> pa.Array:
         fields = np.column_stack([field.to_numpy() for field in groups.flatten().flatten()])
@@ -140,7 +155,7 @@ def _chains(matches: DataFrame, rules: PassageRules) -> DataFrame:
     return (
         matches.groupBy(*KEY, *sources)
         .agg(F.collect_set(match).alias("seeds"))
-        .where((F.size("seeds") > 1) | (F.col("seeds")[0]["length"] >= rules.min_words))
+        .where((F.size("seeds") > 1) | (F.col("seeds")[0]["length"] >= rules.middle_words))
         .select(*KEY, *_SOURCE_KEY, F.inline(F.arrow_udf(chain_matches, _CHAINS)("seeds")))
     )
 

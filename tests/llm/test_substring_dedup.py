@@ -22,7 +22,8 @@ from tests.llm.texts import (
 
 
 def seeds_of(*texts):
-    return choose_seeds(pa.array(texts), seed_words=5, window=11, long_words=40).to_pylist()
+    lengths = {"seed_words": 5, "middle_words": 10, "long_words": 40}
+    return choose_seeds(pa.array(texts), window=11, **lengths).to_pylist()
 
 
 @pytest.mark.parametrize("case", range(30))
@@ -124,6 +125,17 @@ def test_nearly_all_passages_with_a_tenth_of_their_words_changed_are_found(spark
     assert len(cut) >= 95 and min(cut) >= 100
 
 
+def test_edited_passages_are_found_where_every_short_seed_has_occurred_before(spark):
+    # So few words use up all runs of five, as a very large corpus does with a real language.
+    random, vocabulary = Random(4), words("vocabulary", 5)
+    texts = [random.choices(vocabulary, k=120) for _ in range(400)]
+    copies = [[w if random.random() > 0.1 else "changed" for w in text] for text in texts[300:]]
+    docs = documents(spark, enumerate(map(" ".join, texts + copies)))
+    removed = {row.doc_id: row.removed_words for row in remove_repeated_passages(docs).collect()}
+    assert sum(removed[n] > 60 for n in range(400, 500)) >= 90
+    assert not any(removed[n] for n in range(400))
+
+
 def test_on_the_sample_every_exact_repeat_goes_and_every_passage_is_real(spark, data_dir):
     texts = {n: row["text"] for n, row in sorted(sample_documents(data_dir).items())}
     split = {n: text.encode().lower().split() for n, text in texts.items()}
