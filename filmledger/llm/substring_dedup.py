@@ -152,19 +152,26 @@ def _chains(matches: DataFrame, rules: PassageRules) -> DataFrame:
     prepare_workers(matches.sparkSession)
     match = F.struct("position", F.col("first.position").alias("source"), "length")
     sources = [F.col("first")[name].alias(alias) for name, alias in zip(KEY, _SOURCE_KEY)]
+    spread = F.array_max("seeds.position") - F.array_min("seeds.position")
     return (
         matches.groupBy(*KEY, *sources)
         .agg(F.collect_set(match).alias("seeds"))
-        .where((F.size("seeds") > 1) | (F.col("seeds")[0]["length"] >= rules.middle_words))
+        .where((spread >= rules.seed_words) | (F.array_max("seeds.length") >= rules.min_words))
         .select(*KEY, *_SOURCE_KEY, F.inline(F.arrow_udf(chain_matches, _CHAINS)("seeds")))
     )
 
 
 def _chains_of(seeds: list, rules: PassageRules) -> Iterator[tuple]:
-    """Each chain's range of source words, and its matches relative to that range."""
+    """Each chain's range of source words, and its matches relative to that range.
+
+    A chain needs a long seed, or two seeds that start at least ``seed_words`` apart.
+    """
+    starts = {(target, source) for target, source, _ in seeds}
     for chain in find_chains(merge_matches(seeds), rules.gap_cost, rules.max_gap):
-        if sum(match.length for match in chain) >= min(2 * rules.seed_words, rules.min_words):
-            first_word = max(chain[0].source - rules.max_gap, 0)
+        target, source, length = chain[0]
+        further = ((target + shift, source + shift) for shift in range(rules.seed_words, length))
+        if len(chain) > 1 or length >= rules.min_words or not starts.isdisjoint(further):
+            first_word = max(source - rules.max_gap, 0)
             words = chain[-1].source_end + rules.max_gap - first_word
             yield first_word, words, [(m.target, m.source - first_word, m.length) for m in chain]
 
