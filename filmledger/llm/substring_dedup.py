@@ -8,7 +8,8 @@
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import pairwise
+from itertools import islice, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +41,15 @@ _OUTCOME = pa.struct(
 )
 
 
+class _Candidate(NamedTuple):
+    """A chain with the hashed words of its source, from ``first_word`` on."""
+
+    source_id: int | None
+    first_word: int
+    words: bytes
+    matches: list[Match]
+
+
 @dataclass(frozen=True)
 class PassageRules:
     """What counts as a repeated passage. Words end at white space, and A to Z match a to z."""
@@ -201,11 +211,9 @@ def _word_hashes(texts: pa.Array) -> pa.Array:
 def _align_and_cut(texts: pa.Array, chains: pa.Array, rules: PassageRules) -> pa.Array:
     outcomes = []
     contents = to_list(texts.cast(pa.binary()))
-    for text, hashes, own_chains in zip(contents, to_list(_word_hashes(texts)), chains.to_pylist()):
+    for text, hashes, own in zip(contents, to_list(_word_hashes(texts)), _candidates(chains)):
         words = np.frombuffer(hashes, _WORD_HASH).tolist()
-        found = {
-            passage for chain in own_chains or () for passage in _passages(chain, words, rules)
-        }
+        found = {passage for chain in own for passage in _passages(chain, words, rules)}
         passages = sorted(found, key=lambda passage: (passage[0], -passage[1], repr(passage)))
         spans = _merged([(first, first + length) for first, length, *_ in passages])
         removed = sum(end - first for first, end in spans)
@@ -213,14 +221,22 @@ def _align_and_cut(texts: pa.Array, chains: pa.Array, rules: PassageRules) -> pa
     return pa.array(outcomes, _OUTCOME)
 
 
-def _passages(chain: dict, target: list[int], rules: PassageRules) -> Iterator[tuple]:
-    source = np.frombuffer(chain["words"], _WORD_HASH).tolist()
-    matches = list(map(Match._make, chain["matches"]))
+def _candidates(chains: pa.Array) -> Iterator[list[_Candidate]]:
+    """Each text's chains. Converting whole columns is many times faster than nested values."""
+    source_ids, first_words, words, matches = chains.flatten().flatten()
+    triples = map(Match._make, matches.flatten().flatten().to_numpy().reshape(-1, 3).tolist())
+    grouped = (list(islice(triples, count)) for count in to_list(matches.value_lengths()))
+    flat = map(_Candidate, source_ids.to_pylist(), to_list(first_words), to_list(words), grouped)
+    return (list(islice(flat, count)) for count in to_list(chains.value_lengths().fill_null(0)))
+
+
+def _passages(chain: _Candidate, target: list[int], rules: PassageRules) -> Iterator[tuple]:
+    source = np.frombuffer(chain.words, _WORD_HASH).tolist()
     limits = rules.min_identity, rules.max_gap_edits, rules.max_gap
-    for here, there, edits in align_chain(matches, target, source, *limits):
+    for here, there, edits in align_chain(chain.matches, target, source, *limits):
         if len(here) >= rules.min_words:
-            source_start = chain["first_word"] + there.start
-            yield here.start, len(here), chain["source_id"], source_start, len(there), edits
+            source_start = chain.first_word + there.start
+            yield here.start, len(here), chain.source_id, source_start, len(there), edits
 
 
 def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
