@@ -4,6 +4,7 @@ The work grows with the square of the number of edits, and hardly at all with th
 """
 
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 _UNREACHED = -2
@@ -33,6 +34,12 @@ def extend(first: Sequence, second: Sequence, edit_rate: float, patience: int =
 
     The search ends after ``patience`` edits in a row that brought no gain.
     """
+    exact = _common_run(first, 0, second, 0)
+    # At such a rate, edits pay only if two items in a row match again before patience runs out.
+    ahead = slice(exact, exact + 2 * patience + 1)
+    if edit_rate < 0.5 and set(pairwise(first[ahead])).isdisjoint(pairwise(second[ahead])):
+        return Extension(exact, exact, 0)
+
     best, best_gain = Extension(0, 0, 0), -1.0
     for edits, reach in enumerate(_wavefronts(first, second)):
         for surplus, length in enumerate(reach, -edits):
