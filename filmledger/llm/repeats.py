@@ -2,13 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filmledger.llm.corpus import KEY
-from filmledger.operators.skew import Salting
+from filmledger.operators.skew import Salting, shuffle_partitions
 from filmledger.sources.scratch import Workspace
 
+# A key is hot if it has more than a quarter of one task's share of the rows.
+_HOT_KEYS_PER_PARTITION = 4
+_DRAWS_PER_HOT_KEY = 32
+
 
 def place() -> Column:
     """Where an occurrence is: its document's key and its ``position``. Earlier places are lower."""
@@ -28,3 +32,55 @@ def with_first_place(occurrences: DataFrame, keys: Sequence[str], work: Workspac
     repeated = work.store(counted.where(F.col("occurrences") > 1))
     salting = Salting.of_sizes(repeated, keys, "occurrences")
     return salting.join(salting.scatter(occurrences), repeated.drop("occurrences"))
+
+
+def later_occurrences(occurrences: DataFrame, keys: Sequence[str], work: Workspace) -> DataFrame:
+    """The place of each occurrence that repeats a key, and as ``firsts`` where each key came first.
+
+    The key columns have one type and are nested: rows that agree in one agree in all before it. A
+    null key has no first place, and the keys after it must be null too.
+
+    Occurrences are linked to the first one and not to each other, so a key that is in a third of
+    all documents makes no pairs. Such hot keys are reduced within each task and broadcast. A row
+    is then shuffled once at most, by the first of its keys that is not hot, which also brings it
+    together with all rows that share a later key. The occurrences are read several times and
+    should be stored; the result lasts as long as the workspace.
+    """
+    firsts = [f"first_{key}" for key in keys]
+    hot = work.store(_first_places_of_hot_keys(occurrences, keys))
+    rows = occurrences
+    for level, (key, first) in enumerate(zip(keys, firsts)):
+        of_level = hot.where(F.col("level") == level).drop("level").toDF(key, first)
+        rows = rows.join(F.broadcast(of_level), key, "left")
+    open_keys = (F.when(F.isnull(first), F.col(key)) for key, first in zip(keys, firsts))
+    rows = rows.withColumn("route", F.coalesce(*open_keys))
+
+    # One sort serves all windows, since each is partitioned by a prefix of its columns.
+    gathered = rows.dropna(subset="route").repartition("route").sortWithinPartitions("route", *keys)
+    for level, (key, first) in enumerate(zip(keys, firsts)):
+        lowest = F.min(place()).over(Window.partitionBy("route", *keys[: level + 1]))
+        gathered = gathered.withColumn(first, F.when(F.isnotnull(key), F.coalesce(first, lowest)))
+    return (
+        gathered.union(rows.where(F.isnull("route")))
+        .where(F.col(firsts[0]) < place())
+        .select(*KEY, "position", F.array(*firsts).alias("firsts"))
+    )
+
+
+def _first_places_of_hot_keys(occurrences: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A few rows per shuffle partition, since each hot key takes up its share of the draws.
+
+    The draws only choose the way by which a key finds its first place. Either way sees all rows.
+    """
+    most_keys = _HOT_KEYS_PER_PARTITION * shuffle_partitions(occurrences)
+    total = max(occurrences.count(), 1)
+    draws = min(total, most_keys * _DRAWS_PER_HOT_KEY)
+    key = F.posexplode(F.array(*keys)).alias("level", "key")
+    drawn = occurrences.sample(draws / total, seed=0).select(key).dropna()
+    hot = drawn.groupBy("level", "key").count().where(F.col("count") > draws / most_keys)
+    return (
+        occurrences.select(*KEY, "position", key)
+        .join(F.broadcast(hot), ["level", "key"], "left_semi")
+        .groupBy("level", "key")
+        .agg(F.min(place()).alias("first"))
+    )

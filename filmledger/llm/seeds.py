@@ -8,8 +8,8 @@ import pyarrow as pa
 from filmledger.llm.arrays import mix
 from filmledger.llm.words import Words
 
-_KINDS = ("seed", "middle_seed", "long_seed")
-SEEDS = pa.list_(pa.struct([("position", pa.int32()), *((kind, pa.int64()) for kind in _KINDS)]))
+SEED_KINDS = ("seed", "middle_seed", "long_seed")
+SEEDS = pa.list_(pa.struct({"position": pa.int32(), **dict.fromkeys(SEED_KINDS, pa.int64())}))
 _ODD_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 

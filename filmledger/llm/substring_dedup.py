@@ -7,7 +7,7 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 from itertools import islice, pairwise
 from typing import NamedTuple
 
@@ -20,8 +20,8 @@ from filmledger.llm.arrays import binaries, offsets_of, to_list
 from filmledger.llm.batches import map_texts, prepare_workers
 from filmledger.llm.chaining import Match, align_chain, find_chains, merge_matches
 from filmledger.llm.corpus import KEY, Corpus, id_of
-from filmledger.llm.repeats import place, with_first_place
-from filmledger.llm.seeds import SEEDS, choose_seeds
+from filmledger.llm.repeats import later_occurrences, place
+from filmledger.llm.seeds import SEED_KINDS, SEEDS, choose_seeds
 from filmledger.llm.words import WHITE_SPACE, Words
 from filmledger.operators.skew import broadcast_if_few, salted_join
 from filmledger.sources.scratch import Workspace
@@ -103,8 +103,7 @@ def remove_repeated_passages(
     corpus = Corpus(docs, id_column, text_column)
     with Workspace(docs.sparkSession) as work:
         with Workspace(docs.sparkSession) as seeding:
-            matches = reduce(DataFrame.union, _matches(corpus.texts(), rules, seeding))
-            chains = seeding.keep(_chains(matches, rules))
+            chains = seeding.keep(_chains(_matches(corpus.texts(), rules, seeding), rules))
         candidates = work.keep(_with_source_words(chains, corpus.texts(), work))
 
     candidate = F.when(F.isnotnull("chains"), corpus.text)
@@ -118,12 +117,12 @@ def remove_repeated_passages(
     return corpus.unpack(corpus.keyed().join(candidates, KEY, "left"), results)
 
 
-def _matches(texts: DataFrame, rules: PassageRules, work: Workspace) -> Iterator[DataFrame]:
-    """Kind by kind, the seeds that occurred before, with their ``first`` place and ``length``.
+def _matches(texts: DataFrame, rules: PassageRules, work: Workspace) -> DataFrame:
+    """The seeds that occurred before, with their ``first`` place and their ``length``.
 
     Short seeds survive edits, but common ones each lead to a different source. Long seeds lead to a
-    source that shares a whole passage, which is what makes ``sure_words`` a guarantee. A seed can
-    only repeat if the shorter one at its position does, so each kind looks at fewer rows.
+    source that shares a whole passage, which is what makes ``sure_words`` a guarantee. A seed is
+    left out if the next longer one at its position leads to the same place, and so contains it.
     """
     choose = partial(
         choose_seeds,
@@ -135,19 +134,15 @@ def _matches(texts: DataFrame, rules: PassageRules, work: Workspace) -> Iterator
     chosen = map_texts(texts.sparkSession, choose, SEEDS, "text")
     seeds = work.store(texts.select(*KEY, F.inline(chosen)))
 
-    def repeated(rows: DataFrame, kind: str) -> DataFrame:
-        return with_first_place(rows.dropna(subset=kind).drop("first"), [kind], work).drop(kind)
-
-    short = work.store(repeated(seeds, "seed"))
-    work.release(seeds)
-    middle = work.store(repeated(short, "middle_seed"))
-    long = repeated(middle, "long_seed")
-
+    lengths = F.lit([rules.seed_words, rules.middle_words, rules.min_words])
     well_before = place().withField("position", F.col("position") - rules.min_words)
-    lengths = rules.seed_words, rules.middle_words, rules.min_words
-    for rows, length in zip((short, middle, long), lengths):
-        later = rows.where(F.col("first") <= well_before)
-        yield later.select(*KEY, "position", "first", F.lit(length).alias("length"))
+    is_contained = F.col("first").eqNullSafe(F.get("firsts", F.col("kind") + 1))
+    return (
+        later_occurrences(seeds, SEED_KINDS, work)
+        .select("*", F.posexplode("firsts").alias("kind", "first"))
+        .where((F.col("first") <= well_before) & ~is_contained)
+        .select(*KEY, "position", "first", F.get(lengths, "kind").alias("length"))
+    )
 
 
 def _chains(matches: DataFrame, rules: PassageRules) -> DataFrame:
