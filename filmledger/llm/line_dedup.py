@@ -4,11 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmledger.llm.corpus import KEY, Corpus
-from filmledger.llm.repeats import place, with_first_place
+from filmledger.llm.repeats import later_occurrences
 from filmledger.sources.scratch import Workspace
 
 # Two hashes make a 128-bit key. One alone would confuse windows from about 2^32 of them on.
-_WINDOW_KEY = ["high", "low"]
+_HALVES = ["high", "low"]
 
 
 def remove_repeated_lines(
@@ -30,7 +30,7 @@ def remove_repeated_lines(
     corpus = Corpus(docs, id_column, text_column)
     with Workspace(docs.sparkSession) as work:
         windows = work.store(_hashed_windows(corpus.texts(), window_lines))
-        later = with_first_place(windows, _WINDOW_KEY, work).where(place() > F.col("first"))
+        later = later_occurrences(windows, ["digest"], work)
         covered = work.keep(_covered_lines(later, window_lines))
 
     marked = corpus.keyed().join(covered, KEY, "left")
@@ -51,15 +51,12 @@ def _hashed_windows(texts: DataFrame, window_lines: int) -> DataFrame:
     names = [f"line_{shift}" for shift in range(window_lines)]
     shifted = [F.slice("lines", shift, windows).alias(name) for shift, name in enumerate(names, 1)]
     hashes = [F.col("window")[name] for name in names]
+    halves = [F.xxhash64(F.lit(half), *hashes).alias(half) for half in _HALVES]
     return (
         texts.select(*KEY, lines.alias("lines"))
         .select(*KEY, F.posexplode(F.arrays_zip(*shifted)).alias("position", "window"))
         .where(F.greatest(F.lit(-1), *hashes) >= 0)
-        .select(
-            *KEY,
-            "position",
-            *(F.xxhash64(F.lit(name), *hashes).alias(name) for name in _WINDOW_KEY),
-        )
+        .select(*KEY, "position", F.struct(*halves).alias("digest"))
     )
 
 
