@@ -36,6 +36,9 @@ _COMPRESSION = {
 }
 # In one long frame a text becomes its own dictionary, and every margin fades. Blocks prevent that.
 _BLOCK_BYTES = 2_048
+# Zstandard seeks no match in a block's last bytes, and stores it as it is unless it gains enough.
+# All dictionaries would then tie on a short text, so each block gets an ending that shrinks anyway.
+_ENDING = bytes(48)
 _CHOICE = pa.struct([("lang_pred", pa.string()), ("score", pa.float64())])
 
 
@@ -145,7 +148,9 @@ def _plain_words(texts: pa.Array) -> list[bytes]:
 def _compressed_sizes(texts: list[bytes], dictionaries: list[bytes]) -> np.ndarray:
     """For each dictionary, the compressed size of each text; none of them may be empty."""
     starts = [range(0, len(text), _BLOCK_BYTES) for text in texts]
-    blocks = [text[at : at + _BLOCK_BYTES] for text, ats in zip(texts, starts) for at in ats]
+    blocks = [
+        text[at : at + _BLOCK_BYTES] + _ENDING for text, ats in zip(texts, starts) for at in ats
+    ]
     first_blocks = offsets_of(np.fromiter(map(len, starts), np.int64))[:-1]
     sizes = [list(map(len, map(_compressor(raw).compress, blocks))) for raw in dictionaries]
     return np.add.reduceat(np.array(sizes), first_blocks, axis=1)

@@ -38,6 +38,14 @@ def test_held_out_documents_get_their_language_and_prose_is_kept(spark, data_dir
     assert np.mean([row.rejected for row in unseen]) < 0.02
 
 
+def test_three_words_of_an_unseen_text_are_mostly_enough(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    excerpt = F.array_join(F.slice(F.split("text", " "), 30, 3), " ")
+    unseen = docs.where("doc_id % 3 = 1 AND n_chars > 600").withColumn("text", excerpt)
+    rows = LanguageModel.fit(docs.where("doc_id % 3 != 1")).identify(unseen).collect()
+    assert np.mean([row.lang_pred == row.lang and not row.rejected for row in rows]) > 0.9
+
+
 def test_clear_texts_of_any_length_and_case_pass_and_doubtful_ones_are_rejected(spark, model):
     texts = [
         prose("new", 30, SYLLABLES["aa"]),
