@@ -7,6 +7,7 @@ again. A fingerprint samples the emissions of several walks, at steps that all t
 """
 
 import random
+from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import batched, count
@@ -26,6 +27,9 @@ _STEPS_PER_LEG = 256
 # All texts of a batch walk together, so the more there are, the less a step costs for each.
 _CHARACTERS_PER_BATCH = 32 << 20
 _TEXTS_PER_BATCH = 20_000
+# Below this many walks, a step costs less in plain Python than in NumPy.
+_FEWEST_JOINT_WALKS = 32
+_STEPS_PER_LONE_LEG = 1 << 14
 
 
 @dataclass(frozen=True)
@@ -120,7 +124,7 @@ class EditEmbedding:
             unfinished = (places < ends).any(axis=0)
             rows, ends = rows[unfinished], ends[unfinished]
             places = places.compress(unfinished, axis=1)
-            if not rows.size:
+            if places.size < _FEWEST_JOINT_WALKS:
                 break
             coins = zip(*self.coins(first_step, _STEPS_PER_LEG))
             for step, (factors, addends) in enumerate(coins, first_step):
@@ -132,8 +136,30 @@ class EditEmbedding:
                 emitted *= factors
                 emitted += addends
                 places += emitted > 127
+        for row, own_places in zip(rows, (places - offsets[rows]).T.tolist()):
+            self._walk_alone(texts[row], own_places, first_step, schedule, prints[row])
         return binaries(prints.ravel(), np.arange(len(texts) + 1) * self.samples).cast(pa.binary())
 
+    def _walk_alone(
+        self, text: np.ndarray, places: list[int], step: int, schedule: dict, samples: np.ndarray
+    ) -> None:
+        """Finish the walks of a text that outlasts its batch, pausing where a sample is due."""
+        symbols, stops = text.tobytes() + bytes(_STEPS_PER_LONE_LEG), sorted(schedule)
+        while walking := [walk for walk, place in enumerate(places) if place < len(text)]:
+            for sample, tag in schedule.get(step, ()):
+                if (walk := sample * self.walks // self.samples) in walking:
+                    samples[sample] = symbols[places[walk]] ^ tag
+            later = bisect_right(stops, step)
+            end = min([step + _STEPS_PER_LONE_LEG, *stops[later : later + 1]])
+            factors, addends = self.coins(step, end - step)
+            for walk in walking:
+                place = places[walk]
+                for factor, addend in zip(factors[:, walk].tobytes(), addends[:, walk].tobytes()):
+                    if (symbols[place] * factor + addend) & 128:
+                        place += 1
+                places[walk] = place
+            step = end
+
     def coins(self, first_step: int, steps: int) -> tuple[np.ndarray, np.ndarray]:
         """Per step and walk, a factor and an addend. The top bit of their result is the coin."""
         draws = np.arange(steps * self.walks, dtype=np.uint64) + first_step * self.walks

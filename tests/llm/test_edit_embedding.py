@@ -53,6 +53,12 @@ def test_a_batch_walks_each_text_as_it_would_walk_alone(spark):
     assert fingerprints(spark, texts) == list(map(walked, texts))
 
 
+def test_a_fingerprint_does_not_depend_on_how_long_its_text_has_company(spark):
+    text, expected = prose("long", 1_500), walked(prose("long", 1_500))
+    for company in ([], [prose("short", 300)] * 40, [text] * 40):
+        assert fingerprints(spark, [text, *company])[0] == expected
+
+
 def test_likeness_falls_with_the_number_of_edits(spark):
     pairs = [
         (n, prose(s, 150), edited(prose(s, 150), n, s)) for n in (0, 1, 8, 60) for s in range(9)
