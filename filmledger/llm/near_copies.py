@@ -5,7 +5,7 @@ from functools import partial
 from itertools import product
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmledger.llm.batches import valid_text
@@ -31,7 +31,9 @@ def near_copy_classes(
     Two texts are linked if they share a band and their exact edit distance is within the
     embedding's limits. Equal texts, null and empty among them, are handled as one. A bucket's
     members are first verified against one of them. Only those that this leaves outside its largest
-    class then look for a link among the rest, so none is lost, and no list of pairs is made.
+    class then look for a link among those of similar length, so none is lost, and no list of pairs
+    is made.
+
     Repeated rows are repeated in the result; a class in which no row has an id has a null one.
     """
     text = valid_text(text_column)
@@ -52,6 +54,16 @@ def near_copy_classes(
     return salted_join(labelled, lowest, ["class"]).select(F.col("id").alias(id_column), "class_id")
 
 
+def split_by_length(length: Column, max_edits: int, bucket: Column) -> Column:
+    """Two smaller buckets, one of which a text shares with any within ``max_edits`` of its length.
+
+    They come from two grids over the lengths, each with its borders halfway between the other's.
+    """
+    half = max_edits + 1
+    cells = (F.floor((length + shift) / (2 * half)) for shift in (0, half))
+    return F.array(*(F.xxhash64(bucket, F.lit(grid), cell) for grid, cell in enumerate(cells)))
+
+
 def _shared_buckets(prints: DataFrame, embedding: EditEmbedding) -> DataFrame:
     """The members of the buckets that have several, each with its bucket's ``pivot``."""
     entries = prints.withColumn("bucket", F.explode(embedding.bands("fingerprint")))
@@ -84,7 +96,9 @@ def _with_class(rows: DataFrame, links: DataFrame) -> DataFrame:
 def _links_across_classes(
     members: DataFrame, texts: DataFrame, embedding: EditEmbedding
 ) -> DataFrame:
-    """Have each bucket's outsiders visit all its members, in tiles of bounded size."""
+    """Have each bucket's outsiders visit its members of similar length, in bounded tiles."""
+    by_length = partial(split_by_length, F.col("length"), embedding.max_edits)
+    members = members.withColumn("bucket", F.explode(by_length(F.col("bucket"))))
     weight = F.sum(F.col("length") + _TEXT_WEIGHT).alias("weight")
     mixed = (
         members.groupBy("bucket", "class")
@@ -96,7 +110,7 @@ def _links_across_classes(
     hosts = salted_join(members, mixed, ["bucket"]).join(texts, "member")
     tiles = F.ceil(F.col("weight") / _TILE_WEIGHT)
     parties = F.ceil((F.col("weight") - F.col("largest.weight")) / _TILE_WEIGHT)
-    buckets = embedding.bands("fingerprint").alias("buckets")
+    buckets = F.flatten(F.transform(embedding.bands("fingerprint"), by_length)).alias("buckets")
     gathered, lot = F.collect_list(F.struct("class", "text", buckets)), F.xxhash64("member")
     visitors = (
         hosts.where(F.col("class") != F.col("largest.class"))

@@ -5,10 +5,11 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from filmledger.llm.edit_distance import edit_distance
 from filmledger.llm.edit_embedding import EditEmbedding
-from filmledger.llm.near_copies import near_copy_classes
+from filmledger.llm.near_copies import near_copy_classes, split_by_length
 from tests import brute_force
 from tests.llm.texts import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.rows import table_of, tuples, values
@@ -99,6 +100,16 @@ def test_classes_hold_every_verified_link_and_nearly_all_planted_copies(spark, a
     assert [found[n] for n in range(100, 108)] == [100, 100, 102, 102, 104, 104, 106, 106]
 
 
+@pytest.mark.parametrize("max_edits", [0, 5, 32])
+def test_splitting_a_bucket_by_length_parts_only_texts_that_are_too_far_apart(spark, max_edits):
+    split = split_by_length(F.col("id"), max_edits, F.lit(7))
+    buckets = {length: set(own) for length, own in spark.range(300).select("id", split).collect()}
+    gaps = {True: set(), False: set()}
+    for a, b in combinations(buckets, 2):
+        gaps[bool(buckets[a] & buckets[b])].add(abs(a - b))
+    assert min(gaps[False]) > max_edits and max(gaps[True]) <= 2 * max_edits + 1
+
+
 def test_nulls_copies_and_no_rows(spark):
     rows = [(1, None), (2, ""), (3, "cat"), (3, "cat"), (4, "car"), (None, "cat"), (None, "other")]
     expected = [(None, None), (None, 3), (1, 1), (2, 1), (3, 3), (3, 3), (4, 4)]
