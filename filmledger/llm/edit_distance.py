@@ -29,6 +29,13 @@ def edit_distance(first: Sequence, second: Sequence, limit: int) -> int | None:
     return None
 
 
+def without_common_ends(first: Sequence, second: Sequence) -> tuple[Sequence, Sequence]:
+    """Both without the start and the end that they share, which leaves their distance as it is."""
+    start = _common_run(first, 0, second, 0)
+    end = _common_run(first[start:][::-1], 0, second[start:][::-1], 0)
+    return first[start : len(first) - end], second[start : len(second) - end]
+
+
 def extend(first: Sequence, second: Sequence, edit_rate: float, patience: int = 4) -> Extension:
     """Align the starts of two sequences as far as pays off if each item earns ``edit_rate`` edits.
 

@@ -8,7 +8,7 @@ again. A fingerprint samples the emissions of several walks, at steps that all t
 
 import random
 from bisect import bisect_right
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import batched, count
 
@@ -18,8 +18,8 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from filmledger.llm.arrays import binaries, mix, offsets_of, to_list
-from filmledger.llm.batches import map_texts, prepare_workers, valid_text
-from filmledger.llm.edit_distance import edit_distance
+from filmledger.llm.batches import prepare_workers, valid_text
+from filmledger.llm.text_distance import text_distance, text_distances
 
 _SYMBOLS = 251
 _LONGEST_WALK = 2**36
@@ -43,15 +43,15 @@ class EditEmbedding:
     bands_per_walk: int = 2
     band_samples: int = 8
     """Texts are candidates if all samples of one band agree."""
-    max_edits: int = 32
-    """Near copies are at most so many character edits apart ..."""
     min_similarity: float = 0.8
-    """... and those edits leave at least this share of the longer text."""
+    """The character edits between near copies leave at least this share of the longer text."""
     seed: int = 0
 
     def __post_init__(self) -> None:
         if min(self.walks, self.bands_per_walk, self.band_samples) < 1:
             raise ValueError("walks, bands and samples must be positive")
+        if not 0 < self.min_similarity <= 1:
+            raise ValueError("min_similarity must lie above 0 and not above 1")
 
     @property
     def samples(self) -> int:
@@ -67,7 +67,7 @@ class EditEmbedding:
         width = len(texts)
 
         def fingerprint_rows(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for prints in map(self._walk, _symbol_batches(batches, width)):
+            for prints in map(self._walk, _large_batches(batches, width, _symbols)):
                 yield pa.ListArray.from_arrays(np.arange(0, len(prints) + 1, width), prints)
 
         prepare_workers(spark)
@@ -95,13 +95,20 @@ class EditEmbedding:
         self, spark: SparkSession, first: Column | str, second: Column | str
     ) -> Column:
         """The exact edit distance of two texts if they are near copies, and else null."""
-        return map_texts(spark, self._distances, pa.int32(), first, valid_text(second))
+
+        def verify_rows(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            yield from map(self._distances, _large_batches(batches, 2, str))
+
+        prepare_workers(spark)
+        return F.arrow_udf(verify_rows, "int")(F.array(valid_text(first), valid_text(second)))
 
     def edits_between(self, first: str, second: str) -> int | None:
         """``verified_edits`` for two texts in hand."""
+        return text_distance(first, second, self._allowed_edits(first, second))
+
+    def _allowed_edits(self, first: str, second: str) -> int:
         longer = max(len(first), len(second))
-        limit = min(self.max_edits, int(longer - self.min_similarity * longer + 1e-9))
-        return edit_distance(first, second, limit)
+        return int(longer - self.min_similarity * longer + 1e-9)
 
     def _agreeing(self, first: Column | str, second: Column | str, width: int) -> Column:
         def agrees(start: Column) -> Column:
@@ -109,8 +116,9 @@ class EditEmbedding:
 
         return F.size(F.filter(F.sequence(F.lit(1), F.lit(self.samples), F.lit(width)), agrees))
 
-    def _distances(self, firsts: pa.Array, seconds: pa.Array) -> pa.Array:
-        return pa.array(map(self.edits_between, to_list(firsts), to_list(seconds)), pa.int32())
+    def _distances(self, texts: list[str]) -> pa.Array:
+        pairs = ((*pair, self._allowed_edits(*pair)) for pair in batched(texts, 2))
+        return pa.array(text_distances(pairs), pa.int32())
 
     def _walk(self, texts: list[np.ndarray]) -> pa.Array:
         symbols = np.concatenate(texts)
@@ -182,13 +190,17 @@ class EditEmbedding:
         return schedule
 
 
-def _symbol_batches(batches: Iterator[pa.Array], width: int) -> Iterator[list[np.ndarray]]:
-    """The texts of whole rows with one byte per character, in batches that are worth walking."""
+def _symbols(text: str) -> np.ndarray:
+    """The text with one byte per character."""
+    return (np.frombuffer(text.encode("utf-32-le"), "<u4") % _SYMBOLS).astype(np.uint8)
+
+
+def _large_batches(batches: Iterator[pa.Array], width: int, convert: Callable) -> Iterator[list]:
+    """The converted texts of whole rows, in batches that are worth handling together."""
     gathered, characters = [], 0
     for row in (row for batch in batches for row in batched(to_list(batch.flatten()), width)):
         for text in row:
-            points = np.frombuffer(text.encode("utf-32-le"), "<u4")
-            gathered.append((points % _SYMBOLS).astype(np.uint8))
+            gathered.append(convert(text))
             characters += len(text)
         if characters >= _CHARACTERS_PER_BATCH or len(gathered) >= _TEXTS_PER_BATCH:
             yield gathered

@@ -1,5 +1,6 @@
-"""Classes of documents that are a few character edits apart: banding, then verification."""
+"""Classes of documents that are alike in most of their characters: banding, then verification."""
 
+import math
 from collections.abc import Iterator
 from functools import partial
 from itertools import product
@@ -54,13 +55,14 @@ def near_copy_classes(
     return salted_join(labelled, lowest, ["class"]).select(F.col("id").alias(id_column), "class_id")
 
 
-def split_by_length(length: Column, max_edits: int, bucket: Column) -> Column:
-    """Two smaller buckets, one of which a text shares with any within ``max_edits`` of its length.
+def split_by_length(length: Column, min_similarity: float, bucket: Column) -> Column:
+    """Two smaller buckets, one of which a text shares with any whose length allows a near copy.
 
-    They come from two grids over the lengths, each with its borders halfway between the other's.
+    The shorter of those has at least ``min_similarity`` of the other's length. The buckets come
+    from two grids over the length's logarithm, each with its borders halfway between the other's.
     """
-    half = max_edits + 1
-    cells = (F.floor((length + shift) / (2 * half)) for shift in (0, half))
+    half = 1e-9 - math.log(min_similarity)
+    cells = (F.floor((F.log1p(length) + shift) / (2 * half)) for shift in (0, half))
     return F.array(*(F.xxhash64(bucket, F.lit(grid), cell) for grid, cell in enumerate(cells)))
 
 
@@ -97,7 +99,7 @@ def _links_across_classes(
     members: DataFrame, texts: DataFrame, embedding: EditEmbedding
 ) -> DataFrame:
     """Have each bucket's outsiders visit its members of similar length, in bounded tiles."""
-    by_length = partial(split_by_length, F.col("length"), embedding.max_edits)
+    by_length = partial(split_by_length, F.col("length"), embedding.min_similarity)
     members = members.withColumn("bucket", F.explode(by_length(F.col("bucket"))))
     weight = F.sum(F.col("length") + _TEXT_WEIGHT).alias("weight")
     mixed = (

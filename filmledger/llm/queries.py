@@ -58,7 +58,7 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def edit_distance_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's class of documents that are linked by a few character edits."""
+    """Every document's class of documents that are linked as near copies by edit distance."""
     return near_copy_classes(read_documents(spark, data_dir))
 
 

@@ -7,11 +7,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from filmledger.llm.edit_distance import edit_distance
 from filmledger.llm.edit_embedding import EditEmbedding
 from filmledger.llm.near_copies import near_copy_classes, split_by_length
 from tests import brute_force
-from tests.llm.texts import ODD_TEXTS, documents, prose, with_clashing_columns
+from tests.llm.texts import ODD_TEXTS, documents, long_levenshtein, prose, with_clashing_columns
 from tests.rows import table_of, tuples, values
 
 EMBEDDING = EditEmbedding()
@@ -83,8 +82,10 @@ def test_classes_hold_every_verified_link_and_nearly_all_planted_copies(spark, a
     originals = [prose(n, 80) for n in range(30)]
     texts = originals + [edited(text, 3, n) for n, text in enumerate(originals)]
     texts += [edited(originals[0], 1 + n % 3, n) for n in range(40)]
-    # These share most bands, yet only those with the same ending are near copies.
+    # These differ in a twentieth of their characters at most, so all are near copies.
     texts += [f"{prose('template', 300)} {prose(-n // 2, 12)}{'!' * (n % 2)}" for n in range(1, 9)]
+    # These share bands, yet only those with the same ending are near copies.
+    texts += [f"{prose('form', 99)[:450]}{str(n // 2) * 120}{'!' * (n % 2)}" for n in range(8)]
     docs = with_clashing_columns(documents(spark, enumerate(texts)))
     found = dict(tuples(near_copy_classes(docs)))
 
@@ -93,21 +94,42 @@ def test_classes_hold_every_verified_link_and_nearly_all_planted_copies(spark, a
     ]
     links = [(n, n) for n in range(len(texts))]
     for a, b in combinations(range(len(texts)), 2):
-        if bands[a] & bands[b] and edit_distance(texts[a], texts[b], 32) is not None:
+        allowed = max(len(texts[a]), len(texts[b])) // 5
+        if bands[a] & bands[b] and long_levenshtein(texts[a], texts[b]) <= allowed:
             links.append((a, b))
     assert found == {n: min(group) for n, group in brute_force.components(links).items()}
     assert np.mean([found[30 + n] == n for n in range(30)]) >= 0.9
-    assert [found[n] for n in range(100, 108)] == [100, 100, 102, 102, 104, 104, 106, 106]
+    assert [found[n] for n in range(100, 108)] == [100] * 8
+    assert any(bands[a] & bands[b] for a, b in combinations(range(108, 116, 2), 2))
+    assert [found[n] for n in range(108, 116)] == [108, 108, 110, 110, 112, 112, 114, 114]
 
 
-@pytest.mark.parametrize("max_edits", [0, 5, 32])
-def test_splitting_a_bucket_by_length_parts_only_texts_that_are_too_far_apart(spark, max_edits):
-    split = split_by_length(F.col("id"), max_edits, F.lit(7))
+def test_the_allowed_edits_are_a_fifth_of_the_longer_text(spark):
+    text = prose("long", 3_000)[:20_000]
+    pairs = [(text, text[:9_000] + "#" * added + text[9_000:]) for added in (33, 5_000, 5_001)]
+    pairs += [(text, "#" * 2_000 + text[2_000:-end] + "#" * end) for end in (2_000, 2_001)]
+    expected = [33, 5_000, None, 4_000, None]
+    edits = EMBEDDING.verified_edits(spark, "a", "b").alias("edits")
+    assert values(table_of(spark, "a string, b string", pairs).select(edits), "edits") == expected
+    assert [EMBEDDING.edits_between(*pair) for pair in pairs] == expected
+
+
+def test_a_copy_with_added_sentences_is_found_among_texts_with_the_same_opening(spark):
+    forms = [prose("form", 500)[:3_000] + chr(0x4E00 + n) * 800 for n in range(20)]
+    texts = forms + [form + form[-1] * 200 for form in forms]
+    found = dict(tuples(near_copy_classes(documents(spark, enumerate(texts)))))
+    assert found == {n: n % 20 for n in range(40)}
+
+
+@pytest.mark.parametrize("percent", [100, 95, 80, 50])
+def test_splitting_a_bucket_by_length_parts_only_texts_that_are_too_far_apart(spark, percent):
+    split = split_by_length(F.col("id"), percent / 100, F.lit(7))
     buckets = {length: set(own) for length, own in spark.range(300).select("id", split).collect()}
-    gaps = {True: set(), False: set()}
     for a, b in combinations(buckets, 2):
-        gaps[bool(buckets[a] & buckets[b])].add(abs(a - b))
-    assert min(gaps[False]) > max_edits and max(gaps[True]) <= 2 * max_edits + 1
+        if buckets[a] & buckets[b]:
+            assert (a + 1) / (b + 1) >= (percent / 100) ** 2
+        else:
+            assert 100 * a < percent * b
 
 
 def test_nulls_copies_and_no_rows(spark):

@@ -3,6 +3,7 @@
 from collections.abc import Iterable
 from random import Random
 
+import numpy as np
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,3 +69,13 @@ def levenshtein(first, second) -> int:
             row.append(min(above[j] + (item != other), above[j + 1] + 1, row[j] + 1))
         above = row
     return above[-1]
+
+
+def long_levenshtein(first: str, second: str) -> int:
+    """``levenshtein`` with each row of the full table computed at once."""
+    others, places = np.array(list(map(ord, second))), np.arange(len(second) + 1)
+    above = places
+    for i, item in enumerate(first, 1):
+        row = np.append(i, np.minimum(above[:-1] + (others != ord(item)), above[1:] + 1))
+        above = np.minimum.accumulate(row - places) + places
+    return int(above[-1])
