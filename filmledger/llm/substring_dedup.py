@@ -61,8 +61,8 @@ class PassageRules:
     min_words: int = 40
     """No shorter passage is removed. The further below ``sure_words``, the fewer seeds it takes."""
     seed_words: int = 5
-    """The length of the seeds that find inexact repeats. Such a repeat is found if two of its seeds
-    occur first in the same text, which is likely but, unlike ``sure_words``, not certain.
+    """The length of the seeds that find inexact repeats. Such a repeat is aligned if one of its
+    seeds occurs first in its source, which is likely but, unlike ``sure_words``, not certain.
     """
     middle_words: int = 10
     """The length at which a seed is looked up again. In a large corpus most short runs of words
@@ -157,11 +157,9 @@ def _chains(matches: DataFrame, rules: PassageRules) -> DataFrame:
     prepare_workers(matches.sparkSession)
     match = F.struct("position", F.col("first.position").alias("source"), "length")
     sources = [F.col("first")[name].alias(alias) for name, alias in zip(KEY, _SOURCE_KEY)]
-    spread = F.array_max("seeds.position") - F.array_min("seeds.position")
     return (
         matches.groupBy(*KEY, *sources)
         .agg(F.collect_set(match).alias("seeds"))
-        .where((spread >= rules.seed_words) | (F.array_max("seeds.length") >= rules.min_words))
         .select(*KEY, *_SOURCE_KEY, F.inline(F.arrow_udf(chain_matches, _CHAINS)("seeds")))
     )
 
@@ -169,16 +167,12 @@ def _chains(matches: DataFrame, rules: PassageRules) -> DataFrame:
 def _chains_of(seeds: list, rules: PassageRules) -> Iterator[tuple]:
     """Each chain's range of source words, and its matches relative to that range.
 
-    A chain needs a long seed, or two seeds that start at least ``seed_words`` apart.
+    A lone short seed is a chain too: it may be all that the edits have left of a passage's seeds.
     """
-    starts = {(target, source) for target, source, _ in seeds}
     for chain in find_chains(merge_matches(seeds), rules.gap_cost, rules.max_gap):
-        target, source, length = chain[0]
-        further = ((target + shift, source + shift) for shift in range(rules.seed_words, length))
-        if len(chain) > 1 or length >= rules.min_words or not starts.isdisjoint(further):
-            first_word = max(source - rules.max_gap, 0)
-            words = chain[-1].source_end + rules.max_gap - first_word
-            yield first_word, words, [(m.target, m.source - first_word, m.length) for m in chain]
+        first_word = max(chain[0].source - rules.max_gap, 0)
+        words = chain[-1].source_end + rules.max_gap - first_word
+        yield first_word, words, [(m.target, m.source - first_word, m.length) for m in chain]
 
 
 def _with_source_words(chains: DataFrame, texts: DataFrame, work: Workspace) -> DataFrame:

@@ -125,6 +125,21 @@ def test_nearly_all_passages_with_a_tenth_of_their_words_changed_are_found(spark
     assert len(cut) >= 95 and min(cut) >= 100
 
 
+def test_a_passage_is_found_by_a_single_short_seed(spark):
+    originals, copies = [words(f"lone {n}", 60) for n in range(10)], []
+    for original in originals:
+        (seeds,) = seeds_of(" ".join(original))
+        spared = next(seed["position"] for seed in seeds if seed["position"] >= 20)
+        # Made up for the test: every sixth word is changed, such that this seed lies between two.
+        copy = ["changed" if (at - spared) % 6 == 5 else word for at, word in enumerate(original)]
+        (left,) = seeds_of(" ".join(copy))
+        if len({seed["seed"] for seed in seeds} & {seed["seed"] for seed in left}) == 1:
+            copies.append(copy)
+    docs = documents(spark, enumerate(map(" ".join, originals + copies)))
+    cut = {row.doc_id for row in remove_repeated_passages(docs).collect() if row.removed_words > 50}
+    assert copies and cut == set(range(10, 10 + len(copies)))
+
+
 def test_edited_passages_are_found_where_every_short_seed_has_occurred_before(spark):
     # So few words use up all runs of five, as a very large corpus does with a real language.
     random, vocabulary = Random(4), words("vocabulary", 5)
