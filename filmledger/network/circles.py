@@ -2,19 +2,24 @@
 
 A tie is a collaborator, company or franchise that shares several of the name's films, and far more
 of them than chance would give. Stars and big studios are therefore ties of nobody.
+
+There are several times as many meetings as credits, so whoever meets is a ``member``: one integer
+that holds their kind and the number of their name.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filmledger.functions.films import in_franchise
 from filmledger.functions.text import distinct_names
 from filmledger.operators.components import connected_components
 from filmledger.operators.pairs import recurring_meetings
-from filmledger.operators.skew import salted_join
-from filmledger.sources.scratch import materialize
+from filmledger.operators.skew import Salting, lookup_join, salted_join
+from filmledger.sources.scratch import keeps_only_its_result, materialize
 
 _NAME, _COLLABORATOR, _COMPANY, _FRANCHISE = range(4)
+_NUMBER_BITS = 60
+_FIRST_BRAND_NUMBER = 1 << (_NUMBER_BITS - 1)
 # Two circles take two films each.
 _MIN_FILMS = 4
 _TIMES_CHANCE = 20
@@ -25,18 +30,22 @@ _SMALLEST_WORLD = 2_000
 def working_circles(credits: DataFrame, films: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The credits of the names that could have several circles, and those names' circles.
 
-    ``credits`` has distinct rows of ``id`` and ``person_name``. They come back with the film's
-    ``language`` and their ``circle``, if any. A circle ``is_firm`` if it can stand for a whole
-    career.
+    ``credits`` is a stored table of ``id``, ``person_name`` and ``person``, the name's own number
+    from 0 to below 2^59. Its distinct ``id`` and ``person`` come back with the film's ``language``
+    and their ``circle``, if any. A circle ``is_firm`` if it can stand for a whole career.
     """
-    busy = credits.groupBy("person_name").agg(F.count("*").alias("films_of_name"))
-    examined = materialize(
-        salted_join(credits, busy.where(F.col("films_of_name") >= _MIN_FILMS), ["person_name"])
-    )
-    ties = materialize(_ties(examined, credits, films))
-    credit = F.struct("person_name", "id").alias("member")
-    linked = connected_components(
-        ties.select(credit, F.struct("person_name", "tie").alias("group"))
+    brands = _brands(films, credits)
+    credits = materialize(credits.select("id", "person").distinct())
+    people = credits.select("id", _member(F.lit(_COLLABORATOR), F.col("person")).alias("entry"))
+    entries = people.union(brands)
+    careers = materialize(_careers(entries))
+    ties = _ties(_telling_pairs(entries, careers, max(films.count(), _SMALLEST_WORLD)))
+    starts = materialize(_starts(ties))
+    names = materialize(_names_with_several_origins(starts, careers))
+    credits = lookup_join(credits, names, ["person"])
+    ties = lookup_join(ties, names.select("person"), ["person"])
+    in_circles = _circle_of_credits(
+        materialize(lookup_join(starts, names.select("person"), ["person"]))
     )
     details = films.select(
         "id",
@@ -44,57 +53,132 @@ def working_circles(credits: DataFrame, films: DataFrame) -> tuple[DataFrame, Da
         F.col("original_language").alias("language"),
         F.coalesce(_franchise(), F.col("id").cast("string")).alias("engagement"),
     )
-    in_circles = linked.select("member.*", F.col("component.id").alias("circle"))
-    placed = materialize(
-        examined.join(in_circles, ["person_name", "id"], "left").join(details, "id")
-    )
-    return placed, _circles(placed, ties)
+    placed = materialize(credits.join(in_circles, ["person", "id"], "left").join(details, "id"))
+    return placed, _circles(placed, ties.select("person", "tie", F.explode("ids").alias("id")))
 
 
-def _ties(examined: DataFrame, credits: DataFrame, films: DataFrame) -> DataFrame:
-    """One row per name, ``tie`` and film that they share."""
+def _brands(films: DataFrame, credits: DataFrame) -> DataFrame:
+    """Each film's companies and franchise. One that is spelt like a person has their number."""
+    companies = F.explode(distinct_names(F.lower("production_companies")))
+    brands = (
+        films.select("id", F.lit(_COMPANY).alias("kind"), companies.alias("name"))
+        .union(films.select("id", F.lit(_FRANCHISE), _franchise()))
+        .dropna()
+    )
+    people = credits.select(F.col("person_name").alias("name"), "person")
+    in_lower_case = people.where(F.col("name") == F.lower("name")).distinct()
+    names = brands.select("name").distinct().join(in_lower_case, "name", "left")
+    number = F.coalesce("person", F.monotonically_increasing_id() + _FIRST_BRAND_NUMBER)
+    numbers = materialize(names.select("name", number.alias("number")))
+    entry = _member(F.col("kind"), F.col("number")).alias("entry")
+    return materialize(salted_join(brands, numbers, ["name"]).select("id", entry))
+
+
+def _careers(entries: DataFrame) -> DataFrame:
+    """Each entry's films, and the ``member`` it is: with enough, a person is a name to examine."""
+    is_examined = (_kind("entry") == _COLLABORATOR) & (F.col("films_of_name") >= _MIN_FILMS)
+    as_name = _member(F.lit(_NAME), _number("entry"))
+    return (
+        entries.groupBy("entry")
+        .agg(F.count("id").alias("films"), F.count("*").alias("films_of_name"))
+        .withColumn("member", F.when(is_examined, as_name).otherwise(F.col("entry")))
+    )
 
-    def members(rows: DataFrame, kind: int, name: Column) -> DataFrame:
-        named = rows.select(F.col("id").alias("group"), name.alias("name")).dropna()
-        return named.select("group", F.struct(F.lit(kind).alias("kind"), "name").alias("member"))
 
-    memberships = materialize(
-        members(examined, _NAME, F.col("person_name"))
-        .union(members(credits, _COLLABORATOR, F.col("person_name")))
-        .union(members(films, _COMPANY, F.explode(distinct_names(F.lower("production_companies")))))
-        .union(members(films, _FRANCHISE, _franchise()))
-        .withColumn("group_size", F.expr("count(*) OVER (PARTITION BY group)"))
-        .withColumn("weight", F.lit(1))
+def _memberships(entries: DataFrame, careers: DataFrame, world: int) -> DataFrame:
+    """The films of whoever can have a tie. Even sharing every film with a star is too likely."""
+    is_star = _kind("member").isin(_NAME, _COLLABORATOR) & (F.col("films") * _TIMES_CHANCE > world)
+    can_tie = (F.col("films") > 1) & ~is_star
+    # An examined name stands on both sides of a film's pairs.
+    sides = F.when(_kind("member") == _NAME, 2).otherwise(1)
+    return (
+        _with_careers(entries, careers, "entry", "films")
+        .select(F.col("id").alias("group"), "member", can_tie.alias("can_tie"))
+        .dropna()
+        .withColumn("group_size", F.sum(sides).over(Window.partitionBy("group")))
+        .where("can_tie")
+        .select("group", "member", "group_size", F.lit(1).alias("weight"))
     )
+
+
+@keeps_only_its_result
+def _telling_pairs(entries: DataFrame, careers: DataFrame, world: int) -> DataFrame:
+    """Each examined name and member who are tied, once, with the sorted ``ids`` of their films."""
+    memberships = materialize(_memberships(entries, careers, world))
     pair = ["member_a", "member_b"]
-    meetings = materialize(
-        recurring_meetings(memberships, 2, on_first_side=F.col("member.kind") == _NAME).where(
-            F.col("member_a.name") != F.col("member_b.name")
-        )
+    shared = (
+        recurring_meetings(memberships, 2, _kind("member") == _NAME, on_second_side=F.lit(True))
+        .where(_number("member_a") != _number("member_b"))
+        # A pair's meetings lie in different tasks, where partial lists would only add bulk.
+        .repartition(*pair)
+        .groupBy(*pair)
+        .agg(F.sort_array(F.collect_list("group")).alias("ids"))
+        .where(F.size("ids") >= 2)
     )
-    shared, careers = meetings.groupBy(*pair).count(), memberships.groupBy("member").count()
-    for side in pair:
-        shared = salted_join(shared, careers.toDF(side, f"films_of_{side}"), [side])
-    world = max(films.count(), _SMALLEST_WORLD)
+    regulars = careers.where(F.col("films") > 1).select("member", "films")
+    for side in reversed(pair):
+        size = f"films_of_{side}"
+        shared = _with_careers(shared, regulars.toDF(side, size), side, size)
     by_chance = F.col("films_of_member_a") / world * F.col("films_of_member_b")
-    telling = shared.where(F.col("count") >= F.greatest(F.lit(2), _TIMES_CHANCE * by_chance))
-    return salted_join(meetings, telling.select(*pair), pair).select(
-        F.col("member_a.name").alias("person_name"),
-        F.col("member_b").alias("tie"),
-        F.col("group").alias("id"),
+    return shared.where(F.size("ids") >= _TIMES_CHANCE * by_chance).select(*pair, "ids")
+
+
+def _with_careers(rows: DataFrame, careers: DataFrame, key: str, size: str) -> DataFrame:
+    salting = Salting.of_sizes(careers, [key], size)
+    return salting.join(salting.scatter(rows), careers)
+
+
+def _ties(pairs: DataFrame) -> DataFrame:
+    """One row per examined ``person`` and ``tie``, with the ``ids`` of the films they share."""
+    turned = pairs.where(_kind("member_b") == _NAME).select("member_b", "member_a", "ids")
+    return pairs.union(turned).select(
+        _number("member_a").alias("person"), F.col("member_b").alias("tie"), "ids"
+    )
+
+
+def _starts(ties: DataFrame) -> DataFrame:
+    """For each credit, the lowest film of each of its ties; the lowest ``start`` is its ``origin``.
+
+    Ties that start in one film are connected by it, so one row stands for a whole troupe.
+    """
+    return (
+        ties.select("person", F.col("ids")[0].alias("start"), F.explode("ids").alias("id"))
+        .distinct()
+        .withColumn("origin", F.min("start").over(Window.partitionBy("person", "id")))
     )
 
 
+def _names_with_several_origins(starts: DataFrame, careers: DataFrame) -> DataFrame:
+    """Only these can have several circles, as the lowest film of a circle is its own origin."""
+    origins = starts.where(F.col("id") == F.col("origin")).groupBy("person").count()
+    examined = careers.where(_kind("member") == _NAME)
+    return examined.select(_number("member").alias("person"), "films_of_name").join(
+        origins.where(F.col("count") > 1), "person", "left_semi"
+    )
+
+
+def _circle_of_credits(starts: DataFrame) -> DataFrame:
+    """Each tied credit's ``circle``, named after its lowest film."""
+    linked = connected_components(
+        starts.select(
+            F.struct("person", "start").alias("member"), F.struct("person", "origin").alias("group")
+        ).distinct()
+    )
+    circles = linked.select("member.*", F.col("component.start").alias("circle"))
+    credits = starts.where(F.col("start") == F.col("origin"))
+    return salted_join(credits, circles, ["person", "start"]).select("person", "id", "circle")
+
+
 def _circles(placed: DataFrame, ties: DataFrame) -> DataFrame:
     """A firm circle has three engagements, and two ties that are not franchises.
 
     Smaller ones are mostly coincidences. All parts of a franchise are one engagement.
     """
-    partners = F.count_distinct(F.when(F.col("tie.kind") != _FRANCHISE, F.col("tie")))
+    partners = F.count_distinct(F.when(_kind("tie") != _FRANCHISE, F.col("tie")))
     is_firm = (F.count_distinct("engagement") >= 3) & (partners >= 2)
     return (
-        placed.join(ties, ["person_name", "id"])
-        .groupBy("person_name", "films_of_name", "circle")
+        placed.join(ties, ["person", "id"])
+        .groupBy("person", "films_of_name", "circle")
         .agg(
             F.count_distinct("id").alias("films"),
             F.min("release_date").alias("since"),
@@ -106,3 +190,15 @@ def _circles(placed: DataFrame, ties: DataFrame) -> DataFrame:
 
 def _franchise() -> Column:
     return F.when(in_franchise(), F.lower(F.trim("belongs_to_collection")))
+
+
+def _member(kind: Column, number: Column) -> Column:
+    return F.shiftleft(kind.cast("long"), _NUMBER_BITS) + number
+
+
+def _kind(member: str) -> Column:
+    return F.shiftright(member, _NUMBER_BITS)
+
+
+def _number(member: str) -> Column:
+    return F.col(member).bitwiseAND((1 << _NUMBER_BITS) - 1)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from filmledger.functions import exact
 from filmledger.functions.text import pieces, single_spaced
 from filmledger.network.circles import working_circles
-from filmledger.operators.skew import salted_join
+from filmledger.operators.skew import Salting, broadcast_if_few, salted_join
 from filmledger.sources.scratch import keeps_only_its_result, materialize
 
 _ROLE_COLUMNS = {"cast": "cast_names", "director": "director"}
@@ -26,11 +26,10 @@ def resolve_people(films: DataFrame) -> DataFrame:
     its name is split and the credit lies in none of the circles. It then goes to the busiest of the
     namesakes who work in the film's language, or else of all.
     """
-    mentions = _mentions(films)
-    named = materialize(salted_join(mentions, _usual_spellings(mentions), ["credited"]))
-    credits, circles = working_circles(named.select("id", "person_name").distinct(), films)
-    decided = _namesake_of_credits(credits, materialize(_separate_circles(circles)))
-    resolved = named.join(decided, ["id", "person_name"], "left")
+    named = _with_usual_spellings(_mentions(films))
+    credits, circles = working_circles(named, films)
+    decided = materialize(_namesake_of_credits(credits, materialize(_separate_circles(circles))))
+    resolved = named.join(broadcast_if_few(decided), ["id", "person"], "left")
     return resolved.select("id", "role", "credited", "person_name", "namesake", "doubtful").fillna(
         {"namesake": 1, "doubtful": False}
     )
@@ -66,24 +65,37 @@ def _mentions(films: DataFrame) -> DataFrame:
     )
 
 
-def _usual_spellings(mentions: DataFrame) -> DataFrame:
-    """Each non-blank name as credited, with the commonest spelling among its variants."""
-    spellings = (
-        mentions.groupBy("credited")
-        .count()
-        .withColumn("tidy", single_spaced("credited"))
-        .where(F.col("tidy") != "")
+def _with_usual_spellings(mentions: DataFrame) -> DataFrame:
+    """The mentions of non-blank names, with ``person_name`` and its number, ``person``."""
+    # The numbers follow from the order of the rows, so they are stored before anything reads them.
+    spellings = materialize(
+        mentions.groupBy("credited").count().withColumn("number", F.monotonically_increasing_id())
     )
+    salting = Salting.of_sizes(spellings, ["credited"], "count")
+    named = materialize(salting.join(salting.scatter(mentions), _usual_spellings(spellings)))
+    return named.withColumn("person_name", F.coalesce("respelt", "credited"))
+
+
+def _usual_spellings(spellings: DataFrame) -> DataFrame:
+    """Each non-blank name as credited, with the number of the commonest spelling among its
+    variants, and ``respelt`` as that spelling if it is another.
+    """
+    spellings = spellings.withColumn("tidy", single_spaced("credited")).where(F.col("tidy") != "")
     # Between equally common spellings, prefer composed letters and then capitals.
     variants = Window.partitionBy(F.collate("tidy", "UNICODE_CI")).orderBy(
         F.desc("count"), F.length("tidy"), "tidy"
     )
-    return spellings.select("credited", F.first("tidy").over(variants).alias("person_name"))
+    usual = spellings.select(
+        "credited",
+        F.first("tidy").over(variants).alias("respelt"),
+        F.first("number").over(variants).alias("person"),
+    )
+    return usual.withColumn("respelt", F.nullif("respelt", "credited"))
 
 
 def _separate_circles(circles: DataFrame) -> DataFrame:
     """The circles of the names that have several, with a ``namesake`` for each that is a person."""
-    of_name = Window.partitionBy("person_name")
+    of_name = Window.partitionBy("person")
 
     def divide_the_name(chosen: Column) -> Column:
         films = F.sum(F.when(chosen, F.col("films"))).over(of_name)
@@ -100,11 +112,11 @@ def _namesake_of_credits(credits: DataFrame, circles: DataFrame) -> DataFrame:
     standing = F.when(F.isnotnull("namesake"), F.struct("films", -F.col("namesake")))
     busiest = F.max_by("namesake", standing)
     lookups = [
-        (["person_name"], "overall", "inner"),
-        (["person_name", "language"], "in_language", "left"),
-        (["person_name", "circle"], "own", "left"),
+        (["person"], "overall", "inner"),
+        (["person", "language"], "in_language", "left"),
+        (["person", "circle"], "own", "left"),
     ]
     for keys, name, how in lookups:
         credits = salted_join(credits, circles.groupBy(*keys).agg(busiest.alias(name)), keys, how)
     namesake = F.coalesce("own", "in_language", "overall").alias("namesake")
-    return credits.select("id", "person_name", namesake, F.isnull("own").alias("doubtful"))
+    return credits.select("id", "person", namesake, F.isnull("own").alias("doubtful"))

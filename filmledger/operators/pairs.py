@@ -11,7 +11,10 @@ _TILE_SIZE = 128
 
 
 def recurring_meetings(
-    memberships: DataFrame, min_shared: int, on_first_side: Column | None = None
+    memberships: DataFrame,
+    min_shared: int,
+    on_first_side: Column | None = None,
+    on_second_side: Column | None = None,
 ) -> DataFrame:
     """Every meeting of the pairs whose shared groups may weigh ``min_shared``, to be added up.
 
@@ -19,7 +22,8 @@ def recurring_meetings(
     whole, positive ``weight`` and any other facts about it. The result has ``member_a`` <
     ``member_b``, ``group``, ``weight`` and those facts. A pair is either there with all its groups,
     or shares too little. With ``on_first_side``, only the members for whom it holds are paired with
-    the others, who must all sort after them.
+    the others, who must all sort after them. ``on_second_side`` then chooses their partners in
+    place of the others; two members who are on both sides are paired once.
 
     This is prefix filtering (Chaudhuri, Ganti and Kaushik, 2006). Each member holds back their
     largest groups, as long as these weigh less than ``min_shared``. The smallest group of a
@@ -31,7 +35,8 @@ def recurring_meetings(
     regulars = materialize(_with_held_groups(memberships, min_shared))
     firsts = seconds = regulars.where("is_open")
     if on_first_side is not None:
-        firsts, seconds = firsts.where(on_first_side), seconds.where(~on_first_side)
+        firsts = firsts.where(on_first_side)
+        seconds = seconds.where(~on_first_side if on_second_side is None else on_second_side)
     met = _pair_off(firsts, seconds, facts)
     met_in_held_groups = (
         met.select("member_a", "member_b", "lookup.*")

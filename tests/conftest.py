@@ -8,6 +8,8 @@ from filmledger.operators.skew import HOT_KEY_ROWS
 from filmledger.session import start_session
 from filmledger.settings import SparkSettings
 from filmledger.sources.inputs import TABLES
+from filmledger.sources.scratch import Workspace
+from tests.effort import Effort
 from tests.odd_tables import odd_tables, write_tables
 
 pytest.register_assert_rewrite("tests.compare")
@@ -86,3 +88,16 @@ def properties_of_large_tables() -> dict[str, str]:
 def as_if_large(configure, properties_of_large_tables) -> None:
     """Run one test with the ``properties_of_large_tables``."""
     configure(properties_of_large_tables)
+
+
+@pytest.fixture
+def effort(monkeypatch: pytest.MonkeyPatch) -> Effort:
+    """What it takes to compute the tables that one test stores."""
+    spent, store = Effort(), Workspace.store
+
+    def measure_and_store(work, rows):
+        spent.add(rows)
+        return store(work, rows)
+
+    monkeypatch.setattr(Workspace, "store", measure_and_store)
+    return spent

@@ -8,8 +8,8 @@ from random import Random
 import pytest
 
 from filmledger.cleaning.films import clean
-from filmledger.network import identities, queries
-from filmledger.sources.inputs import CATALOG, RAW_MOVIES
+from filmledger.network import circles, identities, queries
+from filmledger.sources.inputs import ARCHIVE, CATALOG, RAW_MOVIES
 from tests import brute_force
 from tests.rows import film, frame, stored_rows, tuples
 
@@ -150,3 +150,21 @@ def test_joining_comes_closer_to_the_withheld_ids_and_no_split_is_false(spark, d
     for row in known:
         bearers[row.person_name].add(true_ids[row.id, row.credited])
     assert [row for row in known if row.namesake > len(bearers[row.person_name])] == []
+
+
+def troupe_films(troupes, size, name="Player", guests=()):
+    """Made-up troupes, each of which makes five films with all its members."""
+    casts = [
+        "|".join([*(f"{name} {troupe}-{member}" for member in range(size)), *guests])
+        for troupe in range(troupes)
+    ]
+    return [film(n, cast_names=casts[n // 5], revenue_musd=1.5) for n in range(5 * troupes)]
+
+
+def test_career_totals_do_not_shuffle_names_with_every_meeting(spark, effort):
+    name = "Player" * 100
+    films = frame(spark, CATALOG, troupe_films(3, 30, name))
+    totals = identities.career_totals(films, identities.resolve_people(films))
+    assert tuples(totals, "namesake", "films", "total_revenue_musd") == [(1, 5, 7.5)] * 90
+    meetings = 15 * 30 * 29 // 2
+    assert 0 < effort.shuffled_bytes < meetings * len(name)
