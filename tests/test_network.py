@@ -168,3 +168,17 @@ def test_career_totals_do_not_shuffle_names_with_every_meeting(spark, effort):
     assert tuples(totals, "namesake", "films", "total_revenue_musd") == [(1, 5, 7.5)] * 90
     meetings = 15 * 30 * 29 // 2
     assert 0 < effort.shuffled_bytes < meetings * len(name)
+
+
+def test_two_people_meet_once_per_film_when_credits_are_resolved(spark, monkeypatch):
+    meetings, find_meetings = [], circles.recurring_meetings
+
+    def counting_meetings(*arguments, **options):
+        found = find_meetings(*arguments, **options)
+        meetings.append(found.count())
+        return found
+
+    monkeypatch.setattr(circles, "recurring_meetings", counting_meetings)
+    resolved = identities.resolve_people(frame(spark, CATALOG, troupe_films(3, 30)))
+    assert tuples(resolved, "namesake", "doubtful") == [(1, False)] * 450
+    assert meetings == [15 * 30 * 29 // 2]
