@@ -182,3 +182,21 @@ def test_two_people_meet_once_per_film_when_credits_are_resolved(spark, monkeypa
     resolved = identities.resolve_people(frame(spark, CATALOG, troupe_films(3, 30)))
     assert tuples(resolved, "namesake", "doubtful") == [(1, False)] * 450
     assert meetings == [15 * 30 * 29 // 2]
+
+
+def test_only_names_that_may_be_shared_are_searched_for_circles(spark, monkeypatch):
+    links, components = [], circles.connected_components
+
+    def counting_links(memberships):
+        links.append(memberships.count())
+        return components(memberships)
+
+    monkeypatch.setattr(circles, "connected_components", counting_links)
+    rows = troupe_films(2, 20, guests=["kim vale"])
+    # A company of the same name is no tie, and so does not join the two careers.
+    films = frame(spark, ARCHIVE, [row | {"production_companies": "Kim Vale"} for row in rows])
+    split = identities.resolve_people(films).where("namesake > 1 OR doubtful")
+    assert tuples(split, "id", "person_name", "namesake", "doubtful") == [
+        (n, "kim vale", 2, False) for n in range(5, 10)
+    ]
+    assert links == [2]
