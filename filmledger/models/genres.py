@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from filmledger.functions.text import distinct_names
 from filmledger.models.holdout import Evaluated, evaluate, with_held_out
-from filmledger.operators.skew import lookup_join
+from filmledger.operators.skew import lookup_join, shuffle_partitions
 from filmledger.sources.scratch import Workspace
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
+_SCORES_PER_TASK = 500_000
 
 
 def suggest_genres(films: DataFrame) -> Evaluated:
@@ -72,9 +73,18 @@ def _learn(training: DataFrame, work: Workspace) -> tuple[DataFrame, DataFrame]:
 
 
 def _likeliest(described: DataFrame, genres: DataFrame, weights: DataFrame) -> DataFrame:
-    used = described.select("id", F.size("words").alias("length"), F.explode("words").alias("word"))
+    """Each film's best genre. A task holds a score per film and genre, far more than it reads, so
+    the number of tasks follows the number of scores, and each film is scored within one of them.
+    """
+    scores = described.count() * genres.count()
+    tasks = max(shuffle_partitions(described), scores // _SCORES_PER_TASK + 1)
+    used = described.repartition(tasks, "id").select(
+        "id", F.size("words").alias("length"), F.explode("words").alias("word")
+    )
     evidence = (
         lookup_join(used, weights, ["word"])
+        # This moves nothing unless the weights were too many to broadcast.
+        .repartition(tasks, "id")
         .groupBy("id", "length", "label")
         .agg(F.sum("weight").alias("weight"))
     )

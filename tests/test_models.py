@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from filmledger.models import genres as genre_model
 from filmledger.models.genres import suggest_genres
 from filmledger.models.money import impute_budgets, predict_break_even, predict_revenue
 from filmledger.models.segments import segment_films
@@ -113,6 +114,23 @@ def test_every_genre_is_learnt_however_many_and_however_rare(spark):
     assert suggest_genres(frame(spark, CATALOG, rows)).model_score == 1
 
 
+def test_scores_per_film_and_genre_are_shared_out_and_never_shuffled(spark, effort, monkeypatch):
+    tasks, likeliest = [], genre_model._likeliest
+
+    def counting_tasks(*tables):
+        best = likeliest(*tables)
+        tasks.append(best.rdd.getNumPartitions())
+        return best
+
+    monkeypatch.setattr(genre_model, "_likeliest", counting_tasks)
+    monkeypatch.setattr(genre_model, "_SCORES_PER_TASK", 2_000, raising=False)
+    rows = [film(n, overview=f"tale of w{n // 5}", genres=f"G{n // 5}") for n in range(500)]
+    assert suggest_genres(frame(spark, CATALOG, rows)).model_score == 1
+    scores = 500 * 100
+    assert scores / tasks[0] <= 2_000
+    assert 0 < effort.longest_shuffle < scores / 10
+
+
 def test_every_company_counts_however_many_and_however_small(spark):
     def entry(number):
         company = number // 10
