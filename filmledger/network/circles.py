@@ -91,41 +91,40 @@ def _memberships(entries: DataFrame, careers: DataFrame, world: int) -> DataFram
     can_tie = (F.col("films") > 1) & ~is_star
     # An examined name stands on both sides of a film's pairs.
     sides = F.when(_kind("member") == _NAME, 2).otherwise(1)
+    salting = Salting.of_sizes(careers, ["entry"], "films")
+    member = F.struct(F.col("member").alias("code"), "films").alias("member")
     return (
-        _with_careers(entries, careers, "entry", "films")
-        .select(F.col("id").alias("group"), "member", can_tie.alias("can_tie"))
+        salting.join(salting.scatter(entries), careers.hint("shuffle_hash"))
+        .select(F.col("id").alias("group"), "member", "films")
         .dropna()
         .withColumn("group_size", F.sum(sides).over(Window.partitionBy("group")))
-        .where("can_tie")
-        .select("group", "member", "group_size", F.lit(1).alias("weight"))
+        .where(can_tie)
+        .select("group", member, "group_size", F.lit(1).alias("weight"))
     )
 
 
 @keeps_only_its_result
 def _telling_pairs(entries: DataFrame, careers: DataFrame, world: int) -> DataFrame:
-    """Each examined name and member who are tied, once, with the sorted ``ids`` of their films."""
+    """Each examined name and member who are tied, once, with the sorted ``ids`` of their films.
+
+    Members bring their number of films along, so that no pair has to be joined to the careers.
+    """
     memberships = materialize(_memberships(entries, careers, world))
     pair = ["member_a", "member_b"]
-    shared = (
-        recurring_meetings(memberships, 2, _kind("member") == _NAME, on_second_side=F.lit(True))
+    by_chance = F.col("member_a.films") / world * F.col("member_b.films")
+    needed = F.greatest(F.ceil(_TIMES_CHANCE * by_chance), F.lit(2)).alias("needed")
+    is_examined = _kind("member.code") == _NAME
+    return (
+        recurring_meetings(memberships, 2, is_examined, on_second_side=F.lit(True))
+        .select(*(F.col(side)["code"].alias(side) for side in pair), needed, "group")
         .where(_number("member_a") != _number("member_b"))
         # A pair's meetings lie in different tasks, where partial lists would only add bulk.
         .repartition(*pair)
-        .groupBy(*pair)
+        .groupBy(*pair, "needed")
         .agg(F.sort_array(F.collect_list("group")).alias("ids"))
-        .where(F.size("ids") >= 2)
+        .where(F.size("ids") >= F.col("needed"))
+        .select(*pair, "ids")
     )
-    regulars = careers.where(F.col("films") > 1).select("member", "films")
-    for side in reversed(pair):
-        size = f"films_of_{side}"
-        shared = _with_careers(shared, regulars.toDF(side, size), side, size)
-    by_chance = F.col("films_of_member_a") / world * F.col("films_of_member_b")
-    return shared.where(F.size("ids") >= _TIMES_CHANCE * by_chance).select(*pair, "ids")
-
-
-def _with_careers(rows: DataFrame, careers: DataFrame, key: str, size: str) -> DataFrame:
-    salting = Salting.of_sizes(careers, [key], size)
-    return salting.join(salting.scatter(rows), careers)
 
 
 def _ties(pairs: DataFrame) -> DataFrame:

@@ -72,7 +72,9 @@ def _with_usual_spellings(mentions: DataFrame) -> DataFrame:
         mentions.groupBy("credited").count().withColumn("number", F.monotonically_increasing_id())
     )
     salting = Salting.of_sizes(spellings, ["credited"], "count")
-    named = materialize(salting.join(salting.scatter(mentions), _usual_spellings(spellings)))
+    # Spellings grow with the catalogue. A hash join spares sorting all mentions by their text.
+    usual = _usual_spellings(spellings).hint("shuffle_hash")
+    named = materialize(salting.join(salting.scatter(mentions), usual))
     return named.withColumn("person_name", F.coalesce("respelt", "credited"))
 
 

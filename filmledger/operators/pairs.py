@@ -8,6 +8,8 @@ from filmledger.sources.scratch import materialize
 
 # A large group is paired in tiles of about this many members, which can go to different tasks.
 _TILE_SIZE = 128
+_SIGNATURE_BITS = 64
+_ALL_BITS = -1
 
 
 def recurring_meetings(
@@ -29,20 +31,24 @@ def recurring_meetings(
     largest groups, as long as these weigh less than ``min_shared``. The smallest group of a
     qualifying pair is held back by neither, so only the remaining memberships are paired, and a
     huge group, which nearly all its members hold back, yields next to no pairs. The held groups are
-    then looked up pair by pair.
+    then looked up pair by pair, unless the partner's signature shows that they are not in them.
     """
     facts = [name for name in memberships.columns if name not in ("member", "group_size")]
     regulars = materialize(_with_held_groups(memberships, min_shared))
-    firsts = seconds = regulars.where("is_open")
-    if on_first_side is not None:
-        firsts = firsts.where(on_first_side)
-        seconds = seconds.where(~on_first_side if on_second_side is None else on_second_side)
-    met = _pair_off(firsts, seconds, facts)
+    if on_first_side is None:
+        on_first_side = on_second_side = F.lit(True)
+    elif on_second_side is None:
+        on_second_side = ~on_first_side
+    met = _pair_off(regulars.where("is_open"), on_first_side, on_second_side, facts)
     met_in_held_groups = (
         met.select("member_a", "member_b", "lookup.*")
-        .distinct()
         .withColumn("group", F.explode("held"))
-        .join(regulars.select("member", *facts), ["member", "group"])
+        .where(F.col("signature").bitwiseAND(_bit_of_group()) != 0)
+        .drop("held", "signature")
+        # One shuffle serves to drop the repeats and to join.
+        .repartition("member", "group")
+        .distinct()
+        .join(regulars.select("member", *facts).hint("shuffle_hash"), ["member", "group"])
     )
     columns = ["member_a", "member_b", *facts]
     return met.select(*columns).unionByName(met_in_held_groups.select(*columns))
@@ -51,14 +57,16 @@ def recurring_meetings(
 def _with_held_groups(memberships: DataFrame, min_shared: int) -> DataFrame:
     """The memberships of those who have enough, and whether each ``is_open`` or held back.
 
-    Each also names the member's ``held`` groups and their largest open one, ``last_open``. The
-    few members with too many groups for one task are dealt out to several and hold back nothing.
+    Each also names the member's ``held`` groups and their largest open one, ``last_open``, and has
+    a ``signature`` in which the bits of all their groups are set. The few members with too many
+    groups for one task are dealt out to several and hold back nothing.
     """
     salting = Salting.measure(memberships, ["member"])
     holds_back, is_open = ~salting.is_hot(), F.col("is_open")
     of_member = Window.partitionBy(*salting.columns)
     weight_so_far = F.sum("weight").over(of_member.orderBy(F.desc("group_size"), F.desc("group")))
     open_rank = F.when(holds_back & is_open, F.struct("group_size", "group"))
+    signature = F.when(holds_back, F.bit_or(_bit_of_group()).over(of_member)).otherwise(_ALL_BITS)
     return (
         salting.scatter(memberships)
         .withColumn("is_open", ~holds_back | (weight_so_far >= min_shared))
@@ -67,34 +75,50 @@ def _with_held_groups(memberships: DataFrame, min_shared: int) -> DataFrame:
             is_open,
             F.collect_list(F.when(~is_open, F.col("group"))).over(of_member).alias("held"),
             F.max(open_rank).over(of_member).alias("last_open"),
+            signature.alias("signature"),
         )
         .where(is_open | F.col("last_open").isNotNull())
     )
 
 
-def _pair_off(firsts: DataFrame, seconds: DataFrame, facts: list[str]) -> DataFrame:
+def _bit_of_group() -> Column:
+    place = F.pmod(F.xxhash64("group"), F.lit(_SIGNATURE_BITS)).cast("int")
+    return F.call_function("shiftleft", F.lit(1).cast("long"), place)
+
+
+def _pair_off(
+    memberships: DataFrame, is_first: Column, is_second: Column, facts: list[str]
+) -> DataFrame:
     """The meetings in open memberships. ``lookup`` says where else the two may have met: in the
     held groups of the one who starts to hold back earlier, if the other ``member`` is in them.
     """
     tiles = F.ceil(F.col("group_size") / _TILE_SIZE)
-    person = F.struct("member", "held", "last_open")
-    left = firsts.select(
-        *facts, F.pmod(F.xxhash64("member"), tiles).alias("tile"), person.alias("a")
-    )
-    right = seconds.select(
-        "group", F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile"), person.alias("b")
+    own_tile = F.pmod(F.xxhash64("member"), tiles)
+    visited = F.when(is_second, F.sequence(F.lit(0), tiles - 1)).when(is_first, F.array(own_tile))
+    person = ["member", "held", "last_open", "signature"]
+    first = F.when(is_first & (F.col("tile") == own_tile), F.struct(*person, *facts))
+    tiled = (
+        memberships.where(F.isnotnull("group"))
+        .withColumn("tile", F.explode(visited))
+        .repartition("group", "tile")
+        .groupBy("group", "tile")
+        .agg(
+            F.collect_list(first).alias("firsts"),
+            F.collect_list(F.when(is_second, F.struct(*person))).alias("seconds"),
+        )
     )
     a_holds_first = F.isnull("b.last_open") | (F.col("a.last_open") <= F.col("b.last_open"))
-    lookup = F.when(a_holds_first, F.struct("b.member", "a.held")).otherwise(
-        F.struct("a.member", "b.held")
+    lookup = F.when(a_holds_first, F.struct("b.member", "b.signature", "a.held")).otherwise(
+        F.struct("a.member", "a.signature", "b.held")
     )
     return (
-        left.join(right, ["group", "tile"])
+        tiled.select(F.explode("firsts").alias("a"), "seconds")
+        .select("a", F.explode("seconds").alias("b"))
         .where(F.col("a.member") < F.col("b.member"))
         .select(
             F.col("a.member").alias("member_a"),
             F.col("b.member").alias("member_b"),
-            *facts,
+            *(F.col("a")[name].alias(name) for name in facts),
             lookup.alias("lookup"),
         )
     )

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 
 @dataclass
 class Effort:
-    """The bytes of all shuffles before compression, and the rows of the longest one."""
+    """The bytes of all shuffles before compression, their rows, and the rows of the longest."""
 
     shuffled_bytes: int = 0
+    shuffled_rows: int = 0
     longest_shuffle: int = 0
 
     def add(self, rows: DataFrame) -> None:
@@ -21,6 +22,7 @@ class Effort:
             metric = shuffle.metrics().apply
             self.shuffled_bytes += metric("dataSize").value()
             written = metric("shuffleRecordsWritten").value()
+            self.shuffled_rows += written
             self.longest_shuffle = max(self.longest_shuffle, written)
 
 

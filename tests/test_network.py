@@ -200,3 +200,23 @@ def test_only_names_that_may_be_shared_are_searched_for_circles(spark, monkeypat
         (n, "kim vale", 2, False) for n in range(5, 10)
     ]
     assert links == [2]
+
+
+def crossing_casts(size, per_person):
+    """Made-up casts of a prime size, no two of which have more than one player in common."""
+    return [
+        "|".join(f"Player {x}-{(slope * x + shift) % size}" for x in range(size))
+        for slope in range(per_person)
+        for shift in range(size)
+    ]
+
+
+def test_people_who_meet_only_once_are_not_shuffled_again_and_again(spark, configure, effort):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    casts = crossing_casts(31, 4)
+    # One pair recurs, as Spark drops the shuffles behind an empty table from its plan.
+    rows = [film(n, cast_names=cast) for n, cast in enumerate(casts + ["Ann|Bo"] * 4)]
+    resolved = identities.resolve_people(frame(spark, CATALOG, rows))
+    assert tuples(resolved, "namesake", "doubtful") == [(1, False)] * (31 * len(casts) + 8)
+    meetings = len(casts) * 31 * 30 // 2
+    assert 0 < effort.shuffled_rows < 1.5 * meetings
