@@ -40,21 +40,24 @@ def working_circles(credits: DataFrame, films: DataFrame) -> tuple[DataFrame, Da
     entries = people.union(brands)
     careers = materialize(_careers(entries))
     ties = _ties(_telling_pairs(entries, careers, max(films.count(), _SMALLEST_WORLD)))
-    starts = materialize(_starts(ties))
-    names = materialize(_names_with_several_origins(starts, careers))
+    examined = careers.where(_kind("member") == _NAME).select(
+        _number("member").alias("person"), "films_of_name"
+    )
+    tied = materialize(_tied_credits(ties, examined))
+    names = materialize(_names_with_several_origins(tied, examined))
     credits = lookup_join(credits, names, ["person"])
-    ties = lookup_join(ties, names.select("person"), ["person"])
     in_circles = _circle_of_credits(
-        materialize(lookup_join(starts, names.select("person"), ["person"]))
+        materialize(lookup_join(tied, names.select("person"), ["person"]))
     )
     details = films.select(
         "id",
         "release_date",
         F.col("original_language").alias("language"),
-        F.coalesce(_franchise(), F.col("id").cast("string")).alias("engagement"),
+        _franchise().alias("franchise"),
     )
-    placed = materialize(credits.join(in_circles, ["person", "id"], "left").join(details, "id"))
-    return placed, _circles(placed, ties.select("person", "tie", F.explode("ids").alias("id")))
+    credits = credits.join(in_circles.hint("shuffle_hash"), ["person", "id"], "left")
+    placed = materialize(credits.join(details.hint("shuffle_hash"), "id"))
+    return placed, _circles(placed)
 
 
 def _brands(films: DataFrame, credits: DataFrame) -> DataFrame:
@@ -135,54 +138,80 @@ def _ties(pairs: DataFrame) -> DataFrame:
     )
 
 
-def _starts(ties: DataFrame) -> DataFrame:
-    """For each credit, the lowest film of each of its ties; the lowest ``start`` is its ``origin``.
+def _tied_credits(ties: DataFrame, examined: DataFrame) -> DataFrame:
+    """One row per credit that has ties, with all that the circles need to know of them.
 
-    Ties that start in one film are connected by it, so one row stands for a whole troupe.
+    That is the number of ``ties``, the lowest and highest one that is no franchise, and ``starts``,
+    the lowest film of each. Ties that start in one film are connected by it, so one start stands
+    for a whole troupe. The lowest start is the credit's ``origin``.
     """
+    # A tie is shuffled as one row, except that those of a very busy name are dealt out by film.
+    is_busy = Salting.of_sizes(examined, ["person"], "films_of_name").is_hot()
+    parts = F.when(is_busy, F.transform("ids", lambda film: F.array(film)))
     return (
-        ties.select("person", F.col("ids")[0].alias("start"), F.explode("ids").alias("id"))
-        .distinct()
-        .withColumn("origin", F.min("start").over(Window.partitionBy("person", "id")))
+        ties.select(
+            "person",
+            F.when(_kind("tie") != _FRANCHISE, F.col("tie")).alias("partner"),
+            F.col("ids")[0].alias("start"),
+            F.explode(parts.otherwise(F.array("ids"))).alias("part"),
+        )
+        .withColumn("shard", F.when(is_busy, F.col("part")[0]))
+        .repartition("person", "shard")
+        .withColumn("id", F.explode("part"))
+        .groupBy("person", "shard", "id")
+        .agg(
+            F.count("*").alias("ties"),
+            F.min("partner").alias("lowest_partner"),
+            F.max("partner").alias("highest_partner"),
+            F.collect_set("start").alias("starts"),
+            F.min("start").alias("origin"),
+        )
+        .drop("shard")
     )
 
 
-def _names_with_several_origins(starts: DataFrame, careers: DataFrame) -> DataFrame:
+def _names_with_several_origins(tied: DataFrame, examined: DataFrame) -> DataFrame:
     """Only these can have several circles, as the lowest film of a circle is its own origin."""
-    origins = starts.where(F.col("id") == F.col("origin")).groupBy("person").count()
-    examined = careers.where(_kind("member") == _NAME)
-    return examined.select(_number("member").alias("person"), "films_of_name").join(
-        origins.where(F.col("count") > 1), "person", "left_semi"
-    )
+    origins = tied.where(F.col("id") == F.col("origin")).groupBy("person").count()
+    return examined.join(origins.where(F.col("count") > 1), "person", "left_semi")
 
 
-def _circle_of_credits(starts: DataFrame) -> DataFrame:
-    """Each tied credit's ``circle``, named after its lowest film."""
+def _circle_of_credits(tied: DataFrame) -> DataFrame:
+    """The tied credits with their ``circle``, named after its lowest film."""
+    starts = tied.withColumn("start", F.explode("starts"))
     linked = connected_components(
         starts.select(
             F.struct("person", "start").alias("member"), F.struct("person", "origin").alias("group")
         ).distinct()
     )
-    circles = linked.select("member.*", F.col("component.start").alias("circle"))
-    credits = starts.where(F.col("start") == F.col("origin"))
-    return salted_join(credits, circles, ["person", "start"]).select("person", "id", "circle")
+    circles = linked.select("member.*", "component.start").toDF("person", "origin", "circle")
+    return salted_join(tied.drop("starts"), circles, ["person", "origin"]).drop("origin")
 
 
-def _circles(placed: DataFrame, ties: DataFrame) -> DataFrame:
+def _circles(placed: DataFrame) -> DataFrame:
     """A firm circle has three engagements, and two ties that are not franchises.
 
-    Smaller ones are mostly coincidences. All parts of a franchise are one engagement.
+    Smaller ones are mostly coincidences. All parts of a franchise are one engagement. A circle's
+    ``language`` is the commonest one, where a film counts once for each of its ties.
     """
-    partners = F.count_distinct(F.when(_kind("tie") != _FRANCHISE, F.col("tie")))
-    is_firm = (F.count_distinct("engagement") >= 3) & (partners >= 2)
+    circle = ["person", "circle"]
+    engagement = F.coalesce("franchise", F.col("id").cast("string"))
+    numbered = {
+        "engagement": F.dense_rank().over(Window.partitionBy(*circle).orderBy(engagement)),
+        "votes": F.sum("ties").over(Window.partitionBy(*circle, "language")),
+    }
+    standing = F.when(F.isnotnull("language"), F.struct(-F.col("votes"), "language"))
+    has_two_partners = ~F.min("lowest_partner").eqNullSafe(F.max("highest_partner"))
     return (
-        placed.join(ties, ["person", "id"])
+        placed.where(F.isnotnull("circle"))
+        .repartition(*circle)
+        .withColumns(numbered)
         .groupBy("person", "films_of_name", "circle")
         .agg(
             F.count_distinct("id").alias("films"),
             F.min("release_date").alias("since"),
-            F.mode("language", deterministic=True).alias("language"),
-            is_firm.alias("is_firm"),
+            F.min_by("language", standing).alias("language"),
+            ((F.max("engagement") >= 3) & has_two_partners).alias("is_firm"),
         )
     )
 

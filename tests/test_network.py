@@ -9,6 +9,7 @@ import pytest
 
 from filmledger.cleaning.films import clean
 from filmledger.network import circles, identities, queries
+from filmledger.operators.skew import HOT_KEY_ROWS
 from filmledger.sources.inputs import ARCHIVE, CATALOG, RAW_MOVIES
 from tests import brute_force
 from tests.rows import film, frame, stored_rows, tuples
@@ -220,3 +221,28 @@ def test_people_who_meet_only_once_are_not_shuffled_again_and_again(spark, confi
     assert tuples(resolved, "namesake", "doubtful") == [(1, False)] * (31 * len(casts) + 8)
     meetings = len(casts) * 31 * 30 // 2
     assert 0 < effort.shuffled_rows < 1.5 * meetings
+
+
+def test_ties_of_namesakes_are_not_shuffled_once_per_film(spark, configure, effort):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    casts = crossing_casts(13, 2)
+    rows = [film(n, cast_names=casts[n // 5]) for n in range(5 * len(casts))]
+    resolved = identities.resolve_people(frame(spark, ARCHIVE, rows))
+    assert tuples(resolved, "id", "namesake", "doubtful") == [
+        (n, 1 + n // 65, False) for n in range(130) for _ in range(13)
+    ]
+    meetings = len(rows) * 13 * 12 // 2
+    assert 0 < effort.longest_shuffle <= meetings
+
+
+@pytest.mark.parametrize("hot_key_rows", ["5", "20000"])
+def test_a_circle_speaks_the_language_of_most_of_its_ties(spark, configure, hot_key_rows):
+    configure({HOT_KEY_ROWS: hot_key_rows})
+    work = [("Ann|Bo|Cy|Di|Ed", "fr"), ("Ann", "en"), ("Bo", "en"), ("Ann|Bo|Cy|Di|Ed", None)]
+    work += [("Fay|Gus", "de")] * 5 + [("", "fr"), ("", "en")]
+    rows = [
+        film(n, cast_names=f"Kim Vale|{others}", original_language=language)
+        for n, (others, language) in enumerate(work)
+    ]
+    resolved = identities.resolve_people(frame(spark, ARCHIVE, rows))
+    assert tuples(resolved.where("doubtful"), "id", "namesake") == [(9, 1), (10, 2)]
