Keep whole source texts out of substring dedup's groupings

Symptom: Substring dedup (deduplicated_passages) spilled to disk when a long text was the source of many passages.
Evidence: On 0.51 GB one task spilled 163 MB (455 MB in memory): the grouping by target sorted all of a source's word hashes with every chain. The same hashes also went through a distinct, 204 MB of shuffle, though no id repeated.
Fix: Cut each chain's words out of its source before grouping, and make sources distinct only where ids repeat.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1198 -> 1089 s, shuffle 4.29 -> 4.00 GB, spill 6.80 -> 0.00 GB, read 5.59 -> 5.59 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 8810 -> 7757 s, shuffle 52.14 -> 49.03 GB, spill 117.64 -> 0.00 GB, read 59.83 -> 59.82 GB, longest task 42 -> 32 s, peak JVM execution memory of a task 237 -> 237 MB; with hot keys, at 0.6 GB of input CPU 694 -> 642 s, shuffle 1.04 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 1.57 -> 1.57 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 136 -> 136 MB.

@@ -40,6 +40,10 @@ class Corpus:
         others = F.col("row").withField(self.text_column, F.lit("")).cast("string")
         return self.keyed().groupBy(*KEY).agg(F.min_by("row", others).alias("row"))
 
+    def without_copies(self, derived: DataFrame) -> DataFrame:
+        """Rows that were each made of one row's key and text, reduced to one per document."""
+        return derived if self._has_unique_ids else derived.distinct()
+
     @property
     def text(self) -> Column:
         """The text within ``row``."""

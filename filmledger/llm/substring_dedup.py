@@ -104,7 +104,7 @@ def remove_repeated_passages(
     with Workspace(docs.sparkSession) as work:
         with Workspace(docs.sparkSession) as seeding:
             chains = seeding.keep(_chains(_matches(corpus.texts(), rules, seeding), rules))
-        candidates = work.keep(_with_source_words(chains, corpus.texts(), work))
+        candidates = work.keep(_with_source_words(chains, corpus, work))
 
     candidate = F.when(F.isnotnull("chains"), corpus.text)
     cut = partial(_align_and_cut, rules=rules)
@@ -175,8 +175,13 @@ def _chains_of(seeds: list, rules: PassageRules) -> Iterator[tuple]:
         yield first_word, words, [(m.target, m.source - first_word, m.length) for m in chain]
 
 
-def _with_source_words(chains: DataFrame, texts: DataFrame, work: Workspace) -> DataFrame:
-    """Per target, its chains with the hashed words that each needs of its source."""
+def _with_source_words(chains: DataFrame, corpus: Corpus, work: Workspace) -> DataFrame:
+    """Per target, its chains with the hashed words that each needs of its source.
+
+    Those words are cut out before the chains are grouped. The grouping sorts its input rows, and
+    would otherwise hold a copy of the whole source for every chain.
+    """
+    texts = corpus.texts()
     hashed = map_texts(texts.sparkSession, _word_hashes, pa.binary(), "text")
     needed = work.store(chains.select(*_SOURCE_KEY).distinct())
     sources = work.store(
@@ -188,8 +193,12 @@ def _with_source_words(chains: DataFrame, texts: DataFrame, work: Workspace) ->
     words = F.substring("hashes", F.col("first_word") * width + 1, F.col("words") * width)
     source_id = id_of(*map(F.col, _SOURCE_KEY))
     chain = F.struct(source_id.alias("source_id"), "first_word", words.alias("words"), "matches")
-    with_words = salted_join(chains, sources.distinct(), _SOURCE_KEY)
-    return with_words.groupBy(*KEY).agg(F.collect_list(chain).alias("chains"))
+    return (
+        salted_join(chains, corpus.without_copies(sources), _SOURCE_KEY)
+        .select(*KEY, chain.alias("chain"))
+        .groupBy(*KEY)
+        .agg(F.collect_list("chain").alias("chains"))
+    )
 
 
 def _word_hashes(texts: pa.Array) -> pa.Array:

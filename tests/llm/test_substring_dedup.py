@@ -9,6 +9,7 @@ from filmledger.llm.chaining import Match, align_chain, find_chains, merge_match
 from filmledger.llm.queries import deduplicated_passages
 from filmledger.llm.seeds import choose_seeds
 from filmledger.llm.substring_dedup import PassageRules, remove_repeated_passages
+from filmledger.sources.scratch import Workspace
 from tests.llm.texts import (
     ODD_TEXTS,
     assert_clashing_columns_survive,
@@ -174,6 +175,44 @@ def test_on_the_sample_every_exact_repeat_goes_and_every_passage_is_real(spark,
     assert removed_of_repeats.count(50) > 0.999 * len(removed_of_repeats)
 
 
+def grouped_columns(step):
+    """The names of all columns that enter a grouping in this logical plan."""
+    for below in map(step.children().apply, range(step.children().size())):
+        if step.nodeName() == "Aggregate":
+            yield from below.schema().fieldNames()
+        yield from grouped_columns(below)
+
+
+def test_no_grouping_holds_the_whole_of_a_much_quoted_source(spark, monkeypatch):
+    grouped, store = set(), Workspace.store
+
+    def inspect_and_store(work, rows):
+        grouped.update(grouped_columns(rows._jdf.queryExecution().optimizedPlan()))
+        return store(work, rows)
+
+    monkeypatch.setattr(Workspace, "store", inspect_and_store)
+    book = words("book", 6_000)
+    quotations = [book[start : start + 50] for start in range(0, 6_000, 200)]
+    docs = documents(spark, enumerate(map(" ".join, [book, *quotations])))
+    removed = {row.doc_id: row.removed_words for row in remove_repeated_passages(docs).collect()}
+    assert removed == {0: 0} | dict.fromkeys(range(1, 31), 50)
+    assert "hashes" not in grouped and "chain" in grouped
+
+
+def test_sources_with_copies_a_shared_id_or_a_null_id_are_each_reported_once(spark):
+    one, other, unnamed = (prose(name, 60) for name in ("one", "other", "unnamed"))
+    sources = [(1, one), (1, one), (1, other), (1, None), (None, f"{unnamed} and {unnamed}")]
+    docs = documents(spark, [*sources, (2, one), (3, other), (4, "")])
+    rows = remove_repeated_passages(docs).orderBy("doc_id").collect()
+    assert [(row.doc_id, list(map(tuple, row.passages))) for row in rows] == [
+        (None, [(61, 60, None, 0, 60, 0)]),
+        *[(1, [])] * 4,
+        (2, [(0, 60, 1, 0, 60, 0)]),
+        (3, [(0, 60, 1, 0, 60, 0)]),
+        (4, []),
+    ]
+
+
 def test_no_rows_and_rules_that_contradict_each_other(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
     with pytest.raises(ValueError, match="in order"):
