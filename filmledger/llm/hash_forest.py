Let nearest-neighbour queries ascend the forest together

Symptom: Nearest-neighbour search (nearest_vectors) took 1577 CPU seconds per GB, 1390 of them in Python.
Evidence: The two search stages took 30 s of task time and almost no JVM CPU. In a profile, each query ascended alone, with many small NumPy calls per depth, and looked up both edges in all 128 trees at every depth though few of them move.
Fix: Ascend with a bounded group of queries at once, look up only the edges that move, and score the new candidates in small portions. Candidates, stopping depths and scores stay the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 224 -> 225 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 5342 -> 2358 s, shuffle 1.68 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.91 GB, longest task 296 -> 138 s, peak JVM execution memory of a task 193 -> 193 MB; with hot keys, at 0.6 GB of input CPU 240 -> 184 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -4,16 +4,19 @@ Each tree gives a vector a long string of bits, one per random hyperplane, and i
 sorted array of those strings: the vectors that share a prefix with a query form one range of it.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 
-from filmledger.llm.arrays import ranges
+from filmledger.llm.arrays import portions, ranges
 
 _BITS = 48
+# These bound the working arrays of a search, however many queries and candidates there are.
+_GROUP_MARKS = 1 << 20
+_PORTION_VALUES = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -30,6 +33,22 @@ class ForestShape:
             raise ValueError("a forest has 1 to 32,767 trees, and a recall above 0 and up to 1")
 
 
+class _Ranges(NamedTuple):
+    """Stretches of the sorted strings, each with the number of the query that has reached it."""
+
+    askers: np.ndarray
+    starts: np.ndarray
+    sizes: np.ndarray
+
+
+class _Hits(NamedTuple):
+    """Vectors that were found, each with the number of the query that it answers."""
+
+    askers: np.ndarray
+    ids: np.ndarray
+    scores: np.ndarray
+
+
 class HashForest:
     """An index of finite, non-zero vectors of one length, for the largest cosine."""
 
@@ -50,50 +69,84 @@ class HashForest:
         Cosines below a query's floor are of no interest, which lets its search end sooner.
         """
         queries = _rescaled(queries)
-        return map(partial(self._nearest, k), ids, queries, self._hash_strings(queries).T, floors)
+        strings = self._hash_strings(queries)
+        # A query takes a mark for every row, and two edges in every tree.
+        size = max(min(_GROUP_MARKS // len(self._ids), _PORTION_VALUES // (2 * len(strings))), 1)
+        for start in range(0, len(ids), size):
+            group = slice(start, start + size)
+            best = self._nearest(k, ids[group], queries[group], strings[:, group], floors[group])
+            for low, high in pairwise(best.askers.searchsorted(range(len(ids[group]) + 1))):
+                yield best.ids[low:high], best.scores[low:high]
 
     def _nearest(
-        self, k: int, own_id: int, query: np.ndarray, strings: np.ndarray, floor: float
-    ) -> tuple[np.ndarray, np.ndarray]:
-        ids, scores, norm = self._ids[:0], np.empty(0), np.linalg.norm(query)
-        unseen = self._ids != own_id
-        for depth, reached in self._ascend(strings):
-            is_new = np.zeros(len(unseen), bool)
-            is_new[reached] = True
-            rows = np.flatnonzero(is_new & unseen)
-            unseen[rows] = False
-            cosines = np.einsum("ij,j->i", self._vectors[rows], query) / (self._norms[rows] * norm)
-            competes = cosines >= floor
-            ids = np.append(ids, self._ids[rows[competes]])
-            scores = np.append(scores, cosines[competes])
-            best = np.lexsort((ids, -scores))[:k]
-            ids, scores = ids[best], scores[best]
-            floor = scores[-1] if len(ids) == k else floor
-            if self._miss_chance(floor, depth) < 1 - self._shape.recall:
+        self, k: int, ids: np.ndarray, queries: np.ndarray, strings: np.ndarray, floors: np.ndarray
+    ) -> _Hits:
+        """The hits of queries that ascend together. Each stops as soon as its own floor allows."""
+        norms, floors = np.array(list(map(np.linalg.norm, queries))), np.array(floors, float)
+        best = _Hits(np.empty(0, int), self._ids[:0], np.empty(0))
+        unseen = np.not_equal.outer(ids, self._ids)
+        has_begun, is_done = np.zeros((2, len(ids)), bool)
+        for depth, reached in self._ascend(strings, is_done):
+            for askers, rows in self._newcomers(reached, unseen):
+                products = self._products(rows, queries, askers)
+                cosines = products / (self._norms[rows] * norms[askers])
+                competes = np.flatnonzero(cosines >= floors[askers])
+                found = _Hits(askers[competes], self._ids[rows[competes]], cosines[competes])
+                best, ranks = _best_of(best, found, k)
+                floors[best.askers[ranks == k]] = best.scores[ranks == k]
+            has_begun[reached.askers] = True
+            is_done |= has_begun & (self._miss_chance(floors, depth) < 1 - self._shape.recall)
+            if is_done.all():
                 break
-        return ids, scores
+        return best
 
-    def _ascend(self, strings: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    def _ascend(self, strings: np.ndarray, is_done: np.ndarray) -> Iterator[tuple[int, _Ranges]]:
         """From the longest prefix matched in any tree up to the roots, in all trees at once: each
-        depth, and the rows that it adds.
+        depth, and the ranges that it adds for the queries that are not done by then.
+
+        A query's range in a tree has a lower edge (side 0) and an upper one (side 1). An edge is
+        looked up again only at a depth where the string just beyond it shares the prefix.
         """
-        low = high = np.searchsorted(self._sorted, strings)
-        beside = self._sorted[np.clip([low - 1, low], 0, len(self._sorted) - 1)]
-        deepest = _BITS - int((beside ^ strings).min()).bit_length()
-        for depth in range(deepest, -1, -1):
-            free = (1 << (_BITS - depth)) - 1
-            wider_low = np.searchsorted(self._sorted, strings & ~free)
-            wider_high = np.searchsorted(self._sorted, strings | free, "right")
-            sizes = np.concatenate([low - wider_low, wider_high - high])
-            yield depth, self._rows[ranges(np.concatenate([wider_low, high]), sizes)]
-            low, high = wider_low, wider_high
-
-    def _miss_chance(self, cosine: float, depth: int) -> float:
+        trees, sides, askers = np.indices((len(strings), 2, len(is_done)), np.int32)
+        own, edges = strings[trees, askers], self._sorted.searchsorted(strings)[trees, askers]
+        differences = own ^ self._sorted.take(edges + sides - 1, mode="clip")
+        for free_bits in range(int(differences.min()).bit_length(), _BITS + 1):
+            moving = np.flatnonzero((differences < 1 << free_bits) & ~is_done)
+            string, side, old = own.take(moving), sides.take(moving), edges.take(moving)
+            new = self._sorted.searchsorted(((string >> free_bits) + side) << free_bits)
+            edges.put(moving, new)
+            differences.put(moving, string ^ self._sorted.take(new + side - 1, mode="clip"))
+            added = _Ranges(askers.take(moving), np.minimum(old, new), np.abs(new - old))
+            yield _BITS - free_bits, added
+
+    def _newcomers(
+        self, reached: _Ranges, unseen: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """In portions, the queries and rows that meet for the first time. Marks them as seen."""
+        for part in portions(reached.sizes, _PORTION_VALUES):
+            askers, starts, sizes = (values[part] for values in reached)
+            pairs = np.repeat(askers * len(self._ids), sizes)
+            pairs += self._rows.take(ranges(starts, sizes))
+            new = np.sort(pairs[unseen.take(pairs)])
+            if len(new):
+                unseen.put(new, False)
+                yield np.divmod(new[np.diff(new, prepend=-1) > 0], len(self._ids))
+
+    def _products(self, rows: np.ndarray, queries: np.ndarray, askers: np.ndarray) -> np.ndarray:
+        """The dot product of each row and its query, so few at a time that they stay in cache."""
+        products, size = np.empty(len(rows)), max(_PORTION_VALUES // queries.shape[1], 1)
+        for start in range(0, len(rows), size):
+            part = slice(start, start + size)
+            factors = self._vectors.take(rows[part], axis=0), queries.take(askers[part], axis=0)
+            products[part] = np.einsum("ij,ij->i", *factors)
+        return products
+
+    def _miss_chance(self, cosines: np.ndarray, depth: int) -> np.ndarray:
         """The probability that a vector this near shares that many bits in none of the trees.
 
         Stopping by it (Aumüller et al., 2019) gives the same recall on any data and at any size.
         """
-        same_bit = 1 - math.acos(max(-1.0, min(cosine, 1.0))) / math.pi
+        same_bit = 1 - np.arccos(np.clip(cosines, -1, 1)) / np.pi
         return (1 - same_bit**depth) ** self._shape.trees
 
     def _hash_strings(self, vectors: np.ndarray) -> np.ndarray:
@@ -105,6 +158,16 @@ class HashForest:
         return packed.view("<i8")[:, :, 0] | np.arange(self._shape.trees)[:, None] << _BITS
 
 
+def _best_of(hits: _Hits, others: _Hits, k: int) -> tuple[_Hits, np.ndarray]:
+    """Each query's ``k`` best of both, in order, and their ranks. Ties go to the lower id."""
+    askers, ids, scores = map(np.concatenate, zip(hits, others))
+    order = np.lexsort((ids, -scores, askers))
+    counts = np.bincount(askers)
+    ranks = ranges(np.ones_like(counts), counts)
+    kept = order[ranks <= k]
+    return _Hits(askers[kept], ids[kept], scores[kept]), ranks[ranks <= k]
+
+
 def _rescaled(vectors: np.ndarray) -> np.ndarray:
     """Scale by powers of two, which changes no cosine but keeps every square in range."""
     _, exponents = np.frexp(np.abs(vectors).max(axis=1, keepdims=True))
