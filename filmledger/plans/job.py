@@ -5,7 +5,7 @@ import time
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import asdict, dataclass
-from typing import NamedTuple
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +26,7 @@ from filmledger.plans.analyses import (
 from filmledger.quality.profile import log_commonest_values
 from filmledger.rankings.boards import KPI_BOARDS, Board, rank_on_boards
 from filmledger.settings import Settings, SettingsError
+from filmledger.sources.counting import write_counted
 from filmledger.sources.plain import PlainTable
 from filmledger.sources.publish import publish, side_by_side
 from filmledger.sources.scratch import Workspace, is_shared
@@ -60,6 +61,15 @@ class StoredBoards:
         return self.rows.where(F.col("kpi") == name).orderBy("position")
 
 
+@dataclass
+class RowCounts:
+    """How many rows the stages of one run have stored, as counted while storing them."""
+
+    unreadable: int = 0
+    records: int = 0
+    films: int = 0
+
+
 class CatalogJob:
     """The five stages over the folders that the settings name.
 
@@ -85,7 +95,7 @@ class CatalogJob:
         If the responses hold no record, the run ends there with an empty digest: it neither
         analyses the older checkpoint nor replaces the earlier results.
         """
-        return _in_order(self._run(responses, boards).digest)
+        return _in_order(self._run(responses, boards, RowCounts()))
 
     def fetch_and_run(
         self,
@@ -98,25 +108,32 @@ class CatalogJob:
         Of several records of a film, that of the latest request counts. The digest has a further
         section, ``run_counts``, which says how many films each step passed on.
         """
+        stored = RowCounts()
         with Workspace(self._spark) as work:
             with _stage("fetch"):
-                delivered = work.store(_deliveries(requests, fetch(requests)))
-            digest, records, films = self._run(delivered, boards)
-            downloaded = delivered.count() - self.unreadable.read().count()
-        if records and self._settings.run.store_raw:
+                deliveries = _deliveries(requests, fetch(requests))
+                delivered, successes = write_counted(work.store, deliveries)
+            digest = self._run(delivered, boards, stored)
+        if stored.records and self._settings.run.store_raw:
             self.raw.export()
-        counts = zip(_RUN_COUNTS, (requests.count(), downloaded, records, films))
+        downloaded = successes - stored.unreadable
+        counts = zip(_RUN_COUNTS, (requests.count(), downloaded, stored.records, stored.films))
         rows = [
             ("run_counts", n, label, float(count)) for n, (label, count) in enumerate(counts, 1)
         ]
         return _in_order(digest.union(self._spark.createDataFrame(rows, DIGEST_SCHEMA)))
 
-    def ingest(self, responses: DataFrame) -> DataFrame:
-        """Make one raw record per film of the responses, and set unreadable ones aside."""
+    def ingest(self, responses: DataFrame, counts: RowCounts | None = None) -> DataFrame:
+        """Make one raw record per film of the responses, and set unreadable ones aside.
+
+        The numbers of both are noted in ``counts``, if that is given.
+        """
+        counts = counts or RowCounts()
         with _stage("ingest"), Workspace(self._spark) as work:
             bodies = SortedBodies(responses)
-            keep = self._checkpoint if self._settings.run.store_raw else work.keep
-            records, _ = side_by_side(
+            for_this_run = partial(write_counted, work.keep)
+            keep = self._checkpoint if self._settings.run.store_raw else for_this_run
+            (records, counts.records), counts.unreadable = side_by_side(
                 self._spark,
                 lambda: keep(bodies.records()),
                 lambda: self._set_aside(bodies.unreadable()),
@@ -162,24 +179,25 @@ class CatalogJob:
             fresh = raw.where(F.col("action").isin("inserted", "updated"))
             return {"raw": raw, "cleaned": merge_records(self.cleaned, fresh)}
 
-    def _run(self, responses: DataFrame, boards: Sequence[Board]) -> "_Outcome":
+    def _run(self, responses: DataFrame, boards: Sequence[Board], counts: RowCounts) -> DataFrame:
         with Workspace(self._spark), ExitStack() as caches:
 
             def cached(rows: DataFrame) -> DataFrame:
                 caches.callback(rows.persist().unpersist)
-                rows.count()
+                counts.films = rows.count()
                 return rows
 
-            records = self.ingest(responses)
-            if not (record_count := records.count()):
-                return _Outcome(self._spark.createDataFrame([], DIGEST_SCHEMA), 0, 0)
+            records = self.ingest(responses, counts)
+            if not counts.records:
+                return self._spark.createDataFrame([], DIGEST_SCHEMA)
             films = self._clean(
                 records, ids_are_unique=True, unless_stored=lambda rows: cached(rows.drop(*_UNREAD))
             )
+            if self._settings.run.store_cleaned:
+                counts.films = films.count()
             ranked, results = self.rank(films, boards), self.analyse(films)
             self.chart(films)
-            digest = digest_of_boards(ranked.all()).union(digest_of_analyses(results))
-            return _Outcome(digest, record_count, films.count())
+            return digest_of_boards(ranked.all()).union(digest_of_analyses(results))
 
     def _clean(
         self,
@@ -196,16 +214,18 @@ class CatalogJob:
             )
             return films
 
-    def _checkpoint(self, records: DataFrame) -> DataFrame:
-        if self.raw.replace_unless_empty(records):
+    def _checkpoint(self, records: DataFrame) -> tuple[DataFrame, int]:
+        if count := self.raw.replace_unless_empty(records):
             self.raw.remove_own_unused_folders()
-            return self.raw.read()
+            return self.raw.read(), count
         log.warning("the responses hold no film; %s is left as it was", self.raw.path)
-        return records.limit(0)
+        return records.limit(0), 0
 
-    def _set_aside(self, responses: DataFrame) -> None:
-        if count := self.unreadable.replace(responses).count():
+    def _set_aside(self, responses: DataFrame) -> int:
+        _, count = write_counted(self.unreadable.replace, responses)
+        if count:
             log.warning("%d responses have unreadable bodies; see %s", count, self.unreadable.path)
+        return count
 
     def _films(self, given: DataFrame | None) -> DataFrame:
         if given is not None:
@@ -213,12 +233,6 @@ class CatalogJob:
         return _stored(self.cleaned, "the clean stage with run.store_cleaned")
 
 
-class _Outcome(NamedTuple):
-    digest: DataFrame
-    records: int
-    films: int
-
-
 def _in_order(digest: DataFrame) -> DataFrame:
     # The digest has a few rows per section, however large the catalogue is.
     return digest.coalesce(1).sortWithinPartitions("section", "position")

@@ -84,15 +84,16 @@ class Workspace:
         _innermost.set(self._outer)
         self.release(*self._names)
 
-    def store(self, rows: DataFrame) -> DataFrame:
+    def store(self, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Compute the rows once and return them from storage.
 
         Unlike ``checkpoint()``, a Parquet table gives later steps column pruning and its true size.
+        A filter on the columns ``partition_by`` reads only the rows that it keeps.
         """
         name = self._folder.new_name("scratch")
         try:
             with _freeing_shuffles(rows.sparkSession):
-                rows.write.parquet(self._folder.path_of(name))
+                rows.write.parquet(self._folder.path_of(name), partitionBy=partition_by or None)
         finally:
             self._folder.remove_own_at_exit(name)
         table = rows.sparkSession.read.schema(rows.schema).parquet(self._folder.path_of(name))
@@ -109,9 +110,9 @@ class Workspace:
             self._folder.remove_own(self._names.pop(table))
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Store the rows until the enclosing workspace ends, or else the application."""
-    return (_innermost.get() or Workspace(rows.sparkSession)).store(rows)
+    return (_innermost.get() or Workspace(rows.sparkSession)).store(rows, *partition_by)
 
 
 def keeps_only_its_result[**P](compute: Callable[P, DataFrame]) -> Callable[P, DataFrame]:

@@ -16,6 +16,7 @@ from dataclasses import asdict, dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from filmledger.sources.counting import write_counted
 from filmledger.sources.files import Folder
 from filmledger.sources.plain import PlainTable
 
@@ -91,15 +92,14 @@ class StoredTable:
         self.put_part(_WHOLE, rows, instead_of=self.parts())
         return self.read()
 
-    def replace_unless_empty(self, rows: DataFrame) -> bool:
-        """Replace the table only if there are rows, and say whether there were."""
+    def replace_unless_empty(self, rows: DataFrame) -> int:
+        """Replace the table only if there are rows, and say how many there were."""
         with self._new_data() as data:
             path = self._data.path_of(data)
-            rows.write.parquet(path)
-            if self._spark.read.schema(rows.schema).parquet(path).isEmpty():
-                return False
-            self._commit(rows.schema, {_WHOLE: data})
-        return True
+            _, count = write_counted(lambda counted: counted.write.parquet(path), rows)
+            if count:
+                self._commit(rows.schema, {_WHOLE: data})
+        return count
 
     def put_part(
         self,

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from filmledger.plans.job import CatalogJob
 from filmledger.rankings.boards import Board
 from filmledger.settings import RunSettings, Settings, StorageSettings
-from filmledger.sources.inputs import CATALOG, RESPONSES
+from filmledger.sources.inputs import CATALOG, REQUESTS, RESPONSES
 from filmledger.sources.tables import MissingTableError
-from tests.rows import body, film, frame, response, tuples, values
+from tests.rows import body, film, frame, request, response, tuples, values
 
 
 def job_in(spark, folder, **run):
@@ -31,6 +31,37 @@ def test_a_run_without_records_leaves_the_old_checkpoint_alone_and_unread(spark,
     assert not (tmp_path / "output").exists()
 
 
+def run_counts(spark, job, answers):
+    """The four counts of a run with one request for each of these responses."""
+    listed = [request(answer["request_id"], answer["movie_id"]) for answer in answers]
+    calls = frame(spark, RESPONSES, answers)
+    digest = job.fetch_and_run(frame(spark, REQUESTS, listed), lambda requests: calls)
+    return values(digest.where("section = 'run_counts'"), "value")
+
+
+@pytest.mark.parametrize("run", [{}, {"store_raw": False, "store_cleaned": True}])
+def test_a_run_counts_repeated_films_missing_ids_and_unreadable_bodies(spark, tmp_path, run):
+    # The broken bodies are made up for the test.
+    texts = [None, "", "<html>", body(1), body(1), body(None), body(None), body(2, title=None)]
+    answers = [*map(response, range(8), texts), response(8, body(3), http_status=500)]
+    job = job_in(spark, tmp_path, **run)
+    assert run_counts(spark, job, answers) == [9, 5, 3, 1]
+    assert run_counts(spark, job, answers[:3]) == [3, 0, 0, 0]
+    assert run_counts(spark, job, []) == [0, 0, 0, 0]
+
+
+def test_a_run_reads_no_stored_table_back_to_count_it(spark, tmp_path, monkeypatch):
+    table, counted = type(spark.range(0)), []
+
+    def noting(action):
+        return lambda rows: counted.append(rows.columns[0]) or action(rows)
+
+    monkeypatch.setattr(table, "count", noting(table.count))
+    monkeypatch.setattr(table, "isEmpty", noting(table.isEmpty))
+    assert run_counts(spark, job_in(spark, tmp_path), [response(1, body(1))]) == [1, 1, 1, 1]
+    assert counted == ["id", "request_id"], "only filling the cache, and the requests"
+
+
 def test_a_failed_stage_stops_the_run_and_frees_its_caches(spark, tmp_path, monkeypatch, caplog):
     job, seen = job_in(spark, tmp_path, store_raw=False), []
 

@@ -10,6 +10,7 @@ from filmledger.ingestion.records import SortedBodies, to_records
 from filmledger.rankings.boards import rank_on_boards
 from filmledger.sources.inputs import CATALOG, RAW_MOVIES, RESPONSES
 from tests.compare import QUERIES
+from tests.rows import body, frame, response, tuples
 
 LAZY_PACKAGES = ("charts", "rollups", "search")
 
@@ -48,6 +49,16 @@ def test_records_and_quarantine_do_not_judge_the_bodies_again(spark, data_dir, p
         assert not re.search("fetch_responses|end_of_body|Exchange", plan(rows))
 
 
+def test_the_quarantine_reads_only_the_bodies_without_a_film_id(spark, plan):
+    # The broken bodies are made up for the test.
+    broken = [response(3, "<html>")] * 2 + [response(4, None) | {"response_id": None}]
+    rows = [response(1, body(1)), response(2, body(1)), *broken]
+    bodies = SortedBodies(frame(spark, RESPONSES, rows))
+    assert tuples(bodies.records(), "record_id", "id") == [(2, 1)]
+    assert tuples(bodies.unreadable(), "response_id", "body") == [(None, None), (3, "<html>")]
+    assert re.search(r"PartitionFilters: \[[^]]*NOT has_id", plan(bodies.unreadable()))
+
+
 def test_the_daily_backfill_shuffles_no_body_by_its_record(spark, data_dir, plan):
     steps = plan(last_documents(RESPONSES.read(spark, data_dir))).splitlines()
     inputs = {step: below for step, below in zip(steps, steps[1:]) if "Exchange hash" in step}
